@@ -1,0 +1,175 @@
+"""Graph algorithms as repeated joins: connected groups and random walks.
+
+Each pass is written to shared storage, so plans stay short and a lost executor costs one pass.
+"""
+
+from __future__ import annotations
+
+from itertools import count
+
+import numpy as np
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from footfall.operators.joins import join_salted, key_hash
+from footfall.runtime import literal_rows, materialize
+
+# Walks take this many steps in one plan before they are extrapolated and written.
+_STEPS_PER_PASS = 12
+_MAX_PASSES = 200
+# Nodes with more outgoing edges than this are spread over several tasks.
+HUB_EDGES = 1_000_000
+_MAX_HUBS = 1_000
+# A chain with up to this many distinct steps is a small dense matrix.
+SMALL_CHAIN_STEPS = 4_000
+
+
+def with_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
+    """Give each ``node`` its ``component``, the smallest node connected to it, and its size.
+
+    ``nodes`` holds each node once; ``edges`` joins nodes ``a`` and ``b``. The method is randomised
+    contraction (Bögeholz, Brand and Todor, 2020): every node moves to its neighbour with the
+    smallest hash. The graph shrinks by a constant factor per pass, also along long chains.
+    """
+    edges = materialize(edges.where("a <> b").select("a", "b").distinct())
+    moves = []
+    for seed in count():
+        if edges.isEmpty():
+            break
+        moves.append(materialize(_move_to_neighbour(edges, seed)))
+        edges = materialize(_contract(edges, moves[-1]))
+
+    roots = edges.toDF("node", "root")
+    for move in reversed(moves):
+        roots = move.join(roots.toDF("moved_to", "root"), "moved_to", "left").selectExpr(
+            "node", "coalesce(root, moved_to) AS root"
+        )
+    roots = materialize(roots)
+    components = materialize(
+        roots.groupBy("root").agg(
+            F.expr("min(node) AS component"), F.expr("count(*) AS component_size")
+        )
+    )
+    return nodes.join(roots.join(components, "root"), "node", "left").selectExpr(
+        *nodes.columns,
+        "coalesce(component, node) AS component",
+        "coalesce(component_size, 1) AS component_size",
+    )
+
+
+def _move_to_neighbour(edges: DataFrame, seed: int) -> DataFrame:
+    # For a fixed seed no two ids share this hash, so the choice never depends on row order.
+    return (
+        edges.selectExpr("stack(4, a, a, a, b, b, a, b, b) AS (node, neighbour)")
+        .groupBy("node")
+        .agg(F.expr(f"min_by(neighbour, xxhash64({seed}, neighbour)) AS moved_to"))
+    )
+
+
+def _contract(edges: DataFrame, move: DataFrame) -> DataFrame:
+    return (
+        edges.join(move.toDF("a", "new_a"), "a")
+        .join(move.toDF("b", "new_b"), "b")
+        .where("new_a <> new_b")
+        .selectExpr("least(new_a, new_b) AS a", "greatest(new_a, new_b) AS b")
+        .distinct()
+    )
+
+
+def page_rank(nodes: DataFrame, edges: DataFrame, damping: float = 0.85) -> DataFrame:
+    """Give each ``node`` its PageRank ``score`` over edges with ``source``, ``target``, ``weight``.
+
+    Jumps, also those from dead ends, land evenly. The score is therefore proportional to the visits
+    that a node gets if one walk starts on every node and ends at its first jump.
+    """
+    totals = materialize(edges.groupBy("source").agg(F.expr("sum(weight) AS total")))
+    steps = edges.join(totals, "source").selectExpr(
+        "source", "target", f"{damping!r}D * weight / total AS share"
+    )
+    visits = propagate(steps, nodes.selectExpr("node", "1D AS value"), tolerance=1e-6)
+    return visits.select("node", (F.col("value") / visits.agg(F.sum("value")).scalar()).alias("score"))
+
+
+def absorption_chances(steps: DataFrame, small_chain_steps: int = SMALL_CHAIN_STEPS) -> DataFrame:
+    """Give each ``source`` the ``chance`` that a walk from it reaches the goal.
+
+    A step leads to its ``target`` with probability ``share``; a null target is the goal, and with
+    the remaining probability the walk is lost. Every walk must be able to end. A chain that is
+    counted to be small is solved directly, and a larger one by ``propagate``.
+    """
+    small_chain = steps.take(small_chain_steps + 1)
+    if len(small_chain) > small_chain_steps:
+        direct = steps.groupBy(F.expr("source AS node")).agg(
+            F.expr("sum(IF(target IS NULL, share, 0)) AS value")
+        )
+        backwards = steps.where("target IS NOT NULL").selectExpr(
+            "target AS source", "source AS target", "share"
+        )
+        return propagate(backwards, direct, tolerance=1e-11).toDF("source", "chance")
+
+    index = {node: place for place, node in enumerate(sorted({s.source for s in small_chain}))}
+    system, direct = np.eye(len(index)), np.zeros(len(index))
+    for step in small_chain:
+        if step.target is None:
+            direct[index[step.source]] = step.share
+        elif step.target in index:
+            system[index[step.source], index[step.target]] -= step.share
+    # Not ``solve``: OpenBLAS's threaded LU can hang in a process that has forked, as PySpark does.
+    chances = zip(index, np.linalg.lstsq(system, direct)[0].tolist())
+    return literal_rows(steps.sparkSession, {"source": "bigint", "chance": "double"}, chances)
+
+
+def propagate(
+    steps: DataFrame, base: DataFrame, tolerance: float, hub_edges: int = HUB_EDGES
+) -> DataFrame:
+    """Solve ``value[target] = base[target] + sum(share * value[source])`` for every ``node``.
+
+    Plain repetition converges slowly, so each pass keeps its successive values as columns and then
+    takes the mix of them that changes least (reduced rank extrapolation). That needs only their
+    inner products. The result's equations hold within ``tolerance``, as a root mean square.
+    """
+    # A node's link to itself brings in its base value and carries its earlier values along.
+    links = materialize(
+        steps.selectExpr("source", "target", "share", "double(NULL) AS base").union(
+            base.selectExpr("node", "node", "0D", "value")
+        )
+    )
+    busiest = links.groupBy("source").count().where(f"count > {hub_edges:d}").sort(F.desc("count"))
+    hubs = [hub for (hub,) in busiest.select(key_hash(["source"])).take(_MAX_HUBS)]
+
+    values = base.select("node", "value")
+    for _ in range(_MAX_PASSES):
+        history = values.toDF("source", "v0")
+        for step in range(_STEPS_PER_PASS):
+            reached = join_salted(
+                links, history.hint("shuffle_hash"), ["source"], "inner", "target", hubs
+            )
+            history = reached.groupBy(F.expr("target AS source")).agg(
+                *[F.expr(f"max(IF(base IS NULL, NULL, v{n})) AS v{n}") for n in range(step + 1)],
+                F.expr(f"sum(coalesce(base, share * v{step})) AS v{step + 1}"),
+            )
+        history = materialize(history)
+        weights, residual = _steadiest_mix(history)
+        mix = " + ".join(f"{weight!r}D * v{n}" for n, weight in enumerate(weights, 1))
+        values = history.selectExpr("source AS node", f"{mix} AS value")
+        if residual <= tolerance:
+            return values
+    raise RuntimeError(f"The walk did not settle within {_MAX_PASSES * _STEPS_PER_PASS} steps.")
+
+
+def _steadiest_mix(history: DataFrame) -> tuple[list[float], float]:
+    """Find weights that sum to 1 and minimise the mixed change between successive values."""
+    changes = [f"(v{n + 1} - v{n})" for n in range(_STEPS_PER_PASS)]
+    upper = np.triu_indices(len(changes))
+    products = ", ".join(f"{changes[i]} * {changes[j]}" for i, j in zip(*upper))
+    means = history.selectExpr(f"posexplode(array({products}))").groupBy("pos").avg("col")
+    inner = np.zeros((len(changes), len(changes)))
+    for place, mean in means.collect():
+        inner[upper[0][place], upper[1][place]] = inner[upper[1][place], upper[0][place]] = mean
+    if inner.diagonal().min() == 0:
+        return [0.0] * (len(changes) - 1) + [1.0], 0.0
+    # The changes are nearly parallel; a slightly heavier diagonal keeps the system solvable.
+    inner += 1e-14 * np.diag(inner.diagonal())
+    weights = np.linalg.solve(inner, np.ones(len(changes)))
+    weights /= weights.sum()
+    return weights.tolist(), float(np.sqrt(abs(weights @ inner @ weights)))
