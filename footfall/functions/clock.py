@@ -7,25 +7,29 @@ from pyspark.sql import functions as F
 
 MINUTE = 60
 HOUR = 60 * MINUTE
-DAY = 24 * HOUR
+
+_MICROS = 1_000_000
 
 
 def slice_number(time: str, seconds: int) -> Column:
     """Number the slice that holds ``time``. Neighbouring slices differ by one, also before 1970."""
-    micros, width = f"unix_micros({time})", f"{seconds * 1_000_000}L"
-    return F.expr(f"({micros} - pmod({micros}, {width})) div {width}")
+    return F.expr(f"{_start_micros(time, seconds)} div {seconds * _MICROS}L")
 
 
 def slice_start(time: str, seconds: int) -> Column:
     """Return the first instant of the slice that holds ``time``."""
-    return F.timestamp_seconds(slice_number(time, seconds) * seconds)
+    return F.expr(f"timestamp_micros({_start_micros(time, seconds)})")
 
 
 def slice_end(time: str, seconds: int) -> Column:
     """Return the first instant after the slice that holds ``time``."""
-    return F.timestamp_seconds((slice_number(time, seconds) + 1) * seconds)
+    return F.expr(f"timestamp_micros({_start_micros(time, seconds)} + {seconds * _MICROS}L)")
 
 
 def seconds_between(start: str, end: str) -> Column:
     """Count the whole seconds from one time to another."""
     return F.expr(f"unix_seconds({end}) - unix_seconds({start})")
+
+
+def _start_micros(time: str, seconds: int) -> str:
+    return f"(unix_micros({time}) - pmod(unix_micros({time}), {seconds * _MICROS}L))"

@@ -1,4 +1,7 @@
-"""Strict readers for the text inside the logs. Text in any other form reads as null or false."""
+"""Strict readers for the text inside the logs. Text in any other form reads as null or false.
+
+Each function takes the name of a column, or a SQL expression, and returns a column.
+"""
 
 from __future__ import annotations
 
@@ -13,46 +16,49 @@ TIME_FORM = DATE_FORM + r" (?:[01]?[0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9]"
 _STANDARD_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
 
-def has_form(text: Column, form: str) -> Column:
+def has_form(text: str, form: str) -> Column:
     """Tell whether the whole text matches a pattern; null for null."""
-    return text.rlike(rf"\A(?:{form})\z")
+    return F.expr(rf"{text} RLIKE r'\A(?:{form})\z'")
 
 
-def exact_date(text: Column) -> Column:
+def exact_date(text: str) -> Column:
     """Read a real date written exactly ``yyyy-MM-dd``."""
-    return F.when(has_form(text, DATE_FORM), text.try_cast("date"))
+    return F.when(has_form(text, DATE_FORM), F.expr(f"try_cast({text} AS date)"))
 
 
-def exact_time(text: Column) -> Column:
+def exact_time(text: str) -> Column:
     """Read a real time written exactly ``yyyy-MM-dd H:mm:ss``."""
-    return F.when(has_form(text, TIME_FORM), text.try_cast("timestamp"))
+    return F.when(has_form(text, TIME_FORM), F.expr(f"try_cast({text} AS timestamp)"))
 
 
-def entries(text: Column) -> Column:
+def entries(text: str) -> Column:
     """Split a comma list into its non-empty pieces; null for null."""
-    return F.array_remove(F.split(text, ","), "")
+    return F.expr(_pieces(text))
 
 
-def id_entries(text: Column) -> Column:
+def id_entries(text: str) -> Column:
     """Read a comma list that is known to hold only ids. A null list has no entries."""
-    return F.coalesce(entries(text).cast("array<bigint>"), F.array())
+    return F.expr(f"coalesce(CAST({_pieces(text)} AS array<bigint>), array())")
 
 
-def has_bad_entry(text: Column) -> Column:
+def has_bad_entry(text: str) -> Column:
     """Tell whether some non-empty piece of a comma list is not an id; false for null.
 
     The pattern searches for one bad piece, so the length of the list does not deepen the match.
     """
-    bad_piece = rf"(?:\A|,)(?!(?:{ID_FORM})?(?:,|\z))"
-    return text.isNotNull() & text.rlike(bad_piece)
+    return F.expr(rf"{text} IS NOT NULL AND {text} RLIKE r'(?:\A|,)(?!(?:{ID_FORM})?(?:,|\z))'")
 
 
-def comma_joined(values: Column) -> Column:
+def comma_joined(values: str) -> Column:
     """Write an array as a comma list."""
-    return F.array_join(values.cast("array<string>"), ",")
+    return F.expr(f"array_join(CAST({values} AS array<string>), ',')")
 
 
-def json_object(text: Column, schema: str) -> Column:
+def json_object(text: str, schema: str) -> Column:
     """Read text that is one standard JSON object with nothing after it."""
-    is_one_value = F.json_array_length(F.concat(F.lit("["), text, F.lit("]"))) == 1
-    return F.when(is_one_value, F.from_json(text, schema, _STANDARD_JSON))
+    is_one_value = F.expr(f"json_array_length('[' || {text} || ']') = 1")
+    return F.when(is_one_value, F.from_json(F.expr(text), schema, _STANDARD_JSON))
+
+
+def _pieces(text: str) -> str:
+    return f"array_remove(split({text}, ','), '')"

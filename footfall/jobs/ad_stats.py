@@ -6,13 +6,12 @@ delivery and a backfill calls it once, so both leave the same tables.
 
 from __future__ import annotations
 
-from collections.abc import Collection
+from collections.abc import Callable, Collection
+from functools import partial
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from footfall.operators import ad_counts
-from footfall.operators.blacklist import DAILY_LIMIT, drop_listed, find_bans, with_verdict
+from footfall.operators import ad_counts, blacklist
 from footfall.operators.clicks import malformed_messages, parse_clicks
 from footfall.runtime import cached, run_together
 from footfall.sinks.store import Load, Store, Table, partitions_of
@@ -55,7 +54,7 @@ def apply_messages(
     messages: DataFrame,
     load: Load,
     store: Store,
-    limit: int = DAILY_LIMIT,
+    limit: int = blacklist.DAILY_LIMIT,
     reports: Collection[Table] = ALL_REPORTS,
 ) -> None:
     """Bring the tables up to date with messages that arrived after all earlier loads.
@@ -65,48 +64,52 @@ def apply_messages(
     """
     with cached(parse_clicks(messages)) as clicks:
         dates = partitions_of(clicks, "click_date")
-        _ban_offenders(clicks, dates, load, store, limit)
+        # Once the totals include this load, its bans are settled and must not be judged again.
+        if not store.has_load(AD_USER_CLICK_COUNT, load):
+            _ban_offenders(clicks, dates, load, store, limit)
 
-        judged = with_verdict(clicks, store.read(AD_BLACKLIST))
+        judged = blacklist.with_verdict(clicks, store.read(AD_BLACKLIST))
         accepted = judged.where("verdict = 'accepted'")
-        blocked = judged.where("verdict <> 'accepted'").groupBy("user_id")
-        optional = [
-            (AD_CLICK_TREND, ad_counts.minute_counts(clicks)),
-            (AD_BLOCKED_CLICKS, blocked.agg(F.expr("count(*) AS blocked_clicks"))),
-            (AD_LINE_QUARANTINE, malformed_messages(messages)),
-        ]
-        additions = [(AD_USER_CLICK_COUNT, ad_counts.user_counts(accepted))]
-        additions += [(table, rows) for table, rows in optional if table in reports]
+
+        def add(table: Table, count: Callable[[DataFrame], DataFrame], rows: DataFrame) -> None:
+            if table is AD_USER_CLICK_COUNT or table in reports:
+                store.write(table, count(rows), load)
+
         run_together(
             store.spark,
             [
-                lambda: store.write_all(additions, load),
-                lambda: _update_regions(accepted, dates, load, store, reports),
+                partial(_update_regions, accepted, dates, load, store, reports),
+                partial(add, AD_USER_CLICK_COUNT, ad_counts.user_counts, accepted),
+                partial(add, AD_CLICK_TREND, ad_counts.minute_counts, clicks),
+                partial(add, AD_BLOCKED_CLICKS, blacklist.blocked_clicks, judged),
+                partial(add, AD_LINE_QUARANTINE, malformed_messages, messages),
             ],
         )
 
 
-def _ban_offenders(clicks: DataFrame, dates: list[str], load: Load, store: Store, limit: int) -> None:
-    keys = clicks.selectExpr("string(click_date) AS date", "user_id", "ad_id")
-    earlier_counts = store.read(AD_USER_CLICK_COUNT, dates, matching=keys)
-    unlisted = drop_listed(clicks, store.read(AD_BLACKLIST))
-    store.write(AD_BLACKLIST, find_bans(unlisted, earlier_counts, limit), load)
+def _ban_offenders(
+    clicks: DataFrame, dates: list[str], load: Load, store: Store, limit: int
+) -> None:
+    """List the users whom these clicks take above the limit. Users already listed stay as they are."""
+    with cached(ad_counts.user_counts(clicks)) as counts:
+        earlier = store.read(AD_USER_CLICK_COUNT, dates, matching=counts.drop("click_count"))
+        with cached(blacklist.over_limit(blacklist.totals_after(counts, earlier), limit)) as breaches:
+            if not breaches.isEmpty():
+                store.write(AD_BLACKLIST, blacklist.find_bans(clicks, breaches, limit), load)
 
 
 def _update_regions(
     accepted: DataFrame, dates: list[str], load: Load, store: Store, reports: Collection[Table]
 ) -> None:
     """Add to the running totals, then publish them and the top ads wherever they have changed."""
-    if AD_STAT not in reports and AD_PROVINCE_TOP3 not in reports:
+    wanted = [table for table in (AD_STAT, AD_PROVINCE_TOP3) if table in reports]
+    if not wanted:
         return
     with cached(ad_counts.region_counts(accepted)) as added:
         store.write(AD_ACCEPTED_STAT, added, load)
 
-        def totals_for(table: Table) -> DataFrame:
-            return store.read(AD_ACCEPTED_STAT, dates, matching=added.select(*table.keys).distinct())
+        def publish(table: Table) -> None:
+            totals = store.read(AD_ACCEPTED_STAT, dates, matching=added.select(*table.keys))
+            store.write(table, totals if table is AD_STAT else ad_counts.province_top_ads(totals), load)
 
-        changed = [
-            (AD_STAT, totals_for(AD_STAT)),
-            (AD_PROVINCE_TOP3, ad_counts.province_top_ads(totals_for(AD_PROVINCE_TOP3))),
-        ]
-        store.write_all([(table, rows) for table, rows in changed if table in reports], load)
+        run_together(store.spark, [partial(publish, table) for table in wanted])

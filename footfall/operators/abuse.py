@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from footfall.functions.clock import MINUTE, slice_number
 from footfall.operators.ad_counts import count_clicks, sum_clicks
 from footfall.operators.blacklist import DAILY_LIMIT, over_limit
-from footfall.operators.graphs import with_components
+from footfall.operators.components import with_components
 from footfall.operators.joins import join_lookup
 from footfall.operators.pairs import overlapping_pairs
 from footfall.operators.ranking import top_n

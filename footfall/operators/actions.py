@@ -33,11 +33,11 @@ IS_PAYMENT = "size(pay_category_ids) > 0"
 
 def _fault() -> Column:
     """Name the first thing wrong with a row of the log; null for a valid action."""
-    bad_list = reduce(or_, (has_bad_entry(F.col(name)) for name in ID_LISTS))
+    bad_list = reduce(or_, (has_bad_entry(name) for name in ID_LISTS))
     return (
-        F.when(F.isnull(exact_date(F.col("date"))), "bad_date")
+        F.when(F.isnull(exact_date("date")), "bad_date")
         .when(F.expr("coalesce(session_id, '') = ''"), "no_session")
-        .when(F.isnull(exact_time(F.col("action_time"))), "bad_time")
+        .when(F.isnull(exact_time("action_time")), "bad_time")
         .when(bad_list, "bad_list")
     )
 
@@ -61,19 +61,24 @@ def rejected_rows(log: DataFrame) -> DataFrame:
 
 
 def typed_actions(log: DataFrame) -> DataFrame:
-    """Keep the valid actions and give them a real date, a real time and four id arrays."""
-    return valid_rows(log).withColumns(
+    """Keep the valid actions, typed."""
+    return with_types(valid_rows(log))
+
+
+def with_types(valid: DataFrame) -> DataFrame:
+    """Give ``valid_rows`` a real date, a real time and four id arrays."""
+    return valid.withColumns(
         {
             "date": F.expr("try_cast(date AS date)"),
             "action_time": F.expr("try_cast(action_time AS timestamp)"),
-            **{name: id_entries(F.col(name)) for name in ID_LISTS},
+            **{name: id_entries(name) for name in ID_LISTS},
         }
     )
 
 
 def with_text_lists(actions: DataFrame) -> DataFrame:
     """Write the four id arrays as comma lists again."""
-    return actions.withColumns({name: comma_joined(F.col(name)) for name in ID_LISTS})
+    return actions.withColumns({name: comma_joined(name) for name in ID_LISTS})
 
 
 def compact(log: DataFrame) -> DataFrame:
@@ -93,7 +98,7 @@ def quality_report(log: DataFrame, users: DataFrame, products: DataFrame) -> Dat
         .agg(F.expr("count(*) AS copies"))
         .withColumns(
             {
-                "log_date": F.nvl2(exact_date(F.col("date")), "date", F.lit("invalid")),
+                "log_date": F.nvl2(exact_date("date"), "date", F.lit("invalid")),
                 "valid": F.nvl2(_fault(), F.lit(0), "copies"),
             }
         )

@@ -6,90 +6,46 @@ passes every session; one that is set fails on a missing value. Matching is exac
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
+from dataclasses import astuple
 from datetime import date
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from footfall.functions.clock import HOUR, slice_number
-from footfall.functions.parsing import entries
-from footfall.operators.actions import is_filed_between, typed_actions, valid_rows
+from footfall.functions.literals import literal_structs
+from footfall.operators.actions import is_filed_between, valid_rows, with_types
 from footfall.operators.sessions import roll_up
-from footfall.runtime import literal_rows
-from footfall.sources.tasks import Task
-
-Filter = Callable[[Task], Column | None]
+from footfall.sources.tasks import TASK_TYPES, Task
 
 PROFILE = ("age", "professional", "city", "sex")
 
-# A session's actions are joined in up to this many lanes, one for each hour that it lasts.
-_SESSION_LANES = 512
-
-
-def _among(column: str, values: Sequence[object] | None, kind: str = "string") -> Column | None:
-    if values is None:
-        return None
-    # The values came from a comma list. As one literal, hundreds of them cost one call to Spark.
-    listed = entries(F.lit(",".join(map(str, values)))).cast(f"array<{kind}>")
-    return F.array_contains(listed, F.col(column))
-
-
-def age_filter(task: Task) -> Column | None:
-    """The user's age lies in the range, inclusive. A range with only one bound is unset."""
-    if task.start_age is None or task.end_age is None:
-        return None
-    return F.col("age").between(task.start_age, task.end_age)
-
-
-def professional_filter(task: Task) -> Column | None:
-    """The user has one of the professions."""
-    return _among("professional", task.professionals)
-
-
-def city_filter(task: Task) -> Column | None:
-    """The user lives in one of the cities; where the request came from plays no part."""
-    return _among("city", task.cities)
-
-
-def sex_filter(task: Task) -> Column | None:
-    """The user is of the given sex."""
-    return None if task.sex is None else F.col("sex") == task.sex
-
-
-def keyword_filter(task: Task) -> Column | None:
-    """The action searches for one of the keywords, as a whole."""
-    return _among("search_keyword", task.keywords)
-
-
-def category_filter(task: Task) -> Column | None:
-    """The action clicks one of the categories."""
-    return _among("click_category_id", task.category_ids, "bigint")
-
-
-USER_FILTERS: dict[str, Filter] = {
-    "pass_age": age_filter,
-    "pass_professional": professional_filter,
-    "pass_city": city_filter,
-    "pass_sex": sex_filter,
+# Filters on the profile of a session's user. An age range with only one bound is unset, and the
+# city is where the user lives, not where the request came from.
+USER_FILTERS = {
+    "pass_age": (
+        "task.start_age IS NULL OR task.end_age IS NULL"
+        " OR age BETWEEN task.start_age AND task.end_age"
+    ),
+    "pass_professional": (
+        "task.professionals IS NULL OR array_contains(task.professionals, professional)"
+    ),
+    "pass_city": "task.cities IS NULL OR array_contains(task.cities, city)",
+    "pass_sex": "task.sex IS NULL OR task.sex = sex",
 }
-# A session passes these if any one of its actions does.
-ACTION_FILTERS: dict[str, Filter] = {
-    "pass_keyword": keyword_filter,
-    "pass_category": category_filter,
+# Filters that a session passes if any one of its actions does.
+ACTION_FILTERS = {
+    "pass_keyword": "task.keywords IS NULL OR array_contains(task.keywords, search_keyword)",
+    "pass_category": (
+        "task.category_ids IS NULL OR array_contains(task.category_ids, click_category_id)"
+    ),
 }
 _PASSES = [*USER_FILTERS, *ACTION_FILTERS]
 _IS_ELIGIBLE = " AND ".join(["known", *_PASSES])
 
-
-def _passes(tasks: Sequence[Task], task_filter: Filter) -> Column:
-    """Apply to each row the filter of the task that the row belongs to."""
-    passes = F.lit(True)
-    for task in tasks:
-        condition = task_filter(task)
-        if condition is not None:
-            passes = F.when(F.expr(f"task_id = {task.task_id:d}"), condition).otherwise(passes)
-    return passes
+# A session's actions are joined in up to this many lanes, one for each hour that it lasts.
+_SESSION_LANES = 512
 
 
 class Audience:
@@ -99,19 +55,18 @@ class Audience:
         self.tasks = list(tasks)
         first = min((task.start_date for task in tasks), default=date.max)
         last = max((task.end_date for task in tasks), default=date.min)
-        in_range = log.where(is_filed_between(first, last))
+        self._parameters = literal_structs(TASK_TYPES, map(astuple, tasks))
 
         #: The valid rows in the span of dates that the tasks cover, raw and typed.
-        self.raw_actions = valid_rows(in_range)
-        self.actions = typed_actions(in_range)
-        self._screened = _screen(_task_sessions(self.actions, tasks), users, tasks)
+        self.raw_actions = valid_rows(log.where(is_filed_between(first, last)))
+        self.actions = with_types(self.raw_actions)
+        self._screened = self._screen(self._task_sessions(), users)
         #: One row per task and session whose user is known and that passes all six filters.
         self.sessions = self._screened.where(_IS_ELIGIBLE).drop("known", *_PASSES)
 
     def task_ids(self) -> DataFrame:
         """One row per task, so that reports can show tasks that select nothing."""
-        ids = [(task.task_id,) for task in self.tasks]
-        return literal_rows(self.actions.sparkSession, {"task_id": "bigint"}, ids)
+        return self._task_rows().select("task_id")
 
     def attrition(self) -> DataFrame:
         """Count how many of each task's sessions every filter would let through on its own."""
@@ -126,35 +81,37 @@ class Audience:
             )
         )
 
+    def _task_rows(self) -> DataFrame:
+        one_row = self.actions.sparkSession.range(1, numPartitions=1)
+        return one_row.withColumn("task", F.explode(self._parameters)).select("task.task_id", "task")
 
-def _task_sessions(actions: DataFrame, tasks: Sequence[Task]) -> DataFrame:
-    """Roll up each task's sessions from the actions filed within its dates.
-
-    ``first_date`` and ``last_date`` tell which of a session's actions belong to the task, since the
-    range can cut a session short.
-    """
-    covering = ", ".join(
-        f"IF(date BETWEEN DATE'{task.start_date}' AND DATE'{task.end_date}', {task.task_id:d}, NULL)"
-        for task in tasks
-    )
-    by_task = actions.selectExpr(
-        "*", f"explode(CAST(array({covering}) AS array<bigint>)) AS task_id"
-    ).where("task_id IS NOT NULL")
-    return roll_up(
-        by_task,
-        F.expr("min(date) AS first_date"),
-        F.expr("max(date) AS last_date"),
-        *[F.bool_or(_passes(tasks, test)).alias(name) for name, test in ACTION_FILTERS.items()],
-        within=["task_id"],
-    )
+    def _task_sessions(self) -> DataFrame:
+        """Roll up each task's sessions from the actions filed within its dates.
 
+        ``first_date`` and ``last_date`` tell which of a session's actions belong to the task, since
+        the range can cut a session short.
+        """
+        by_task = (
+            self.actions.withColumn("task", F.explode(self._parameters))
+            .where("date BETWEEN task.start_date AND task.end_date")
+            .select("*", "task.task_id")
+        )
+        return roll_up(
+            by_task,
+            F.expr("min(date) AS first_date"),
+            F.expr("max(date) AS last_date"),
+            *[F.expr(f"bool_or({test}) AS {name}") for name, test in ACTION_FILTERS.items()],
+            within=["task_id"],
+        )
 
-def _screen(sessions: DataFrame, users: DataFrame, tasks: Sequence[Task]) -> DataFrame:
-    """Give sessions their user's profile, ``known``, and a flag for each filter on the profile."""
-    profiles = users.selectExpr("user_id", *PROFILE, "true AS known")
-    return sessions.join(profiles, "user_id", "left").withColumns(
-        {name: _passes(tasks, test) for name, test in USER_FILTERS.items()}
-    )
+    def _screen(self, sessions: DataFrame, users: DataFrame) -> DataFrame:
+        """Give sessions their user's profile, ``known``, and a flag for each filter on it."""
+        return (
+            sessions.join(users.selectExpr("user_id", *PROFILE, "true AS known"), "user_id", "left")
+            .join(F.broadcast(self._task_rows()), "task_id")
+            .withColumns({name: F.expr(test) for name, test in USER_FILTERS.items()})
+            .drop("task")
+        )
 
 
 def actions_of(rows: DataFrame, sessions: DataFrame) -> DataFrame:

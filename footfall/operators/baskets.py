@@ -75,7 +75,7 @@ def category_sets(
         reduce(DataFrame.union, found)
         .where("size(chosen) > 1")
         .select(
-            comma_joined(F.col("chosen")).alias("categories"),
+            comma_joined("chosen").alias("categories"),
             F.expr("size(chosen) AS set_size"),
             "baskets",
             F.expr(f"try_divide(baskets, {all_baskets:d}L) AS support"),

@@ -45,6 +45,12 @@ def with_verdict(messages: DataFrame, blacklist: DataFrame) -> DataFrame:
     return judged.selectExpr(*messages.columns, verdict)
 
 
+def blocked_clicks(judged: DataFrame) -> DataFrame:
+    """Count the clicks per user that ``with_verdict`` found to be listed or banned."""
+    blocked = judged.where("verdict IN ('listed', 'banned')")
+    return blocked.groupBy("user_id").agg(F.expr("count(*) AS blocked_clicks"))
+
+
 def running_totals(clicks: DataFrame, earlier_counts: DataFrame) -> DataFrame:
     """Follow each daily ``total`` through the intervals that add to it, from ``earlier_counts`` on.
 
@@ -65,10 +71,16 @@ def running_totals(clicks: DataFrame, earlier_counts: DataFrame) -> DataFrame:
     )
 
 
-def find_bans(clicks: DataFrame, earlier_counts: DataFrame, limit: int = DAILY_LIMIT) -> DataFrame:
-    """Find the users whom these clicks of unlisted users get banned, with the time of the ban."""
+def find_bans(clicks: DataFrame, breaches: DataFrame, limit: int = DAILY_LIMIT) -> DataFrame:
+    """Find the time at which each user with ``breaches`` is banned.
+
+    ``breaches`` are the ``totals_after`` these clicks that are ``over_limit``, cached or stored. No
+    other total passes the limit on the way, so only their clicks have to be put in order.
+    """
+    keys = breaches.selectExpr("to_date(date) AS click_date", "user_id", "ad_id")
+    breaching = join_lookup(clicks, keys, keys.columns, "left_semi", "message_id")
     return (
-        running_totals(clicks, earlier_counts)
+        running_totals(breaching, breaches.selectExpr(*USER_KEY, "earlier_count AS click_count"))
         .where(f"total > {limit:d}")
         .groupBy("user_id")
         .agg(F.expr("min(interval_end) AS banned_at"))
@@ -76,10 +88,10 @@ def find_bans(clicks: DataFrame, earlier_counts: DataFrame, limit: int = DAILY_L
 
 
 def totals_after(counts: DataFrame, earlier_counts: DataFrame) -> DataFrame:
-    """Add the earlier count to each key of ``counts``. Keys without new clicks are left out."""
+    """Add its ``earlier_count`` to each of ``counts``. Keys without new clicks are left out."""
     earlier = earlier_counts.withColumnRenamed("click_count", "earlier_count")
-    return counts.join(earlier, list(USER_KEY), "left").selectExpr(
-        *USER_KEY, "click_count + coalesce(earlier_count, 0) AS click_count"
+    return counts.join(earlier, list(USER_KEY), "left").withColumn(
+        "click_count", F.expr("click_count + coalesce(earlier_count, 0)")
     )
 
 

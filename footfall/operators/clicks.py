@@ -27,7 +27,7 @@ _LINE_FORM = rf"{_EPOCH_MILLIS_FORM},[^,]*,[^,]*,{ID_FORM},{ID_FORM}"
 
 
 def _is_click() -> Column:
-    return has_form(F.col("value"), _LINE_FORM)
+    return has_form("value", _LINE_FORM)
 
 
 def _read_lines(messages: DataFrame, line: Column) -> DataFrame:
@@ -58,16 +58,16 @@ def parse_messages(messages: DataFrame) -> DataFrame:
 
 def malformed_messages(messages: DataFrame) -> DataFrame:
     """List the messages that are not clicks, with their number of fields and the first fault."""
-    fields = F.split("value", ",")
+    fields = "split(value, ',')"
     reason = (
         F.when(F.expr("field_count = 0"), "empty")
         .when(F.expr("field_count <> 5"), "field_count")
-        .when(~has_form(F.get(fields, 0), _EPOCH_MILLIS_FORM), "bad_time")
-        .when(~has_form(F.get(fields, 3), ID_FORM), "bad_user")
+        .when(~has_form(f"get({fields}, 0)", _EPOCH_MILLIS_FORM), "bad_time")
+        .when(~has_form(f"get({fields}, 3)", ID_FORM), "bad_user")
         .otherwise("bad_ad")
     )
     return (
         messages.where(F.isnull("value") | ~_is_click())
-        .withColumn("field_count", F.when(F.expr("value <> ''"), F.size(fields)).otherwise(0))
+        .withColumn("field_count", F.expr(f"IF(value <> '', size({fields}), 0)"))
         .select("message_id", "value", "field_count", reason.alias("reason"))
     )

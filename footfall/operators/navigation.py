@@ -13,9 +13,10 @@ from pyspark.sql import functions as F
 
 from footfall.functions.clock import HOUR, seconds_between, slice_number
 from footfall.operators.actions import IS_CATEGORY_CLICK, IS_ORDER, IS_PAYMENT, IS_SEARCH
-from footfall.operators.graphs import absorption_chances, page_rank
+from footfall.operators.walks import absorption_chances, page_rank
 from footfall.operators.sequences import with_previous
-from footfall.runtime import literal_rows, materialize
+from footfall.functions.literals import literal_rows
+from footfall.runtime import materialize
 from footfall.sources.tasks import Task
 
 FUNNEL_STAGES = {

@@ -67,7 +67,7 @@ def frequent_paths(
         )
         low, high = high + 1, 2 * high
     return reduce(DataFrame.union, found).select(
-        comma_joined(F.col("path")).alias("path"),
+        comma_joined("path").alias("path"),
         F.expr("size(path) AS path_length"),
         "sessions",
         "paying_sessions",

@@ -19,7 +19,7 @@ def top_products_by_city(actions: DataFrame, products: DataFrame, n: int = 3) ->
         .agg(F.expr("count(*) AS click_count"))
     )
     top = top_n(counts, ["city_id"], [F.desc("click_count"), "product_id"], n, rank="product_rank")
-    status = json_object(F.col("extend_info"), "product_status bigint")["product_status"]
+    status = json_object("extend_info", "product_status bigint")["product_status"]
     return top.join(products, "product_id", "left").select(
         "city_id",
         "product_id",

@@ -43,8 +43,8 @@ def roll_up(actions: DataFrame, *measures: Column, within: Sequence[str] = ()) -
 
 def interests() -> list[Column]:
     """Measures that list a session's distinct keywords and clicked categories, ascending."""
-    keywords = F.expr("sort_array(collect_set(nullif(search_keyword, '')))")
-    categories = F.expr("sort_array(collect_set(click_category_id))")
+    keywords = "sort_array(collect_set(nullif(search_keyword, '')))"
+    categories = "sort_array(collect_set(click_category_id))"
     return [
         comma_joined(keywords).alias("search_keywords"),
         comma_joined(categories).alias("click_category_ids"),

@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from footfall.functions.parsing import comma_joined
 from footfall.jobs.session_analysis import SessionAnalysis, run_open_tasks, run_task
@@ -25,17 +24,25 @@ def _analysis(spark: SparkSession, folder: str, store: Store | None) -> SessionA
     return SessionAnalysis(_audience(spark, folder), store or ParquetStore.new(spark))
 
 
-def session_analysis_job(spark: SparkSession, folder: str, store: Store | None = None) -> DataFrame:
-    """Run the first runnable task, and show its top categories with their most active sessions."""
+def session_analysis_job(
+    spark: SparkSession, folder: str, task_id: int | None = None, store: Store | None = None
+) -> DataFrame:
+    """Publish a task's five reports, and show its top categories with their most active sessions.
+
+    Without a ``task_id`` the first runnable task is run. An unknown or unrunnable one raises
+    ``TaskError`` before anything is written.
+    """
     warehouse, store = FolderWarehouse(spark, folder), store or ParquetStore.new(spark)
-    first = [task.task_id for task in runnable_tasks(warehouse.tasks())[:1]]
-    for task_id in first:
-        run_task(warehouse, task_id, store)
-    top_sessions = store.read(tables.TOP10_CATEGORY_SESSION, first)
+    stored = warehouse.tasks()
+    tasks = runnable_tasks(stored)[:1] if task_id is None else [find_task(stored, task_id)]
+    for task in tasks:
+        run_task(task, warehouse, store)
+    ids = [task.task_id for task in tasks]
+    top_sessions = store.read(tables.TOP10_CATEGORY_SESSION, ids)
     return (
         top_sessions.withColumnRenamed("click_count", "session_clicks")
-        .join(store.read(tables.TOP10_CATEGORY, first), ["task_id", "category_id"])
-        .join(store.read(tables.SESSION_AGGR_STAT, first), "task_id")
+        .join(store.read(tables.TOP10_CATEGORY, ids), ["task_id", "category_id"])
+        .join(store.read(tables.SESSION_AGGR_STAT, ids), "task_id")
         .select(
             "task_id",
             "session_count",
@@ -50,8 +57,8 @@ def session_analysis_all_tasks(
     spark: SparkSession, folder: str, store: Store | None = None
 ) -> DataFrame:
     """Run every open task, and show each task's status and the sizes of its reports."""
-    store = store or ParquetStore.new(spark)
-    run_open_tasks(FolderWarehouse(spark, folder), store)
+    warehouse, store = FolderWarehouse(spark, folder), store or ParquetStore.new(spark)
+    run_open_tasks(warehouse.tasks(), warehouse, store)
     return store.read(tables.TASK_STATUS)
 
 
@@ -97,7 +104,7 @@ def task_audience_actions(spark: SparkSession, folder: str, store: Store | None
 def decode_task_params(spark: SparkSession, folder: str) -> DataFrame:
     """Show each task's parameters as typed columns, and whether it can run."""
     decoded = decode_tasks(FolderWarehouse(spark, folder).tasks())
-    return decoded.withColumns({name: comma_joined(F.col(name)) for name in LIST_PARAMETERS})
+    return decoded.withColumns({name: comma_joined(name) for name in LIST_PARAMETERS})
 
 
 def task_eligible_sessions(spark: SparkSession, folder: str) -> DataFrame:

@@ -2,31 +2,31 @@
 
 from __future__ import annotations
 
-import json
 import tempfile
 import uuid
-from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
+from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from typing import Any
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from footfall.files import Files
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
-# What the plans rely on: days and hours are cut in UTC, and a skewed join partition is split even
-# where that costs the next step a shuffle.
+# What the plans rely on: days and hours are cut in UTC, a skewed join partition is split even where
+# that costs the next step a shuffle, and a small cached result is not written as many tiny files.
 REQUIRED_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true",
 }
 
 # Used only for sessions that ``build_session`` creates. Plans are wide and generate many classes.
 _TUNING = {
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.sql.codegen.cache.maxEntries": "2000",
 }
@@ -73,26 +73,23 @@ def scratch_folder(spark: SparkSession, purpose: str) -> str:
     return folder
 
 
-def materialize(rows: DataFrame) -> DataFrame:
+def materialize(rows: DataFrame, reader: SparkSession | None = None) -> DataFrame:
     """Compute ``rows`` once into a table on shared storage and return a scan of it.
 
     This cuts the lineage, outlives any executor, and tells the planner the true size of the rows.
+    The scan belongs to the session ``reader``, if one is given.
     """
-    spark = rows.sparkSession
-    path = f"{scratch_folder(spark, 'step')}/rows"
+    path = f"{scratch_folder(rows.sparkSession, 'step')}/rows"
     rows.write.parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
-
-
-def literal_rows(
-    spark: SparkSession, fields: Mapping[str, str], rows: Iterable[Sequence[object]]
-) -> DataFrame:
-    """Put a few rows of parameters into a plan, without starting Python workers to read them."""
-    text = json.dumps([dict(zip(fields, row, strict=True)) for row in rows])
-    columns = ", ".join(f"`{name}`: {kind}" for name, kind in fields.items())
-    return spark.range(1, numPartitions=1).select(
-        F.inline(F.from_json(F.lit(text), f"array<struct<{columns}>>"))
-    )
+    return (reader or rows.sparkSession).read.schema(rows.schema).parquet(path)
+
+
+def checkpointed(rows: DataFrame) -> DataFrame:
+    """Checkpoint ``rows`` to shared storage. Unlike ``materialize``, this keeps their partitioning."""
+    context = rows.sparkSession.sparkContext
+    if context.getCheckpointDir() is None:
+        context.setCheckpointDir(shared_folder(rows.sparkSession))
+    return rows.checkpoint()
 
 
 @contextmanager

@@ -20,7 +20,8 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from footfall.files import Files
-from footfall.runtime import literal_rows, new_folder
+from footfall.functions.literals import literal_rows
+from footfall.runtime import cached, new_folder
 from footfall.sinks.store import Load, Mode, Store, Table, partitions_of
 from footfall.sources.schemas import ddl
 
@@ -104,8 +105,11 @@ class ParquetStore(Store):
     def _merge(self, table: Table, rows: DataFrame, load: Load) -> None:
         version = self._current(table)
         if table.mode is Mode.INSERT_MISSING and version.folders:
-            rows = rows.join(self._known_keys(table, rows), list(table.keys), "left_anti")
-        for name, folders in self._save(table, rows, version).items():
+            with cached(rows):
+                written = self._save(table, self._missing(table, rows), version)
+        else:
+            written = self._save(table, rows, version)
+        for name, folders in written.items():
             version.folders.setdefault(name, []).extend(folders)
         version.loads[load.source] = load.number
         self._publish(table, version)
@@ -115,10 +119,11 @@ class ParquetStore(Store):
             compacted = self.read(table, crowded).hint("rebalance", *by_partition)
             self.overwrite(table, compacted, crowded)
 
-    def _known_keys(self, table: Table, rows: DataFrame) -> DataFrame:
-        """Find which keys of ``rows`` are stored, looking only at the partitions they touch."""
+    def _missing(self, table: Table, rows: DataFrame) -> DataFrame:
+        """Drop the rows whose key is stored, looking only at the partitions that they touch."""
         touched = partitions_of(rows, table.partition) if table.partition else None
-        return self.read(table, touched, matching=rows.select(*table.keys))
+        known = self.read(table, touched, matching=rows.select(*table.keys))
+        return rows.join(known, list(table.keys), "left_anti")
 
     def _scan(self, table: Table, folders: list[str]) -> DataFrame:
         fields = {**table.fields, "_version": "bigint"}

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from dataclasses import dataclass, fields
+from dataclasses import dataclass
 from datetime import date
 
 from pyspark.sql import DataFrame
@@ -57,6 +57,22 @@ class Task:
     page_flow: list[int] | None = None
 
 
+# The fields of ``Task`` as Spark types.
+TASK_TYPES = {
+    "task_id": "bigint",
+    "start_date": "date",
+    "end_date": "date",
+    "start_age": "bigint",
+    "end_age": "bigint",
+    "professionals": "array<string>",
+    "cities": "array<string>",
+    "sex": "string",
+    "keywords": "array<string>",
+    "category_ids": "array<bigint>",
+    "page_flow": "array<bigint>",
+}
+
+
 def decode_tasks(stored: DataFrame) -> DataFrame:
     """Turn ``task_param`` into typed columns beside ``task_id`` and ``runnable``.
 
@@ -64,26 +80,27 @@ def decode_tasks(stored: DataFrame) -> DataFrame:
     empty one leaves the parameter unset. A task can run if both dates are real and its ages,
     categories and pages are ids. Tasks that cannot run have null in every parameter.
     """
-    values = json_object(F.col("task_param"), "map<string, array<string>>")
-    texts = stored.select("task_id", values.alias("json")).selectExpr(
-        "task_id",
-        *[f"nullif(get(json['{key}'], 0), '') AS {name}" for key, name in PARAMETERS.items()],
-    )
-    dated = texts.withColumns({name: exact_date(F.col(name)) for name in _DATES})
+    values = json_object("task_param", "map<string, array<string>>")
+    first_elements = [
+        f"nullif(get(json['{key}'], 0), '') AS {name}" for key, name in PARAMETERS.items()
+    ]
     faults = [
-        *[F.col(name).isNull() for name in _DATES],
-        *[~has_form(F.col(name), ID_FORM) for name in _AGES],
-        *[has_bad_entry(F.col(name)) for name in _ID_LISTS],
+        *[F.isnull(exact_date(name)) for name in _DATES],
+        *[~has_form(name, ID_FORM) for name in _AGES],
+        *[has_bad_entry(name) for name in _ID_LISTS],
     ]
     typed = {
-        **{name: F.col(name) for name in PARAMETERS.values()},
-        **{name: F.col(name).try_cast("bigint") for name in _AGES},
-        **{name: entries(F.col(name)) for name in LIST_PARAMETERS},
+        "runnable": ~F.greatest(*faults),
+        **{name: exact_date(name) for name in _DATES},
+        **{name: F.expr(f"try_cast({name} AS bigint)") for name in _AGES},
+        **{name: entries(name) for name in LIST_PARAMETERS},
     }
-    return dated.withColumn("runnable", ~F.greatest(*faults)).select(
-        "task_id",
-        "runnable",
-        *[F.when(F.col("runnable"), value).alias(name) for name, value in typed.items()],
+    if_runnable = [f"IF(runnable, {name}, NULL) AS {name}" for name in PARAMETERS.values()]
+    return (
+        stored.withColumn("json", values)
+        .selectExpr("task_id", *first_elements)
+        .withColumns(typed)
+        .selectExpr("task_id", "runnable", *if_runnable)
     )
 
 
@@ -92,13 +109,9 @@ def runnable_tasks(stored: DataFrame) -> list[Task]:
 
     Tasks are control data written by people; their number does not grow with the logs.
     """
-    rows = (
-        decode_tasks(stored)
-        .withColumns({name: F.col(name).cast("array<bigint>") for name in _ID_LISTS})
-        .collect()
-    )
-    names = [field.name for field in fields(Task)]
-    tasks = [Task(**{name: row[name] for name in names}) for row in rows if row.runnable]
+    typed = [f"CAST({name} AS {kind})" for name, kind in TASK_TYPES.items()]
+    rows = decode_tasks(stored).selectExpr("runnable", *typed).collect()
+    tasks = [Task(*parameters) for runnable, *parameters in rows if runnable]
     return sorted(tasks, key=lambda task: task.task_id)
 
 

@@ -13,7 +13,8 @@ from footfall.functions.clock import HOUR, seconds_between, slice_start
 from footfall.operators.actions import typed_actions
 from footfall.operators.categories import category_counts, top_categories
 from footfall.operators.sessions import roll_up, with_buckets
-from footfall.runtime import cached, literal_rows
+from footfall.functions.literals import literal_rows
+from footfall.runtime import cached
 from footfall.sinks.store import Load, Mode, Store, Table, partitions_of
 from footfall.sinks.tables import CATEGORY_COUNT_FIELDS
 from footfall.streaming.runner import Schedule, for_each_delivery
