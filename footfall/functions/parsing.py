@@ -38,7 +38,7 @@ def entries(text: str) -> Column:
 
 def id_entries(text: str) -> Column:
     """Read a comma list that is known to hold only ids. A null list has no entries."""
-    return F.expr(f"coalesce(CAST({_pieces(text)} AS array<bigint>), array())")
+    return F.expr(f"coalesce(try_cast({_pieces(text)} AS array<bigint>), array())")
 
 
 def has_bad_entry(text: str) -> Column:

@@ -22,7 +22,9 @@ TYPED_ACTION_FIELDS = {
 }
 
 
-def ingest_files(spark: SparkSession, source: str, output: str, file_format: str = "json") -> DataFrame:
+def ingest_files(
+    spark: SparkSession, source: str, output: str, file_format: str = "json"
+) -> DataFrame:
     """Load the log files that are new in ``source``, and return the typed table.
 
     Valid rows go to ``<output>/actions``, in one folder per date, and the others unchanged to

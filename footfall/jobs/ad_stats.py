@@ -90,10 +90,11 @@ def apply_messages(
 def _ban_offenders(
     clicks: DataFrame, dates: list[str], load: Load, store: Store, limit: int
 ) -> None:
-    """List the users whom these clicks take above the limit. Users already listed stay as they are."""
+    """List the users whom these clicks take above the limit, unless they are listed already."""
     with cached(ad_counts.user_counts(clicks)) as counts:
         earlier = store.read(AD_USER_CLICK_COUNT, dates, matching=counts.drop("click_count"))
-        with cached(blacklist.over_limit(blacklist.totals_after(counts, earlier), limit)) as breaches:
+        totals = blacklist.totals_after(counts, earlier)
+        with cached(blacklist.over_limit(totals, limit)) as breaches:
             if not breaches.isEmpty():
                 store.write(AD_BLACKLIST, blacklist.find_bans(clicks, breaches, limit), load)
 
@@ -102,14 +103,15 @@ def _update_regions(
     accepted: DataFrame, dates: list[str], load: Load, store: Store, reports: Collection[Table]
 ) -> None:
     """Add to the running totals, then publish them and the top ads wherever they have changed."""
-    wanted = [table for table in (AD_STAT, AD_PROVINCE_TOP3) if table in reports]
-    if not wanted:
+    if AD_STAT not in reports and AD_PROVINCE_TOP3 not in reports:
         return
     with cached(ad_counts.region_counts(accepted)) as added:
         store.write(AD_ACCEPTED_STAT, added, load)
-
-        def publish(table: Table) -> None:
-            totals = store.read(AD_ACCEPTED_STAT, dates, matching=added.select(*table.keys))
-            store.write(table, totals if table is AD_STAT else ad_counts.province_top_ads(totals), load)
-
-        run_together(store.spark, [partial(publish, table) for table in wanted])
+        totals = partial(store.read, AD_ACCEPTED_STAT, dates)
+        changed = []
+        if AD_STAT in reports:
+            changed.append((AD_STAT, totals(matching=added.select(*AD_STAT.keys))))
+        if AD_PROVINCE_TOP3 in reports:
+            provinces = totals(matching=added.select(*AD_PROVINCE_TOP3.keys).distinct())
+            changed.append((AD_PROVINCE_TOP3, ad_counts.province_top_ads(provinces)))
+        store.write_all(changed, load)

@@ -45,7 +45,7 @@ def automation_scores(actions: DataFrame) -> DataFrame:
         low, median, high = quantiles or (0.0, 0.0, 0.0)
         deviation = max((high - low) / _DECILE_SPAN, _SMALLEST_DEVIATION)
         distance = (F.col(trait) - median) * (direction / deviation)
-        signs[sign] = F.greatest(distance if sign == "depth" else distance * evidence, F.lit(0.0))
+        signs[sign] = F.greatest(F.lit(0.0), distance if sign == "depth" else distance * evidence)
 
     squared = " + ".join(f"{sign} * {sign}" for sign in SIGNS)
     return traits.withColumns(signs).selectExpr(
@@ -62,7 +62,8 @@ def automation_scores(actions: DataFrame) -> DataFrame:
 def drop_automated(rows: DataFrame, scores: DataFrame) -> DataFrame:
     """Remove from the log, raw or typed, the sessions that ``automation_scores`` has flagged."""
     flagged = scores.where("automated").select("session_id")
-    return join_lookup(rows, flagged, ["session_id"], "left_anti", "action_time").select(rows.columns)
+    kept = join_lookup(rows, flagged, ["session_id"], "left_anti", "action_time")
+    return kept.select(*rows.columns)
 
 
 def _move_traits(actions: DataFrame) -> DataFrame:

@@ -32,7 +32,8 @@ def hourly_forecast(clicks: DataFrame, day: date, history_days: int = 28) -> Dat
             f" {midnight} - INTERVAL {history_days:d} DAYS) AS since"
         )
         .where(f"since < {midnight}")
-        .selectExpr(f"explode(sequence(since, {midnight} - INTERVAL 1 HOUR, INTERVAL 1 HOUR)) AS start")
+        .selectExpr(f"explode(sequence(since, {midnight}, INTERVAL 1 HOUR)) AS start")
+        .where(f"start < {midnight}")
         .join(hours, "start", "left")
     )
     rhythm = (

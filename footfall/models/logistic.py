@@ -18,7 +18,7 @@ _PRIOR_STRENGTH = 5.0
 def score_by_example(
     examples: DataFrame, cases: DataFrame, label: str, features: Sequence[str]
 ) -> DataFrame:
-    """Learn the boolean ``label`` from ``examples`` and add its probability to ``cases``: ``score``.
+    """Learn a boolean ``label`` from ``examples``; give ``cases`` its probability as ``score``.
 
     Number columns should be of a similar size, near 1. Text columns are categories, and nulls count
     as absent. If the examples do not show both outcomes, every case gets their smoothed rate.
@@ -27,8 +27,10 @@ def score_by_example(
     if positives in (0, rows):
         return cases.withColumn("score", F.lit((positives + 1) / (rows + 2)))
 
-    hasher = FeatureHasher(inputCols=list(features), outputCol="features", numFeatures=_HASHED_FEATURES)
+    encode = FeatureHasher(
+        inputCols=list(features), outputCol="features", numFeatures=_HASHED_FEATURES
+    ).transform
     learner = LogisticRegression(regParam=_PRIOR_STRENGTH / rows, standardization=False, maxIter=30)
-    model = learner.fit(hasher.transform(examples).withColumn("label", F.expr(f"double({label})")))
-    probability = vector_to_array(F.col("probability"))[1]
-    return model.transform(hasher.transform(cases)).select(*cases.columns, probability.alias("score"))
+    model = learner.fit(encode(examples).withColumn("label", F.expr(f"double({label})")))
+    score = vector_to_array(F.col("probability"))[1].alias("score")
+    return model.transform(encode(cases)).select(*cases.columns, score)

@@ -33,9 +33,9 @@ def payment_scores(actions: DataFrame, users: DataFrame, cutoff: datetime) -> Da
     """
     first_payment = F.expr(f"min(action_time) FILTER (WHERE {IS_PAYMENT}) AS paid_at")
     sessions = materialize(
-        roll_up(actions, first_payment).select(
-            "session_id", "start_time", "paid_at", (F.col("start_time") < cutoff).alias("is_example")
-        )
+        roll_up(actions, first_payment)
+        .select("session_id", "start_time", "paid_at")
+        .withColumn("is_example", F.col("start_time") < cutoff)
     )
     profiles = users.select("user_id", age_band(), "professional", "sex")
     openings = _describe_openings(actions, sessions, cutoff).join(profiles, "user_id", "left")
@@ -45,7 +45,8 @@ def payment_scores(actions: DataFrame, users: DataFrame, cutoff: datetime) -> Da
         "paid", F.coalesce(F.col("paid_at") < cutoff, F.lit(False))
     )
     cases = described.where("NOT is_example").withColumn("paid", F.isnotnull("paid_at"))
-    return score_by_example(examples, cases, "paid", _FEATURES).select("session_id", "paid", "score")
+    scored = score_by_example(examples, cases, "paid", _FEATURES)
+    return scored.select("session_id", "paid", "score")
 
 
 def _describe_openings(actions: DataFrame, sessions: DataFrame, cutoff: datetime) -> DataFrame:

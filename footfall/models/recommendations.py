@@ -27,7 +27,7 @@ _Encoder = Callable[[pa.RecordBatch], np.ndarray]
 
 
 def recommend_categories(actions: DataFrame, cutoff: datetime, n: int = 10) -> DataFrame:
-    """Give each user who clicked before ``cutoff`` the ``n`` best categories they had not clicked."""
+    """Give each user who clicked before ``cutoff`` the ``n`` best categories new to them."""
     tastes = materialize(
         actions.where(f"user_id IS NOT NULL AND {IS_CATEGORY_CLICK}")
         .where(F.col("action_time") < cutoff)

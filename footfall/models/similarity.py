@@ -45,5 +45,6 @@ def product_neighbours(actions: DataFrame, n: int = 5, min_sessions: int = 20) -
         .groupBy(*pair)
         .agg(F.expr("max(similarity) AS similarity"))
     )
-    ranked = top_n(candidates, ["product_id"], [F.desc("similarity"), "similar_product_id"], n, "slot")
+    order = [F.desc("similarity"), "similar_product_id"]
+    ranked = top_n(candidates, ["product_id"], order, n, rank="slot")
     return ranked.select("product_id", "slot", "similar_product_id", "similarity")

@@ -128,5 +128,7 @@ def quality_report(log: DataFrame, users: DataFrame, products: DataFrame) -> Dat
         "unknown_user_rows": ("valid", "kind = 'user' AND id IS NOT NULL AND known IS NULL"),
         "unknown_product_rows": ("valid", "kind = 'product' AND known IS NULL"),
     }
-    sums = [F.expr(f"sum(IF({test}, {rows}, 0)) AS {name}") for name, (rows, test) in counts.items()]
+    sums = [
+        F.expr(f"sum(IF({test}, {rows}, 0)) AS {name}") for name, (rows, test) in counts.items()
+    ]
     return mentions.join(known, ["kind", "id"], "left").groupBy("log_date").agg(*sums)

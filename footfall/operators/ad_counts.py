@@ -27,7 +27,7 @@ def sum_clicks() -> Column:
 
 
 def daily(clicks: DataFrame, key: tuple[str, ...], *measures: Column) -> DataFrame:
-    """Group clicks by a published key. The date is written as text once per group, not per click."""
+    """Group clicks by a published key. The date becomes text once per group, not per click."""
     grouped = clicks.withColumnRenamed("click_date", "date").groupBy(*key).agg(*measures)
     return grouped.withColumn("date", F.expr("string(date)"))
 

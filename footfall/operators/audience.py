@@ -83,7 +83,10 @@ class Audience:
 
     def _task_rows(self) -> DataFrame:
         one_row = self.actions.sparkSession.range(1, numPartitions=1)
-        return one_row.withColumn("task", F.explode(self._parameters)).select("task.task_id", "task")
+        return self._for_each_task(one_row).drop("id")
+
+    def _for_each_task(self, rows: DataFrame) -> DataFrame:
+        return rows.withColumn("task", F.explode(self._parameters)).select("*", "task.task_id")
 
     def _task_sessions(self) -> DataFrame:
         """Roll up each task's sessions from the actions filed within its dates.
@@ -91,13 +94,9 @@ class Audience:
         ``first_date`` and ``last_date`` tell which of a session's actions belong to the task, since
         the range can cut a session short.
         """
-        by_task = (
-            self.actions.withColumn("task", F.explode(self._parameters))
-            .where("date BETWEEN task.start_date AND task.end_date")
-            .select("*", "task.task_id")
-        )
+        by_task = self._for_each_task(self.actions)
         return roll_up(
-            by_task,
+            by_task.where("date BETWEEN task.start_date AND task.end_date"),
             F.expr("min(date) AS first_date"),
             F.expr("max(date) AS last_date"),
             *[F.expr(f"bool_or({test}) AS {name}") for name, test in ACTION_FILTERS.items()],
@@ -105,7 +104,11 @@ class Audience:
         )
 
     def _screen(self, sessions: DataFrame, users: DataFrame) -> DataFrame:
-        """Give sessions their user's profile, ``known``, and a flag for each filter on it."""
+        """Give sessions their user's profile, ``known``, and a flag for each filter on it.
+
+        The users grow with the shop and are not broadcast. Both sides are plain shuffles, so
+        adaptive execution splits the sessions of a very busy user.
+        """
         return (
             sessions.join(users.selectExpr("user_id", *PROFILE, "true AS known"), "user_id", "left")
             .join(F.broadcast(self._task_rows()), "task_id")

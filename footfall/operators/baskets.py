@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from footfall.functions.parsing import comma_joined
+from footfall.operators.joins import join_lookup
 from footfall.operators.pairs import overlapping_pairs
 from footfall.runtime import materialize
 
@@ -87,7 +88,7 @@ def _extend(open_sets: DataFrame, frequent: DataFrame) -> DataFrame:
     """Grow each set by each frequent next category, keeping the larger ones as its new rest."""
     extensions = frequent.groupBy("chosen").agg(F.expr("collect_list(category) AS allowed"))
     return (
-        open_sets.join(extensions, "chosen")
+        join_lookup(open_sets, extensions, ["chosen"], "inner", spread_by="rest")
         .withColumn("rest", F.expr("sort_array(array_intersect(rest, allowed))"))
         .selectExpr("*", "posexplode(rest) AS (place, category)")
         .where("place + 1 < size(rest)")

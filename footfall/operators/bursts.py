@@ -24,15 +24,19 @@ def slice_pieces(clicks: DataFrame) -> DataFrame:
     """Sum clicks up into slices too short to hold a gap."""
     piece = slice_number("click_time", GAP_SECONDS).alias("piece")
     return clicks.groupBy("click_date", "user_id", piece, "ad_id").agg(
-        F.expr("min(click_time) AS start_time"), F.expr("max(click_time) AS end_time"), count_clicks()
+        F.expr("min(click_time) AS start_time"),
+        F.expr("max(click_time) AS end_time"),
+        count_clicks(),
     )
 
 
 def day_pieces(slices: DataFrame) -> DataFrame:
-    """Join ``slice_pieces`` into each day's runs, keeping those that are or may be part of a burst."""
+    """Join ``slice_pieces`` into each day's runs; keep the long ones and those near midnight."""
     gap = f"INTERVAL {GAP_SECONDS} SECONDS"
-    may_continue = f"to_date(run_start - {gap}) < click_date OR to_date(run_end + {gap}) > click_date"
-    keep = f"run_clicks >= {MIN_CLICKS} OR {may_continue}"
+    keep = (
+        f"run_clicks >= {MIN_CLICKS}"
+        f" OR to_date(run_start - {gap}) < click_date OR to_date(run_end + {gap}) > click_date"
+    )
     return _join_pieces(slices, ["click_date", "user_id"], keep)
 
 
@@ -46,7 +50,7 @@ def bursts(days: DataFrame) -> DataFrame:
 
 
 def _join_pieces(pieces: DataFrame, keys: Sequence[str], keep: str) -> DataFrame:
-    """Join each key's neighbouring pieces into larger ones, and keep those that pass a condition."""
+    """Join each key's neighbouring pieces into larger ones, and keep those that pass a test."""
     spans = pieces.groupBy(*keys, "piece").agg(
         F.expr("min(start_time) AS start_time"), F.expr("max(end_time) AS end_time"), sum_clicks()
     )

@@ -31,18 +31,15 @@ def _is_click() -> Column:
 
 
 def _read_lines(messages: DataFrame, line: Column) -> DataFrame:
-    return (
-        messages.withColumn("field", F.split(line, ","))
-        .selectExpr(
-            "message_id",
-            "arrival_time",
-            "timestamp_millis(try_cast(get(field, 0) AS bigint)) AS click_time",
-            "to_date(click_time) AS click_date",
-            "get(field, 1) AS province",
-            "get(field, 2) AS city",
-            "try_cast(get(field, 3) AS bigint) AS user_id",
-            "try_cast(get(field, 4) AS bigint) AS ad_id",
-        )
+    return messages.withColumn("field", F.split(line, ",")).selectExpr(
+        "message_id",
+        "arrival_time",
+        "timestamp_millis(try_cast(get(field, 0) AS bigint)) AS click_time",
+        "to_date(click_time) AS click_date",
+        "get(field, 1) AS province",
+        "get(field, 2) AS city",
+        "try_cast(get(field, 3) AS bigint) AS user_id",
+        "try_cast(get(field, 4) AS bigint) AS ad_id",
     )
 
 

@@ -20,8 +20,8 @@ LAST_EDGES = 5_000
 def with_components(nodes: DataFrame, edges: DataFrame, last_edges: int = LAST_EDGES) -> DataFrame:
     """Give each ``node`` its ``component``, the smallest node connected to it, and its size.
 
-    ``nodes`` holds each node once; ``edges`` is a stored table that joins nodes ``a`` and ``b``. The
-    method is randomised contraction (Bögeholz, Brand and Todor, 2020): every node moves to its
+    ``nodes`` holds each node once; ``edges`` is a stored table that joins nodes ``a`` and ``b``.
+    The method is randomised contraction (Bögeholz, Brand and Todor, 2020): every node moves to its
     neighbour with the smallest hash. The graph shrinks by a constant factor per pass, also along
     long chains. Once it is down to ``last_edges``, further passes would be all overhead.
     """

@@ -12,10 +12,11 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from footfall.functions.clock import HOUR, seconds_between, slice_number
+from footfall.functions.literals import literal_rows
 from footfall.operators.actions import IS_CATEGORY_CLICK, IS_ORDER, IS_PAYMENT, IS_SEARCH
-from footfall.operators.walks import absorption_chances, page_rank
+from footfall.operators.joins import join_lookup
 from footfall.operators.sequences import with_previous
-from footfall.functions.literals import literal_rows
+from footfall.operators.walks import absorption_chances, page_rank
 from footfall.runtime import materialize
 from footfall.sources.tasks import Task
 
@@ -96,7 +97,8 @@ def funnel(actions: DataFrame) -> DataFrame:
     )
     reached_after = f"""
         transform(sequence(0, {stages}), before -> aggregate(
-            marks, before, (reached, mark) -> IF(mark % {stages} = reached, reached + 1, reached)))"""
+            marks, before, (reached, mark) -> IF(mark % {stages} = reached, reached + 1, reached)
+        ))"""
     chained = """
         aggregate(sort_array(collect_list(struct(hour, reached_after))), 0,
                   (reached, next) -> next.reached_after[reached])"""
@@ -123,9 +125,9 @@ def payment_chances(actions: DataFrame) -> DataFrame:
     first_payments = materialize(
         actions.where(IS_PAYMENT).groupBy("session_id").agg(F.expr("min(action_time) AS paid_at"))
     )
+    shown = actions.where("page_id IS NOT NULL")
     before_paying = (
-        actions.where("page_id IS NOT NULL")
-        .join(first_payments, "session_id", "left")
+        join_lookup(shown, first_payments, ["session_id"], "left", spread_by="action_time")
         .where("paid_at IS NULL OR action_time < paid_at")
         .select("session_id", "action_time", "page_id")
     )

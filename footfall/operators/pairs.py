@@ -33,7 +33,7 @@ def overlapping_pairs(
         .withColumn("group_id", F.monotonically_increasing_id())
     )
     seats = materialize(memberships.join(groups, group).select("member", "group_id", "size"))
-    set_aside = top_n(seats, ["member"], [F.desc("size"), "group_id"], min_shared - 1)
+    set_aside = materialize(top_n(seats, ["member"], [F.desc("size"), "group_id"], min_shared - 1))
     proposing = seats.join(set_aside, ["member", "group_id"], "left_anti")
     proposed = materialize(_meetings(proposing, tile_members))
 
@@ -53,7 +53,7 @@ def overlapping_pairs(
 
 
 def _meetings(seats: DataFrame, tile_members: int) -> DataFrame:
-    """Count the groups in which two members meet, cutting large groups into tiles for many tasks."""
+    """Count the groups in which two members meet. Large groups are tiled over many tasks."""
     lanes = f"ceil(size / {tile_members:d})"
     dealt = seats.selectExpr(
         "group_id",

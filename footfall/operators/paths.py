@@ -75,7 +75,7 @@ def frequent_paths(
 
 
 def _blocks(trails: DataFrame, longest: int, pages: int) -> DataFrame:
-    """Gather trails into blocks that look far enough ahead to hold each path that starts in them."""
+    """Gather trails into blocks that overlap enough to hold each path that starts in them."""
     own = f"position div {pages}"
     seen_from = f"sequence(greatest(position - {longest - 1}, 0) div {pages}, {own})"
     return materialize(

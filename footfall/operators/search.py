@@ -28,7 +28,8 @@ def top_terms(actions: DataFrame, n: int = 10) -> DataFrame:
         .agg(F.expr("count(DISTINCT session_id) AS sessions"), F.expr("count(*) AS searches"))
     )
     day_before = Window.partitionBy("term").orderBy(F.unix_date("action_date")).rangeBetween(-1, -1)
-    compared = days.withColumn("previous_sessions", F.zeroifnull(F.sum("sessions").over(day_before)))
+    previous_sessions = F.zeroifnull(F.sum("sessions").over(day_before))
+    compared = days.withColumn("previous_sessions", previous_sessions)
     order = [F.desc("sessions"), F.desc("searches"), "term"]
     return top_n(compared, ["action_date"], order, n, rank="term_rank").select(
         "action_date", "term", "term_rank", "sessions", "searches", "previous_sessions"

@@ -28,16 +28,13 @@ def roll_up(actions: DataFrame, *measures: Column, within: Sequence[str] = ()) -
     A session's user is the smallest one that acted in it. All of this is combined before the
     shuffle, so a huge session costs one row per map task.
     """
-    return (
-        actions.groupBy(*within, "session_id")
-        .agg(
-            F.expr("min(user_id) AS user_id"),
-            F.expr("min(action_time) AS start_time"),
-            F.expr("max(action_time) AS end_time"),
-            seconds_between("min(action_time)", "max(action_time)").alias("visit_length"),
-            F.expr("count(*) AS step_length"),
-            *measures,
-        )
+    return actions.groupBy(*within, "session_id").agg(
+        F.expr("min(user_id) AS user_id"),
+        F.expr("min(action_time) AS start_time"),
+        F.expr("max(action_time) AS end_time"),
+        seconds_between("min(action_time)", "max(action_time)").alias("visit_length"),
+        F.expr("count(*) AS step_length"),
+        *measures,
     )
 
 
@@ -116,7 +113,8 @@ def split_at_pauses(actions: DataFrame, pause_seconds: int = 30 * MINUTE) -> Dat
 def concurrency(sessions: DataFrame) -> DataFrame:
     """Count each hour's session starts and the most sessions open in any one of its seconds."""
     lifetimes = sessions.selectExpr("start_time AS opens", "end_time + INTERVAL 1 SECOND AS closes")
-    return hourly_peaks(lifetimes, []).withColumnsRenamed({"opened": "started", "peak": "peak_open"})
+    peaks = hourly_peaks(lifetimes, keys=[])
+    return peaks.withColumnsRenamed({"opened": "started", "peak": "peak_open"})
 
 
 def segment_cube(actions: DataFrame, users: DataFrame) -> DataFrame:

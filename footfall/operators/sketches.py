@@ -39,7 +39,7 @@ def daily_category_sketches(actions: DataFrame) -> DataFrame:
 
 
 def weekly_users(sketches: DataFrame, days: int = 7) -> DataFrame:
-    """Estimate distinct users over the ``days`` that end with each of ``daily_category_sketches``."""
+    """Estimate distinct users over the ``days`` up to each of ``daily_category_sketches``."""
     return (
         sketches.selectExpr("*", f"explode(sequence(0, {days - 1:d})) AS age")
         .groupBy(F.expr("date_add(action_date, age) AS action_date"), "category_id")
@@ -56,12 +56,12 @@ def session_quantiles(sessions: DataFrame, percentiles: Sequence[int] = (50, 90,
     wanted = ", ".join(f"{percentile:d}" for percentile in percentiles)
     fractions = [percentile / 100 for percentile in percentiles]
     measures = ["visit_length", "step_length"]
+    estimates = [
+        F.percentile_approx(name, fractions, _RANK_ACCURACY).alias(name) for name in measures
+    ]
     return (
         sessions.groupBy(F.expr("to_date(start_time) AS start_date"))
-        .agg(
-            F.expr("count(*) AS session_count"),
-            *[F.percentile_approx(name, fractions, _RANK_ACCURACY).alias(name) for name in measures],
-        )
+        .agg(F.expr("count(*) AS session_count"), *estimates)
         .unpivot(["start_date", "session_count"], measures, "measure", "estimates")
         .selectExpr("*", "posexplode(estimates) AS (place, estimate)")
         .selectExpr(
@@ -113,13 +113,14 @@ def audience_overlap(clicks: DataFrame, ads: int = 20) -> DataFrame:
         .limit(ads)
         .agg(F.expr("sort_array(collect_list(struct(ad_id, users))) AS ads"))
     )
+    union = f"theta_union(a.users, b.users, {_SKETCH_BITS})"
     return (
         audiences.selectExpr("ads", "posexplode(ads) AS (place, a)")
         .selectExpr("a", "explode(slice(ads, place + 2, size(ads))) AS b")
         .selectExpr(
             "a.ad_id AS ad_a",
             "b.ad_id AS ad_b",
-            f"theta_sketch_estimate(theta_union(a.users, b.users, {_SKETCH_BITS})) AS combined_users",
+            f"theta_sketch_estimate({union}) AS combined_users",
             "theta_sketch_estimate(theta_intersection(a.users, b.users)) AS common_users",
         )
         .selectExpr("* EXCEPT (common_users)", "least(common_users / combined_users, 1) AS overlap")

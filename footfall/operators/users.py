@@ -77,6 +77,6 @@ def account_groups(actions: DataFrame) -> DataFrame:
         .agg(F.expr("min(user_id) AS a"), F.expr("count(*) AS users"))
         .where("users > 1")
     )
-    links = materialize(sign_ins.join(shared_sessions, "session_id").selectExpr("a", "user_id AS b"))
+    links = sign_ins.join(shared_sessions, "session_id").selectExpr("a", "user_id AS b")
     accounts = sign_ins.selectExpr("user_id AS node").distinct()
-    return with_components(accounts, links).toDF("user_id", "group_id", "group_size")
+    return with_components(accounts, materialize(links)).toDF("user_id", "group_id", "group_size")

@@ -10,7 +10,7 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from footfall.functions.literals import literal_rows
+from footfall.functions.literals import literal_rows, literal_structs
 from footfall.operators.joins import join_salted, key_hash
 from footfall.runtime import cached, checkpointed, materialize
 
@@ -89,8 +89,9 @@ def propagate(
     nodes, size = state.count(), links.count()
     hubs = _hubs(links, hub_steps) if size > hub_steps else []
     busy = min(spark.sparkContext.defaultParallelism, 1 + size // _FEWEST_STEPS_PER_TASK)
-    spark.conf.set("spark.sql.shuffle.partitions", max(busy, math.ceil(size / _MOST_STEPS_PER_TASK)))
+    spark.conf.set("spark.sql.shuffle.partitions", max(busy, 1 + size // _MOST_STEPS_PER_TASK))
     spark.conf.set("spark.sql.adaptive.enabled", False)
+    spark.conf.set("spark.sql.codegen.useIdInClassName", False)
 
     with cached(links.repartition("source")) as placed:
 
@@ -98,7 +99,9 @@ def propagate(
             hashed = wave.hint("shuffle_hash")
             reached = join_salted(placed, hashed, ["source"], "inner", "target", hubs)
             arriving = reached.groupBy(F.expr("target AS source"))
-            return checkpointed(arriving.agg(F.expr("sum(share * height) AS height")))
+            return checkpointed(
+                arriving.agg(F.expr("sum(share * height) AS height"), F.expr("max(age) + 1 AS age"))
+            )
 
         for cycle in range(_MAX_CYCLES):
             state = checkpointed(_reduce_error(state, move, tolerance * math.sqrt(nodes), cycle))
@@ -117,38 +120,40 @@ def _hubs(links: DataFrame, hub_steps: int) -> list[int]:
 def _reduce_error(
     state: DataFrame, move: Callable[[DataFrame], DataFrame], goal: float, seed: int
 ) -> DataFrame:
-    """Send the remaining error on as waves until a mix of them nearly cancels, and apply that mix."""
-    waves = [state.selectExpr("source", "error AS height")]
+    """Send the error on as waves until a mix of them nearly cancels, and apply that mix."""
+    waves = [state.selectExpr("source", "error AS height", "0 AS age")]
     sketches = np.empty((0, _SKETCH_BUCKETS))
     for _ in range(_CHECKS_PER_CYCLE):
         for _ in range(_ITERATIONS_PER_CHECK):
             waves.append(move(waves[-1]))
-        sketches = np.vstack([sketches, _sketch(waves[len(sketches) :], seed)])
+        known = len(sketches)
+        sketches = np.vstack([sketches, _sketch(waves[known:], known, seed)])
         # The weights sum to 1, so the last follows from the others.
         others = np.linalg.lstsq((sketches[:-1] - sketches[-1]).T, -sketches[-1], rcond=1e-15)[0]
         weights = np.append(others, 1 - others.sum())
         if np.linalg.norm(weights @ sketches) <= 0.8 * goal:
             break
 
-    shares = zip(waves, (1 - weights.cumsum()).tolist(), weights.tolist(), strict=True)
-    parts = [
-        wave.selectExpr("source", f"{of_value!r}D * height", f"{of_error!r}D * height")
-        for wave, of_value, of_error in shares
-    ]
+    shares = literal_structs(
+        {"of_value": "double", "of_error": "double"},
+        zip((1 - weights.cumsum()).tolist(), weights.tolist(), strict=True),
+    )
     return (
-        reduce(DataFrame.union, parts, state)
+        reduce(DataFrame.union, waves)
+        .withColumn("mix", F.get(shares, "age"))
+        .selectExpr("source", "mix.of_value * height AS value", "mix.of_error * height AS error")
+        .union(state.selectExpr("source", "value", "0D"))
         .groupBy("source")
         .agg(F.expr("sum(value) AS value"), F.expr("sum(error) AS error"))
     )
 
 
-def _sketch(waves: Sequence[DataFrame], seed: int) -> np.ndarray:
+def _sketch(waves: Sequence[DataFrame], first_age: int, seed: int) -> np.ndarray:
     """Fold each wave into a few signed sums that keep lengths and angles (a count sketch)."""
     bucket = f"pmod(xxhash64({seed}, 'bucket', source), {_SKETCH_BUCKETS}) AS bucket"
     signed = f"signum(xxhash64({seed}, 'sign', source)) * height AS height"
-    folded = [wave.selectExpr(f"{n} AS wave", bucket, signed) for n, wave in enumerate(waves)]
+    sums = reduce(DataFrame.union, waves).selectExpr("age", bucket, signed).groupBy("age", "bucket")
     sketches = np.zeros((len(waves), _SKETCH_BUCKETS))
-    sums = reduce(DataFrame.union, folded).groupBy("wave", "bucket").sum("height")
-    for wave, place, height in sums.collect():
-        sketches[wave, place] = height
+    for age, place, height in sums.sum("height").collect():
+        sketches[age - first_age, place] = height
     return sketches

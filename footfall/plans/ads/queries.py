@@ -40,7 +40,7 @@ def click_abuse_report(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def rolling_day_offenders(spark: SparkSession, folder: str) -> DataFrame:
-    """Find users who pass the limit within 24 hours, also by spreading their clicks over midnight."""
+    """Find users who pass the limit within 24 hours, also with clicks spread over midnight."""
     return abuse.rolling_day_peaks(read_clicks(spark, folder))
 
 

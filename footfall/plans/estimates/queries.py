@@ -27,7 +27,8 @@ def approx_weekly_category_users(
 ) -> DataFrame:
     """Publish a small summary per day and category, and estimate weekly users from those alone."""
     store = store or ParquetStore.new(spark)
-    store.overwrite(CATEGORY_USER_SKETCH, sketches.daily_category_sketches(read_actions(spark, folder)))
+    summaries = sketches.daily_category_sketches(read_actions(spark, folder))
+    store.overwrite(CATEGORY_USER_SKETCH, summaries)
     return sketches.weekly_users(store.read(CATEGORY_USER_SKETCH))
 
 

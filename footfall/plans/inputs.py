@@ -29,4 +29,5 @@ def read_clicks(spark: SparkSession, folder: str) -> DataFrame:
 
 def read_unlisted_clicks(spark: SparkSession, folder: str) -> DataFrame:
     """Read the clicks whose user is not on the stored blacklist."""
-    return drop_listed(read_clicks(spark, folder), FolderWarehouse(spark, folder).stored_blacklist())
+    warehouse = FolderWarehouse(spark, folder)
+    return drop_listed(parse_clicks(warehouse.ad_messages()), warehouse.stored_blacklist())

@@ -18,14 +18,14 @@ from footfall.operators.clicks import parse_messages
 from footfall.sinks.parquet import ParquetStore
 from footfall.sinks.store import Load, Store, Table
 from footfall.sinks.tables import AD_BLACKLIST, AD_PROVINCE_TOP3, AD_STAT, AD_USER_CLICK_COUNT
-from footfall.sources.warehouse import FolderWarehouse
+from footfall.sources.warehouse import FolderWarehouse, Warehouse
 
 ARCHIVED_FEED = Load("archived feed")
 # By default the action log comes in three deliveries: up to a day, that day, and the rest.
 DELIVERY_CUTS = (date(2024, 3, 9), date(2024, 3, 10))
 
 
-def _stored_state(spark: SparkSession, folder: str, *tables: Table) -> tuple[FolderWarehouse, Store]:
+def _stored_state(spark: SparkSession, folder: str, *tables: Table) -> tuple[Warehouse, Store]:
     warehouse, store = FolderWarehouse(spark, folder), ParquetStore.new(spark)
     ad_stats.import_stored_state(warehouse, store, tables)
     return warehouse, store
@@ -37,7 +37,7 @@ def _with_previous_count(store: Store, table: Table, before: DataFrame) -> DataF
 
 
 def ad_stats_backfill(spark: SparkSession, folder: str, store: Store | None = None) -> DataFrame:
-    """Build the live ad job's tables from the archived feed at once, and show each message's fate."""
+    """Build the live ad job's tables from the archived feed, and show each message's fate."""
     warehouse, store = FolderWarehouse(spark, folder), store or ParquetStore.new(spark)
     ad_stats.import_stored_state(warehouse, store)
     ad_stats.apply_messages(warehouse.ad_messages(), ARCHIVED_FEED, store)
@@ -77,12 +77,16 @@ def replace_province_top_ads(spark: SparkSession, folder: str) -> DataFrame:
     warehouse, store = _stored_state(spark, folder, AD_BLACKLIST)
     store.write(AD_PROVINCE_TOP3, province_top_ads(warehouse.stored_ad_stat()), Load("standing"))
     fresh = ad_loads.replace_top_ads(warehouse.ad_messages(), ARCHIVED_FEED, store)
-    marked = fresh.selectExpr("date", "province", "ad_id", "true AS replaced")
-    return store.read(AD_PROVINCE_TOP3).join(marked, ["date", "province", "ad_id"], "left").fillna(False)
+    key = ["date", "province", "ad_id"]
+    marked = fresh.selectExpr(*key, "true AS replaced")
+    return store.read(AD_PROVINCE_TOP3).join(marked, key, "left").fillna(False)
 
 
 def merge_daily_sessions(
-    spark: SparkSession, folder: str, cuts: Sequence[date] = DELIVERY_CUTS, store: Store | None = None
+    spark: SparkSession,
+    folder: str,
+    cuts: Sequence[date] = DELIVERY_CUTS,
+    store: Store | None = None,
 ) -> DataFrame:
     """Build the session table delivery by delivery, extending sessions that get further rows."""
     store = store or ParquetStore.new(spark)
@@ -92,7 +96,10 @@ def merge_daily_sessions(
 
 
 def refresh_daily_categories(
-    spark: SparkSession, folder: str, cuts: Sequence[date] = DELIVERY_CUTS, store: Store | None = None
+    spark: SparkSession,
+    folder: str,
+    cuts: Sequence[date] = DELIVERY_CUTS,
+    store: Store | None = None,
 ) -> DataFrame:
     """Build daily category counts delivery by delivery, correcting past days for late rows."""
     store = store or ParquetStore.new(spark)

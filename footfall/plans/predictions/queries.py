@@ -22,7 +22,8 @@ FORECAST_DAY = date(2024, 3, 10)
 
 def session_payment_model(spark: SparkSession, folder: str, cutoff: datetime = CUTOFF) -> DataFrame:
     """Predict from a session's first half minute whether it will include a payment."""
-    return payment_scores(read_actions(spark, folder), FolderWarehouse(spark, folder).users(), cutoff)
+    users = FolderWarehouse(spark, folder).users()
+    return payment_scores(read_actions(spark, folder), users, cutoff)
 
 
 def category_recommendations(

@@ -21,7 +21,8 @@ def session_bucket_matrix(spark: SparkSession, folder: str) -> DataFrame:
 
 def segment_session_cube(spark: SparkSession, folder: str) -> DataFrame:
     """Compare session length and buying by sex, age band and profession, with all subtotals."""
-    return sessions.segment_cube(read_actions(spark, folder), FolderWarehouse(spark, folder).users())
+    accounts = FolderWarehouse(spark, folder).users()
+    return sessions.segment_cube(read_actions(spark, folder), accounts)
 
 
 def inactivity_visits(spark: SparkSession, folder: str) -> DataFrame:
@@ -35,7 +36,7 @@ def peak_open_sessions(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def purchase_funnel(spark: SparkSession, folder: str) -> DataFrame:
-    """Count each day's sessions that get from search to click to order to payment, in that order."""
+    """Count each day's sessions that go from search to click to order to payment, in turn."""
     return navigation.funnel(read_actions(spark, folder))
 
 
@@ -61,8 +62,8 @@ def user_retention(spark: SparkSession, folder: str) -> DataFrame:
 
 def user_activity_profile(spark: SparkSession, folder: str) -> DataFrame:
     """Sum up each account's visits, payments, favourite category and ad clicks."""
-    accounts = FolderWarehouse(spark, folder).users()
-    return users.activity_profiles(accounts, read_actions(spark, folder), read_clicks(spark, folder))
+    accounts, clicks = FolderWarehouse(spark, folder).users(), read_clicks(spark, folder)
+    return users.activity_profiles(accounts, read_actions(spark, folder), clicks)
 
 
 def linked_accounts(spark: SparkSession, folder: str) -> DataFrame:

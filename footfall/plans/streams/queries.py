@@ -43,20 +43,21 @@ def _run_in_place(spark: SparkSession, folder: str, job: Job, *inputs: str) -> S
 
 def _run_in_order(
     warehouse: FolderWarehouse, job: Job, store: ParquetStore, cuts: Sequence[datetime] = ()
-) -> Store:
+) -> None:
     messages = warehouse.ad_messages()
     replay = Replay(messages, cuts or even_cuts(messages, REPLAY_DELIVERIES))
     for _ in replay.deliveries():
         wait_for(job(replay.feed, store, _catch_up(store.root)))
-    return store
 
 
 def _run_ad_job(
     spark: SparkSession, folder: str, reports: Sequence[Table], cuts: Sequence[datetime] = ()
 ) -> Store:
     warehouse, store = FolderWarehouse(spark, folder), ParquetStore.new(spark)
-    import_stored_state(warehouse, store, [tables.AD_BLACKLIST, tables.AD_USER_CLICK_COUNT, *reports])
-    return _run_in_order(warehouse, partial(ad_stats.start_ad_stats, reports=reports), store, cuts)
+    kept = [tables.AD_BLACKLIST, tables.AD_USER_CLICK_COUNT, *reports]
+    import_stored_state(warehouse, store, kept)
+    _run_in_order(warehouse, partial(ad_stats.start_ad_stats, reports=reports), store, cuts)
+    return store
 
 
 def ad_click_stats_job(spark: SparkSession, folder: str) -> DataFrame:
@@ -74,8 +75,8 @@ def ad_click_stats_restart(
 def stream_dynamic_blacklist(spark: SparkSession, folder: str) -> DataFrame:
     """Ban users as they pass the daily limit, and show the blacklist with the clicks it blocked."""
     store = _run_ad_job(spark, folder, [tables.AD_BLOCKED_CLICKS])
-    blocked = store.read(tables.AD_BLOCKED_CLICKS)
-    return store.read(tables.AD_BLACKLIST).join(blocked, "user_id", "left").fillna(0, "blocked_clicks")
+    listed, blocked = store.read(tables.AD_BLACKLIST), store.read(tables.AD_BLOCKED_CLICKS)
+    return listed.join(blocked, "user_id", "left").fillna(0, "blocked_clicks")
 
 
 def stream_province_top_ads(spark: SparkSession, folder: str) -> DataFrame:
@@ -86,13 +87,15 @@ def stream_province_top_ads(spark: SparkSession, folder: str) -> DataFrame:
 def stream_ad_stat_retention(spark: SparkSession, folder: str) -> DataFrame:
     """Keep regional totals, closing each date once late clicks have had a day to arrive."""
     warehouse, store = FolderWarehouse(spark, folder), ParquetStore.new(spark)
-    return _run_in_order(warehouse, ad_stats.start_closing_stats, store).read(ad_stats.AD_CLOSING_STAT)
+    _run_in_order(warehouse, ad_stats.start_closing_stats, store)
+    return store.read(ad_stats.AD_CLOSING_STAT)
 
 
 def stream_arrival_lag(spark: SparkSession, folder: str) -> DataFrame:
     """Monitor the feed's volume, malformed lines and lateness hour by hour."""
     warehouse, store = FolderWarehouse(spark, folder), ParquetStore.new(spark)
-    return _run_in_order(warehouse, feed_health.start_feed_health, store).read(feed_health.AD_FEED_HEALTH)
+    _run_in_order(warehouse, feed_health.start_feed_health, store)
+    return store.read(feed_health.AD_FEED_HEALTH)
 
 
 def stream_click_trend(spark: SparkSession, folder: str) -> DataFrame:
@@ -106,9 +109,12 @@ def stream_last_hour_trend(spark: SparkSession, folder: str) -> DataFrame:
     return store.read(trends.AD_LAST_HOUR_TREND)
 
 
-def stream_ad_click_archive(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
+def stream_ad_click_archive(
+    spark: SparkSession, folder: str, output: str | None = None
+) -> DataFrame:
     """Archive the feed as typed clicks by date, each message exactly once."""
-    feed, output = FolderWarehouse(spark, folder).stream(_FEED), output or new_folder(spark, "archive")
+    feed = FolderWarehouse(spark, folder).stream(_FEED)
+    output = output or new_folder(spark, "archive")
     wait_for(*archive.start_archive(feed, output, _catch_up(output)))
     return archive.read_archive(spark, output)
 

@@ -11,7 +11,7 @@ from footfall.operators.audience import Audience
 from footfall.sinks import tables
 from footfall.sinks.parquet import ParquetStore
 from footfall.sinks.store import Store
-from footfall.sources.tasks import LIST_PARAMETERS, decode_tasks, runnable_tasks
+from footfall.sources.tasks import LIST_PARAMETERS, decode_tasks, find_task, runnable_tasks
 from footfall.sources.warehouse import FolderWarehouse
 
 
@@ -96,7 +96,9 @@ def task_top_session_details(
     return _analysis(spark, folder, store).write_top_session_details()
 
 
-def task_audience_actions(spark: SparkSession, folder: str, store: Store | None = None) -> DataFrame:
+def task_audience_actions(
+    spark: SparkSession, folder: str, store: Store | None = None
+) -> DataFrame:
     """Publish every action of each task's audience."""
     return _analysis(spark, folder, store).write_audience_actions()
 
@@ -121,7 +123,7 @@ def task_eligible_sessions(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def task_filter_attrition(spark: SparkSession, folder: str) -> DataFrame:
-    """Count the sessions that each of a task's filters lets through, to explain a small audience."""
+    """Count the sessions that pass each of a task's filters, to explain a small audience."""
     return _audience(spark, folder).attrition()
 
 

@@ -85,7 +85,7 @@ def materialize(rows: DataFrame, reader: SparkSession | None = None) -> DataFram
 
 
 def checkpointed(rows: DataFrame) -> DataFrame:
-    """Checkpoint ``rows`` to shared storage. Unlike ``materialize``, this keeps their partitioning."""
+    """Checkpoint rows to shared storage. Unlike ``materialize``, this keeps their partitioning."""
     context = rows.sparkSession.sparkContext
     if context.getCheckpointDir() is None:
         context.setCheckpointDir(shared_folder(rows.sparkSession))

@@ -3,7 +3,7 @@
 Spark writes each load into a folder of its own, and a small JSON file then names the folders that
 make up the table. Nothing is changed in place, so a failed write leaves the table as it was and a
 reader never sees half of a write. A write costs as much as its own rows: the loads are combined by
-a ``groupBy`` when read, and a partition is rewritten as one folder once it has gathered many.
+a ``groupBy`` when read, and a partition's newest folders are merged once it has gathered many.
 
     <root>/<table>/load-<id>/part=<value>/*.parquet
     <root>/<table>/_versions/<number>.json
@@ -13,7 +13,7 @@ from __future__ import annotations
 
 import json
 import uuid
-from collections.abc import Collection
+from collections.abc import Collection, Iterable
 from dataclasses import asdict, dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -27,16 +27,19 @@ from footfall.sources.schemas import ddl
 
 _WHOLE_TABLE = ""
 
+# The folders of one partition, oldest first, each with the number of loads merged into it.
+_Folders = dict[str, int]
+
 
 @dataclass
 class _Version:
     """The folders that make up each partition, and the latest load taken from each source."""
 
     number: int = 0
-    folders: dict[str, list[str]] = field(default_factory=dict)
+    folders: dict[str, _Folders] = field(default_factory=dict)
     loads: dict[str, int] = field(default_factory=dict)
 
-    def folders_of(self, partitions: Collection[object] | None) -> list[list[str]]:
+    def folders_of(self, partitions: Collection[object] | None) -> list[_Folders]:
         wanted = self.folders if partitions is None else {str(value) for value in partitions}
         return [folders for name, folders in self.folders.items() if name in wanted]
 
@@ -63,7 +66,7 @@ class ParquetStore(Store):
         matching: DataFrame | None = None,
     ) -> DataFrame:
         groups = self._current(table).folders_of(partitions)
-        rows = self._scan(table, [folder for folders in groups for folder in folders])
+        rows = self._scan(table, groups)
         if matching is not None:
             rows = rows.join(matching, matching.columns, "left_semi")
         if any(len(folders) > 1 for folders in groups):
@@ -80,7 +83,8 @@ class ParquetStore(Store):
         self, table: Table, rows: DataFrame, partitions: Collection[object] | None = None
     ) -> None:
         version = self._current(table)
-        written = self._save(table, table.conform(rows), version)
+        saved = self._save(table, table.conform(rows), version)
+        written = {name: {folder: 1} for name, folder in saved.items()}
         if partitions is None:
             version.folders = written
         else:
@@ -106,18 +110,31 @@ class ParquetStore(Store):
         version = self._current(table)
         if table.mode is Mode.INSERT_MISSING and version.folders:
             with cached(rows):
-                written = self._save(table, self._missing(table, rows), version)
+                saved = self._save(table, self._missing(table, rows), version)
         else:
-            written = self._save(table, rows, version)
-        for name, folders in written.items():
-            version.folders.setdefault(name, []).extend(folders)
+            saved = self._save(table, rows, version)
+        for name, folder in saved.items():
+            version.folders.setdefault(name, {})[folder] = 1
         version.loads[load.source] = load.number
         self._publish(table, version)
-        crowded = [name for name, old in version.folders.items() if len(old) > self._compact_after]
-        if crowded:
-            by_partition = [table.partition] if table.partition else []
-            compacted = self.read(table, crowded).hint("rebalance", *by_partition)
-            self.overwrite(table, compacted, crowded)
+        self._compact(table, version)
+
+    def _compact(self, table: Table, version: _Version) -> None:
+        """Merge the newest folders of each partition that has too many."""
+        due = {
+            name: _newest_tier(folders)
+            for name, folders in version.folders.items()
+            if len(folders) > self._compact_after
+        }
+        if not due:
+            return
+        by_partition = [table.partition] if table.partition else []
+        merged = _combine_loads(table, self._scan(table, due.values()))
+        saved = self._save(table, merged.hint("rebalance", *by_partition), version)
+        for name, tier in due.items():
+            loads = sum(version.folders[name].pop(folder) for folder in tier)
+            version.folders[name][saved[name]] = loads
+        self._publish(table, version)
 
     def _missing(self, table: Table, rows: DataFrame) -> DataFrame:
         """Drop the rows whose key is stored, looking only at the partitions that they touch."""
@@ -125,24 +142,24 @@ class ParquetStore(Store):
         known = self.read(table, touched, matching=rows.select(*table.keys))
         return rows.join(known, list(table.keys), "left_anti")
 
-    def _scan(self, table: Table, folders: list[str]) -> DataFrame:
+    def _scan(self, table: Table, groups: Iterable[_Folders]) -> DataFrame:
         fields = {**table.fields, "_version": "bigint"}
-        if not folders:
+        paths = [f"{self.root}/{table.name}/{folder}" for folders in groups for folder in folders]
+        if not paths:
             return literal_rows(self.spark, fields, []).limit(0)
-        paths = [f"{self.root}/{table.name}/{folder}" for folder in folders]
         return self.spark.read.schema(ddl(fields)).parquet(*paths)
 
-    def _save(self, table: Table, rows: DataFrame, after: _Version) -> dict[str, list[str]]:
+    def _save(self, table: Table, rows: DataFrame, after: _Version) -> dict[str, str]:
         """Write rows where no reader looks yet, and return their folders by partition."""
         folder = f"load-{uuid.uuid4().hex}"
         path = f"{self.root}/{table.name}/{folder}"
         rows = rows.withColumn("_version", F.lit(after.number + 1).cast("bigint"))
         if table.partition is None:
             rows.write.parquet(path)
-            return {_WHOLE_TABLE: [folder]}
+            return {_WHOLE_TABLE: folder}
         rows.withColumn("part", F.col(table.partition)).write.partitionBy("part").parquet(path)
         parts = [name for name in self._files.names(path) if name.startswith("part=")]
-        return {name.removeprefix("part="): [f"{folder}/{name}"] for name in parts}
+        return {name.removeprefix("part="): f"{folder}/{name}" for name in parts}
 
     def _current(self, table: Table) -> _Version:
         home = f"{self.root}/{table.name}/_versions"
@@ -164,6 +181,16 @@ class ParquetStore(Store):
         self._files.publish_text(home, f"{version.number}.json", json.dumps(asdict(version)))
 
 
+def _newest_tier(folders: _Folders) -> _Folders:
+    """Choose the newest folders, short of a much larger one, so that old rows are rarely copied."""
+    tier: _Folders = {}
+    for folder, loads in reversed(folders.items()):
+        if len(tier) > 1 and loads > 2 * sum(tier.values()):
+            break
+        tier[folder] = loads
+    return tier
+
+
 def _combine_loads(table: Table, rows: DataFrame) -> DataFrame:
     """Reduce the rows of several loads to what the table's write mode leaves of them."""
     if table.mode is Mode.UPSERT_ADD:

@@ -46,7 +46,7 @@ def start_bursts(feed: DataFrame, store: Store, schedule: Schedule) -> Streaming
     """Keep every user's bursts up to date, including those that are still going on.
 
     A late click can lengthen a run or join two, however old they are. A session window would have
-    forgotten them, so each delivery instead rebuilds the runs of the users and days that it touches.
+    forgotten them, so each delivery instead rebuilds the runs of the users and days it touches.
     """
     clicks = parse_clicks(feed).select("click_time", "click_date", "user_id", "ad_id")
     return for_each_delivery(clicks, partial(_rebuild, store=store), schedule, AD_CLICK_BURST.name)

@@ -55,8 +55,8 @@ def start_conversions(
 
 
 def _match(events: DataFrame, load: Load, store: Store) -> None:
-    # A click needs the orders of its own slice and the next. An order concerns the clicks of its own
-    # slice and the one before, and those need the orders from their own slice up to this one.
+    # A click needs the orders of its own slice and the next. An order concerns the clicks of its
+    # own slice and the one before, and those need the orders from their own slice up to this one.
     neighbour = "IF(message_id IS NULL, slice - 1, slice + 1)"
     nearby = events.selectExpr("user_id", f"explode(array(slice, {neighbour})) AS slice")
     with cached(events):
@@ -65,6 +65,8 @@ def _match(events: DataFrame, load: Load, store: Store) -> None:
         dates = partitions_of(nearby.selectExpr(day), "date")
         concerned = store.read(AD_CONVERSION_EVENT, dates, matching=nearby.distinct())
         with cached(concerned):
-            clicks = concerned.where("message_id IS NOT NULL").withColumnRenamed("time", "click_time")
-            orders = concerned.where("message_id IS NULL")
-            store.write(AD_CONVERSION, first_orders(clicks, orders), load)
+            matches = first_orders(
+                concerned.where("message_id IS NOT NULL").withColumnRenamed("time", "click_time"),
+                concerned.where("message_id IS NULL"),
+            )
+            store.write(AD_CONVERSION, matches, load)
