@@ -24,7 +24,6 @@ def product_neighbours(actions: DataFrame, n: int = 5, min_sessions: int = 20) -
         .agg(F.expr("count(DISTINCT session_id) AS sessions"))
         .where(f"sessions >= {min_sessions:d}")
     )
-    pair = ["product_id", "similar_product_id"]
     observed = (
         steps.where("source <> target")
         .groupBy(F.expr("least(source, target) AS a"), F.expr("greatest(source, target) AS b"))
@@ -36,15 +35,21 @@ def product_neighbours(actions: DataFrame, n: int = 5, min_sessions: int = 20) -
             "shared / sqrt(double(sessions_a) * sessions_b) AS similarity",
         )
     )
-    most_clicked = products.orderBy(F.desc("sessions"), "product_id").limit(n + 1)
-    fillers = products.withColumn(
-        "most_clicked", most_clicked.agg(F.collect_list("product_id")).scalar()
-    ).selectExpr("product_id", "explode(most_clicked) AS similar_product_id", "0D AS similarity")
+    most_clicked = (
+        products.orderBy(F.desc("sessions"), "product_id")
+        .limit(n + 1)
+        .selectExpr("sort_array(collect_list(struct(-sessions, product_id))).product_id")
+    )
+    fillers = (
+        products.withColumn("most_clicked", most_clicked.scalar())
+        .selectExpr("product_id", "posexplode(most_clicked) AS (place, similar_product_id)")
+        .where("product_id <> similar_product_id")
+    )
     candidates = (
-        observed.unionByName(fillers.where("product_id <> similar_product_id"))
-        .groupBy(*pair)
-        .agg(F.expr("max(similarity) AS similarity"))
+        observed.unionByName(fillers, allowMissingColumns=True)
+        .groupBy("product_id", "similar_product_id")
+        .agg(F.expr("coalesce(max(similarity), 0) AS similarity"), F.expr("max(place) AS place"))
     )
-    order = [F.desc("similarity"), "similar_product_id"]
+    order = [F.desc("similarity"), "place", "similar_product_id"]
     ranked = top_n(candidates, ["product_id"], order, n, rank="slot")
     return ranked.select("product_id", "slot", "similar_product_id", "similarity")

@@ -89,11 +89,12 @@ def heavy_keywords(actions: DataFrame) -> DataFrame:
             F.expr(f"approx_top_k_accumulate(search_keyword, {_KEYWORD_COUNTERS}) AS summary"),
             F.expr("count(*) AS searches"),
         )
+        # Without a key, empty partitions would hand on a blank summary, which cannot be combined.
+        .groupBy(F.lit("all"))
         .agg(
             F.expr(f"approx_top_k_combine(summary, {_KEYWORD_COUNTERS}) AS summary"),
             F.expr("sum(searches) AS total_searches"),
         )
-        .where("total_searches > 0")
         .selectExpr("inline(approx_top_k_estimate(summary, 1000))", "total_searches")
         .toDF("keyword", "estimated_searches", "total_searches")
         .where(f"estimated_searches >= {cut} * total_searches")

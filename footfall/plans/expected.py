@@ -9,11 +9,13 @@ _PLANS = Path(__file__).parent
 _TERMS = ("actions", "tasks", "clicks")
 
 
+def with_terms(statement: str) -> str:
+    """Complete a statement with the definitions of the shared terms."""
+    terms = ",\n".join((_PLANS / "terms" / f"{name}.sql").read_text().strip() for name in _TERMS)
+    return f"WITH\n{terms}\nSELECT * FROM (\n{statement})"
+
+
 def expected_sql(package: Path = _PLANS) -> dict[str, str]:
     """Map the name of each ``.sql`` file in a package to a statement over the input tables."""
-    terms = ",\n".join((_PLANS / "terms" / f"{name}.sql").read_text().strip() for name in _TERMS)
-    return {
-        path.stem: f"WITH\n{terms}\nSELECT * FROM (\n{path.read_text()})"
-        for path in sorted(package.glob("*/*.sql"))
-        if path.parent.name != "terms"
-    }
+    paths = [path for path in sorted(package.glob("*/*.sql")) if path.parent.name != "terms"]
+    return {path.stem: with_terms(path.read_text()) for path in paths}

@@ -9,6 +9,7 @@ import duckdb
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
+from footfall.plans.expected import with_terms
 from footfall.sources.schemas import INPUT_TABLES
 
 
@@ -23,6 +24,12 @@ def connect(folder: str) -> duckdb.DuckDBPyConnection:
     return connection
 
 
+def sql_rows(statement: str, folder: str) -> list[tuple]:
+    """Run a DuckDB statement that may use the shared terms, such as ``sessions`` or ``clicks``."""
+    with connect(folder) as connection:
+        return connection.sql(with_terms(statement)).fetchall()
+
+
 def _plain(table: pa.Table) -> pa.Table:
     """Drop time zones and nullability, and sort by the exact columns before the inexact ones."""
     fields = [
