@@ -18,7 +18,7 @@ from footfall.runtime import build_session
 from footfall.sinks.jdbc import JdbcStore, read_database_table
 from footfall.sinks.parquet import ParquetStore
 from footfall.sinks.store import Load, Store
-from footfall.sources.feeds import action_files, kafka_feed, message_files
+from footfall.sources.feeds import action_files, kafka_feed, line_files, message_files
 from footfall.sources.schemas import ACTION_FIELDS, MESSAGE_FIELDS
 from footfall.sources.tasks import TaskError, find_task
 from footfall.sources.warehouse import CatalogWarehouse, FolderWarehouse, Warehouse, read_folder
@@ -76,6 +76,8 @@ def _feed(spark: SparkSession, options: Options) -> DataFrame:
     if options.feed.startswith("kafka://"):
         brokers, _, topics = options.feed.removeprefix("kafka://").partition("/")
         return kafka_feed(spark, brokers, topics.split(","))
+    if options.feed.startswith("text:"):
+        return line_files(spark, options.feed.removeprefix("text:"))
     return message_files(spark, options.feed)
 
 
@@ -170,7 +172,9 @@ def _shared_options() -> dict[str, argparse.ArgumentParser]:
         "--jdbc-properties", type=Path, help="JSON file of connection properties, such as the user"
     )
     shared["feed"].add_argument(
-        "--feed", required=True, help="folder of Parquet messages, or kafka://BROKERS/TOPICS"
+        "--feed",
+        required=True,
+        help="kafka://BROKERS/TOPICS, a folder of Parquet messages, or text:FOLDER of plain lines",
     )
     shared["actions"].add_argument("--actions", required=True, help="folder of Parquet log files")
     shared["schedule"].add_argument("--checkpoints", required=True, help="folder on shared storage")

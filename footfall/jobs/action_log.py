@@ -3,11 +3,12 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from footfall.operators.actions import ID_LISTS, compact, rejected_rows, typed_actions
+from footfall.operators.actions import ID_LISTS, compact, first_fault, rejected_rows, typed_actions
 from footfall.runtime import run_together
 from footfall.sinks.store import Store, Table
-from footfall.sources.feeds import action_files
+from footfall.sources.feeds import action_json_files
 from footfall.sources.schemas import ACTION_FIELDS
 from footfall.sources.warehouse import read_folder
 from footfall.streaming.runner import Schedule, append_to_folder, wait_for
@@ -22,20 +23,21 @@ TYPED_ACTION_FIELDS = {
 }
 
 
-def ingest_files(
-    spark: SparkSession, source: str, output: str, file_format: str = "json"
-) -> DataFrame:
-    """Load the log files that are new in ``source``, and return the typed table.
+def ingest_files(spark: SparkSession, source: str, output: str) -> DataFrame:
+    """Load the JSON-lines files that are new in ``source``, and return the typed table.
 
     Valid rows go to ``<output>/actions``, in one folder per date, and the others unchanged to
     ``<output>/action_quarantine``. Spark remembers which files it has taken, so this can be run as
     often as files arrive and doubles nothing.
     """
-    log = action_files(spark, source, file_format)
+    lines = action_json_files(spark, source)
+    log = lines.where("unreadable_line IS NULL").drop("unreadable_line")
+    reason = F.when(F.isnotnull("unreadable_line"), "unreadable").otherwise(first_fault())
+    rejected = lines.withColumn("reason", reason).where("reason IS NOT NULL")
     catch_up = Schedule(f"{output}/_checkpoints", every=None)
     wait_for(
         append_to_folder(typed_actions(log), f"{output}/actions", catch_up, "date"),
-        append_to_folder(rejected_rows(log), f"{output}/{ACTION_QUARANTINE.name}", catch_up),
+        append_to_folder(rejected, f"{output}/{ACTION_QUARANTINE.name}", catch_up),
     )
     return read_folder(spark, f"{output}/actions", TYPED_ACTION_FIELDS)
 

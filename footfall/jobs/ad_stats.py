@@ -27,9 +27,10 @@ from footfall.sinks.tables import (
 )
 from footfall.sources.warehouse import Warehouse
 
-# The blacklist and the totals per user are always kept, since the bans depend on them.
+# The bans depend on these tables, so they are always kept. The reports can be chosen.
+BAN_TABLES = (AD_BLACKLIST, AD_USER_CLICK_COUNT)
 ALL_REPORTS = (AD_STAT, AD_PROVINCE_TOP3, AD_CLICK_TREND, AD_BLOCKED_CLICKS, AD_LINE_QUARANTINE)
-STORED_STATE = (AD_BLACKLIST, AD_USER_CLICK_COUNT, AD_STAT)
+STORED_STATE = (*BAN_TABLES, AD_STAT)
 
 
 def listed_users(users: DataFrame) -> DataFrame:

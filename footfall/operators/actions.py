@@ -31,7 +31,7 @@ IS_ORDER = "size(order_category_ids) > 0"
 IS_PAYMENT = "size(pay_category_ids) > 0"
 
 
-def _fault() -> Column:
+def first_fault() -> Column:
     """Name the first thing wrong with a row of the log; null for a valid action."""
     bad_list = reduce(or_, (has_bad_entry(name) for name in ID_LISTS))
     return (
@@ -52,12 +52,12 @@ def is_filed_between(first: date, last: date) -> Column:
 
 def valid_rows(log: DataFrame) -> DataFrame:
     """Keep the valid actions, with their raw values."""
-    return log.where(F.isnull(_fault()))
+    return log.where(F.isnull(first_fault()))
 
 
 def rejected_rows(log: DataFrame) -> DataFrame:
     """Keep the rows that are not valid actions, unchanged, and add the ``reason``."""
-    return log.withColumn("reason", _fault()).where("reason IS NOT NULL")
+    return log.withColumn("reason", first_fault()).where("reason IS NOT NULL")
 
 
 def typed_actions(log: DataFrame) -> DataFrame:
@@ -99,7 +99,7 @@ def quality_report(log: DataFrame, users: DataFrame, products: DataFrame) -> Dat
         .withColumns(
             {
                 "log_date": F.nvl2(exact_date("date"), "date", F.lit("invalid")),
-                "valid": F.nvl2(_fault(), F.lit(0), "copies"),
+                "valid": F.nvl2(first_fault(), F.lit(0), "copies"),
             }
         )
     )

@@ -139,7 +139,14 @@ def retract_abusive_clicks(
 
     A user is abusive on all ads and days if they are listed or any one total of theirs is too high.
     """
-    totals = user_counts(clicks).unionByName(earlier_counts).groupBy(*USER_KEY).agg(sum_clicks())
+    # The join adds the null check to one use of the totals. With it on both, they share a shuffle.
+    totals = (
+        user_counts(clicks)
+        .unionByName(earlier_counts)
+        .where("user_id IS NOT NULL")
+        .groupBy(*USER_KEY)
+        .agg(sum_clicks())
+    )
     abusive = (
         over_limit(totals, limit)
         .select("user_id")

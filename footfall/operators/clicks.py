@@ -31,7 +31,8 @@ def _is_click() -> Column:
 
 
 def _read_lines(messages: DataFrame, line: Column) -> DataFrame:
-    return messages.withColumn("field", F.split(line, ",")).selectExpr(
+    # The one-row explode keeps Catalyst from copying the split into later filters and join keys.
+    return messages.withColumn("field", F.explode(F.array(F.split(line, ",")))).selectExpr(
         "message_id",
         "arrival_time",
         "timestamp_millis(try_cast(get(field, 0) AS bigint)) AS click_time",

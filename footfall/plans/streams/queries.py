@@ -1,7 +1,7 @@
 """The streaming jobs, run over the stored logs until those are used up.
 
 Jobs that accept rows in any order stream the table's own files. Jobs that depend on the order of
-arrival get a replay of it, and are stopped and resumed from their checkpoint between deliveries.
+arrival get a replay of it.
 """
 
 from __future__ import annotations
@@ -13,7 +13,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from footfall.jobs.ad_stats import ALL_REPORTS, import_stored_state
+from footfall.jobs.ad_stats import ALL_REPORTS, BAN_TABLES, import_stored_state
 from footfall.runtime import new_folder
 from footfall.sinks import tables
 from footfall.sinks.parquet import ParquetStore
@@ -41,22 +41,21 @@ def _run_in_place(spark: SparkSession, folder: str, job: Job, *inputs: str) -> S
     return store
 
 
-def _run_in_order(
-    warehouse: FolderWarehouse, job: Job, store: ParquetStore, cuts: Sequence[datetime] = ()
-) -> None:
+def _run_in_order(warehouse: FolderWarehouse, job: Job, store: ParquetStore) -> None:
     messages = warehouse.ad_messages()
-    replay = Replay(messages, cuts or even_cuts(messages, REPLAY_DELIVERIES))
-    for _ in replay.deliveries():
-        wait_for(job(replay.feed, store, _catch_up(store.root)))
+    replay = Replay(messages, even_cuts(messages, REPLAY_DELIVERIES))
+    query = job(replay.feed, store, Schedule(f"{store.root}/_checkpoints", "100 milliseconds"))
+    try:
+        for _ in replay.deliveries():
+            query.processAllAvailable()
+    finally:
+        query.stop()
 
 
-def _run_ad_job(
-    spark: SparkSession, folder: str, reports: Sequence[Table], cuts: Sequence[datetime] = ()
-) -> Store:
+def _run_ad_job(spark: SparkSession, folder: str, reports: Sequence[Table]) -> Store:
     warehouse, store = FolderWarehouse(spark, folder), ParquetStore.new(spark)
-    kept = [tables.AD_BLACKLIST, tables.AD_USER_CLICK_COUNT, *reports]
-    import_stored_state(warehouse, store, kept)
-    _run_in_order(warehouse, partial(ad_stats.start_ad_stats, reports=reports), store, cuts)
+    import_stored_state(warehouse, store, [*BAN_TABLES, *reports])
+    _run_in_order(warehouse, partial(ad_stats.start_ad_stats, reports=reports), store)
     return store
 
 
@@ -68,8 +67,17 @@ def ad_click_stats_job(spark: SparkSession, folder: str) -> DataFrame:
 def ad_click_stats_restart(
     spark: SparkSession, folder: str, stop_at: datetime = RESTART_AT
 ) -> DataFrame:
-    """Stop the ad job at an arrival time, resume it, and show the final totals per user and ad."""
-    return _run_ad_job(spark, folder, [], [stop_at]).read(tables.AD_USER_CLICK_COUNT)
+    """Stop the ad job at an arrival time, resume it, and show the final totals per user and ad.
+
+    The second run is a new stream that knows the first only by its checkpoint and its tables.
+    """
+    warehouse, store = FolderWarehouse(spark, folder), ParquetStore.new(spark)
+    import_stored_state(warehouse, store, BAN_TABLES)
+    replay = Replay(warehouse.ad_messages(), [stop_at])
+    for _ in replay.deliveries():
+        reopened = ParquetStore(spark, store.root)
+        wait_for(ad_stats.start_ad_stats(replay.feed, reopened, _catch_up(store.root), reports=[]))
+    return store.read(tables.AD_USER_CLICK_COUNT)
 
 
 def stream_dynamic_blacklist(spark: SparkSession, folder: str) -> DataFrame:

@@ -24,10 +24,12 @@ REQUIRED_SETTINGS = {
     "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true",
 }
 
-# Used only for sessions that ``build_session`` creates. Plans are wide and generate many classes.
+# Only for sessions that ``build_session`` creates: drop checkpoints that nothing refers to, build
+# plans with fewer calls into the JVM, and keep generated code from one delivery to the next.
 _TUNING = {
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    "spark.sql.artifact.isolation.enabled": "false",
     "spark.sql.codegen.cache.maxEntries": "2000",
 }
 

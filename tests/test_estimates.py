@@ -6,6 +6,7 @@ from bisect import bisect_left, bisect_right
 from itertools import combinations
 
 import pytest
+from pytest import approx
 
 from footfall.operators import sketches
 from footfall.plans.estimates import queries
@@ -20,12 +21,13 @@ def folder(request, awkward_tables, sample_data) -> str:
 
 def assert_last_column_is_close(result, statement: str, folder: str) -> None:
     exact = sorted(sql_rows(statement, folder))
-    assert tuples(result) == [(*row, pytest.approx(n, rel=0.05, abs=2)) for *row, n in exact]
+    assert tuples(result) == [(*row, approx(n, rel=0.05, abs=2)) for *row, n in exact]
 
 
 def test_reach(spark, folder):
     exact = """
-        SELECT click_date, ad_id, count(*), count(DISTINCT user_id) FROM unlisted_clicks GROUP BY ALL"""
+        SELECT click_date, ad_id, count(*), count(DISTINCT user_id)
+        FROM unlisted_clicks GROUP BY ALL"""
     assert_last_column_is_close(queries.approx_ad_reach(spark, folder), exact, folder)
 
 
@@ -75,7 +77,7 @@ def test_audience_overlap(spark, folder):
         GROUP BY ad_id ORDER BY count(*) DESC, ad_id LIMIT 20"""
     audiences = sorted((ad, set(users)) for ad, users in sql_rows(top_ads, folder))
     assert tuples(queries.approx_audience_overlap(spark, folder)) == [
-        (a, b, pytest.approx(len(x | y), rel=0.05), pytest.approx(len(x & y) / len(x | y), abs=0.03))
+        (a, b, approx(len(x | y), rel=0.05), approx(len(x & y) / len(x | y), abs=0.03))
         for (a, x), (b, y) in combinations(audiences, 2)
     ]
 
@@ -84,14 +86,14 @@ def test_audiences_far_larger_than_a_sketch(spark):
     clicks = spark.range(1_200_000).selectExpr(
         "DATE'2024-01-01' AS click_date", "id % 2 AS ad_id", "id div 2 + id % 2 * 200000 AS user_id"
     )
-    assert tuples(sketches.daily_reach(clicks), "reach") == [(pytest.approx(600_000, rel=0.03),)] * 2
+    assert tuples(sketches.daily_reach(clicks), "reach") == [(approx(600_000, rel=0.03),)] * 2
     assert tuples(sketches.audience_overlap(clicks)) == [
-        (0, 1, pytest.approx(800_000, rel=0.03), pytest.approx(0.5, abs=0.03))
+        (0, 1, approx(800_000, rel=0.03), approx(0.5, abs=0.03))
     ]
 
 
 def test_heavy_keywords_among_far_more_keywords_than_counters(spark):
     keyword = "CASE WHEN id % 500 = 0 THEN 'in' WHEN id % 1010 = 1 THEN 'out' ELSE string(id) END"
     searches = spark.range(1_000_000).selectExpr(f"{keyword} AS search_keyword")
-    expected = [("in", pytest.approx(2000, abs=500), 1_000_000)]
+    expected = [("in", approx(2000, abs=500), 1_000_000)]
     assert tuples(sketches.heavy_keywords(searches)) == expected

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import itertools
 import math
 import random
 from collections import Counter, defaultdict
@@ -78,7 +79,8 @@ def test_early_warning_separates(spark, sample):
 
 def test_early_warning_sees_only_ten_clicks(spark, awkward_tables):
     clicks, case = read_clicks(spark, awkward_tables), ["click_date", "user_id", "ad_id"]
-    first_ten = top_n(clicks.where(f"click_date >= {CUTOFF}"), case, ["click_time", "message_id"], 10)
+    held_out = clicks.where(f"click_date >= {CUTOFF}")
+    first_ten = top_n(held_out, case, ["click_time", "message_id"], 10)
     shortened = clicks.where(f"click_date < {CUTOFF}").union(first_ten)
     full, cut = (abuse_scores(rows, queries.CUTOFF.date()) for rows in (clicks, shortened))
     assert scores_by_key(cut) == pytest.approx(scores_by_key(full), abs=1e-6)
@@ -99,9 +101,10 @@ def test_recommendations_beat_popularity(spark, sample):
     )
 
     rows = tuples(queries.category_recommendations(spark, sample))
-    assert [row[:2] for row in rows] == [(user, n + 1) for user in sorted(before) for n in range(10)]
+    assert [row[:2] for row in rows] == list(itertools.product(sorted(before), range(1, 11)))
     assert len({(user, category) for user, _, category in rows}) == len(rows)
-    assert all(category in popularity and category not in before[user] for user, _, category in rows)
+    assert {category for _, _, category in rows} <= set(popular)
+    assert not any(category in before[user] for user, _, category in rows)
     assert sum(category in after[user] for user, _, category in rows) > 1.3 * baseline
 
 
@@ -118,7 +121,7 @@ def test_similar_products_share_a_category(spark, sample):
         WHERE product IS NOT NULL GROUP BY product HAVING count(DISTINCT session_id) >= 20"""
     category = dict(sql_rows(qualifying, sample))
     rows = tuples(queries.similar_products(spark, sample))
-    assert [row[:2] for row in rows] == [(p, n + 1) for p in sorted(category) for n in range(5)]
+    assert [row[:2] for row in rows] == list(itertools.product(sorted(category), range(1, 6)))
     assert len({(product, other) for product, _, other, _ in rows if product != other}) == len(rows)
     assert rows == sorted(rows, key=lambda row: (row[0], -row[3]))
     assert np.mean([category[product] == category[other] for product, _, other, _ in rows]) > 0.5
@@ -155,7 +158,8 @@ def test_forecast_beats_a_flat_yesterday(spark, sample):
     outcome = "SELECT province, hour(click_time) FROM clicks WHERE click_date = '2024-03-10'"
     flat, actual = dict(sql_rows(yesterday, sample)), Counter(sql_rows(outcome, sample))
     rows = tuples(queries.ad_click_forecast(spark, sample))
-    assert [row[:3] for row in rows] == [(p, h, actual[p, h]) for p in sorted(flat) for h in range(24)]
+    hours = itertools.product(sorted(flat), range(24))
+    assert [row[:3] for row in rows] == [(*hour, actual[hour]) for hour in hours]
     error = sum(abs(clicks - predicted) for _, _, clicks, predicted in rows)
     assert error < 0.65 * sum(abs(clicks - flat[province] / 24) for province, _, clicks, _ in rows)
 

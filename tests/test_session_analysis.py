@@ -197,7 +197,9 @@ def test_sample_fills_each_quota_with_sessions_of_that_hour(spark, awkward_table
 
 def test_sessions_of_an_hour_are_equally_likely(spark):
     sessions = spark.range(2000 * 10).selectExpr(
-        "id div 10 AS task_id", "string(id % 10) AS session_id", "TIMESTAMP'2024-01-01' AS start_time"
+        "id div 10 AS task_id",
+        "string(id % 10) AS session_id",
+        "TIMESTAMP'2024-01-01' AS start_time",
     )
     drawn = sampling.draw_sample(sessions, sampling.shuffled(), size=3)
     times_drawn = [count for _, count in tuples(drawn.groupBy("session_id").count())]

@@ -53,7 +53,7 @@ def rows(spark):
 @pytest.mark.parametrize("mode", Mode)
 def test_mode_is_applied_once_per_load(open_store, rows, mode):
     totals = table(mode)
-    for values, load in [(FIRST, "first"), (SECOND, "second"), (SECOND, "second"), (FIRST, "first")]:
+    for values, load in [(FIRST, "1st"), (SECOND, "2nd"), (SECOND, "2nd"), (FIRST, "1st")]:
         open_store().write(totals, rows(values), Load(load))
     shared = [("d1", "a", n) for n in SHARED_KEY[mode]]
     assert tuples(open_store().read(totals)) == sorted(shared + FIRST[1:] + SECOND[1:])
