@@ -57,45 +57,46 @@ def deliveries(log: DataFrame, cuts: Sequence[date]) -> Iterator[tuple[DataFrame
 
 def merge_sessions(log: DataFrame, load: Load, store: Store) -> None:
     """Insert the delivery's new sessions and extend the known ones that it adds to."""
-    actions = typed_actions(log)
-    shown = (
-        actions.selectExpr(
-            "session_id",
-            "stack(2, 'keyword', search_keyword, 'category', string(click_category_id))"
-            " AS (kind, interest)",
-        )
-        .where("interest <> ''")
-        .distinct()
+    with cached(_summarise(typed_actions(log))) as summary:
+        spans = summary.where("kind = 'span'")
+        shown = summary.where("kind <> 'span'").select(*SESSION_INTEREST.fields)
+        seen = store.read(SESSION_INTEREST, matching=spans.select("session_id"))
+        known = store.read(SESSION, matching=spans.select("session_id"))
+        with cached(shown.join(seen, shown.columns, "left_anti")) as new_interests:
+            # In this order, a merge that broke off between the writes finds the same new interests.
+            store.write(SESSION, _extend(known, spans, new_interests), load)
+            store.write(SESSION_INTEREST, new_interests, load)
+
+
+def _summarise(actions: DataFrame) -> DataFrame:
+    """In one pass, give each session a row for its span and one for each keyword and category."""
+    facets = "'span', 'all', 'keyword', search_keyword, 'category', string(click_category_id)"
+    return roll_up(
+        actions.selectExpr("*", f"stack(3, {facets}) AS (kind, interest)").where("interest <> ''"),
+        F.expr("max(date) AS last_date"),
+        within=["kind", "interest"],
     )
-    unseen = shown.join(store.read(SESSION_INTEREST, matching=shown), shown.columns, "left_anti")
-    with (
-        cached(unseen) as new_interests,
-        cached(roll_up(actions, F.expr("max(date) AS last_date"))) as delivered,
-    ):
-        known = store.read(SESSION, matching=delivered.select("session_id"))
-        gained = new_interests.selectExpr(
-            "session_id",
-            "IF(kind = 'keyword', 1, 0) AS keyword_count",
-            "IF(kind = 'category', 1, 0) AS category_count",
-        )
-        merged = (
-            known.unionByName(delivered, allowMissingColumns=True)
-            .unionByName(gained, allowMissingColumns=True)
-            .groupBy("session_id")
-            .agg(
-                F.expr("min(user_id) AS user_id"),
-                F.expr("min(start_time) AS start_time"),
-                F.expr("max(end_time) AS end_time"),
-                F.expr("sum(step_length) AS step_length"),
-                F.expr("coalesce(sum(keyword_count), 0) AS keyword_count"),
-                F.expr("coalesce(sum(category_count), 0) AS category_count"),
-                F.expr("max(last_date) AS last_date"),
-            )
-            .withColumn("visit_length", seconds_between("start_time", "end_time"))
+
+
+def _extend(known: DataFrame, spans: DataFrame, new_interests: DataFrame) -> DataFrame:
+    distinct_counts = [
+        F.expr(f"coalesce(sum({kind}_count), 0) + count_if(kind = '{kind}') AS {kind}_count")
+        for kind in ("keyword", "category")
+    ]
+    return (
+        known.unionByName(spans, allowMissingColumns=True)
+        .unionByName(new_interests, allowMissingColumns=True)
+        .groupBy("session_id")
+        .agg(
+            F.expr("min(user_id) AS user_id"),
+            F.expr("min(start_time) AS start_time"),
+            F.expr("max(end_time) AS end_time"),
+            F.expr("sum(step_length) AS step_length"),
+            F.expr("max(last_date) AS last_date"),
+            *distinct_counts,
         )
-        # In this order, a merge that broke off between the writes finds the same new interests.
-        store.write(SESSION, merged, load)
-        store.write(SESSION_INTEREST, new_interests, load)
+        .withColumn("visit_length", seconds_between("start_time", "end_time"))
+    )
 
 
 def merge_categories(log: DataFrame, load: Load, store: Store) -> None:
