@@ -37,10 +37,9 @@ class Files:
 
     def move(self, source: str, target: str) -> None:
         """Rename a file or folder to a name that is not taken."""
-        if self.exists(target):
-            raise FileExistsError(target)
-        if not self._system.rename(self._path(source), self._path(target)):
-            raise OSError(f"Could not move {source} to {target}.")
+        if self.exists(target) or not self._system.rename(self._path(source), self._path(target)):
+            problem = FileExistsError if self.exists(target) else OSError
+            raise problem(f"Could not move {source} to {target}.")
 
     def read_text(self, path: str) -> str:
         """Read a small UTF-8 file."""

@@ -24,12 +24,14 @@ def limit_breaches(clicks: DataFrame, blacklist: DataFrame, limit: int = DAILY_L
         F.expr("min(click_time) AS first_click"),
         F.expr("max(click_time) AS last_click"),
     )
+    too_many = materialize(over_limit(totals, limit))
+    suspect_clicks = join_lookup(clicks, too_many, key, "left_semi", "message_id")
     passing_clicks = (
-        top_n(clicks, key, ["click_time"], limit + 1, rank="click_number")
+        top_n(suspect_clicks, key, ["click_time"], limit + 1, rank="click_number")
         .where(f"click_number > {limit:d}")
         .selectExpr(*key, "click_time AS limit_passed_at")
     )
-    breaches = over_limit(totals, limit).join(passing_clicks, key)
+    breaches = too_many.join(passing_clicks, key)
     listed = blacklist.selectExpr("user_id", "true AS listed").distinct()
     return breaches.join(listed, "user_id", "left").selectExpr(
         *breaches.columns, "listed IS NOT NULL AS already_listed"

@@ -31,15 +31,26 @@ IS_ORDER = "size(order_category_ids) > 0"
 IS_PAYMENT = "size(pay_category_ids) > 0"
 
 
+def _faults() -> dict[str, Column]:
+    """What can be wrong with a row of the log, in the order in which it is reported."""
+    return {
+        "bad_date": F.isnull(exact_date("date")),
+        "no_session": F.expr("session_id IS NULL OR session_id = ''"),
+        "bad_time": F.isnull(exact_time("action_time")),
+        "bad_list": reduce(or_, map(has_bad_entry, ID_LISTS)),
+    }
+
+
 def first_fault() -> Column:
     """Name the first thing wrong with a row of the log; null for a valid action."""
-    bad_list = reduce(or_, (has_bad_entry(name) for name in ID_LISTS))
-    return (
-        F.when(F.isnull(exact_date("date")), "bad_date")
-        .when(F.expr("coalesce(session_id, '') = ''"), "no_session")
-        .when(F.isnull(exact_time("action_time")), "bad_time")
-        .when(bad_list, "bad_list")
-    )
+    return F.coalesce(*[F.when(applies, reason) for reason, applies in _faults().items()])
+
+
+def _is_invalid() -> Column:
+    # Nearly every row is filed under the day of its time, and then checking the time covers both.
+    faults = _faults()
+    same_day = F.expr("coalesce(octet_length(date) = 10 AND startswith(action_time, date), false)")
+    return reduce(or_, {**faults, "bad_date": ~same_day & faults["bad_date"]}.values())
 
 
 def is_filed_between(first: date, last: date) -> Column:
@@ -52,12 +63,12 @@ def is_filed_between(first: date, last: date) -> Column:
 
 def valid_rows(log: DataFrame) -> DataFrame:
     """Keep the valid actions, with their raw values."""
-    return log.where(F.isnull(first_fault()))
+    return log.where(~_is_invalid())
 
 
 def rejected_rows(log: DataFrame) -> DataFrame:
     """Keep the rows that are not valid actions, unchanged, and add the ``reason``."""
-    return log.withColumn("reason", first_fault()).where("reason IS NOT NULL")
+    return log.where(_is_invalid()).withColumn("reason", first_fault())
 
 
 def typed_actions(log: DataFrame) -> DataFrame:
@@ -99,7 +110,7 @@ def quality_report(log: DataFrame, users: DataFrame, products: DataFrame) -> Dat
         .withColumns(
             {
                 "log_date": F.nvl2(exact_date("date"), "date", F.lit("invalid")),
-                "valid": F.nvl2(first_fault(), F.lit(0), "copies"),
+                "valid": F.when(_is_invalid(), 0).otherwise(F.col("copies")),
             }
         )
     )

@@ -5,10 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from footfall.functions.clock import HOUR, MINUTE
+from footfall.functions.clock import HOUR, MINUTE, slice_number
 from footfall.operators.actions import IS_ORDER, IS_PAYMENT
 from footfall.operators.ad_counts import count_clicks
-from footfall.operators.joins import join_nearest
+from footfall.operators.joins import join_lookup, join_nearest
+from footfall.runtime import materialize
 
 ORDER_REACH_SECONDS = 30 * MINUTE
 
@@ -18,6 +19,15 @@ def _moments(actions: DataFrame, kind: str) -> DataFrame:
     return acted.selectExpr("user_id", "action_time AS time")
 
 
+def _shortly_before(clicks: DataFrame, moments: DataFrame, reach_seconds: int) -> DataFrame:
+    """Drop the many clicks that lie too far from each of their user's stored ``moments``."""
+    own = slice_number("time", reach_seconds)
+    slices = moments.select("user_id", F.explode(F.array(own, own - 1)).alias("_slice"))
+    sliced = clicks.withColumn("_slice", slice_number("click_time", reach_seconds))
+    near = join_lookup(sliced, slices.distinct(), slices.columns, "left_semi", "message_id")
+    return near.select(*clicks.columns)
+
+
 def order_moments(actions: DataFrame) -> DataFrame:
     """List the user and ``time`` of every order placed while signed in."""
     return _moments(actions, IS_ORDER)
@@ -29,10 +39,12 @@ def credit_purchases(clicks: DataFrame, actions: DataFrame, reach_seconds: int =
     A purchase is a user's payments in one second. Of clicks at the same instant the smallest ad
     wins.
     """
-    touches = clicks.groupBy("user_id", F.expr("click_time AS time")).agg(
-        F.expr("min(ad_id) AS ad_id")
+    purchases = materialize(_moments(actions, IS_PAYMENT).distinct())
+    touches = (
+        _shortly_before(clicks, purchases, reach_seconds)
+        .groupBy("user_id", F.expr("click_time AS time"))
+        .agg(F.expr("min(ad_id) AS ad_id"))
     )
-    purchases = _moments(actions, IS_PAYMENT).distinct()
     credits = (
         join_nearest(purchases, touches, ["user_id"], "ad_id", reach_seconds)
         .groupBy("ad_id")
@@ -50,7 +62,7 @@ def first_orders(
     ``orders`` are ``order_moments``. They fall on whole seconds, so all of a user's clicks that
     lead up to the same second share one search for the next order.
     """
-    timed = clicks.selectExpr(
+    timed = _shortly_before(clicks, orders, reach_seconds).selectExpr(
         "*", "timestamp_seconds((unix_millis(click_time) + 999) div 1000) AS time"
     )
     next_orders = join_nearest(

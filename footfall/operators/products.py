@@ -10,6 +10,8 @@ from footfall.functions.parsing import json_object
 from footfall.operators.joins import join_nearest
 from footfall.operators.ranking import top_n
 
+_ORDERED, _PAID = 1, 2
+
 
 def top_products_by_city(actions: DataFrame, products: DataFrame, n: int = 3) -> DataFrame:
     """Rank each city's ``n`` most clicked products; unknown ones rank without name and status."""
@@ -37,15 +39,17 @@ def unpaid_order_lines(
 
     An order line is a product ordered by a session in one second. One payment may settle several.
     """
-
-    def lines(product_list: str) -> DataFrame:
-        return actions.selectExpr(
-            "session_id", "action_time AS time", f"explode({product_list}) AS product_id"
-        ).distinct()
-
+    # Both sides of the match read the one column ``roles``, so they share a scan and a shuffle.
+    lists = f"{_ORDERED}, order_product_ids, {_PAID}, pay_product_ids"
+    lines = (
+        actions.selectExpr("session_id", "action_time AS time", f"stack(2, {lists}) AS (role, ids)")
+        .withColumn("product_id", F.explode("ids"))
+        .groupBy("session_id", "product_id", "time")
+        .agg(F.expr("bit_or(role) AS roles"))
+    )
     settled = join_nearest(
-        lines("order_product_ids"),
-        lines("pay_product_ids").withColumn("paid", F.lit(True)),
+        lines.where(f"roles & {_ORDERED} > 0"),
+        lines.where(f"roles & {_PAID} > 0").withColumn("paid", F.lit(True)),
         ["session_id", "product_id"],
         "paid",
         within_seconds,

@@ -1,7 +1,7 @@
 """Order-dependent steps over the rows of a session or user, without sorting it in one task.
 
 A crawler's session can hold a large part of the whole log. Each operator here therefore works on
-one hour of a key at a time, and passes only a row or two per hour through a window over the key.
+short slices of time, and passes only a row or two per slice through a window over the whole key.
 """
 
 from __future__ import annotations
@@ -11,7 +11,9 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from footfall.functions.clock import HOUR, slice_number, slice_start
+from footfall.functions.clock import HOUR, MINUTE, slice_number, slice_start
+
+SLICE_SECONDS = 10 * MINUTE
 
 _EARLIER_ROWS = (Window.unboundedPreceding, -1)
 _ROWS_SO_FAR = (Window.unboundedPreceding, Window.currentRow)
@@ -22,47 +24,47 @@ def with_previous(rows: DataFrame, keys: Sequence[str], time: str, item: str) ->
 
     The order is by time, then item. ``previous_time`` and ``previous_item`` are null at the start.
     """
-    within_hour = Window.partitionBy(*keys, "_hour").orderBy(time, item)
-    across_hours = Window.partitionBy(*keys).orderBy(time, item)
+    within_slice = Window.partitionBy(*keys, "_slice").orderBy(time, item)
+    across_slices = Window.partitionBy(*keys).orderBy(time, item)
     marked = (
         rows.select(*keys, time, item)
         .distinct()
-        .withColumn("_hour", slice_number(time, HOUR))
+        .withColumn("_slice", slice_number(time, SLICE_SECONDS))
         .withColumns(
             {
-                "previous_time": F.lag(time).over(within_hour),
-                "previous_item": F.lag(item).over(within_hour),
-                "_next_time": F.lead(time).over(within_hour),
+                "previous_time": F.lag(time).over(within_slice),
+                "previous_item": F.lag(item).over(within_slice),
+                "_next_time": F.lead(time).over(within_slice),
             }
         )
-        .withColumn("_opens_hour", F.isnull("previous_time"))
+        .withColumn("_opens_slice", F.isnull("previous_time"))
     )
-    hour_openers = (
-        marked.where("_opens_hour OR _next_time IS NULL")
+    slice_openers = (
+        marked.where("_opens_slice OR _next_time IS NULL")
         .withColumns(
             {
-                "previous_time": F.lag(time).over(across_hours),
-                "previous_item": F.lag(item).over(across_hours),
+                "previous_time": F.lag(time).over(across_slices),
+                "previous_item": F.lag(item).over(across_slices),
             }
         )
-        .where("_opens_hour")
+        .where("_opens_slice")
     )
-    paired = marked.where("NOT _opens_hour").unionByName(hour_openers)
+    paired = marked.where("NOT _opens_slice").unionByName(slice_openers)
     return paired.select(*keys, time, item, "previous_time", "previous_item")
 
 
 def with_position(rows: DataFrame, keys: Sequence[str], time: str, item: str) -> DataFrame:
     """Number each key's rows from 0 as ``position``, by time, then item. Reads ``rows`` twice."""
-    hourly = rows.withColumn("_hour", slice_number(time, HOUR))
-    earlier_hours = Window.partitionBy(*keys).orderBy("_hour").rowsBetween(*_EARLIER_ROWS)
+    sliced = rows.withColumn("_slice", slice_number(time, SLICE_SECONDS))
+    earlier_slices = Window.partitionBy(*keys).orderBy("_slice").rowsBetween(*_EARLIER_ROWS)
     offsets = (
-        hourly.groupBy(*keys, "_hour")
+        sliced.groupBy(*keys, "_slice")
         .count()
-        .select(*keys, "_hour", F.sum("count").over(earlier_hours).alias("_offset"))
+        .select(*keys, "_slice", F.sum("count").over(earlier_slices).alias("_offset"))
     )
-    in_hour = F.row_number().over(Window.partitionBy(*keys, "_hour").orderBy(time, item))
-    position = F.zeroifnull("_offset") + in_hour - 1
-    return hourly.join(offsets, [*keys, "_hour"]).select(*rows.columns, position.alias("position"))
+    in_slice = F.row_number().over(Window.partitionBy(*keys, "_slice").orderBy(time, item))
+    position = F.zeroifnull("_offset") + in_slice - 1
+    return sliced.join(offsets, [*keys, "_slice"]).select(*rows.columns, position.alias("position"))
 
 
 def carry_forward(rows: DataFrame, keys: Sequence[str], time: str, value: str) -> DataFrame:
@@ -70,19 +72,19 @@ def carry_forward(rows: DataFrame, keys: Sequence[str], time: str, value: str) -
 
     Among values at the same time the smallest wins. Reads ``rows`` twice.
     """
-    hourly = rows.withColumn("_hour", slice_number(time, HOUR))
+    sliced = rows.withColumn("_slice", slice_number(time, SLICE_SECONDS))
     newest_first = F.expr(
         f"IF({value} IS NULL, NULL, struct(-unix_micros({time}) AS age, {value} AS value))"
     )
-    earlier_hours = Window.partitionBy(*keys).orderBy("_hour").rowsBetween(*_EARLIER_ROWS)
+    earlier_slices = Window.partitionBy(*keys).orderBy("_slice").rowsBetween(*_EARLIER_ROWS)
     carried = (
-        hourly.groupBy(*keys, "_hour")
+        sliced.groupBy(*keys, "_slice")
         .agg(F.min(newest_first).alias("_closing"))
-        .select(*keys, "_hour", F.min("_closing").over(earlier_hours).alias("_carried"))
+        .select(*keys, "_slice", F.min("_closing").over(earlier_slices).alias("_carried"))
     )
-    in_hour = F.min(newest_first).over(Window.partitionBy(*keys, "_hour").orderBy(time))
-    latest = F.coalesce(in_hour, F.col("_carried"))["value"]
-    return hourly.join(carried, [*keys, "_hour"]).select(*rows.columns, latest.alias("latest"))
+    in_slice = F.min(newest_first).over(Window.partitionBy(*keys, "_slice").orderBy(time))
+    latest = F.coalesce(in_slice, F.col("_carried"))["value"]
+    return sliced.join(carried, [*keys, "_slice"]).select(*rows.columns, latest.alias("latest"))
 
 
 def number_runs(spans: DataFrame, keys: Sequence[str], gap_seconds: int) -> DataFrame:

@@ -5,11 +5,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from footfall.operators.actions import IS_CATEGORY_CLICK
 from footfall.operators.components import with_components
 from footfall.operators.sessions import has_paid, roll_up
 from footfall.runtime import materialize
 
+_VISIT_SUMS = ("sessions", "actions", "total_seconds", "paying_sessions")
+
 
 def retention(actions: DataFrame) -> DataFrame:
     """Count how many of each day's first-time users are active on each later day."""
@@ -34,32 +35,40 @@ def activity_profiles(users: DataFrame, actions: DataFrame, clicks: DataFrame) -
 
     All of a session's actions count for the session's user, also those before signing in.
     """
-    sessions = roll_up(actions, has_paid()).where("user_id IS NOT NULL")
-    visits = sessions.groupBy("user_id").agg(
-        F.expr("count(*) AS sessions"),
-        F.expr("sum(step_length) AS actions"),
-        F.expr("sum(visit_length) AS total_seconds"),
-        F.expr("count_if(paid) AS paying_sessions"),
-        F.expr("max(end_time) AS last_seen"),
+    # A session has one row per clicked category here, so the window over it stays small.
+    session = Window.partitionBy("session_id")
+    start, end = F.min("start_time").over(session), F.max("end_time").over(session)
+    parts = roll_up(actions, has_paid(), within=["click_category_id"]).withColumns(
+        {
+            "user_id": F.min("user_id").over(session),
+            "visit_length": F.unix_seconds(end) - F.unix_seconds(start),
+            "paid": F.bool_or("paid").over(session),
+            "stands_for_session": F.row_number().over(session.orderBy("click_category_id")) == 1,
+        }
     )
-    # A session has one row per category here, so the window over it stays small.
-    favourites = (
-        actions.groupBy("session_id", "click_category_id")
-        .agg(F.expr("min(user_id) AS user_id"), F.expr("count(*) AS clicks"))
-        .withColumn("user_id", F.min("user_id").over(Window.partitionBy("session_id")))
-        .where(f"{IS_CATEGORY_CLICK} AND user_id IS NOT NULL")
-        .groupBy("user_id", F.expr("click_category_id AS category"))
-        .agg(F.expr("sum(clicks) AS clicks"))
+    favourite = "min_by(category, (-actions, category)) FILTER (WHERE category IS NOT NULL)"
+    visits = (
+        parts.groupBy("user_id", F.expr("click_category_id AS category"))
+        .agg(
+            F.expr("count_if(stands_for_session) AS sessions"),
+            F.expr("sum(step_length) AS actions"),
+            F.expr("sum(IF(stands_for_session, visit_length, 0)) AS total_seconds"),
+            F.expr("count_if(stands_for_session AND paid) AS paying_sessions"),
+            F.expr("max(end_time) AS last_seen"),
+        )
         .groupBy("user_id")
-        .agg(F.expr("min_by(category, (-clicks, category)) AS favourite_category_id"))
+        .agg(
+            *[F.expr(f"sum({name}) AS {name}") for name in _VISIT_SUMS],
+            F.expr("max(last_seen) AS last_seen"),
+            F.expr(f"{favourite} AS favourite_category_id"),
+        )
     )
     ad_clicks = clicks.groupBy("user_id").agg(F.expr("count(*) AS ad_clicks"))
     return (
         users.select("user_id")
         .join(visits, "user_id", "left")
-        .join(favourites, "user_id", "left")
         .join(ad_clicks, "user_id", "left")
-        .fillna(0, ["sessions", "actions", "total_seconds", "paying_sessions", "ad_clicks"])
+        .fillna(0, [*_VISIT_SUMS, "ad_clicks"])
     )
 
 

@@ -18,12 +18,11 @@ from footfall.runtime import new_folder
 from footfall.sinks import tables
 from footfall.sinks.parquet import ParquetStore
 from footfall.sinks.store import Store, Table
-from footfall.sources.feeds import Replay, even_cuts
+from footfall.sources.feeds import Replay
 from footfall.sources.warehouse import FolderWarehouse
 from footfall.streaming import actions, ad_stats, archive, bursts, conversions, feed_health, trends
 from footfall.streaming.runner import Schedule, wait_for
 
-REPLAY_DELIVERIES = 2
 RESTART_AT = datetime(2024, 3, 7, 20, 30, tzinfo=UTC)
 
 _FEED, _ACTION_LOG = "ad_click_log", "user_visit_action"
@@ -42,8 +41,7 @@ def _run_in_place(spark: SparkSession, folder: str, job: Job, *inputs: str) -> S
 
 
 def _run_in_order(warehouse: FolderWarehouse, job: Job, store: ParquetStore) -> None:
-    messages = warehouse.ad_messages()
-    replay = Replay(messages, even_cuts(messages, REPLAY_DELIVERIES))
+    replay = Replay.evenly(warehouse.ad_messages())
     query = job(replay.feed, store, Schedule(f"{store.root}/_checkpoints", "100 milliseconds"))
     try:
         for _ in replay.deliveries():
@@ -73,7 +71,7 @@ def ad_click_stats_restart(
     """
     warehouse, store = FolderWarehouse(spark, folder), ParquetStore.new(spark)
     import_stored_state(warehouse, store, BAN_TABLES)
-    replay = Replay(warehouse.ad_messages(), [stop_at])
+    replay = Replay.cut_at(warehouse.ad_messages(), stop_at)
     for _ in replay.deliveries():
         reopened = ParquetStore(spark, store.root)
         wait_for(ad_stats.start_ad_stats(replay.feed, reopened, _catch_up(store.root), reports=[]))

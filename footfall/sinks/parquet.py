@@ -14,6 +14,7 @@ from __future__ import annotations
 import json
 import uuid
 from collections.abc import Collection, Iterable
+from contextlib import suppress
 from dataclasses import asdict, dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -45,7 +46,11 @@ class _Version:
 
 
 class ParquetStore(Store):
-    """Result tables under one folder. Each table takes one writer at a time."""
+    """Result tables under one folder.
+
+    Several jobs may overwrite partitions of a table at once. Of two that merge loads into the same
+    table at once, the slower one fails and can simply be run again.
+    """
 
     def __init__(self, spark: SparkSession, root: str, compact_after: int = 16) -> None:
         super().__init__(spark)
@@ -82,18 +87,17 @@ class ParquetStore(Store):
     def overwrite(
         self, table: Table, rows: DataFrame, partitions: Collection[object] | None = None
     ) -> None:
-        version = self._current(table)
-        saved = self._save(table, table.conform(rows), version)
-        written = {name: {folder: 1} for name, folder in saved.items()}
-        if partitions is None:
-            version.folders = written
-        else:
-            replaced = {str(value) for value in partitions}
-            if not replaced.issuperset(written):
-                raise ValueError(f"Rows for {table.name} lie outside the partitions to replace.")
-            kept = {name: old for name, old in version.folders.items() if name not in replaced}
-            version.folders = kept | written
-        self._publish(table, version)
+        saved = self._save(table, table.conform(rows), self._current(table))
+        if partitions is not None and not saved.keys() <= set(map(str, partitions)):
+            raise ValueError(f"Rows for {table.name} lie outside the partitions to replace.")
+        # The rows do not depend on what the table holds, so they can follow any other writer's.
+        while True:
+            version = self._current(table)
+            for name in list(version.folders) if partitions is None else map(str, partitions):
+                version.folders.pop(name, None)
+            version.folders |= {name: {folder: 1} for name, folder in saved.items()}
+            with suppress(FileExistsError):
+                return self._publish(table, version)
 
     def unused_folders(self, table: Table) -> list[str]:
         """List the load folders that the table no longer refers to.

@@ -17,7 +17,7 @@ from footfall.operators.sessions import roll_up, with_buckets
 from footfall.runtime import cached
 from footfall.sinks.store import Load, Mode, Store, Table, partitions_of
 from footfall.sinks.tables import CATEGORY_COUNT_FIELDS
-from footfall.streaming.runner import Schedule, for_each_delivery
+from footfall.streaming.runner import Schedule, for_each_delivery, for_each_update
 
 SESSION_SPAN = Table(
     "session_span",
@@ -108,7 +108,7 @@ def start_hourly_top_categories(log: DataFrame, store: Store, schedule: Schedule
     counts = category_counts(typed_actions(log), [hour])
     dated = counts.withColumn("action_date", F.to_date("hour_start"))
     apply = partial(_rank_hours, store=store)
-    return for_each_delivery(dated, apply, schedule, HOURLY_TOP_CATEGORY.name, "update")
+    return for_each_update(dated, apply, schedule, HOURLY_TOP_CATEGORY.name)
 
 
 def _rank_hours(counts: DataFrame, load: Load, store: Store) -> None:

@@ -14,7 +14,7 @@ from footfall.operators.clicks import parse_messages
 from footfall.runtime import cached
 from footfall.sinks.store import Load, Mode, Store, Table, partitions_of
 from footfall.sinks.tables import counts
-from footfall.streaming.runner import Schedule, for_each_delivery
+from footfall.streaming.runner import Schedule, for_each_update
 
 # A click is late if it misses the hour-long trend window.
 LATE_AFTER_MS = HOUR * 1000
@@ -70,7 +70,7 @@ def start_feed_health(
         )
     )
     apply = partial(_publish_hours, store=store)
-    return for_each_delivery(intervals, apply, schedule, AD_FEED_HEALTH.name, "update")
+    return for_each_update(intervals, apply, schedule, AD_FEED_HEALTH.name)
 
 
 def _publish_hours(intervals: DataFrame, load: Load, store: Store) -> None:

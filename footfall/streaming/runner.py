@@ -11,6 +11,11 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from footfall.sinks.store import Load
 
+Apply = Callable[[DataFrame, Load], None]
+
+_SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
+_STATE_PARTITIONS = 8
+
 
 @dataclass(frozen=True)
 class Schedule:
@@ -31,23 +36,42 @@ class Schedule:
 
 
 def for_each_delivery(
-    stream: DataFrame,
-    apply: Callable[[DataFrame, Load], None],
-    schedule: Schedule,
-    name: str,
-    output_mode: str = "append",
+    stream: DataFrame, apply: Apply, schedule: Schedule, name: str
 ) -> StreamingQuery:
-    """Call ``apply`` with each micro-batch and the load that identifies it.
+    """Call ``apply`` with the new rows of each micro-batch and the load that identifies it.
 
     After a failure Spark repeats the last micro-batch under the same stream id and number, so the
     tables that already have it skip it.
     """
+    return _start_applying(stream.writeStream, apply, schedule, name)
+
+
+def for_each_update(
+    totals: DataFrame, apply: Apply, schedule: Schedule, name: str
+) -> StreamingQuery:
+    """Like ``for_each_delivery``, with the changed rows of a small streaming aggregate.
+
+    A stream keeps the shuffle partitions that it first starts with, and commits a state file for
+    each in every micro-batch. Few suffice here, however many the session uses for large jobs.
+    """
+    settings = totals.sparkSession.conf
+    usual = settings.get(_SHUFFLE_PARTITIONS)
+    settings.set(_SHUFFLE_PARTITIONS, _STATE_PARTITIONS)
+    try:
+        return _start_applying(totals.writeStream.outputMode("update"), apply, schedule, name)
+    finally:
+        settings.set(_SHUFFLE_PARTITIONS, usual)
+
+
+def _start_applying(
+    writer: DataStreamWriter, apply: Apply, schedule: Schedule, name: str
+) -> StreamingQuery:
     stream_id: Future[str] = Future()
 
     def on_batch(batch: DataFrame, number: int) -> None:
         apply(batch, Load(stream_id.result(), number))
 
-    query = schedule.start(stream.writeStream.outputMode(output_mode).foreachBatch(on_batch), name)
+    query = schedule.start(writer.foreachBatch(on_batch), name)
     stream_id.set_result(str(query.id))
     return query
 

@@ -116,7 +116,8 @@ def test_backfill_follows_the_rule_also_when_run_twice(warehouse, store):
 
 
 def test_stream_follows_the_rule_although_every_write_fails_once(spark, warehouse, tmp_path):
-    store, replay = FailingStore(spark, tmp_path / "store"), Replay(warehouse.ad_messages(), CUTS)
+    store = FailingStore(spark, tmp_path / "store")
+    replay = Replay.cut_at(warehouse.ad_messages(), *CUTS)
     start = partial(start_ad_stats, replay.feed, store, Schedule(str(tmp_path), None), LIMIT)
     import_stored_state(warehouse, store)
     failures = 0
@@ -131,7 +132,8 @@ def test_stream_follows_the_rule_although_every_write_fails_once(spark, warehous
 
 def test_stream_follows_the_rule_in_a_database(spark, warehouse, tmp_path):
     url = f"jdbc:derby:memory:test{uuid.uuid4().hex};create=true"
-    store, replay = JdbcStore(spark, url, connections=2), Replay(warehouse.ad_messages(), CUTS[:1])
+    store = JdbcStore(spark, url, connections=2)
+    replay = Replay.cut_at(warehouse.ad_messages(), CUTS[0])
     import_stored_state(warehouse, store)
     for _ in replay.deliveries():
         wait_for(start_ad_stats(replay.feed, store, Schedule(str(tmp_path), None), LIMIT))

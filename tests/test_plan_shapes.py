@@ -36,6 +36,7 @@ ONE_PASS = [
     "purchase_funnel",
     "retract_barred_user_clicks",
     "task_filter_attrition",
+    "unpaid_orders",
     "user_retention",
 ]
 ROWS = 120_000

@@ -11,7 +11,7 @@ import pytest
 from footfall.functions.literals import literal_rows
 from footfall.operators.clicks import parse_clicks
 from footfall.runtime import CHECKPOINT_SETTING, materialize, run_together, shared_folder
-from footfall.sources.feeds import Replay, broker_messages, even_cuts
+from footfall.sources.feeds import Replay, broker_messages
 from footfall.sources.schemas import MESSAGE_FIELDS, USER_FIELDS
 from footfall.sources.tasks import Task, find_task
 from footfall.sources.warehouse import CatalogWarehouse, FolderWarehouse
@@ -50,15 +50,15 @@ def test_broker_records_become_messages_with_distinct_ids(spark):
 
 
 def test_replay_delivers_in_order_of_arrival(spark, tmp_path):
-    messages = frame(spark, "ad_click_log", [click(at(n), n, 1) for n in (90, 0, 30, 29)])
-    replay, deliveries = Replay(messages, even_cuts(messages, 3)), []
+    messages = frame(spark, "ad_click_log", [click(at(n), n, 1) for n in (89, 0, 30, 29)])
+    replay, deliveries = Replay.evenly(messages, 3), []
 
     def note(batch, load):
         deliveries.append((load.number, tuples(parse_clicks(batch), "user_id")))
 
     for _ in replay.deliveries():
         wait_for(for_each_delivery(replay.feed, note, Schedule(str(tmp_path), None), "noted"))
-    assert deliveries == [(0, [(0,), (29,)]), (1, [(30,)]), (2, [(90,)])]
+    assert deliveries == [(0, [(0,), (29,)]), (1, [(30,)]), (2, [(89,)])]
 
 
 def test_catalog_tables_get_their_declared_columns(spark):

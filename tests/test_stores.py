@@ -128,6 +128,28 @@ def test_parquet_reader_keeps_the_version_that_it_opened(store, rows):
     assert len(store.unused_folders(totals)) == 1
 
 
+def test_parquet_writers_never_lose_each_others_rows(spark, store, rows, monkeypatch):
+    totals, rival, save = table(Mode.APPEND), ParquetStore(spark, store.root), store._save
+
+    def save_while_a_rival_publishes(*arguments):
+        rival.write(totals, rows([("d9", "rival", 0)]), Load.unique())
+        return save(*arguments)
+
+    monkeypatch.setattr(store, "_save", save_while_a_rival_publishes)
+    store.overwrite(totals, rows(FIRST), ["d1", "d2"])
+    with pytest.raises(FileExistsError):
+        store.write(totals, rows(SECOND), Load("too slow"))
+    assert tuples(store.read(totals)) == FIRST + [("d9", "rival", 0)] * 2
+
+
+def test_database_list_may_be_extended_by_plain_inserts(spark, rows):
+    store, listed = JdbcStore(spark, in_memory_database()), table(Mode.INSERT_MISSING)
+    store.write(listed, rows(FIRST[:1]), Load("first"))
+    insert = 'INSERT INTO totals ("day", "place")'
+    store._execute([f"{insert} VALUES ('d1', 'a'), ('d1', 'z'), ('d1', 'z')"])
+    assert tuples(store.read(listed), "place") == [("a",), ("z",)]
+
+
 def test_parquet_overwrite_refuses_rows_of_other_partitions(store, rows):
     with pytest.raises(ValueError, match="outside"):
         store.overwrite(table(Mode.APPEND), rows(FIRST), ["d1"])
