@@ -18,6 +18,10 @@ class Files:
         """Tell whether a file or folder is there."""
         return self._system.exists(self._path(path))
 
+    def is_file(self, path: str) -> bool:
+        """Tell whether a single file is there."""
+        return self._system.isFile(self._path(path))
+
     def names(self, folder: str) -> list[str]:
         """List the entries of a folder; a missing folder has none."""
         if not self.exists(folder):

@@ -94,8 +94,8 @@ def _ban_offenders(
     """List the users whom these clicks take above the limit, unless they are listed already."""
     with cached(ad_counts.user_counts(clicks)) as counts:
         earlier = store.read(AD_USER_CLICK_COUNT, dates, matching=counts.drop("click_count"))
-        totals = blacklist.totals_after(counts, earlier)
-        with cached(blacklist.over_limit(totals, limit)) as breaches:
+        too_many = blacklist.over_limit(blacklist.totals_after(counts, earlier), limit)
+        with cached(too_many.join(store.read(AD_BLACKLIST), "user_id", "left_anti")) as breaches:
             if not breaches.isEmpty():
                 store.write(AD_BLACKLIST, blacklist.find_bans(clicks, breaches, limit), load)
 

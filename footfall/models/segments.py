@@ -33,16 +33,21 @@ def user_totals(actions: DataFrame) -> DataFrame:
 def segment_users(actions: DataFrame, segments: int = 5, seed: int = 1) -> DataFrame:
     """Add to ``user_totals`` a ``segment``, numbered from the least to the most active.
 
-    The method is k-means on ln(1 + count), which keeps one huge account from taking over.
+    The method is k-means on ln(1 + count). Users with equal counts are fitted as one weighted
+    point, and the starting centres are drawn evenly, so that no lone outlier gets a segment.
     """
     totals = materialize(user_totals(actions))
     if totals.isEmpty():
         return totals.withColumn("segment", F.lit(0))
-    point = F.array(*[F.log1p(name) for name in ["sessions", *_ACTION_COUNTS]])
-    points = totals.withColumn("features", array_to_vector(point))
-    model = KMeans(k=segments, seed=seed, maxIter=50, tol=0.005).fit(points)
+    counts = ["sessions", *_ACTION_COUNTS]
+    point = array_to_vector(F.array(*map(F.log1p, counts)))
+    learner = KMeans(
+        k=segments, weightCol="count", initMode="random", seed=seed, maxIter=50, tol=0.005
+    )
+    model = learner.fit(totals.groupBy(*counts).count().withColumn("features", point))
 
     activity = [centre.sum() for centre in model.clusterCenters()]
     by_activity = sorted(range(len(activity)), key=activity.__getitem__)
     segment = F.array_position(F.lit(by_activity), F.col("prediction")) - 1
-    return model.transform(points).select(*totals.columns, segment.cast("int").alias("segment"))
+    assigned = model.transform(totals.withColumn("features", point))
+    return assigned.select(*totals.columns, segment.cast("int").alias("segment"))

@@ -21,8 +21,12 @@ _MERGE_GROUPS = 256
 
 
 def daily_reach(clicks: DataFrame) -> DataFrame:
-    """Count each ad's daily clicks and estimate its distinct users (HyperLogLog)."""
-    reach = F.hll_sketch_estimate(F.hll_sketch_agg("user_id", _SKETCH_BITS))
+    """Count each ad's daily clicks and estimate its distinct users.
+
+    A theta sketch depends only on the set of users, so neither resent lines nor a different order
+    of rows can move a figure that has been reported.
+    """
+    reach = F.theta_sketch_estimate(F.theta_sketch_agg("user_id", _SKETCH_BITS))
     return clicks.groupBy("click_date", "ad_id").agg(count_clicks(), reach.alias("reach"))
 
 

@@ -102,7 +102,8 @@ class ParquetStore(Store):
     def unused_folders(self, table: Table) -> list[str]:
         """List the load folders that the table no longer refers to.
 
-        The store deletes nothing, since it cannot know who still reads an older version.
+        The store deletes nothing, since it cannot know who still reads an older version. Ask while
+        no job writes to the table, because a load in progress is not referred to yet.
         """
         groups = self._current(table).folders_of(None)
         used = {folder.partition("/")[0] for folders in groups for folder in folders}

@@ -6,6 +6,7 @@ from abc import ABC, abstractmethod
 
 from pyspark.sql import DataFrame, SparkSession
 
+from footfall.files import Files
 from footfall.runtime import prepare
 from footfall.sources.schemas import INPUT_TABLES, ddl
 
@@ -73,10 +74,12 @@ class FolderWarehouse(Warehouse):
 
     def stream(self, name: str) -> DataFrame:
         """Read a table's files in place as a stream, for jobs that accept rows in any order."""
+        path = f"{self.folder}/{name}.parquet"
+        if Files(self.spark, path).is_file(path):
+            # The file source takes a plain path for a folder, but a pattern may match a file.
+            path = f"{self.folder}/{{{name}.parquet}}"
         reader = self.spark.readStream.schema(ddl(INPUT_TABLES[name]))
-        # The file source takes a plain path for a folder, whereas a pattern may also match a file.
-        pattern = f"{self.folder}/{{{name}.parquet}}"
-        return reader.option("maxBytesPerTrigger", BYTES_PER_DELIVERY).parquet(pattern)
+        return reader.option("maxBytesPerTrigger", BYTES_PER_DELIVERY).parquet(path)
 
 
 class CatalogWarehouse(Warehouse):

@@ -86,7 +86,9 @@ def test_audiences_far_larger_than_a_sketch(spark):
     clicks = spark.range(1_200_000).selectExpr(
         "DATE'2024-01-01' AS click_date", "id % 2 AS ad_id", "id div 2 + id % 2 * 200000 AS user_id"
     )
-    assert tuples(sketches.daily_reach(clicks), "reach") == [(approx(600_000, rel=0.03),)] * 2
+    reach = tuples(sketches.daily_reach(clicks), "reach")
+    assert reach == [(approx(600_000, rel=0.03),)] * 2
+    assert tuples(sketches.daily_reach(clicks.union(clicks).coalesce(1)), "reach") == reach
     assert tuples(sketches.audience_overlap(clicks)) == [
         (0, 1, approx(800_000, rel=0.03), approx(0.5, abs=0.03))
     ]

@@ -10,13 +10,15 @@ import pytest
 
 from footfall.functions.literals import literal_rows
 from footfall.operators.clicks import parse_clicks
+from footfall.plans.shop.queries import category_ranking
+from footfall.plans.streams.queries import stream_top_categories
 from footfall.runtime import CHECKPOINT_SETTING, materialize, run_together, shared_folder
 from footfall.sources.feeds import Replay, broker_messages
 from footfall.sources.schemas import MESSAGE_FIELDS, USER_FIELDS
 from footfall.sources.tasks import Task, find_task
 from footfall.sources.warehouse import CatalogWarehouse, FolderWarehouse
 from footfall.streaming.runner import Schedule, for_each_delivery, wait_for
-from tests.rows import at, click, frame, tuples, write_tables
+from tests.rows import action, at, click, frame, tuples, write_tables
 
 
 def test_task_parameters_become_typed_values(spark):
@@ -71,6 +73,14 @@ def test_catalog_tables_get_their_declared_columns(spark):
     assert tuples(users, "user_id", "age") == [(1, 30)]
 
 
+def test_log_may_be_partitioned_by_date(spark, tmp_path):
+    log = [action("s", at(second), click_category_id=1) for second in (-1, 0, 1)]
+    stored = frame(spark, "user_visit_action", [*log, log[0] | {"date": None}])
+    stored.write.partitionBy("date").parquet(str(tmp_path / "user_visit_action.parquet"))
+    assert tuples(category_ranking(spark, str(tmp_path)), "click_count") == [(3,)]
+    assert tuples(stream_top_categories(spark, str(tmp_path)), "click_count") == [(1,), (2,)]
+
+
 def test_days_are_cut_in_utc_whatever_the_session_had(spark, tmp_path):
     elsewhere = spark.newSession()
     elsewhere.conf.set("spark.sql.session.timeZone", "Asia/Tokyo")
