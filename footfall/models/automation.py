@@ -62,7 +62,7 @@ def automation_scores(actions: DataFrame) -> DataFrame:
 def drop_automated(rows: DataFrame, scores: DataFrame) -> DataFrame:
     """Remove from the log, raw or typed, the sessions that ``automation_scores`` has flagged."""
     flagged = scores.where("automated").select("session_id")
-    kept = join_lookup(rows, flagged, ["session_id"], "left_anti", "action_time")
+    kept = join_lookup(rows, flagged, ["session_id"], "left_anti")
     return kept.select(*rows.columns)
 
 
@@ -86,7 +86,7 @@ def _move_traits(actions: DataFrame) -> DataFrame:
         habits.groupBy(*move).count().select(*move, F.log(leaving / F.col("count")).alias("rarity"))
     )
     return (
-        join_lookup(habits, rarity, move, "inner", "session_id")
+        join_lookup(habits, rarity, move)
         .groupBy("session_id")
         .agg(
             F.expr("sum(times) AS moves"),

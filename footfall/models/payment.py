@@ -8,9 +8,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from footfall.functions.buckets import age_band
-from footfall.functions.clock import seconds_between, slice_number
+from footfall.functions.clock import seconds_between
 from footfall.models.logistic import score_by_example
 from footfall.operators.actions import ID_LISTS, IS_PAYMENT, IS_SEARCH
+from footfall.operators.joins import join_lookup
 from footfall.operators.sessions import roll_up
 from footfall.runtime import materialize
 
@@ -38,8 +39,8 @@ def payment_scores(actions: DataFrame, users: DataFrame, cutoff: datetime) -> Da
         .withColumn("is_example", F.col("start_time") < cutoff)
     )
     profiles = users.select("user_id", age_band(), "professional", "sex")
-    openings = _describe_openings(actions, sessions, cutoff).join(profiles, "user_id", "left")
-    described = materialize(sessions.join(openings, "session_id", "left"))
+    openings = sessions.join(_describe_openings(actions, sessions, cutoff), "session_id", "left")
+    described = join_lookup(materialize(openings), profiles, ["user_id"], "left")
 
     examples = described.where("is_example").withColumn(
         "paid", F.coalesce(F.col("paid_at") < cutoff, F.lit(False))
@@ -50,14 +51,10 @@ def payment_scores(actions: DataFrame, users: DataFrame, cutoff: datetime) -> Da
 
 
 def _describe_openings(actions: DataFrame, sessions: DataFrame, cutoff: datetime) -> DataFrame:
-    # An opening lies in two adjacent slices. Joining on them spreads a long session over all tasks.
-    first_slice = slice_number("start_time", OPENING_SECONDS)
-    starts = sessions.withColumn("slice", F.explode(F.array(first_slice, first_slice + 1)))
+    browsing = actions.where(" AND ".join(f"size({name}) = 0" for name in ID_LISTS))
     seconds = seconds_between("min(action_time)", "max(action_time)")
     return (
-        actions.where(" AND ".join(f"size({name}) = 0" for name in ID_LISTS))
-        .withColumn("slice", slice_number("action_time", OPENING_SECONDS))
-        .join(starts, ["session_id", "slice"])
+        join_lookup(browsing, sessions.drop("paid_at"), ["session_id"])
         .where(seconds_between("start_time", "action_time") <= OPENING_SECONDS)
         .where(~F.col("is_example") | (F.col("action_time") < cutoff))
         .groupBy("session_id")

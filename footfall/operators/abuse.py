@@ -25,7 +25,7 @@ def limit_breaches(clicks: DataFrame, blacklist: DataFrame, limit: int = DAILY_L
         F.expr("max(click_time) AS last_click"),
     )
     too_many = materialize(over_limit(totals, limit))
-    suspect_clicks = join_lookup(clicks, too_many, key, "left_semi", "message_id")
+    suspect_clicks = join_lookup(clicks, too_many, key, "left_semi")
     passing_clicks = (
         top_n(suspect_clicks, key, ["click_time"], limit + 1, rank="click_number")
         .where(f"click_number > {limit:d}")
@@ -46,7 +46,7 @@ def rolling_day_peaks(clicks: DataFrame, limit: int = DAILY_LIMIT) -> DataFrame:
     """
     key = ["user_id", "ad_id"]
     suspects = materialize(over_limit(clicks.groupBy(*key).agg(count_clicks()), limit))
-    lifetimes = join_lookup(clicks, suspects, key, "left_semi", "message_id").selectExpr(
+    lifetimes = join_lookup(clicks, suspects, key, "left_semi").selectExpr(
         *key, "click_time AS opens", "click_time + INTERVAL 24 HOURS AS closes"
     )
     first_at_peak = F.expr("min_by(peak_time, (-peak, peak_time)) AS peak_time")

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from footfall.functions.clock import HOUR, MINUTE, slice_number
@@ -12,6 +12,7 @@ from footfall.operators.joins import join_lookup, join_nearest
 from footfall.runtime import materialize
 
 ORDER_REACH_SECONDS = 30 * MINUTE
+_SLICE_SECONDS = 10 * MINUTE
 
 
 def _moments(actions: DataFrame, kind: str) -> DataFrame:
@@ -24,7 +25,7 @@ def _shortly_before(clicks: DataFrame, moments: DataFrame, reach_seconds: int) -
     own = slice_number("time", reach_seconds)
     slices = moments.select("user_id", F.explode(F.array(own, own - 1)).alias("_slice"))
     sliced = clicks.withColumn("_slice", slice_number("click_time", reach_seconds))
-    near = join_lookup(sliced, slices.distinct(), slices.columns, "left_semi", "message_id")
+    near = join_lookup(sliced, slices.distinct(), slices.columns, "left_semi")
     return near.select(*clicks.columns)
 
 
@@ -54,27 +55,38 @@ def credit_purchases(clicks: DataFrame, actions: DataFrame, reach_seconds: int =
     return ads.join(credits, "ad_id", "left").fillna(0, ["purchases", "buyers"])
 
 
-def first_orders(
-    clicks: DataFrame, orders: DataFrame, reach_seconds: int = ORDER_REACH_SECONDS
-) -> DataFrame:
-    """Keep the clicks whose user orders within reach, and add the ``first_order_time``.
+def click_slice(time: str) -> Column:
+    """Number the slice of time by which a click finds its ``upcoming_orders``."""
+    return slice_number(time, _SLICE_SECONDS)
 
-    ``orders`` are ``order_moments``. They fall on whole seconds, so all of a user's clicks that
-    lead up to the same second share one search for the next order.
+
+def slices_before(time: str) -> Column:
+    """List the slices from which a click can reach an order at ``time``."""
+    earliest = f"{time} - INTERVAL {ORDER_REACH_SECONDS} SECONDS"
+    return F.sequence(click_slice(earliest), click_slice(time))
+
+
+def upcoming_orders(orders: DataFrame) -> DataFrame:
+    """List per user and ``slice`` the ``order_moments`` that can be the first after a click in it.
+
+    These are the slice's own orders and the first later one. Orders fall on whole seconds, so the
+    list is short however busy the user is.
     """
-    timed = _shortly_before(clicks, orders, reach_seconds).selectExpr(
-        "*", "timestamp_seconds((unix_millis(click_time) + 999) div 1000) AS time"
-    )
-    next_orders = join_nearest(
-        timed.select("user_id", "time").distinct(),
-        orders.selectExpr("user_id", "time", "time AS first_order_time").distinct(),
-        ["user_id"],
-        "first_order_time",
-        reach_seconds,
-        forward=True,
+    own = F.when(F.col("slice") == click_slice("time"), F.col("time"))
+    later = F.when(F.col("slice") < click_slice("time"), F.col("time"))
+    return (
+        orders.withColumn("slice", F.explode(slices_before("time")))
+        .groupBy("user_id", "slice")
+        .agg(F.array_append(F.collect_set(own), F.min(later)).alias("order_times"))
     )
+
+
+def first_orders(clicks: DataFrame, upcoming: DataFrame) -> DataFrame:
+    """Keep the clicks whose user orders within half an hour, and add the ``first_order_time``."""
+    sliced = clicks.withColumn("slice", click_slice("click_time"))
+    first = F.expr("array_min(filter(order_times, ordered -> ordered >= click_time))")
     return (
-        timed.join(next_orders, ["user_id", "time"])
-        .where(f"first_order_time <= click_time + INTERVAL {reach_seconds:d} SECONDS")
-        .select(*clicks.columns, "first_order_time")
+        join_lookup(sliced, upcoming, ["user_id", "slice"])
+        .select(*clicks.columns, first.alias("first_order_time"))
+        .where(f"first_order_time <= click_time + INTERVAL {ORDER_REACH_SECONDS} SECONDS")
     )

@@ -13,13 +13,16 @@ from datetime import date
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from footfall.functions.clock import HOUR, slice_number
 from footfall.functions.literals import literal_structs
 from footfall.operators.actions import is_filed_between, valid_rows, with_types
+from footfall.operators.joins import join_lookup
 from footfall.operators.sessions import roll_up
+from footfall.runtime import materialize
 from footfall.sources.tasks import TASK_TYPES, Task
 
 PROFILE = ("age", "professional", "city", "sex")
+# The columns of a task's session that say which actions belong to it.
+SPAN = ("task_id", "session_id", "first_date", "last_date")
 
 # Filters on the profile of a session's user. An age range with only one bound is unset, and the
 # city is where the user lives, not where the request came from.
@@ -44,26 +47,40 @@ ACTION_FILTERS = {
 _PASSES = [*USER_FILTERS, *ACTION_FILTERS]
 _IS_ELIGIBLE = " AND ".join(["known", *_PASSES])
 
-# A session's actions are joined in up to this many lanes, one for each hour that it lasts.
-_SESSION_LANES = 512
-
 
 class Audience:
-    """The sessions that some tasks select from the log. Nothing is computed until it is used."""
+    """The sessions that some tasks select from the log.
+
+    ``raw_actions`` and ``actions`` are the valid rows, as stored and typed, in the span of dates
+    that the tasks cover. ``sessions`` has a row for each task and session whose user is known and
+    that passes all six filters.
+    """
 
     def __init__(self, log: DataFrame, users: DataFrame, tasks: Sequence[Task]) -> None:
         self.tasks = list(tasks)
+        self._parameters = literal_structs(TASK_TYPES, map(astuple, tasks))
         first = min((task.start_date for task in tasks), default=date.max)
         last = max((task.end_date for task in tasks), default=date.min)
-        self._parameters = literal_structs(TASK_TYPES, map(astuple, tasks))
+        self._log = log.where(is_filed_between(first, last))
 
-        #: The valid rows in the span of dates that the tasks cover, raw and typed.
-        self.raw_actions = valid_rows(log.where(is_filed_between(first, last)))
+        self.raw_actions = valid_rows(self._log)
         self.actions = with_types(self.raw_actions)
         self._screened = self._screen(self._task_sessions(), users)
-        #: One row per task and session whose user is known and that passes all six filters.
         self.sessions = self._screened.where(_IS_ELIGIBLE).drop("known", *_PASSES)
 
+    def actions_of(self, sessions: DataFrame) -> DataFrame:
+        """List the raw actions of some stored or cached ``sessions``, with their ``task_id``."""
+        spans = sessions.select(*SPAN)
+        return (
+            join_lookup(self.raw_actions, spans, ["session_id"], keys_like=self._log)
+            .where("try_cast(date AS date) BETWEEN first_date AND last_date")
+            .select("task_id", *self.raw_actions.columns)
+        )
+
+    def all_actions(self) -> DataFrame:
+        """List the raw actions of all ``sessions``, with their ``task_id``."""
+        return self.actions_of(materialize(self.sessions.select(*SPAN)))
+
     def task_ids(self) -> DataFrame:
         """One row per task, so that reports can show tasks that select nothing."""
         return self._task_rows().select("task_id")
@@ -104,34 +121,11 @@ class Audience:
         )
 
     def _screen(self, sessions: DataFrame, users: DataFrame) -> DataFrame:
-        """Give sessions their user's profile, ``known``, and a flag for each filter on it.
-
-        The users grow with the shop and are not broadcast. Both sides are plain shuffles, so
-        adaptive execution splits the sessions of a very busy user.
-        """
+        """Give sessions their user's profile, ``known``, and a flag for each filter on it."""
+        profiles = users.selectExpr("user_id", *PROFILE, "true AS known")
         return (
-            sessions.join(users.selectExpr("user_id", *PROFILE, "true AS known"), "user_id", "left")
+            join_lookup(sessions, profiles, ["user_id"], "left", keys_like=self._log)
             .join(F.broadcast(self._task_rows()), "task_id")
             .withColumns({name: F.expr(test) for name, test in USER_FILTERS.items()})
             .drop("task")
         )
-
-
-def actions_of(rows: DataFrame, sessions: DataFrame) -> DataFrame:
-    """Pair each of the given task sessions with its valid ``rows``, raw or typed.
-
-    The log is shuffled once, however many tasks share a session. The hour of an action salts the
-    join: an ordinary session takes one or two lanes, and only a long one is repeated in many.
-    """
-    first_hour, last_hour = slice_number("start_time", HOUR), slice_number("end_time", HOUR)
-    hours = F.sequence(first_hour, F.least(last_hour, first_hour + (_SESSION_LANES - 1)))
-    lanes = sessions.select(
-        "task_id", "session_id", "first_date", "last_date", F.explode(hours).alias("_hour")
-    ).withColumn("_lane", F.pmod("_hour", _SESSION_LANES))
-    action_hour = slice_number("try_cast(action_time AS timestamp)", HOUR)
-    return (
-        rows.withColumn("_lane", F.zeroifnull(F.pmod(action_hour, _SESSION_LANES)))
-        .join(lanes, ["session_id", "_lane"])
-        .where("try_cast(date AS date) BETWEEN first_date AND last_date")
-        .select("task_id", *rows.columns)
-    )

@@ -23,11 +23,11 @@ def product_pairs(actions: DataFrame, min_baskets: int = 3) -> DataFrame:
         actions.selectExpr(*_BASKET, "explode(order_product_ids) AS member").distinct()
     )
     all_baskets = lines.agg(F.count_distinct(*_BASKET)).scalar()
-    popularity = lines.groupBy("member").count().where(f"count >= {min_baskets:d}")
+    popularity = materialize(lines.groupBy("member").count().where(f"count >= {min_baskets:d}"))
+    pairs = materialize(overlapping_pairs(lines, min_baskets))
+    half_rated = join_lookup(pairs, popularity.toDF("a", "baskets_a"), ["a"])
     return (
-        overlapping_pairs(lines, min_baskets)
-        .join(popularity.toDF("a", "baskets_a"), "a")
-        .join(popularity.toDF("b", "baskets_b"), "b")
+        join_lookup(half_rated, popularity.toDF("b", "baskets_b"), ["b"], keys_like=pairs)
         .withColumn("all_baskets", all_baskets)
         .selectExpr(
             "a AS product_a",
@@ -88,7 +88,7 @@ def _extend(open_sets: DataFrame, frequent: DataFrame) -> DataFrame:
     """Grow each set by each frequent next category, keeping the larger ones as its new rest."""
     extensions = frequent.groupBy("chosen").agg(F.expr("collect_list(category) AS allowed"))
     return (
-        join_lookup(open_sets, extensions, ["chosen"], "inner", spread_by="rest")
+        join_lookup(open_sets, extensions, ["chosen"])
         .withColumn("rest", F.expr("sort_array(array_intersect(rest, allowed))"))
         .selectExpr("*", "posexplode(rest) AS (place, category)")
         .where("place + 1 < size(rest)")

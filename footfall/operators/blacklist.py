@@ -26,7 +26,7 @@ INTERVAL_SECONDS = 5
 
 def drop_listed(clicks: DataFrame, blacklist: DataFrame) -> DataFrame:
     """Remove every click of the listed users. Null and repeated entries do no harm."""
-    return join_lookup(clicks, blacklist.select("user_id"), ["user_id"], "left_anti", "message_id")
+    return join_lookup(clicks, blacklist.select("user_id"), ["user_id"], "left_anti")
 
 
 def with_verdict(messages: DataFrame, blacklist: DataFrame) -> DataFrame:
@@ -41,7 +41,7 @@ def with_verdict(messages: DataFrame, blacklist: DataFrame) -> DataFrame:
              WHEN _on_list IS NULL OR arrival_time < banned_at THEN 'accepted'
              WHEN banned_at IS NULL THEN 'listed'
              ELSE 'banned' END AS verdict"""
-    judged = join_lookup(messages, entries, ["user_id"], "left", "message_id")
+    judged = join_lookup(messages, entries, ["user_id"], "left")
     return judged.selectExpr(*messages.columns, verdict)
 
 
@@ -78,7 +78,7 @@ def find_bans(clicks: DataFrame, breaches: DataFrame, limit: int = DAILY_LIMIT)
     other total passes the limit on the way, so only their clicks have to be put in order.
     """
     keys = breaches.selectExpr("to_date(date) AS click_date", "user_id", "ad_id")
-    breaching = join_lookup(clicks, keys, keys.columns, "left_semi", "message_id")
+    breaching = join_lookup(clicks, keys, keys.columns, "left_semi")
     return (
         running_totals(breaching, breaches.selectExpr(*USER_KEY, "earlier_count AS click_count"))
         .where(f"total > {limit:d}")

@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from footfall.functions.literals import literal_rows
+from footfall.operators.joins import join_lookup
 from footfall.runtime import materialize
 
 # A contracted graph with up to this many edges is finished in one go.
@@ -36,16 +37,14 @@ def with_components(nodes: DataFrame, edges: DataFrame, last_edges: int = LAST_E
     fields = {"node": "bigint", "root": "bigint"}
     roots = literal_rows(nodes.sparkSession, fields, _roots_of(remainder).items())
     for move in reversed(moves):
-        roots = move.join(roots.toDF("moved_to", "root"), "moved_to", "left").selectExpr(
-            "node", "coalesce(root, moved_to) AS root"
-        )
-    roots = materialize(roots)
+        traced = join_lookup(move, roots.toDF("moved_to", "root"), ["moved_to"], "left")
+        roots = materialize(traced.selectExpr("node", "coalesce(root, moved_to) AS root"))
     components = materialize(
         roots.groupBy("root").agg(
             F.expr("min(node) AS component"), F.expr("count(*) AS component_size")
         )
     )
-    return nodes.join(roots.join(components, "root"), "node", "left").selectExpr(
+    return nodes.join(join_lookup(roots, components, ["root"]), "node", "left").selectExpr(
         *nodes.columns,
         "coalesce(component, node) AS component",
         "coalesce(component_size, 1) AS component_size",
@@ -62,9 +61,9 @@ def _move_to_neighbour(edges: DataFrame, seed: int) -> DataFrame:
 
 
 def _contract(edges: DataFrame, move: DataFrame) -> DataFrame:
+    half_moved = join_lookup(edges, move.toDF("a", "new_a"), ["a"])
     return (
-        edges.join(move.toDF("a", "new_a"), "a")
-        .join(move.toDF("b", "new_b"), "b")
+        join_lookup(half_moved, move.toDF("b", "new_b"), ["b"], keys_like=edges)
         .where("new_a <> new_b")
         .selectExpr("least(new_a, new_b) AS a", "greatest(new_a, new_b) AS b")
         .distinct()

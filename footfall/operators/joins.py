@@ -4,15 +4,15 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from footfall.functions.clock import slice_number
 
-BROADCAST_ROWS = 1_000_000
+BROADCAST_BYTES = 32 * 2**20
 
-# A key is hot if it may hold this share of the rows, so there are at most 1 / share hot keys.
-_HOT_SHARE = 0.001
+HOT_KEY_ROWS = 50_000
+_MAX_HOT_KEYS = 500
 _HOT_KEY_LANES = 1024
 
 
@@ -20,42 +20,65 @@ def join_lookup(
     rows: DataFrame,
     lookup: DataFrame,
     keys: Sequence[str],
-    how: str,
-    spread_by: str,
-    broadcast_rows: int = BROADCAST_ROWS,
+    how: str = "inner",
+    keys_like: DataFrame | None = None,
+    broadcast_bytes: int = BROADCAST_BYTES,
 ) -> DataFrame:
-    """Join log rows (``inner``, ``left``, ``left_semi`` or ``left_anti``) with a narrow table.
+    """Join rows whose keys may be lopsided with a table that has few rows per key.
 
-    ``lookup`` is counted first, so it should be a stored table. A small one is broadcast. For a
-    large one, one more pass over ``rows`` finds their hot keys for ``join_salted``.
+    ``how`` is ``inner``, ``left``, ``left_semi`` or ``left_anti``. ``lookup`` is measured first, so
+    it should be stored or cached. A small one is broadcast. For a large one, the hot keys for
+    ``join_salted`` are found in one more pass over ``rows``, or over ``keys_like`` if that has the
+    same busy keys and is cheaper to read.
     """
-    if lookup.count() <= broadcast_rows:
+    if _size_in_bytes(lookup) <= broadcast_bytes:
         return rows.join(F.broadcast(lookup), list(keys), how)
-    (hot_keys,) = rows.select(key_hash(keys).alias("key")).freqItems(["key"], _HOT_SHARE).first()
-    return join_salted(rows, lookup, keys, how, spread_by, hot_keys)
+    hot_keys = find_hot_keys(rows if keys_like is None else keys_like, keys)
+    return join_salted(rows, lookup, keys, how, hot_keys)
 
 
-def key_hash(keys: Sequence[str]) -> Column:
-    """The number by which ``join_salted`` knows a hot key, whatever its columns."""
-    return F.xxhash64(*keys)
+def _size_in_bytes(rows: DataFrame) -> int:
+    """Measure rows of numbers, text and id arrays: a word per row, column and id, plus the text."""
+    sizes = [f"{8 * (len(rows.columns) + 1)}L"]
+    for name, kind in rows.dtypes:
+        if kind == "string":
+            sizes.append(f"coalesce(octet_length(`{name}`), 0)")
+        elif kind.startswith("array"):
+            sizes.append(f"8 * coalesce(array_size(`{name}`), 0)")
+    return rows.selectExpr(f"coalesce(sum({' + '.join(sizes)}), 0)").first()[0]
+
+
+def find_hot_keys(rows: DataFrame, keys: Sequence[str], min_rows: int = HOT_KEY_ROWS) -> list[int]:
+    """Return the hashes of the busiest keys among those with about ``min_rows`` rows or more.
+
+    The counts are estimates. They only steer where rows are sent, never which rows are kept.
+    """
+    fraction = min(1.0, 100 / min_rows)
+    busiest = (
+        rows.sample(fraction, seed=0)
+        .groupBy(F.xxhash64(*keys))
+        .count()
+        .where(F.col("count") >= 0.8 * fraction * min_rows)
+        .orderBy(F.desc("count"))
+    )
+    return [key for key, _ in busiest.take(_MAX_HOT_KEYS)]
 
 
 def join_salted(
-    rows: DataFrame,
-    lookup: DataFrame,
-    keys: Sequence[str],
-    how: str,
-    spread_by: str,
-    hot_keys: Sequence[int],
+    rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str, hot_keys: Sequence[int]
 ) -> DataFrame:
-    """Join on ``keys``, dealing the rows of hot keys over many tasks by the column ``spread_by``.
+    """Join on ``keys``, dealing the rows of the keys from ``find_hot_keys`` over many tasks.
 
-    Only the hot keys of ``lookup`` are repeated. The result does not depend on ``hot_keys``.
+    The salt is the number of the partition that a row comes from. That spreads even exact copies,
+    and is the same when a task is repeated. Only the hot keys of ``lookup`` are multiplied, and the
+    result does not depend on ``hot_keys``.
     """
     if not hot_keys:
         return rows.join(lookup, list(keys), how)
-    lanes = F.when(key_hash(keys).isin(list(hot_keys)), _HOT_KEY_LANES).otherwise(1)
-    dealt = rows.withColumn("_lane", F.pmod(F.hash(spread_by), lanes))
+    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    is_hot = F.xxhash64(*keys).isin(list(hot_keys))
+    lanes = F.when(is_hot, min(4 * partitions, _HOT_KEY_LANES)).otherwise(1)
+    dealt = rows.withColumn("_lane", F.spark_partition_id() % lanes)
     repeated = lookup.withColumn("_lane", F.explode(F.sequence(F.lit(0), lanes - 1)))
     return dealt.join(repeated, [*keys, "_lane"], how).drop("_lane")
 

@@ -127,7 +127,7 @@ def payment_chances(actions: DataFrame) -> DataFrame:
     )
     shown = actions.where("page_id IS NOT NULL")
     before_paying = (
-        join_lookup(shown, first_payments, ["session_id"], "left", spread_by="action_time")
+        join_lookup(shown, first_payments, ["session_id"], "left")
         .where("paid_at IS NULL OR action_time < paid_at")
         .select("session_id", "action_time", "page_id")
     )

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from footfall.operators.joins import join_lookup
 from footfall.operators.ranking import top_n
 from footfall.runtime import materialize
 
@@ -32,14 +33,14 @@ def overlapping_pairs(
         .where("size > 1")
         .withColumn("group_id", F.monotonically_increasing_id())
     )
-    seats = materialize(memberships.join(groups, group).select("member", "group_id", "size"))
+    seats = materialize(join_lookup(memberships, groups, group).drop(*group))
     set_aside = materialize(top_n(seats, ["member"], [F.desc("size"), "group_id"], min_shared - 1))
     proposing = seats.join(set_aside, ["member", "group_id"], "left_anti")
     proposed = materialize(_meetings(proposing, tile_members))
 
+    both_ways = proposed.selectExpr("a", "b", "stack(2, a, b, b, a) AS (member, other)")
     met_aside = (
-        proposed.selectExpr("a", "b", "stack(2, a, b, b, a) AS (member, other)")
-        .join(set_aside, "member")
+        join_lookup(both_ways, set_aside, ["member"])
         .join(seats.withColumnRenamed("member", "other"), ["other", "group_id"], "left_semi")
         .groupBy("a", "b")
         .agg(F.expr("count(DISTINCT group_id) AS shared"))

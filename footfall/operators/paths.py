@@ -42,7 +42,7 @@ def frequent_paths(
         .where("NOT previous_page <=> page_id")
         .select("session_id", "action_time", "page_id")
     )
-    turns = join_lookup(turns, sessions.where("paid"), ["session_id"], "left", "action_time")
+    turns = join_lookup(turns, sessions.where("paid"), ["session_id"], "left")
     trails = with_position(turns, ["session_id"], "action_time", "page_id")
 
     found = []
@@ -61,9 +61,9 @@ def frequent_paths(
         if longest.isEmpty():
             break
         trails = (
-            join_lookup(paths.where(f"length = {high}"), longest, ["path"], "left_semi", "start")
-            .selectExpr(*_SESSION, "start", "posexplode(path) AS (place, page_id)")
-            .selectExpr(*_SESSION, "start.position + place AS position", "page_id")
+            join_lookup(paths.where(f"length = {high}"), longest, ["path"], "left_semi")
+            .selectExpr(*_SESSION, "position", "posexplode(path) AS (place, page_id)")
+            .selectExpr(*_SESSION, "position + place AS position", "page_id")
         )
         low, high = high + 1, 2 * high
     return reduce(DataFrame.union, found).select(
@@ -98,10 +98,5 @@ def _paths(blocks: DataFrame, shortest: int, longest: int) -> DataFrame:
         .where("position < block_end")
         .selectExpr("*", f"explode(sequence({shortest}, {longest})) AS length")
         .where("get(positions, place + length - 1) = position + length - 1")
-        .selectExpr(
-            *_SESSION,
-            "struct(session_id, position) AS start",
-            "length",
-            "slice(pages, place + 1, length) AS path",
-        )
+        .selectExpr(*_SESSION, "position", "length", "slice(pages, place + 1, length) AS path")
     )

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from footfall.operators.components import with_components
+from footfall.operators.joins import join_lookup
 from footfall.operators.sessions import has_paid, roll_up
 from footfall.runtime import materialize
 
@@ -86,6 +87,6 @@ def account_groups(actions: DataFrame) -> DataFrame:
         .agg(F.expr("min(user_id) AS a"), F.expr("count(*) AS users"))
         .where("users > 1")
     )
-    links = sign_ins.join(shared_sessions, "session_id").selectExpr("a", "user_id AS b")
+    links = join_lookup(sign_ins, shared_sessions, ["session_id"]).selectExpr("a", "user_id AS b")
     accounts = sign_ins.selectExpr("user_id AS node").distinct()
     return with_components(accounts, materialize(links)).toDF("user_id", "group_id", "group_size")

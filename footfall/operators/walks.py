@@ -11,14 +11,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from footfall.functions.literals import literal_rows, literal_structs
-from footfall.operators.joins import join_salted, key_hash
+from footfall.operators.joins import find_hot_keys, join_lookup, join_salted
 from footfall.runtime import cached, checkpointed, materialize
 
 # A chain with up to this many distinct steps is a small dense matrix.
 SMALL_CHAIN_STEPS = 2_500
 # Nodes with more outgoing steps than this are spread over several tasks.
 HUB_STEPS = 1_000_000
-_MAX_HUBS = 1_000
 
 _FEWEST_STEPS_PER_TASK = 40_000
 _MOST_STEPS_PER_TASK = 2_000_000
@@ -35,7 +34,7 @@ def page_rank(nodes: DataFrame, edges: DataFrame, damping: float = 0.85) -> Data
     that a node gets if one walk starts on every node and ends at its first jump.
     """
     totals = materialize(edges.groupBy("source").agg(F.expr("sum(weight) AS total")))
-    steps = edges.join(totals, "source").selectExpr(
+    steps = join_lookup(edges, totals, ["source"]).selectExpr(
         "source", "target", f"{damping!r}D * weight / total AS share"
     )
     visits = propagate(steps, nodes.selectExpr("node", "1D AS value"), tolerance=2e-7)
@@ -82,22 +81,21 @@ def propagate(
     rank extrapolation). The result's equations hold within ``tolerance``, as a root mean square.
     """
     # Every iteration moves about the same amount of data. So the walk runs in a session of its own
-    # with fixed partitions, where the steps are shuffled once and then stay in place.
+    # with fixed partitions, where the steps stay in place unless they have hubs to be spread.
     spark = steps.sparkSession.newSession()
     links = materialize(steps.select("source", "target", "share"), spark)
     state = materialize(base.selectExpr("node AS source", "0D AS value", "value AS error"), spark)
     nodes, size = state.count(), links.count()
-    hubs = _hubs(links, hub_steps) if size > hub_steps else []
+    hubs = find_hot_keys(links, ["source"], hub_steps) if size > hub_steps else []
     busy = min(spark.sparkContext.defaultParallelism, 1 + size // _FEWEST_STEPS_PER_TASK)
     spark.conf.set("spark.sql.shuffle.partitions", max(busy, 1 + size // _MOST_STEPS_PER_TASK))
     spark.conf.set("spark.sql.adaptive.enabled", False)
     spark.conf.set("spark.sql.codegen.useIdInClassName", False)
 
-    with cached(links.repartition("source")) as placed:
+    with cached(links if hubs else links.repartition("source")) as placed:
 
         def move(wave: DataFrame) -> DataFrame:
-            hashed = wave.hint("shuffle_hash")
-            reached = join_salted(placed, hashed, ["source"], "inner", "target", hubs)
+            reached = join_salted(placed, wave.hint("shuffle_hash"), ["source"], "inner", hubs)
             arriving = reached.groupBy(F.expr("target AS source"))
             return checkpointed(
                 arriving.agg(F.expr("sum(share * height) AS height"), F.expr("max(age) + 1 AS age"))
@@ -112,11 +110,6 @@ def propagate(
     raise RuntimeError("The walk did not settle; some of its paths may never end.")
 
 
-def _hubs(links: DataFrame, hub_steps: int) -> list[int]:
-    busiest = links.groupBy("source").count().where(f"count > {hub_steps:d}").sort(F.desc("count"))
-    return [hub for (hub,) in busiest.select(key_hash(["source"])).take(_MAX_HUBS)]
-
-
 def _reduce_error(
     state: DataFrame, move: Callable[[DataFrame], DataFrame], goal: float, seed: int
 ) -> DataFrame:

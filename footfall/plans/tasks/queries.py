@@ -6,8 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from footfall.functions.parsing import comma_joined
 from footfall.jobs.session_analysis import SessionAnalysis, run_open_tasks, run_task
-from footfall.operators import audience, categories, navigation, sampling, sessions
-from footfall.operators.audience import Audience
+from footfall.operators import categories, navigation, sampling, sessions
+from footfall.operators.actions import with_types
+from footfall.operators.audience import PROFILE, Audience
 from footfall.sinks import tables
 from footfall.sinks.parquet import ParquetStore
 from footfall.sinks.store import Store
@@ -118,7 +119,7 @@ def task_eligible_sessions(spark: SparkSession, folder: str) -> DataFrame:
         "start_time",
         "visit_length",
         "step_length",
-        *audience.PROFILE,
+        *PROFILE,
     )
 
 
@@ -150,4 +151,4 @@ def page_flow_conversion(spark: SparkSession, folder: str) -> DataFrame:
     warehouse = FolderWarehouse(spark, folder)
     tasks = [task for task in runnable_tasks(warehouse.tasks()) if task.page_flow]
     chosen = Audience(warehouse.action_log(), warehouse.users(), tasks)
-    return navigation.flow_conversion(audience.actions_of(chosen.actions, chosen.sessions), tasks)
+    return navigation.flow_conversion(with_types(chosen.all_actions()), tasks)

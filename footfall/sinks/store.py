@@ -69,7 +69,8 @@ class Load:
 
 def partitions_of(rows: DataFrame, column: str) -> list[str]:
     """List, as text, the days, hours or tasks that ``rows`` touch in a partition column."""
-    return sorted(str(value) for (value,) in rows.select(column).distinct().collect())
+    values = rows.select(column).distinct().selectExpr(f"string({column})")
+    return sorted(value for (value,) in values.collect())
 
 
 class Store(ABC):

@@ -8,19 +8,24 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from footfall.functions.clock import slice_number
 from footfall.operators.actions import typed_actions
-from footfall.operators.attribution import ORDER_REACH_SECONDS, first_orders, order_moments
+from footfall.operators.attribution import (
+    click_slice,
+    first_orders,
+    order_moments,
+    slices_before,
+    upcoming_orders,
+)
 from footfall.operators.clicks import parse_clicks
 from footfall.runtime import cached
 from footfall.sinks.store import Load, Mode, Store, Table, partitions_of
 from footfall.sinks.tables import counts
 from footfall.streaming.runner import Schedule, for_each_delivery
 
-# Every click and order so far, filed by slices as long as a click's reach. Orders have no message.
+# Every click and order so far. Orders have neither a message nor an ad.
 AD_CONVERSION_EVENT = Table(
     "ad_conversion_event",
-    {"date": "date", "time": "timestamp", **counts("user_id", "slice", "message_id", "ad_id")},
+    {"date": "date", "time": "timestamp", **counts("user_id", "message_id", "ad_id")},
     partition="date",
 )
 AD_CONVERSION = Table(
@@ -44,29 +49,23 @@ def start_conversions(
 
     Either side may come first and be arbitrarily late, so a stream-stream join could never drop
     state, and it would pair every click of a busy user with every order. Instead both sides go to a
-    table, and a delivery matches anew only the users and half hours next to its own rows.
+    table, and a delivery matches anew only the users and minutes next to its own rows.
     """
     clicks = parse_clicks(feed).selectExpr("user_id", "click_time AS time", "message_id", "ad_id")
     events = clicks.unionByName(order_moments(typed_actions(log)), allowMissingColumns=True)
-    filed = events.withColumns(
-        {"date": F.to_date("time"), "slice": slice_number("time", ORDER_REACH_SECONDS)}
-    )
+    filed = events.withColumn("date", F.to_date("time"))
     return for_each_delivery(filed, partial(_match, store=store), schedule, AD_CONVERSION.name)
 
 
 def _match(events: DataFrame, load: Load, store: Store) -> None:
-    # A click needs the orders of its own slice and the next. An order concerns the clicks of its
-    # own slice and the one before, and those need the orders from their own slice up to this one.
-    neighbour = "IF(message_id IS NULL, slice - 1, slice + 1)"
-    nearby = events.selectExpr("user_id", f"explode(array(slice, {neighbour})) AS slice")
+    is_order = F.isnull("message_id")
+    slices = F.when(is_order, slices_before("time")).otherwise(F.array(click_slice("time")))
+    touched = events.select("user_id", F.explode(slices).alias("slice")).distinct()
+    nearby_days = events.selectExpr("explode(array(date - 1, date, date + 1)) AS date")
     with cached(events):
         store.write(AD_CONVERSION_EVENT, events, load)
-        day = f"to_date(timestamp_seconds(slice * {ORDER_REACH_SECONDS})) AS date"
-        dates = partitions_of(nearby.selectExpr(day), "date")
-        concerned = store.read(AD_CONVERSION_EVENT, dates, matching=nearby.distinct())
-        with cached(concerned):
-            matches = first_orders(
-                concerned.where("message_id IS NOT NULL").withColumnRenamed("time", "click_time"),
-                concerned.where("message_id IS NULL"),
-            )
-            store.write(AD_CONVERSION, matches, load)
+        known = store.read(AD_CONVERSION_EVENT, partitions_of(nearby_days, "date"))
+        clicks = known.where(~is_order).withColumnRenamed("time", "click_time")
+        orders = upcoming_orders(known.where(is_order))
+        with cached(orders.join(touched, touched.columns, "left_semi")) as upcoming:
+            store.write(AD_CONVERSION, first_orders(clicks, upcoming), load)

@@ -9,10 +9,9 @@ import pytest
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from footfall.operators.audience import Audience, actions_of
+from footfall.operators.audience import Audience
 from footfall.operators.joins import join_lookup
 from footfall.operators.sequences import with_previous
-from footfall.operators.sessions import roll_up
 from footfall.plans.catalog import all_queries
 from footfall.runtime import prepare
 from footfall.sources.tasks import Task
@@ -43,7 +42,7 @@ ROWS = 120_000
 
 
 def executed_plan(result: DataFrame) -> str:
-    result.collect()
+    result.toArrow()
     return result._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
 
 
@@ -65,11 +64,10 @@ def cluster_like(spark) -> SparkSession:
 @pytest.fixture
 def crawled(cluster_like) -> DataFrame:
     """Two weeks of actions, half of them in one session of one user."""
-    return cluster_like.range(ROWS).selectExpr(
+    return cluster_like.range(0, ROWS, numPartitions=32).selectExpr(
         "IF(id % 2 = 0, 0, id) AS user_id",
         "string(user_id) AS session_id",
         "timestamp_seconds(id * 10) AS action_time",
-        "to_date(action_time) AS date",
         "id % 7 AS page_id",
     )
 
@@ -97,10 +95,11 @@ def test_top_n_is_cut_before_the_shuffle(spark, awkward_tables):
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
 def test_large_lookup_is_not_broadcast_and_spreads_the_hot_key(cluster_like, crawled, how):
     lookup = cluster_like.range(0, ROWS, 3).selectExpr("id AS user_id", "-id AS extra")
-    joined = join_lookup(crawled, lookup, ["user_id"], how, "action_time", broadcast_rows=10)
+    joined = join_lookup(crawled, lookup, ["user_id"], how, broadcast_bytes=100_000)
     assert "Broadcast" not in executed_plan(joined)
     assert largest_partition(joined) < ROWS / 5
-    assert tuples(joined) == tuples(crawled.join(lookup, "user_id", how))
+    salted, plain = joined.toArrow(), crawled.join(lookup, "user_id", how).toArrow()
+    assert salted.sort_by("action_time").equals(plain.sort_by("action_time"))
 
 
 def test_huge_session_is_ordered_in_many_tasks(crawled):
@@ -110,8 +109,18 @@ def test_huge_session_is_ordered_in_many_tasks(crawled):
     assert tuples(gaps.count()) == [(None, 1), (20, ROWS // 2 - 1)]
 
 
-def test_huge_session_is_joined_in_many_tasks(crawled):
-    dates = [F.min("date").alias("first_date"), F.max("date").alias("last_date")]
-    joined = actions_of(crawled, roll_up(crawled, *dates).withColumn("task_id", F.lit(1)))
+def test_lookup_is_measured_with_its_text(cluster_like, crawled):
+    def is_broadcast(name_length: int) -> bool:
+        name = f"repeat('x', {name_length}) AS name"
+        lookup = cluster_like.range(10).selectExpr("id AS user_id", name)
+        joined = join_lookup(crawled, lookup, ["user_id"], broadcast_bytes=1000)
+        return "Broadcast" in executed_plan(joined.where("user_id > 0"))
+
+    assert is_broadcast(10) and not is_broadcast(100)
+
+
+def test_copies_of_one_row_are_joined_in_many_tasks(cluster_like):
+    copies = cluster_like.range(0, ROWS, numPartitions=64).selectExpr("7L AS id")
+    joined = join_lookup(copies, cluster_like.range(10), ["id"], broadcast_bytes=0)
     assert joined.count() == ROWS
-    assert largest_partition(joined) < ROWS / 5
+    assert largest_partition(joined) < ROWS / 3
