@@ -40,6 +40,9 @@ class _Version:
     folders: dict[str, _Folders] = field(default_factory=dict)
     loads: dict[str, int] = field(default_factory=dict)
 
+    def includes(self, load: Load) -> bool:
+        return self.loads.get(load.source, -1) >= load.number
+
     def folders_of(self, partitions: Collection[object] | None) -> list[_Folders]:
         wanted = self.folders if partitions is None else {str(value) for value in partitions}
         return [folders for name, folders in self.folders.items() if name in wanted]
@@ -82,7 +85,7 @@ class ParquetStore(Store):
         return sorted(self._current(table).folders)
 
     def has_load(self, table: Table, load: Load) -> bool:
-        return self._current(table).loads.get(load.source, -1) >= load.number
+        return self._current(table).includes(load)
 
     def overwrite(
         self, table: Table, rows: DataFrame, partitions: Collection[object] | None = None
@@ -113,6 +116,9 @@ class ParquetStore(Store):
 
     def _merge(self, table: Table, rows: DataFrame, load: Load) -> None:
         version = self._current(table)
+        # A stopped run that is still winding down may have published this load just now.
+        if version.includes(load):
+            return
         if table.mode is Mode.INSERT_MISSING and version.folders:
             with cached(rows):
                 saved = self._save(table, self._missing(table, rows), version)

@@ -140,6 +140,9 @@ def _action_log(dice: random.Random) -> list[dict]:
                 row["action_time"] = row["action_time"].replace(" 0", " ")
             rows += [row] * dice.choice([1, 1, 1, 1, 2])
             second += dice.choice(_PAUSES[: 4 + number % 13] if number else _PAUSES)
+    for time in ("0001-01-01 0:00:00", "1969-12-31 23:59:59", "9999-12-31 23:59:59"):
+        far_off = {"session_id": "far off", "date": time[:10], "action_time": time}
+        rows += [row | far_off for row in rows[:5]]
     for column, values in _BAD_VALUES.items():
         rows += [dice.choice(rows) | {column: value} for value in values] * 2
     dice.shuffle(rows)

@@ -66,6 +66,7 @@ def test_ad_job_continues_from_imported_state(inputs, store):
 
 def test_plain_lines_are_archived(spark, tmp_path):
     (tmp_path / "lines").mkdir()
+    # The last line is made-up damage.
     (tmp_path / "lines" / "0.log").write_text("0,P,C,1,7\n0,P,C,1,7\nnot a click\n")
     feed = f"--feed text:{tmp_path}/lines --checkpoints {tmp_path}/progress --catch-up"
     assert run(f"archive {tmp_path}/archive {feed}") == 0

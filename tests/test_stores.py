@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import uuid
+from contextlib import suppress
 
 import pytest
 from py4j.protocol import Py4JJavaError
@@ -95,6 +96,15 @@ def test_failed_write_leaves_the_table_and_can_be_repeated(open_store, rows):
     assert tuples(store.read(totals), "n") == [(2,), (4,), (6,)]
 
 
+def test_two_writers_of_one_load_count_it_once(open_store, rows, monkeypatch):
+    slower, totals = open_store(), table(Mode.UPSERT_ADD)
+    open_store().write(totals, rows(FIRST), Load("stream", 3))
+    monkeypatch.setattr(slower, "has_load", lambda *_: False)
+    with suppress(Py4JJavaError):
+        slower.write(totals, rows(FIRST), Load("stream", 3))
+    assert tuples(slower.read(totals)) == FIRST
+
+
 def test_database_error_rolls_the_whole_write_back(spark, rows):
     store, totals = JdbcStore(spark, in_memory_database()), table(Mode.UPSERT_REPLACE)
     store.write(totals, rows(FIRST), Load("first"))
