@@ -50,7 +50,8 @@ def _is_invalid() -> Column:
     # Nearly every row is filed under the day of its time, and then checking the time covers both.
     faults = _faults()
     same_day = F.expr("coalesce(octet_length(date) = 10 AND startswith(action_time, date), false)")
-    return reduce(or_, {**faults, "bad_date": ~same_day & faults["bad_date"]}.values())
+    faults["bad_date"] = ~same_day & faults["bad_date"]
+    return reduce(or_, faults.values())
 
 
 def is_filed_between(first: date, last: date) -> Column:

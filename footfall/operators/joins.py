@@ -11,6 +11,7 @@ from footfall.functions.clock import slice_number
 
 BROADCAST_BYTES = 32 * 2**20
 
+# Only the busiest keys are salted. Each of the others then holds at most 0.2% of the rows.
 HOT_KEY_ROWS = 50_000
 _MAX_HOT_KEYS = 500
 _HOT_KEY_LANES = 1024

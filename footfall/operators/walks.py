@@ -90,6 +90,7 @@ def propagate(
     busy = min(spark.sparkContext.defaultParallelism, 1 + size // _FEWEST_STEPS_PER_TASK)
     spark.conf.set("spark.sql.shuffle.partitions", max(busy, 1 + size // _MOST_STEPS_PER_TASK))
     spark.conf.set("spark.sql.adaptive.enabled", False)
+    # The many equal branches of a union of waves can then share one generated class.
     spark.conf.set("spark.sql.codegen.useIdInClassName", False)
 
     with cached(links if hubs else links.repartition("source")) as placed:
@@ -127,6 +128,8 @@ def _reduce_error(
         if np.linalg.norm(weights @ sketches) <= 0.8 * goal:
             break
 
+    # Summing the waves before the nth leaves the nth as the error. Mixing these partial sums thus
+    # gives each wave the weights of all later ones in the value, and its own in the error.
     shares = literal_structs(
         {"of_value": "double", "of_error": "double"},
         zip((1 - weights.cumsum()).tolist(), weights.tolist(), strict=True),
