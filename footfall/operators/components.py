@@ -1,41 +1,43 @@
-"""Connected components by repeated joins.
+"""Connected components by repeated contraction.
 
 Each pass is written to shared storage, so plans stay short and a lost executor costs one pass.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+import math
+from collections.abc import Iterator
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from footfall.functions.literals import literal_rows
 from footfall.operators.joins import join_lookup
 from footfall.runtime import materialize
 
-# A contracted graph with up to this many edges is finished in one go.
-LAST_EDGES = 5_000
+EDGES_PER_TASK = 500_000
 
 
-def with_components(nodes: DataFrame, edges: DataFrame, last_edges: int = LAST_EDGES) -> DataFrame:
+def with_components(
+    nodes: DataFrame, edges: DataFrame, edges_per_task: int = EDGES_PER_TASK
+) -> DataFrame:
     """Give each ``node`` its ``component``, the smallest node connected to it, and its size.
 
-    ``nodes`` holds each node once; ``edges`` is a stored table that joins nodes ``a`` and ``b``.
-    The method is randomised contraction (Bögeholz, Brand and Todor, 2020): every node moves to its
-    neighbour with the smallest hash. The graph shrinks by a constant factor per pass, also along
-    long chains. Once it is down to ``last_edges``, further passes would be all overhead.
+    ``edges`` is a stored table that joins nodes ``a`` and ``b``. The method is randomised
+    contraction (Bögeholz, Brand and Todor, 2020): the edges are dealt out evenly, and every node
+    moves to the node with the smallest hash that it reaches within one task. The graph shrinks by a
+    constant factor per pass, also along chains, until no edge is left.
     """
     moves = []
-    while True:
-        moves.append(materialize(_move_to_neighbour(edges, seed=len(moves))))
+    while size := edges.count():
+        dealt = edges.repartition(math.ceil(size / edges_per_task))
+        moves.append(materialize(_moves(dealt, seed=len(moves))))
         edges = materialize(_contract(edges, moves[-1]))
-        remainder = edges.take(last_edges + 1)
-        if len(remainder) <= last_edges:
-            break
+    if not moves:
+        return nodes.selectExpr("*", "node AS component", "1L AS component_size")
 
-    fields = {"node": "bigint", "root": "bigint"}
-    roots = literal_rows(nodes.sparkSession, fields, _roots_of(remainder).items())
+    roots = moves.pop().toDF("node", "root")
     for move in reversed(moves):
         traced = join_lookup(move, roots.toDF("moved_to", "root"), ["moved_to"], "left")
         roots = materialize(traced.selectExpr("node", "coalesce(root, moved_to) AS root"))
@@ -51,15 +53,38 @@ def with_components(nodes: DataFrame, edges: DataFrame, last_edges: int = LAST_E
     )
 
 
-def _move_to_neighbour(edges: DataFrame, seed: int) -> DataFrame:
+def smallest_reachable(a: np.ndarray, b: np.ndarray, size: int) -> np.ndarray:
+    """Label the nodes 0 to ``size`` - 1 with the smallest node that edges ``a``-``b`` lead to."""
+    labels = np.arange(size)
+    while len(a):
+        np.minimum.at(labels, np.maximum(a, b), np.minimum(a, b))
+        while not np.array_equal(labels, jumped := labels[labels]):
+            labels = jumped
+        apart = labels[a] != labels[b]
+        a, b = labels[a[apart]], labels[b[apart]]
+    return labels
+
+
+def _moves(edges: DataFrame, seed: int) -> DataFrame:
     # For a fixed seed no two ids share this hash, so the choice never depends on row order.
     return (
-        edges.selectExpr("stack(4, a, a, a, b, b, a, b, b) AS (node, neighbour)")
+        edges.selectExpr("a", "b", f"xxhash64({seed}, a) AS x", f"xxhash64({seed}, b) AS y")
+        .mapInArrow(_moves_within_task, "node bigint, target bigint")
         .groupBy("node")
-        .agg(F.expr(f"min_by(neighbour, xxhash64({seed}, neighbour)) AS moved_to"))
+        .agg(F.expr(f"min_by(target, xxhash64({seed}, target)) AS moved_to"))
     )
 
 
+def _moves_within_task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    if not (gathered := list(batches)):
+        return
+    a, b, hash_a, hash_b = (column.to_numpy() for column in pa.Table.from_batches(gathered))
+    _, first, ranks = np.unique(np.append(hash_a, hash_b), return_index=True, return_inverse=True)
+    nodes = np.append(a, b)[first]
+    targets = smallest_reachable(ranks[: len(a)], ranks[len(a) :], len(nodes))
+    yield pa.record_batch({"node": nodes, "target": nodes[targets]})
+
+
 def _contract(edges: DataFrame, move: DataFrame) -> DataFrame:
     half_moved = join_lookup(edges, move.toDF("a", "new_a"), ["a"])
     return (
@@ -68,18 +93,3 @@ def _contract(edges: DataFrame, move: DataFrame) -> DataFrame:
         .selectExpr("least(new_a, new_b) AS a", "greatest(new_a, new_b) AS b")
         .distinct()
     )
-
-
-def _roots_of(edges: Iterable[tuple[int, int]]) -> dict[int, int]:
-    """Join the ends of a few edges by union-find."""
-    parents: dict[int, int] = {}
-
-    def root(node: int) -> int:
-        while parents.setdefault(node, node) != node:
-            parents[node] = parents[parents[node]]
-            node = parents[node]
-        return node
-
-    for a, b in edges:
-        parents[root(a)] = root(b)
-    return {node: root(node) for node in parents}

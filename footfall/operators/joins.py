@@ -6,6 +6,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, BinaryType, DataType, StringType, StructType
 
 from footfall.functions.clock import slice_number
 
@@ -39,14 +40,20 @@ def join_lookup(
 
 
 def _size_in_bytes(rows: DataFrame) -> int:
-    """Measure rows of numbers, text and id arrays: a word per row, column and id, plus the text."""
-    sizes = [f"{8 * (len(rows.columns) + 1)}L"]
-    for name, kind in rows.dtypes:
-        if kind == "string":
-            sizes.append(f"coalesce(octet_length(`{name}`), 0)")
-        elif kind.startswith("array"):
-            sizes.append(f"8 * coalesce(array_size(`{name}`), 0)")
-    return rows.selectExpr(f"coalesce(sum({' + '.join(sizes)}), 0)").first()[0]
+    """Measure rows as they lie in memory: a word per row, field and element, plus the text."""
+    sizes = [_bytes_of(f"`{field.name}`", field.dataType) for field in rows.schema]
+    return rows.selectExpr(f"coalesce(sum(8L + {' + '.join(sizes)}), 0)").first()[0]
+
+
+def _bytes_of(value: str, kind: DataType) -> str:
+    if isinstance(kind, StringType | BinaryType):
+        return f"8L + coalesce(octet_length({value}), 0)"
+    if isinstance(kind, ArrayType):
+        each = _bytes_of("item", kind.elementType)
+        return f"8L + coalesce(aggregate({value}, 0L, (total, item) -> total + {each}), 0)"
+    if isinstance(kind, StructType):
+        return " + ".join(["8L", *(_bytes_of(f"{value}.`{f.name}`", f.dataType) for f in kind)])
+    return "8L"
 
 
 def find_hot_keys(rows: DataFrame, keys: Sequence[str], min_rows: int = HOT_KEY_ROWS) -> list[int]:
@@ -79,9 +86,12 @@ def join_salted(
     partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     is_hot = F.xxhash64(*keys).isin(list(hot_keys))
     lanes = F.when(is_hot, min(4 * partitions, _HOT_KEY_LANES)).otherwise(1)
-    dealt = rows.withColumn("_lane", F.spark_partition_id() % lanes)
-    repeated = lookup.withColumn("_lane", F.explode(F.sequence(F.lit(0), lanes - 1)))
-    return dealt.join(repeated, [*keys, "_lane"], how).drop("_lane")
+    lane = "_lane"
+    while lane in (*rows.columns, *lookup.columns):
+        lane += "_"
+    dealt = rows.withColumn(lane, F.spark_partition_id() % lanes)
+    repeated = lookup.withColumn(lane, F.explode(F.sequence(F.lit(0), lanes - 1)))
+    return dealt.join(repeated, [*keys, lane], how).drop(lane)
 
 
 def join_nearest(

@@ -9,11 +9,15 @@ from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from typing import Any
 
-from pyspark import inheritable_thread_target
+from pyspark import cloudpickle, inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
+import footfall
 from footfall.files import Files
 
+# Tasks receive this library's functions by value, so executors need not have it installed.
+cloudpickle.register_pickle_by_value(footfall)
+
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
 # What the plans rely on: days and hours are cut in UTC, a skewed join partition is split even where

@@ -47,7 +47,7 @@ def test_components_of_a_long_chain_a_star_and_a_loner(spark):
     chain = random.Random(0).sample(range(-50, 250), 300)
     edges = [*pairwise(chain), *[(1099, leaf) for leaf in range(1000, 1100)], (2000, 2000)]
     nodes = literal_rows(spark, ids("node"), [(node,) for node in {3000}.union(*edges)])
-    labelled = with_components(nodes, literal_rows(spark, ids("a", "b"), edges), last_edges=3)
+    labelled = with_components(nodes, literal_rows(spark, ids("a", "b"), edges), 100)
     assert Counter(tuples(labelled, "component", "component_size")) == {
         (-50, 300): 300,
         (1000, 100): 100,
