@@ -14,6 +14,10 @@ class Files:
         self._path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
         self._system = self._path(location).getFileSystem(spark._jsc.hadoopConfiguration())
 
+    def uri(self, path: str) -> str:
+        """Spell a path in full, the same however it was written."""
+        return self._system.makeQualified(self._path(path)).toUri().toASCIIString().rstrip("/")
+
     def exists(self, path: str) -> bool:
         """Tell whether a file or folder is there."""
         return self._system.exists(self._path(path))
