@@ -25,10 +25,12 @@ def piece_bounds(texts: pa.Array, piece_bytes: int = PIECE_BYTES) -> Iterator[tu
     return pairwise([*run_starts(np.cumsum(sizes) // piece_bytes).tolist(), len(texts)])
 
 
-def pieces(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def pieces(
+    batches: Iterable[pa.RecordBatch], piece_bytes: int = PIECE_BYTES
+) -> Iterator[pa.RecordBatch]:
     """Cut batches by the size of their ``text`` column."""
     for batch in batches:
-        for start, end in piece_bounds(batch["text"]):
+        for start, end in piece_bounds(batch["text"], piece_bytes):
             yield batch[start:end]
 
 

@@ -4,20 +4,20 @@ from __future__ import annotations
 
 from collections.abc import Callable
 from dataclasses import dataclass
+from functools import partial
+from itertools import batched
 from pathlib import Path
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 from tokenizers import Tokenizer
 
 from footfall.llm.arrays import Ragged, bounds_of
 from footfall.llm.batches import piece_bounds
-from footfall.llm.words import spaced_words
+from footfall.llm.words import WordMemo, spaced_words
 
 _PIECE_BYTES = 2**21
 _WORDS_PER_CALL = 512
-_REMEMBERED_WORDS = 1_000_000
 
 
 @dataclass(frozen=True)
@@ -42,11 +42,12 @@ class Encoder:
         tokenizer = Tokenizer.from_str(self.definition)
         tokenizer.no_truncation()
         tokenizer.no_padding()
-        known_words = _KnownWords(tokenizer)
+        memo = WordMemo(partial(_encode_words, tokenizer), np.uint32)
 
         def encode_piece(texts: pa.Array) -> Ragged:
-            ids = known_words.encode(texts) if self.by_word else _encode_whole(tokenizer, texts)
-            return Ragged(np.insert(ids.values, ids.bounds[1:], self.end_id), bounds_of(ids.sizes + 1))
+            ids = memo(spaced_words(texts)) if self.by_word else _encode_texts(tokenizer, texts)
+            ended = np.insert(ids.values, ids.bounds[1:], self.end_id)
+            return Ragged(ended, bounds_of(ids.sizes + 1))
 
         def encode(texts: pa.Array) -> Ragged:
             cuts = piece_bounds(texts, _PIECE_BYTES)
@@ -55,7 +56,7 @@ class Encoder:
         return encode
 
 
-def _encode_whole(tokenizer: Tokenizer, texts: pa.Array) -> Ragged:
+def _encode_texts(tokenizer: Tokenizer, texts: pa.Array) -> Ragged:
     rows = [
         np.array(tokenizer.encode(text or "", add_special_tokens=False).ids, dtype=np.uint32)
         for text in texts.to_pylist()
@@ -63,39 +64,10 @@ def _encode_whole(tokenizer: Tokenizer, texts: pa.Array) -> Ragged:
     return Ragged(np.concatenate(rows), bounds_of(np.array([len(row) for row in rows])))
 
 
-class _KnownWords:
-    """The ids of the words that a task has met, found by the words' hashes."""
-
-    def __init__(self, tokenizer: Tokenizer) -> None:
-        self._tokenizer = tokenizer
-        self._forget()
-
-    def _forget(self) -> None:
-        self._hashes, self._rows = np.empty(0, np.uint64), np.empty(0, np.int64)
-        self._ids = Ragged(np.empty(0, np.uint32), np.zeros(1, np.int64))
-
-    def encode(self, texts: pa.Array) -> Ragged:
-        if len(self._ids) > _REMEMBERED_WORDS:
-            self._forget()
-        words = spaced_words(texts)
-        codes, hashes = pd.factorize(words.hashes().values, sort=True)
-        places = np.searchsorted(self._hashes, hashes)
-        new = np.flatnonzero(np.searchsorted(self._hashes, hashes, "right") == places)
-
-        examples = np.empty(len(hashes), dtype=np.int64)
-        examples[codes] = np.arange(len(codes))
-        self._hashes = np.insert(self._hashes, places[new], hashes[new])
-        self._rows = np.insert(self._rows, places[new], len(self._ids) + np.arange(len(new)))
-        self._learn(words.strings(examples[new]).to_pylist())
-
-        ids = self._ids.take(self._rows[np.searchsorted(self._hashes, hashes)]).take(codes)
-        return Ragged(ids.values, ids.bounds[words.bounds])
-
-    def _learn(self, words: list[str]) -> None:
-        parts = [self._ids]
-        for start in range(0, len(words), _WORDS_PER_CALL):
-            some = words[start : start + _WORDS_PER_CALL]
-            encoded = self._tokenizer.encode(some, is_pretokenized=True, add_special_tokens=False)
-            sizes = np.bincount(np.array(encoded.word_ids, dtype=np.int64), minlength=len(some))
-            parts.append(Ragged(np.array(encoded.ids, dtype=np.uint32), bounds_of(sizes)))
-        self._ids = Ragged.concatenate(parts)
+def _encode_words(tokenizer: Tokenizer, words: pa.Array) -> Ragged:
+    parts = []
+    for some in batched(words.to_pylist(), _WORDS_PER_CALL):
+        encoded = tokenizer.encode(some, is_pretokenized=True, add_special_tokens=False)
+        sizes = np.bincount(np.array(encoded.word_ids, dtype=np.int64), minlength=len(some))
+        parts.append(Ragged(np.array(encoded.ids, dtype=np.uint32), bounds_of(sizes)))
+    return Ragged.concatenate(parts)

@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 
@@ -14,8 +16,10 @@ from footfall.llm.arrays import GOLDEN, Ragged, bounds_of, ranges, scramble
 _NOT_WHITE_SPACE = bytes(not bytes([value]).isspace() for value in range(256))
 _ALPHANUMERIC = bytes(value > 127 or bytes([value]).isalnum() for value in range(256))
 
+_LETTER_OR_SPACE = bytes(v if v > 127 or bytes([v]).isalpha() else ord(" ") for v in range(256))
 _NON_ASCII_SEPARATOR = r"[^\p{L}\p{M}\p{N}\x00-\x7F]"
 _LOW_BYTES = np.array([2 ** (8 * count) - 1 for count in range(9)], dtype=np.uint64)
+_REMEMBERED_WORDS = 1_000_000
 
 
 @dataclass(frozen=True)
@@ -69,16 +73,32 @@ def utf8_bytes(texts: pa.Array) -> Ragged:
 
 def spaced_words(texts: pa.Array) -> Words:
     """Split at ASCII white space and leave the words as they are. A null text has no words."""
-    return _split(texts, _NOT_WHITE_SPACE)
+    return split_words(texts, _NOT_WHITE_SPACE)
 
 
 def plain_words(texts: pa.Array) -> Words:
     """Find the runs of letters and digits of any script, in lower case. A null text has none."""
-    folded = pc.replace_substring_regex(pc.utf8_lower(texts), _NON_ASCII_SEPARATOR, " ")
-    return _split(folded, _ALPHANUMERIC)
+    return split_words(fold(texts), _ALPHANUMERIC)
 
 
-def _split(texts: pa.Array, word_bytes: bytes) -> Words:
+def letter_runs(texts: pa.Array) -> Ragged:
+    """Return the bytes of each text's lower-case letters, with one space around every run."""
+    framed = utf8_bytes(pc.binary_join_element_wise("", fold(texts).fill_null(""), "", " "))
+    data = np.frombuffer(framed.values.tobytes().translate(_LETTER_OR_SPACE), np.uint8)
+    wanted = data != ord(" ")
+    wanted[1:] |= wanted[:-1].copy()
+    wanted[framed.bounds[:-1]] = True
+    kept = np.flatnonzero(wanted)
+    return Ragged(data[kept], np.searchsorted(kept, framed.bounds))
+
+
+def fold(texts: pa.Array) -> pa.Array:
+    """Lower the case, and blank out all that is neither ASCII nor part of a word."""
+    return pc.replace_substring_regex(pc.utf8_lower(texts), _NON_ASCII_SEPARATOR, " ")
+
+
+def split_words(texts: pa.Array, word_bytes: bytes) -> Words:
+    """Find the runs of those byte values for which the table ``word_bytes`` holds a 1."""
     apart = utf8_bytes(pc.binary_replace_slice(texts.fill_null(""), 0, 0, " "))
     data = apart.values.tobytes() + b" " * 8
     inside = np.frombuffer(data.translate(word_bytes), dtype=bool)
@@ -97,3 +117,36 @@ def shingles(words: Ragged, size: int) -> Ragged:
         rolled += padded[offset : offset + len(rolled)]
     firsts = words.bounds[:-1] + (size - 1) * np.arange(len(words))
     return Ragged(scramble(rolled[ranges(firsts, counts)]), bounds_of(counts))
+
+
+class WordMemo:
+    """Calls a costly function only for the words that this task has not met lately.
+
+    ``compute`` returns a row of numbers of type ``dtype`` for each word that it is given.
+    """
+
+    def __init__(self, compute: Callable[[pa.Array], Ragged], dtype: type) -> None:
+        self._compute, self._dtype = compute, dtype
+        self._forget()
+
+    def __call__(self, words: Words) -> Ragged:
+        """Return for each text the rows of its words, one after the other."""
+        if len(self._results) > _REMEMBERED_WORDS:
+            self._forget()
+        codes, hashes = pd.factorize(words.hashes().values, sort=True)
+        places = np.searchsorted(self._hashes, hashes)
+        is_new = np.searchsorted(self._hashes, hashes, "right") == places
+        if len(new := np.flatnonzero(is_new)):
+            examples = np.empty(len(hashes), dtype=np.int64)
+            examples[codes] = np.arange(len(codes))
+            rows = len(self._results) + np.arange(len(new))
+            self._hashes = np.insert(self._hashes, places[new], hashes[new])
+            self._rows = np.insert(self._rows, places[new], rows)
+            computed = self._compute(words.strings(examples[new]))
+            self._results = Ragged.concatenate([self._results, computed])
+        found = self._results.take(self._rows[places + bounds_of(is_new)[:-1]]).take(codes)
+        return Ragged(found.values, found.bounds[words.bounds])
+
+    def _forget(self) -> None:
+        self._hashes, self._rows = np.empty(0, np.uint64), np.empty(0, np.int64)
+        self._results = Ragged(np.empty(0, self._dtype), np.zeros(1, np.int64))
