@@ -5,12 +5,24 @@ from __future__ import annotations
 import os
 from pathlib import Path
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from footfall.llm.cross_entropy import cross_entropy_difference
+from footfall.llm.decontamination import find_benchmark_items
+from footfall.llm.inner_products import quantized, top_inner_products
+from footfall.llm.languages import fit_languages
+from footfall.llm.licenses import scan_licenses
+from footfall.llm.mentions import BASE_KINDS, OTHER_KIND
 from footfall.llm.near_duplicates import find_near_duplicates
 from footfall.llm.packing import pack_by_retrieval
+from footfall.llm.personal_data import find_personal_data
 from footfall.llm.tokens import Encoder
-from footfall.runtime import prepare
+from footfall.llm.toxicity import fit_toxicity
+from footfall.llm.warc_reader import read_warc, resolve_revisits
+from footfall.llm.warc_writer import base32_sha1, write_warc
+from footfall.operators.joins import join_lookup
+from footfall.runtime import prepare, scratch_folder
 
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -18,14 +30,24 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return prepare(spark).read.parquet(f"{folder}/{name}.parquet")
 
 
+def with_label(documents: DataFrame, folder: str, label: str, how: str = "inner") -> DataFrame:
+    """Return the ``doc_id`` and ``text`` of documents with one column of the table ``labels``."""
+    labels = read_table(documents.sparkSession, folder, "labels").select("doc_id", label)
+    return join_lookup(documents.select("doc_id", "text"), labels, ["doc_id"], how)
+
+
 def word_encoder(tokenizer_folder: str | None = None) -> Encoder:
     """Load the word-level BPE vocabulary from a folder, by default ``$TOKENIZER_DIR``."""
     path = Path(tokenizer_folder or os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
     return Encoder.from_file(path, end_id=1, by_word=True)
 
 
+def _is_in_fold(fold: int, folds: int) -> Column:
+    return F.crc32(F.col("doc_id").cast("string")) % folds == fold
+
+
 def near_duplicate_classes(spark: SparkSession, folder: str) -> DataFrame:
-    """Group the documents that share 80% of their word pairs, and mark one of each group as kept."""
+    """Group the documents that share 80% of their word pairs, and mark one per group as kept."""
     return find_near_duplicates(read_table(spark, folder, "documents"), shingle_words=2, percent=80)
 
 
@@ -41,3 +63,81 @@ def packed_pieces(spark: SparkSession, folder: str) -> DataFrame:
         "offset",
         "relevance",
     )
+
+
+def cross_entropy_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Score how much more like the corpus than like its documents of good quality each one is."""
+    documents = with_label(read_table(spark, folder, "documents"), folder, "quality", "left")
+    return cross_entropy_difference(documents, is_target=F.col("quality") == 1)
+
+
+def nearest_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """Find the ten largest inner products of every hundredth embedding with all the others."""
+    vectors = quantized(read_table(spark, folder, "embeddings"), scale=1024)
+    return top_inner_products(vectors.where("vec_id % 100 = 0"), vectors, k=10)
+
+
+def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Score every document for toxicity, with a fifth of the labels held out for evaluation."""
+    documents, held_out = read_table(spark, folder, "documents"), _is_in_fold(0, 5)
+    model = fit_toxicity(with_label(documents.where(~held_out), folder, "toxic"))
+    return documents.select(
+        "doc_id", held_out.alias("held_out"), model.score("text").alias("score")
+    ).withColumn("predicted", F.expr("int(score >= 0.5)"))
+
+
+def archived_pages(spark: SparkSession, folder: str) -> DataFrame:
+    """Write the pages to WARC files, read those back, and describe each page's record."""
+    archives = f"{scratch_folder(spark, 'archives')}/pages"
+    write_warc(read_table(spark, folder, "pages"), archives, revisit_bytes=0)
+    return resolve_revisits(
+        read_warc(spark, archives),
+        page_id=F.col("headers")["page-id"].cast("long"),
+        payload_bytes=F.length("payload").cast("long"),
+        payload_digest=base32_sha1("payload"),
+    ).selectExpr(
+        "own.page_id",
+        "original.payload_bytes",
+        "original.payload_digest",
+        "record_type",
+        "IF(record_type = 'revisit', original.page_id, NULL) AS refers_to",
+    )
+
+
+def document_languages(spark: SparkSession, folder: str) -> DataFrame:
+    """Name every document's language, with a quarter of the labels held out for evaluation."""
+    documents, held_out = read_table(spark, folder, "documents"), _is_in_fold(2, 4)
+    guess = fit_languages(documents.where(~held_out)).identify("text")
+    return documents.select("doc_id", held_out.alias("held_out"), guess.alias("guess")).selectExpr(
+        "doc_id",
+        "held_out",
+        "guess.nearest AS lang_pred",
+        "guess.score",
+        "guess.language <> guess.nearest AS rejected",
+    )
+
+
+def personal_data_spans(spark: SparkSession, folder: str) -> DataFrame:
+    """Count and locate the personal data in every document."""
+
+    def listed(spans: str) -> str:
+        return f"array_join(transform({spans}, s -> concat_ws(':', s.kind, s.start, s.end)), ',')"
+
+    base = f"filter(spans, s -> s.kind <> '{OTHER_KIND}')"
+    return find_personal_data(read_table(spark, folder, "documents")).selectExpr(
+        "doc_id",
+        *(f"bigint(size(filter(spans, s -> s.kind = '{k}'))) AS n_{k}" for k in BASE_KINDS),
+        f"sha2({listed(base)}, 256) AS base_sha256",
+        f"{listed('spans')} AS spans",
+    )
+
+
+def license_findings(spark: SparkSession, folder: str) -> DataFrame:
+    """Show for every document which licenses it states, where, and how fully."""
+    return scan_licenses(read_table(spark, folder, "documents"))
+
+
+def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
+    """List the benchmark items that documents contain, verbatim or lightly edited."""
+    benchmark = read_table(spark, folder, "benchmark")
+    return find_benchmark_items(read_table(spark, folder, "documents"), benchmark)
