@@ -30,7 +30,8 @@ from footfall.llm.tokens import Encoder
 from footfall.llm.words import plain_words
 
 SHARD_BYTES = 8 * 2**20
-_SHARDS_PER_TASK = 6
+_SHARDS_PER_TASK = 4
+_LANES_PER_SHARD = 32
 _DOCUMENT_BYTES = 64
 _TERM_BITS = 20
 
@@ -57,12 +58,19 @@ class TermStatistics:
     @classmethod
     def of(cls, documents: DataFrame) -> TermStatistics:
         """Count over all texts. The result has a fixed size."""
-        schema = "term int, documents bigint, bytes bigint, words bigint"
-        counted = documents.select("text").mapInArrow(_count_terms, schema)
-        sums = counted.groupBy("term").sum("documents", "bytes", "words").toArrow()
-        table = np.zeros((3, 2**_TERM_BITS + 1))
-        table[:, sums[0].to_numpy()] = [column.to_numpy() for column in sums.columns[1:]]
-        (holders, volume, _), (count, total_bytes, words) = table[:, :-1], table[:, -1]
+        sums = (
+            documents.select("text")
+            .mapInArrow(_count_terms, "term int, documents bigint, bytes bigint")
+            .repartition("term")
+            .groupBy("term")
+            .agg(F.expr("float(sum(documents)) AS documents"), F.expr("float(sum(bytes)) AS bytes"))
+            .where(f"documents > 1 OR term >= {2**_TERM_BITS}")
+            .toArrow()
+        )
+        holders, volume = np.ones((2, 2**_TERM_BITS + 2))
+        holders[sums["term"]], volume[sums["term"]] = sums["documents"], sums["bytes"]
+        (count, words), total_bytes = holders[-2:], volume[-2]
+        holders, volume = holders[:-2], volume[:-2]
         idf = np.log1p((count - holders + 0.5) / (holders + 0.5)).astype(np.float32)
         mean_words = max(words, 1) / max(count, 1)
         return cls(idf, volume.astype(np.float32), holders > 1, mean_words, int(total_bytes))
@@ -91,19 +99,16 @@ def _sizes(texts: pa.Array) -> np.ndarray:
 
 
 def _count_terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Sum up one task's texts per term. The entry after the last term stands for all texts."""
-    documents, volume, words = np.zeros((3, 2**_TERM_BITS + 1), dtype=np.int64)
+    """Sum up one task's texts per term. Two more entries count all its texts and all its words."""
+    documents, volume = np.zeros((2, 2**_TERM_BITS + 2), dtype=np.int64)
     for piece in pieces(batches):
         (terms, counts), sizes = _terms(piece["text"]).tally(), _sizes(piece["text"])
         np.add.at(documents, terms.values, 1)
         np.add.at(volume, terms.values, np.repeat(sizes, terms.sizes))
-        documents[-1] += len(piece)
-        volume[-1] += sizes.sum()
-        words[-1] += counts.sum()
+        documents[-2:] += len(piece), counts.sum()
+        volume[-2] += sizes.sum()
     seen = np.flatnonzero(documents).astype(np.int32)
-    yield pa.record_batch(
-        {"term": seen, "documents": documents[seen], "bytes": volume[seen], "words": words[seen]}
-    )
+    yield pa.record_batch({"term": seen, "documents": documents[seen], "bytes": volume[seen]})
 
 
 class ShardIndex:
@@ -178,7 +183,7 @@ def pack_by_retrieval(
     shards = max(math.ceil(statistics.total_bytes / shard_bytes), 1)
     cores = documents.sparkSession.sparkContext.defaultParallelism
     tasks = min(shards, max(cores, math.ceil(shards / _SHARDS_PER_TASK)))
-    lane = f"pmod(xxhash64(doc_id, text), greatest(ceil(route.volume / {shard_bytes}), 1))"
+    lane = f"pmod(xxhash64(doc_id, text), ceil({_LANES_PER_SHARD} * route.volume / {shard_bytes}))"
     pack = partial(
         _pack_shards,
         statistics=statistics,

@@ -10,6 +10,7 @@ from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
 from footfall.llm.arrays import Ragged, bounds_of
@@ -19,13 +20,16 @@ from footfall.llm.words import WordMemo, spaced_words
 _PIECE_BYTES = 2**21
 _WORDS_PER_CALL = 512
 
+_LATIN_LETTERS = "".join(filter(str.isalpha, map(chr, [*range(128), *range(192, 256)])))
+_CLOSING_MARKS = ".,:;!?"
+
 
 @dataclass(frozen=True)
 class Encoder:
     """A tokenizer in the format of the ``tokenizers`` package, and the id that ends a document.
 
-    Set ``by_word`` if the tokenizer drops white space and never looks across it. A task then
-    encodes each distinct word only once, which gives the same ids several times faster.
+    Set ``by_word`` if the tokenizer drops white space and encodes each run of letters on its own.
+    A task then encodes each distinct word only once, which gives the same ids many times faster.
     """
 
     definition: str
@@ -42,10 +46,10 @@ class Encoder:
         tokenizer = Tokenizer.from_str(self.definition)
         tokenizer.no_truncation()
         tokenizer.no_padding()
-        memo = WordMemo(partial(_encode_words, tokenizer), np.uint32)
+        ids_of = _WordEncoder(tokenizer) if self.by_word else partial(_encode_texts, tokenizer)
 
         def encode_piece(texts: pa.Array) -> Ragged:
-            ids = memo(spaced_words(texts)) if self.by_word else _encode_texts(tokenizer, texts)
+            ids = ids_of(texts)
             ended = np.insert(ids.values, ids.bounds[1:], self.end_id)
             return Ragged(ended, bounds_of(ids.sizes + 1))
 
@@ -64,10 +68,47 @@ def _encode_texts(tokenizer: Tokenizer, texts: pa.Array) -> Ragged:
     return Ragged(np.concatenate(rows), bounds_of(np.array([len(row) for row in rows])))
 
 
-def _encode_words(tokenizer: Tokenizer, words: pa.Array) -> Ragged:
-    parts = []
-    for some in batched(words.to_pylist(), _WORDS_PER_CALL):
-        encoded = tokenizer.encode(some, is_pretokenized=True, add_special_tokens=False)
-        sizes = np.bincount(np.array(encoded.word_ids, dtype=np.int64), minlength=len(some))
-        parts.append(Ragged(np.array(encoded.ids, dtype=np.uint32), bounds_of(sizes)))
-    return Ragged.concatenate(parts)
+class _WordEncoder:
+    """Encodes each distinct word once.
+
+    Most of a tokenizer's time goes into tracking offsets through its normaliser and splitter. So
+    runs of Latin letters are spelled as those would spell them, and handed straight to the model.
+    """
+
+    def __init__(self, tokenizer: Tokenizer) -> None:
+        self._tokenizer = tokenizer
+        self._words = WordMemo(self._encode_words, np.uint32)
+        self._runs = WordMemo(self._encode_runs, np.uint32)
+        normalize = tokenizer.normalizer.normalize_str if tokenizer.normalizer else str
+        self._spelling = {
+            ord(letter): tokenizer.pre_tokenizer.pre_tokenize_str(normalize(letter))[0][0]
+            for letter in _LATIN_LETTERS
+        }
+
+    def __call__(self, texts: pa.Array) -> Ragged:
+        return self._words(spaced_words(texts))
+
+    def _encode_words(self, words: pa.Array) -> Ragged:
+        is_plain = pc.match_substring_regex(words, f"^[{_LATIN_LETTERS}]+[{_CLOSING_MARKS}]*$")
+        runs = pc.if_else(is_plain, pc.ascii_rtrim(words, _CLOSING_MARKS), "")
+        rests = pc.if_else(is_plain, pc.utf8_ltrim(words, _LATIN_LETTERS), words).dictionary_encode()
+        spelled = " ".join(runs.to_numpy(zero_copy_only=False)).translate(self._spelling).split(" ")
+        parts = [self._runs(spaced_words(pa.array(spelled))), self._encode_rests(rests.dictionary)]
+        pairs = np.column_stack([np.arange(len(words)), len(words) + rests.indices.to_numpy()])
+        joined = Ragged.concatenate(parts).take(pairs.ravel())
+        return Ragged(joined.values, joined.bounds[::2])
+
+    def _encode_runs(self, runs: pa.Array) -> Ragged:
+        tokenize, ids, bounds = self._tokenizer.model.tokenize, [], [0]
+        for run in runs.to_numpy(zero_copy_only=False):
+            ids += [token.id for token in tokenize(run)]
+            bounds.append(len(ids))
+        return Ragged(np.array(ids, dtype=np.uint32), np.array(bounds))
+
+    def _encode_rests(self, rests: pa.Array) -> Ragged:
+        parts = []
+        for some in batched(rests.to_pylist(), _WORDS_PER_CALL):
+            encoded = self._tokenizer.encode(some, is_pretokenized=True, add_special_tokens=False)
+            sizes = np.bincount(np.array(encoded.word_ids, dtype=np.int64), minlength=len(some))
+            parts.append(Ragged(np.array(encoded.ids, dtype=np.uint32), bounds_of(sizes)))
+        return Ragged.concatenate(parts)

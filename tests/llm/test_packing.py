@@ -49,6 +49,15 @@ def test_every_token_lies_in_one_piece_and_sequences_have_no_gaps(spark):
     assert filled.total() > 0.98 * 256 * len(filled)
 
 
+def test_encoding_word_by_word_changes_no_id():
+    dice, encoder = random.Random(5), word_encoder()
+    characters = [*map(chr, range(400)), *"aeEJst  .,!'" * 30, "\u030c", "\u2028"]
+    texts = ["".join(dice.choices(characters, k=200)) for _ in range(300)]
+    encode = encoder.start()
+    for some in (texts[:200], texts[100:]):
+        assert encode(pa.array(some)).to_arrow().to_pylist() == _ids(encoder, some)
+
+
 def test_a_tokenizer_that_keeps_white_space_gets_whole_texts():
     encoder = Encoder.from_file(Path(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"), 50256)
     texts = [None, "", "two  words\n", *TRICKY_TEXTS]
