@@ -34,8 +34,10 @@ _WORDS_PER_OCCURRENCE = 2_000_000
 _BOUNDARY, _UNKNOWN = 1, 2
 _COUNTING_BYTES = 2**22
 
-_TOTALS = "block bigint, shard bigint, background array<bigint>, target array<bigint>"
-_COUNTS = "block bigint, shard bigint, grams array<bigint>, background array<int>, target array<int>"
+_ADDRESS = "block bigint, shard bigint"
+_COUNTS = f"{_ADDRESS}, grams array<bigint>, background array<int>, target array<int>"
+_TOTALS = f"{_ADDRESS}, background array<bigint>, target array<bigint>"
+_WORDS = "word bigint, target bigint, total bigint"
 _LOSSES = "doc_id bigint, n_tokens bigint, target_loss double, background_loss double"
 
 
@@ -63,9 +65,7 @@ def cross_entropy_difference(
     )
     padding = max(order - 1, 1)
     counts = materialize(
-        texts.mapInArrow(
-            lambda batches: _count_words(batches, padding), "word bigint, target bigint, total bigint"
-        )
+        texts.mapInArrow(lambda batches: _count_words(batches, padding), _WORDS)
         .groupBy("word")
         .agg(F.expr("sum(target) AS target"), F.expr("sum(total) AS total"))
         .where("word IS NULL OR target > 1")
@@ -79,7 +79,8 @@ def cross_entropy_difference(
         return Ragged(vocabulary.get_indexer(words.values) + _UNKNOWN + 1, words.bounds).to_arrow()
 
     parts = max(math.ceil(tokens / block_tokens), 1)
-    models = _Models(order, padding, prior, len(vocabulary) + _UNKNOWN, target_tokens, tokens, parts)
+    symbols = len(vocabulary) + _UNKNOWN
+    models = _Models(order, padding, prior, symbols, target_tokens, tokens, parts)
     blocks = texts.select(
         F.pmod(F.xxhash64("doc_id", "text"), F.lit(parts)).alias("block"),
         "doc_id",
@@ -134,7 +135,7 @@ class _Block:
         words = Ragged.from_arrow(rows["ids"])
         ids = np.insert(words.values, np.repeat(words.bounds[1:], models.padding), _BOUNDARY)
         self.tokens = Ragged(ids.astype(np.int64), bounds_of(words.sizes + models.padding))
-        self.in_target = np.repeat(rows["is_target"].to_numpy(), self.tokens.sizes)
+        self.marked = np.repeat(rows["is_target"].to_numpy(), self.tokens.sizes)
         # The boundary tokens at a document's end are also the context of its first word.
         self.previous = np.arange(len(ids)) - 1
         self.previous[self.tokens.bounds[:-1]] = self.tokens.bounds[1:] - 1
@@ -167,14 +168,16 @@ class _Models:
         """Count a block's n-grams, and address them to their shards."""
         block = _Block(rows, self)
         starts, size = run_starts(block.shards), len(block.grams)
-        lists = {
-            "grams": block.grams,
-            "background": np.bincount(block.codes.ravel(), minlength=size).astype(np.int32),
-            "target": np.bincount(block.codes[:, block.in_target].ravel(), minlength=size).astype(np.int32),
-        }
         bounds = np.append(starts, size)
-        address = {"block": np.full(len(starts), rows["block"][0].as_py()), "shard": block.shards[starts]}
-        return pa.table(address | {name: Ragged(v, bounds).to_arrow() for name, v in lists.items()})
+        columns = {
+            "block": pa.repeat(rows["block"][0], len(starts)),
+            "shard": block.shards[starts],
+            "grams": Ragged(block.grams, bounds).to_arrow(),
+        }
+        for model, codes in (("background", block.codes), ("target", block.codes[:, block.marked])):
+            counts = np.bincount(codes.ravel(), minlength=size).astype(np.int32)
+            columns[model] = Ragged(counts, bounds).to_arrow()
+        return pa.table(columns)
 
     def losses(self, rows: pa.Table, totals: pa.Table) -> pa.Table:
         """Score a block's documents with the totals that the shards sent back."""
@@ -187,7 +190,7 @@ class _Models:
             found = Ragged.from_arrow(totals[model]).values[block.codes]
             return np.vstack([np.full(len(owners), size), found])
 
-        target = counts_of("target", self.target_tokens) - own * block.in_target
+        target = counts_of("target", self.target_tokens) - own * block.marked
         background = counts_of("background", self.tokens) - own
         background = background * (target[0] / np.maximum(background[0], 1))
         scored = tokens.sizes - self.padding + 1

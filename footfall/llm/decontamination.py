@@ -62,7 +62,9 @@ class Matching:
         return shingles(words, self.shingle_words), words.sizes
 
 
-def simhashes(hashes: np.ndarray, weights: np.ndarray, starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+def simhashes(
+    hashes: np.ndarray, weights: np.ndarray, starts: np.ndarray, sizes: np.ndarray
+) -> np.ndarray:
     """Fingerprint windows of weighted 64-bit hashes. Overlapping windows share running sums."""
     covered = np.unique(ranges(starts, sizes))
     signs = 2 * np.unpackbits(hashes[covered].view(np.uint8)).view(np.int8).reshape(-1, 64) - 1
@@ -130,18 +132,19 @@ class BenchmarkIndex:
 
     def matches(self, texts: pa.Array) -> pa.ListArray:
         """List the items in each text, each with its most similar window."""
-        hashed, _ = self._matching.shingles(texts)
+        rule = self._matching
+        hashed, _ = rule.shingles(texts)
         codes = self._known.get_indexer(hashed.values)
         weights, found = self._weights[codes], [np.empty((4, 0))]
         for items, starts, sizes in self._windows(Ragged(codes, hashed.bounds)):
             prints = simhashes(hashed.values, weights, starts, sizes)
             stored = self._fingerprints[items]
-            window, near = within_radius(prints, stored, self._matching.radius, self._matching.blocks)
+            window, near = within_radius(prints, stored, rule.radius, rule.blocks)
             content = Ragged(codes[ranges(starts[window], sizes[window])], bounds_of(sizes[window]))
             similarity = self._similarities(content, items[near])
             hamming = np.bitwise_count(prints[window] ^ stored[near])
             verified = np.stack([items[near], similarity, hamming, starts[window]])
-            found.append(verified[:, similarity >= self._matching.similarity])
+            found.append(verified[:, similarity >= rule.similarity])
 
         item, similarity, hamming, start = np.concatenate(found, axis=1)
         text = np.searchsorted(hashed.bounds, start, "right") - 1
@@ -166,7 +169,8 @@ class BenchmarkIndex:
         for first, last in pairwise([*run_starts(uses >> 32).tolist(), len(uses)]):
             size, places = int(uses[first] >> 32), uses[first:last] & (2**32 - 1)
             items = np.flatnonzero(self._sizes == size)
-            needed = max(int(self._matching.similarity * self._totals[items].min() / _TOP_WEIGHT), 1)
+            least_weight = self._matching.similarity * self._totals[items].min()
+            needed = max(int(least_weight / _TOP_WEIGHT), 1)
             latest = places[needed - 1 :]
             dense = np.flatnonzero(latest - places[: len(latest)] < size)
             if not len(dense):
@@ -189,14 +193,17 @@ class BenchmarkIndex:
         )
         both, here, there = np.intersect1d(left, right, assume_unique=True, return_indices=True)
         counts = np.minimum(left_counts[here], right_counts[there])
-        shared = np.bincount(both >> 32, counts * self._weights[(both & (2**32 - 1)) - 1], len(items))
+        weights = self._weights[(both & (2**32 - 1)) - 1]
+        shared = np.bincount(both >> 32, counts * weights, len(items))
         own = windows.reduce(np.add, self._weights[windows.values].astype(np.int64))
         return shared / (own + self._totals[items] - shared)
 
 
-def _match_columns(benchmark: DataFrame, matching: Matching, portion_bytes: int) -> Iterator[Column]:
+def _match_columns(
+    benchmark: DataFrame, matching: Matching, portion_bytes: int
+) -> Iterator[Column]:
     """For each portion of the benchmark, yield the column that lists a text's matches."""
-    items = benchmark.selectExpr("bigint(item_id) AS item_id", "text").where("text <> ''").distinct()
+    items = benchmark.select(F.col("item_id").cast("long"), "text").where("text <> ''").distinct()
     size = items.selectExpr("coalesce(sum(octet_length(text)), 1)").first()[0]
     portions = math.ceil(size / portion_bytes)
     for portion in range(portions):

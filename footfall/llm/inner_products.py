@@ -2,8 +2,8 @@
 
 The bucket of the longest vectors is searched first, which gives every query a floor for its k-th
 score. A query then visits only the buckets whose vectors are long enough to reach that floor. There
-the floor becomes a local cosine threshold. A high one confines the candidates' coordinates to narrow
-ranges; under a low one only their lengths can rule them out. What remains is multiplied out exactly.
+the floor becomes a local cosine threshold. A high one confines the candidates' coordinates to
+narrow ranges; under a low one only their lengths can rule them out. The rest is multiplied out.
 """
 
 from __future__ import annotations
@@ -197,4 +197,5 @@ def _search_tiles(batches: Iterator[pa.RecordBatch], k: int) -> Iterator[pa.Reco
             for some, rows in _prune(bucket, queries, floors)
         ]
         if found:
-            yield pa.record_batch(list(np.concatenate(found, axis=1)), ["query_id", "vec_id", "score"])
+            columns = list(np.concatenate(found, axis=1))
+            yield pa.record_batch(columns, ["query_id", "vec_id", "score"])

@@ -74,7 +74,7 @@ def _distances(cosines: np.ndarray) -> np.ndarray:
 
 @dataclass(frozen=True)
 class LanguageModel:
-    """Centroids with their ``languages``. A text of some size may be ``near + noise / size`` away."""
+    """Centroids with their ``languages``. A text may be ``near + noise / size`` away."""
 
     idf: np.ndarray
     languages: list[str]
@@ -115,7 +115,7 @@ def fit_languages(
 
     Document frequencies are counted over all rows. The centroids are fitted, one task per language,
     on a sample: up to ``sample_texts`` distinct texts of each of the ``sample_languages`` most
-    frequent languages. Rows with a null label or without a letter are ignored, as are other columns.
+    frequent languages. Rows with a null label or without a letter are ignored, like other columns.
     """
     usable = labelled.select("text", "lang").where(r"lang IS NOT NULL AND text RLIKE '\\p{L}'")
     sizes = usable.groupBy("lang").agg(F.expr("approx_count_distinct(text) AS texts"))

@@ -45,8 +45,8 @@ def patience_alignment(text: Sequence[Hashable], template: Sequence[Hashable]) -
         own, other = _unique_places(text, here), _unique_places(template, there)
         shared = [(place, other[word]) for word, place in own.items() if word in other]
         ends = [(here[0], there[0]), (here[-1], there[-1])]
-        anchors = longest_increasing(shared) or [(i, j) for i, j in ends if text[i] == template[j]][:1]
-        if anchors:
+        equal_ends = [(i, j) for i, j in ends if text[i] == template[j]]
+        if anchors := longest_increasing(shared) or equal_ends[:1]:
             aligned += anchors
             posts = [(here.start - 1, there.start - 1), *anchors, (here.stop, there.stop)]
             gaps += [(range(i + 1, k), range(j + 1, m)) for (i, j), (k, m) in pairwise(posts)]

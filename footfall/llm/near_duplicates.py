@@ -13,6 +13,7 @@ from __future__ import annotations
 
 import math
 from dataclasses import dataclass
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -192,7 +193,8 @@ def find_near_duplicates(
     all returned and count as one document. Columns besides ``doc_id`` and ``text`` are ignored.
     """
     texts = documents.selectExpr("bigint(doc_id) AS node", "text").where("node IS NOT NULL")
-    sketch = on_texts(lambda piece: scheme.sketch(shingle_sets(piece, shingle_words)), _SKETCH, "text")
+    sets_of = partial(shingle_sets, shingle_words=shingle_words)
+    sketch = on_texts(lambda piece: scheme.sketch(sets_of(piece)), _SKETCH, "text")
     sketches = materialize(texts.select("node", sketch.alias("sketch")).select("node", "sketch.*"))
     originals = materialize(
         sketches.where("n_shingles > 0")
@@ -205,7 +207,7 @@ def find_near_duplicates(
     )
 
     families = _families(originals, EstimatedJaccard(scheme, percent), block_members)
-    full_set = on_texts(lambda piece: shingle_sets(piece, shingle_words).to_arrow(), _LONGS, "text")
+    full_set = on_texts(lambda piece: sets_of(piece).to_arrow(), _LONGS, "text")
     related = join_lookup(texts, families.selectExpr("id AS node"), ["node"], "left_semi")
     sets = materialize(related.select(F.col("node").alias("id"), full_set.alias("payload")))
     links = spanning_links(families, sets, ExactJaccard(percent), block_members)

@@ -133,7 +133,8 @@ class ShardIndex:
         """Score all documents for the weightiest terms that the seed shares with any of them."""
         terms = self._terms[seed]
         weights = self._weights[self._terms.bounds[seed] : self._terms.bounds[seed + 1]]
-        query = terms[np.argsort(-weights * (self._holders[terms] > 1), kind="stable")[:query_terms]]
+        is_shared = self._holders[terms] > 1
+        query = terms[np.argsort(-weights * is_shared, kind="stable")[:query_terms]]
         postings = ranges(self._first_posting[query], self._holders[query])
         return np.bincount(
             self._posted_documents[postings], self._posted_weights[postings], len(self._terms)

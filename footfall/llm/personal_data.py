@@ -11,7 +11,7 @@ from __future__ import annotations
 from dataclasses import dataclass
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from footfall.llm.batches import on_texts
@@ -38,7 +38,7 @@ class Bootstrap:
 
         ``edges`` is the stored table of distinct pairs of ``pattern`` and ``instance``.
         """
-        known = materialize(seeds.selectExpr("instance", "1D AS confidence", "string(NULL) AS pattern"))
+        known = materialize(seeds.selectExpr("*", "1D AS confidence", "string(NULL) AS pattern"))
         for _ in range(self.passes):
             scored = edges.join(known.drop("pattern"), "instance", "left")
             trusted = materialize(
@@ -49,8 +49,9 @@ class Bootstrap:
                 )
                 .where(f"trust >= {self.min_confidence}D AND support >= {self.min_support}")
             )
+            unknown = scored.where("confidence IS NULL")
             discovered = materialize(
-                join_lookup(scored.where("confidence IS NULL"), trusted, ["pattern"], keys_like=edges)
+                join_lookup(unknown, trusted, ["pattern"], keys_like=edges)
                 .groupBy("instance")
                 .agg(F.expr("max(struct(trust AS confidence, pattern)) AS best"))
                 .select("instance", "best.*")
@@ -75,13 +76,18 @@ def find_personal_data(
     no evidence. A null or empty text has no spans. Other columns are ignored.
     """
     # Only hashes of the values are stored and shuffled.
-    hashed = "transform(found, m -> struct(m.kind, m.start, m.end, xxhash64(m.value) AS instance, m.patterns))"
+    hashed = "m -> struct(m.kind, m.start, m.end, xxhash64(m.value) AS instance, m.patterns)"
     rows = materialize(
         documents.select(
             "doc_id",
-            F.unhex(F.md5("text")).alias("text_digest"),
+            _text_digest(),
             on_texts(find_mentions, MENTIONS, "text").alias("found"),
-        ).selectExpr("doc_id", "text_digest", f"{hashed} AS mentions", "uuid() AS row_id")
+        ).selectExpr(
+            "doc_id",
+            "text_digest",
+            f"transform(found, {hashed}) AS mentions",
+            "monotonically_increasing_id() AS row_id",
+        )
     )
     mentions = rows.select("row_id", F.inline("mentions"))
     edges = materialize(mentions.selectExpr("explode(patterns) AS pattern", "instance").distinct())
@@ -100,11 +106,9 @@ def find_personal_data(
         f"transform(filter(mentions, m -> m.kind <> '{OTHER_KIND}'),"
         " m -> struct(m.kind, m.start, m.end, 1D AS confidence, string(NULL) AS pattern))"
     )
-    return rows.join(additions, "row_id", "left").selectExpr(
-        "doc_id",
-        "text_digest",
-        f"array_sort(concat({base}, coalesce(added, array())), (a, b) -> a.start - b.start) AS spans",
-    )
+    spans = f"array_sort(concat({base}, coalesce(added, array())), (a, b) -> a.start - b.start)"
+    completed = rows.join(additions, "row_id", "left")
+    return completed.selectExpr("doc_id", "text_digest", f"{spans} AS spans")
 
 
 def redact_personal_data(
@@ -120,7 +124,7 @@ def redact_personal_data(
         .selectExpr("text_digest", "transform(spans, s -> struct(s.kind, s.start, s.end)) AS spans")
         .dropDuplicates(["text_digest"])
     )
-    keyed = documents.select(F.struct("*").alias("row"), F.unhex(F.md5("text")).alias("text_digest"))
+    keyed = documents.select(F.struct("*").alias("row"), _text_digest())
     affected_text = F.expr("IF(spans IS NULL, NULL, row.text)")
     text = F.coalesce(F.arrow_udf(_redacted, "string")(affected_text, "spans"), "row.text")
     return (
@@ -130,6 +134,10 @@ def redact_personal_data(
     )
 
 
+def _text_digest() -> Column:
+    return F.unhex(F.md5("text")).alias("text_digest")
+
+
 def _redacted(texts: pa.Array, spans: pa.Array) -> pa.Array:
     results = []
     for text, own_spans in zip(texts.to_pylist(), spans.to_pylist(), strict=True):

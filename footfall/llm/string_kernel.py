@@ -87,12 +87,13 @@ class Landmarks:
         width = len(self._codes) + 1
         columns = self._codes.get_indexer(codes.ravel()).reshape(codes.shape) + 1
         dense = np.zeros(len(codes) * width, dtype=np.float32)
-        np.add.at(dense, (columns + width * np.arange(len(codes))[:, None]).ravel(), weights.ravel())
+        cells = columns + width * np.arange(len(codes))[:, None]
+        np.add.at(dense, cells.ravel(), weights.ravel())
         return dense.reshape(-1, width)
 
 
 class _Pieces:
-    """The pieces of some words. Iterating yields the numbers and characters of equally long ones."""
+    """The pieces of words. They come as numbers and characters, equally long ones together."""
 
     def __init__(self, words: pa.Array) -> None:
         text = utf8_bytes(words).values.tobytes().decode()

@@ -91,7 +91,8 @@ class _WordEncoder:
     def _encode_words(self, words: pa.Array) -> Ragged:
         is_plain = pc.match_substring_regex(words, f"^[{_LATIN_LETTERS}]+[{_CLOSING_MARKS}]*$")
         runs = pc.if_else(is_plain, pc.ascii_rtrim(words, _CLOSING_MARKS), "")
-        rests = pc.if_else(is_plain, pc.utf8_ltrim(words, _LATIN_LETTERS), words).dictionary_encode()
+        marks = pc.utf8_ltrim(words, _LATIN_LETTERS)
+        rests = pc.if_else(is_plain, marks, words).dictionary_encode()
         spelled = " ".join(runs.to_numpy(zero_copy_only=False)).translate(self._spelling).split(" ")
         parts = [self._runs(spaced_words(pa.array(spelled))), self._encode_rests(rests.dictionary)]
         pairs = np.column_stack([np.arange(len(words)), len(words) + rests.indices.to_numpy()])

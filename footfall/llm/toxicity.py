@@ -86,7 +86,8 @@ class ToxicityModel:
         def chances(texts: pa.Array) -> pa.Array:
             sentences, bounds = split_sentences(texts)
             by_text = Ragged(margins(sentences), bounds)
-            return pa.array((_logistic(_pooled(by_text) @ self.pooling) * (by_text.sizes > 0)).round(4))
+            scores = _logistic(_pooled(by_text) @ self.pooling).round(4)
+            return pa.array(np.where(by_text.sizes > 0, scores, 0))
 
         return on_texts(chances, pa.float64(), text)
 
@@ -151,12 +152,14 @@ def _suspects(sentences: DataFrame, vocabulary: DataFrame) -> DataFrame:
 
 
 def _choose_landmarks(suspects: DataFrame, vocabulary: DataFrame, training: Training) -> Landmarks:
-    """Take the words suspected in most texts, and the clean words most easily confused with them."""
+    """Take the words suspected in most texts, and the clean words that look most like them."""
     by_texts = suspects.groupBy("word").agg(F.count_distinct("bag").alias("texts"))
     top = by_texts.orderBy(F.desc("texts"), "word").take(2 * training.landmarks // 3)
     insults = [row.word for row in top]
     known, evenly = Landmarks(insults, training.kernel), np.ones(len(insults), dtype=np.float32)
-    likeness = on_texts(lambda words: pa.array(known.project(words, evenly).values), pa.float32(), "word")
+    likeness = on_texts(
+        lambda words: pa.array(known.project(words, evenly).values), pa.float32(), "word"
+    )
     harmless = (
         vocabulary.where("in_clean > in_toxic")
         .select("word", F.round(likeness * F.log1p("in_clean"), 3).alias("confusion"))
@@ -168,7 +171,9 @@ def _choose_landmarks(suspects: DataFrame, vocabulary: DataFrame, training: Trai
 
 def _with_margins(sentences: DataFrame, machine: SentenceMachine) -> DataFrame:
     margins = machine.start()
-    margin = on_texts(lambda texts: pa.array(margins(spaced_words(texts))), pa.float64(), "sentence")
+    margin = on_texts(
+        lambda texts: pa.array(margins(spaced_words(texts))), pa.float64(), "sentence"
+    )
     return sentences.withColumn("margin", F.round(margin, 3))
 
 
@@ -203,7 +208,7 @@ def _fit_machine(sentences: DataFrame, landmarks: Landmarks, training: Training)
 
 
 def solve_svm(features: np.ndarray, signs: np.ndarray, penalty: float) -> np.ndarray:
-    """Minimise the squared hinge loss plus ``penalty`` times the squared weights, by Newton steps."""
+    """Minimise the squared hinge loss plus ``penalty`` times the squared weights (Newton)."""
 
     def shortfalls(weights: np.ndarray) -> np.ndarray:
         return np.maximum(1 - signs * (features @ weights.astype(features.dtype)), 0)
@@ -227,7 +232,7 @@ def _pooled(margins: Ragged) -> np.ndarray:
     """Describe each text by its worst sentence, all its bad sentences, and its length."""
     worst = margins.reduce(np.maximum, margins.values, empty=-1).clip(-1, 1.5)
     evidence = margins.reduce(np.add, np.maximum(margins.values + 0.5, 0))
-    return np.column_stack([worst, np.log1p(evidence), np.log1p(margins.sizes), np.ones(len(worst))])
+    return np.column_stack([worst, *np.log1p([evidence, margins.sizes]), np.ones(len(worst))])
 
 
 def _logistic(values: np.ndarray) -> np.ndarray:

@@ -23,7 +23,9 @@ from footfall.runtime import materialize
 _COMPRESSION_LEVEL = 4
 
 # The fixed lines of the two kinds of record, as the WARC standard (ISO 28500) spells them.
-_HTTP_HEAD = "HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: %d\r\n\r\n"
+_HTTP_HEAD = (
+    "HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: %d\r\n\r\n"
+)
 _BLOCK_TYPE = "application/http; msgtype=response"
 _REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 
@@ -75,7 +77,8 @@ def _record() -> Column:
 
     def record_id(page_id: str) -> Column:
         name = F.md5(F.concat_ws(":", F.lit(run), page_id, "digest"))
-        return F.regexp_replace(name, "(.{8})(.{4}).(.{3}).(.{3})(.+)", "<urn:uuid:$1-$2-3$3-8$4-$5>")
+        groups = "(.{8})(.{4}).(.{3}).(.{3})(.+)"
+        return F.regexp_replace(name, groups, "<urn:uuid:$1-$2-3$3-8$4-$5>")
 
     is_revisit = F.expr("original IS NOT NULL AND page_id IS DISTINCT FROM original")
     http_head = F.format_string(_HTTP_HEAD, F.length("payload"))

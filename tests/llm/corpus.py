@@ -32,7 +32,9 @@ def edited(dice: random.Random, text: str, changes: int) -> str:
     return " ".join(words)
 
 
-def table(spark: SparkSession, schema: dict[str, pa.DataType], rows: Iterable[Sequence]) -> DataFrame:
+def table(
+    spark: SparkSession, schema: dict[str, pa.DataType], rows: Iterable[Sequence]
+) -> DataFrame:
     """Build a table of three partitions that also has all the clashing columns."""
     records = [dict(zip(schema, row, strict=True)) for row in rows]
     frame = spark.createDataFrame(pa.Table.from_pylist(records, pa.schema(schema))).repartition(3)

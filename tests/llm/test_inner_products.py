@@ -40,7 +40,8 @@ def test_odd_vectors(spark):
     rows = [*usable.items(), (2, [1.0]), (None, [1.0]), *enumerate(unusable, start=5)]
     vectors = quantized(table(spark, COLUMNS, rows), scale=4)
     floored = {n: [math.floor(4 * x) for x in vector] for n, vector in usable.items()}
-    assert tuples(top_inner_products(vectors, vectors, block_rows=2)) == _brute_force(floored, 1, 10)
+    found = top_inner_products(vectors, vectors, block_rows=2)
+    assert tuples(found) == _brute_force(floored, 1, 10)
 
     nothing = quantized(table(spark, COLUMNS, []), scale=4)
     assert top_inner_products(vectors, nothing).isEmpty()
