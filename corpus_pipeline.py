@@ -42,7 +42,8 @@ def mask_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Dat
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Pack related documents into sequences of 2,048 tokens, and return the pieces with their ids."""
+    """Pack related documents into sequences of 2,048 tokens, as pieces with their token ids."""
+    prepare(spark)
     return pack_by_retrieval(docs, word_encoder())
 
 
