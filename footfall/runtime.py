@@ -21,11 +21,13 @@ cloudpickle.register_pickle_by_value(footfall)
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
 # What the plans rely on: days and hours are cut in UTC, a skewed join partition is split even where
-# that costs the next step a shuffle, and a small cached result is not written as many tiny files.
+# that costs the next step a shuffle, a small cached result is not written as many tiny files, and
+# Python gets wide rows in modest batches.
 REQUIRED_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true",
+    "spark.sql.execution.arrow.maxBytesPerBatch": "4m",
 }
 
 # Only for sessions that ``build_session`` creates: drop checkpoints that nothing refers to, build
