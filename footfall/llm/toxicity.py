@@ -221,7 +221,9 @@ def solve_svm(features: np.ndarray, signs: np.ndarray, penalty: float) -> np.nda
         active = shortfalls(weights) > 0
         support = features[active]
         curvature = support.T @ support + penalty * np.eye(len(weights))
-        step = np.linalg.solve(curvature, signs[active].astype(features.dtype) @ support) - weights
+        # Not ``solve``: OpenBLAS's threaded LU can hang in a process that has forked.
+        inverse = np.linalg.pinv(curvature, hermitian=True)
+        step = inverse @ (signs[active].astype(features.dtype) @ support) - weights
         if np.abs(step).max() < 1e-3:
             break
         weights = min((weights + step / 2**halvings for halvings in range(5)), key=loss)
