@@ -57,6 +57,25 @@ class Ragged:
         sizes = lists.value_lengths().fill_null(0).to_numpy()
         return cls(lists.flatten().to_numpy(), bounds_of(sizes))
 
+    @classmethod
+    def from_bytes(cls, cells: pa.Array | pa.ChunkedArray) -> Ragged:
+        """View the bytes of a column of text or binary values without nulls."""
+        if isinstance(cells, pa.ChunkedArray):
+            cells = cells.combine_chunks()
+        cells = cells.cast(pa.large_binary())
+        _, offsets, content = cells.buffers()
+        bounds = np.frombuffer(offsets, np.int64)[cells.offset : cells.offset + len(cells) + 1]
+        values = np.frombuffer(content or b"", np.uint8)[bounds[0] : bounds[-1]]
+        return cls(values, bounds - bounds[0])
+
+    @classmethod
+    def from_varints(cls, cells: pa.Array | pa.ChunkedArray) -> Ragged:
+        """Read what ``to_varints`` has written."""
+        digits = cls.from_bytes(cells)
+        numbers = cls(digits.values, np.append(0, np.flatnonzero(digits.values >= 128) + 1))
+        parts = (digits.values & 127).astype(np.int64) << 7 * ranges(0, numbers.sizes)
+        return cls(numbers.reduce(np.add, parts), np.searchsorted(numbers.bounds, digits.bounds))
+
     @classmethod
     def concatenate(cls, parts: Sequence[Ragged]) -> Ragged:
         """Put the rows of one or more parts after each other."""
@@ -70,6 +89,15 @@ class Ragged:
             values = values.view(f"i{values.itemsize}")
         return pa.ListArray.from_arrays(self.bounds.astype(np.int32), pa.array(values))
 
+    def to_varints(self) -> pa.BinaryArray:
+        """Pack each row's non-negative integers seven bits to a byte, so small ones take one."""
+        sizes = 1 + np.searchsorted(1 << np.arange(7, 63, 7), self.values, "right")
+        digits = (np.repeat(self.values, sizes) >> 7 * ranges(0, sizes)).astype(np.uint8) & 127
+        ends = bounds_of(sizes)
+        digits[ends[1:] - 1] |= 128
+        buffers = [None, pa.py_buffer(ends[self.bounds].astype(np.int32)), pa.py_buffer(digits)]
+        return pa.Array.from_buffers(pa.binary(), len(self), buffers)
+
     def __len__(self) -> int:
         return len(self.bounds) - 1
 

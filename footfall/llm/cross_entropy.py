@@ -34,9 +34,9 @@ _WORDS_PER_OCCURRENCE = 2_000_000
 _BOUNDARY, _UNKNOWN = 1, 2
 _COUNTING_BYTES = 2**22
 
-_ADDRESS = "block bigint, shard bigint"
-_COUNTS = f"{_ADDRESS}, grams array<bigint>, background array<int>, target array<int>"
-_TOTALS = f"{_ADDRESS}, background array<bigint>, target array<bigint>"
+# The lists are packed as varints. Ascending n-grams are sent as the gaps between them.
+_TOTALS = "block bigint, shard bigint, background binary, target binary"
+_COUNTS = f"{_TOTALS}, gaps binary"
 _WORDS = "word bigint, target bigint, total bigint"
 _LOSSES = "doc_id bigint, n_tokens bigint, target_loss double, background_loss double"
 
@@ -116,12 +116,13 @@ def _count_words(batches: Iterator[pa.RecordBatch], padding: int) -> Iterator[pa
 
 def _add_up(shard: pa.Table) -> pa.Table:
     """Answer each block's list of n-grams with their totals over all blocks."""
-    grams = Ragged.from_arrow(shard["grams"])
-    codes, _ = pd.factorize(grams.values)
+    gaps = Ragged.from_varints(shard["gaps"])
+    sums = bounds_of(gaps.values)
+    codes, _ = pd.factorize(sums[1:] - np.repeat(sums[gaps.bounds[:-1]], gaps.sizes))
     answer = shard.select(["block", "shard"])
     for model in ("background", "target"):
-        totals = np.bincount(codes, Ragged.from_arrow(shard[model]).values).astype(np.int64)
-        answer = answer.append_column(model, Ragged(totals[codes], grams.bounds).to_arrow())
+        totals = np.bincount(codes, Ragged.from_varints(shard[model]).values).astype(np.int64)
+        answer = answer.append_column(model, Ragged(totals[codes], gaps.bounds).to_varints())
     return answer
 
 
@@ -168,15 +169,16 @@ class _Models:
         """Count a block's n-grams, and address them to their shards."""
         block = _Block(rows, self)
         starts, size = run_starts(block.shards), len(block.grams)
-        bounds = np.append(starts, size)
+        bounds, gaps = np.append(starts, size), np.diff(block.grams, prepend=0)
+        gaps[starts] = block.grams[starts]
         columns = {
             "block": pa.repeat(rows["block"][0], len(starts)),
             "shard": block.shards[starts],
-            "grams": Ragged(block.grams, bounds).to_arrow(),
+            "gaps": Ragged(gaps, bounds).to_varints(),
         }
         for model, codes in (("background", block.codes), ("target", block.codes[:, block.marked])):
-            counts = np.bincount(codes.ravel(), minlength=size).astype(np.int32)
-            columns[model] = Ragged(counts, bounds).to_arrow()
+            counts = np.bincount(codes.ravel(), minlength=size)
+            columns[model] = Ragged(counts, bounds).to_varints()
         return pa.table(columns)
 
     def losses(self, rows: pa.Table, totals: pa.Table) -> pa.Table:
@@ -187,7 +189,7 @@ class _Models:
         own = np.vstack([tokens.sizes[owners], np.bincount(pairs)[pairs].reshape(self.order, -1)])
 
         def counts_of(model: str, size: int) -> np.ndarray:
-            found = Ragged.from_arrow(totals[model]).values[block.codes]
+            found = Ragged.from_varints(totals[model]).values[block.codes]
             return np.vstack([np.full(len(owners), size), found])
 
         target = counts_of("target", self.target_tokens) - own * block.marked

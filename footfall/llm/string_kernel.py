@@ -12,7 +12,6 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 from footfall.llm.arrays import Ragged, bounds_of, ranges
-from footfall.llm.words import utf8_bytes
 
 # A longer word counts as several, which overlap by half.
 WORD_CHARACTERS = 24
@@ -96,7 +95,7 @@ class _Pieces:
     """The pieces of words. They come as numbers and characters, equally long ones together."""
 
     def __init__(self, words: pa.Array) -> None:
-        text = utf8_bytes(words).values.tobytes().decode()
+        text = Ragged.from_bytes(words).values.tobytes().decode()
         self._characters = np.frombuffer(text.encode("utf-32-le"), "<u4")
         lengths, stride = pc.utf8_length(words).to_numpy(), WORD_CHARACTERS // 2
         counts = np.maximum((lengths - 1) // stride, lengths > 0)

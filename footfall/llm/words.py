@@ -62,15 +62,6 @@ class Words:
         return before[self.starts[own] - first], before[self.ends[own] - first]
 
 
-def utf8_bytes(texts: pa.Array) -> Ragged:
-    """View the bytes of a column of texts without nulls."""
-    texts = texts.cast(pa.large_string())
-    _, offsets, content = texts.buffers()
-    bounds = np.frombuffer(offsets, np.int64)[texts.offset : texts.offset + len(texts) + 1]
-    values = np.frombuffer(content or b"", np.uint8)[bounds[0] : bounds[-1]]
-    return Ragged(values, bounds - bounds[0])
-
-
 def spaced_words(texts: pa.Array) -> Words:
     """Split at ASCII white space and leave the words as they are. A null text has no words."""
     return split_words(texts, _NOT_WHITE_SPACE)
@@ -83,7 +74,7 @@ def plain_words(texts: pa.Array) -> Words:
 
 def letter_runs(texts: pa.Array) -> Ragged:
     """Return the bytes of each text's lower-case letters, with one space around every run."""
-    framed = utf8_bytes(pc.binary_join_element_wise("", fold(texts).fill_null(""), "", " "))
+    framed = Ragged.from_bytes(pc.binary_join_element_wise("", fold(texts).fill_null(""), "", " "))
     data = np.frombuffer(framed.values.tobytes().translate(_LETTER_OR_SPACE), np.uint8)
     wanted = data != ord(" ")
     wanted[1:] |= wanted[:-1].copy()
@@ -99,7 +90,7 @@ def fold(texts: pa.Array) -> pa.Array:
 
 def split_words(texts: pa.Array, word_bytes: bytes) -> Words:
     """Find the runs of those byte values for which the table ``word_bytes`` holds a 1."""
-    apart = utf8_bytes(pc.binary_replace_slice(texts.fill_null(""), 0, 0, " "))
+    apart = Ragged.from_bytes(pc.binary_replace_slice(texts.fill_null(""), 0, 0, " "))
     data = apart.values.tobytes() + b" " * 8
     inside = np.frombuffer(data.translate(word_bytes), dtype=bool)
     edges = np.flatnonzero(inside[1:] != inside[:-1])

@@ -58,6 +58,13 @@ def test_rows_are_tallied_and_reduced_apart(rows):
     assert ragged.reduce(np.add, ragged.values).tolist() == [sum(row) for row in rows]
 
 
+@examples
+@given(st.lists(st.lists(st.integers(0, 2**63 - 1) | st.sampled_from([127, 128, 2**56]))))
+def test_varints_come_back_unchanged(rows):
+    packed = Ragged.from_arrow(pa.array(rows, pa.list_(pa.int64()))).to_varints()
+    assert Ragged.from_varints(packed).to_arrow().to_pylist() == rows
+
+
 def test_pieces_cover_all_rows_and_runs_span_batches():
     cuts = list(piece_bounds(pa.array(["x" * 700, None, "", "x" * 5000, "x"]), 1000))
     assert [row for start, end in cuts for row in range(start, end)] == list(range(5))
