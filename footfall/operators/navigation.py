@@ -13,10 +13,11 @@ from pyspark.sql import functions as F
 
 from footfall.functions.clock import HOUR, seconds_between, slice_number
 from footfall.functions.literals import literal_rows
+from footfall.operators.absorption import absorption_chances
 from footfall.operators.actions import IS_CATEGORY_CLICK, IS_ORDER, IS_PAYMENT, IS_SEARCH
 from footfall.operators.joins import join_lookup
 from footfall.operators.sequences import with_previous
-from footfall.operators.walks import absorption_chances, page_rank
+from footfall.operators.walks import page_rank
 from footfall.runtime import materialize
 from footfall.sources.tasks import Task
 

@@ -10,6 +10,7 @@ from footfall.operators.ranking import top_n
 from footfall.runtime import materialize
 
 TILE_MEMBERS = 500
+_SIGNATURE_WORDS = 4
 
 
 def overlapping_pairs(
@@ -24,7 +25,8 @@ def overlapping_pairs(
     member sets its ``min_shared - 1`` largest groups aside. A qualifying pair must still meet in a
     group that neither has set aside, so only those groups propose pairs, and the groups set aside
     are then looked up for the proposed pairs alone. A crowd that met once or twice, however large,
-    proposes nothing.
+    proposes nothing. Nor is a pair kept if the members' bit signatures prove that the groups set
+    aside cannot make up for its missing meetings.
     """
     group = [name for name in memberships.columns if name != "member"]
     groups = materialize(
@@ -36,7 +38,8 @@ def overlapping_pairs(
     seats = materialize(join_lookup(memberships, groups, group).drop(*group))
     set_aside = materialize(top_n(seats, ["member"], [F.desc("size"), "group_id"], min_shared - 1))
     proposing = seats.join(set_aside, ["member", "group_id"], "left_anti")
-    proposed = materialize(_meetings(proposing, tile_members))
+    signed = materialize(proposing.join(materialize(_signatures(seats, set_aside)), "member"))
+    proposed = materialize(_meetings(signed, min_shared, tile_members))
 
     both_ways = proposed.selectExpr("a", "b", "stack(2, a, b, b, a) AS (member, other)")
     met_aside = (
@@ -53,20 +56,51 @@ def overlapping_pairs(
     )
 
 
-def _meetings(seats: DataFrame, tile_members: int) -> DataFrame:
-    """Count the groups in which two members meet. Large groups are tiled over many tasks."""
+def _signatures(seats: DataFrame, set_aside: DataFrame) -> DataFrame:
+    """Give each member a ``signature`` with a bit per group, and the bits of those ``aside``."""
+    bit = f"pmod(hash(group_id), {64 * _SIGNATURE_WORDS})"
+    words = [
+        f"bit_or(IF(bit div 64 = {word}, shiftleft(1L, bit % 64), 0L))"
+        for word in range(_SIGNATURE_WORDS)
+    ]
+    signatures = (
+        seats.selectExpr("member", f"{bit} AS bit")
+        .groupBy("member")
+        .agg(F.expr(f"array({', '.join(words)}) AS signature"))
+    )
+    aside = set_aside.groupBy("member").agg(F.expr(f"collect_list({bit}) AS aside"))
+    return signatures.join(aside, "member", "left")
+
+
+def _meetings(seats: DataFrame, min_shared: int, tile_members: int) -> DataFrame:
+    """Count the groups in which two members meet. Large groups are tiled over many tasks.
+
+    All members order the groups alike, so the shared groups that are set aside all belong to one of
+    the two members' lists.
+    """
     lanes = f"ceil(size / {tile_members:d})"
     dealt = seats.selectExpr(
         "group_id",
-        "member",
+        "struct(member, signature, aside)",
         f"pmod(hash(member), {lanes}) AS own_lane",
         f"explode(sequence(0, {lanes} - 1)) AS other_lane",
     )
     rows = dealt.toDF("group_id", "a", "lane_of_a", "lane_of_b")
     columns = dealt.toDF("group_id", "b", "lane_of_b", "lane_of_a")
+
+    def possible(own: str, other: str) -> str:
+        bits = [f"{own}.aside[{place}]" for place in range(min_shared - 1)]
+        hits = [f"getbit({other}.signature[int({bit} div 64)], {bit} % 64)" for bit in bits]
+        return " + ".join(["0", *hits])
+
     return (
         rows.join(columns, ["group_id", "lane_of_a", "lane_of_b"])
-        .where("a < b")
-        .groupBy("a", "b")
-        .agg(F.expr("count(*) AS shared"))
+        .where("a.member < b.member")
+        .groupBy(F.expr("a.member AS a"), F.expr("b.member AS b"))
+        .agg(
+            F.expr("count(*) AS shared"),
+            F.expr(f"max(greatest({possible('a', 'b')}, {possible('b', 'a')})) AS possible"),
+        )
+        .where(f"shared + possible >= {min_shared:d}")
+        .drop("possible")
     )

@@ -1,4 +1,4 @@
-"""Random walks on a graph: where they spend their time, and where they end."""
+"""Random walks on a graph, and where they spend their time."""
 
 from __future__ import annotations
 
@@ -10,12 +10,10 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from footfall.functions.literals import literal_rows, literal_structs
+from footfall.functions.literals import literal_structs
 from footfall.operators.joins import find_hot_keys, join_lookup, join_salted
 from footfall.runtime import cached, checkpointed, materialize
 
-# A chain with up to this many distinct steps is a small dense matrix.
-SMALL_CHAIN_STEPS = 2_500
 # Nodes with more outgoing steps than this are spread over several tasks.
 HUB_STEPS = 1_000_000
 
@@ -42,35 +40,6 @@ def page_rank(nodes: DataFrame, edges: DataFrame, damping: float = 0.85) -> Data
     return visits.select("node", (F.col("value") / all_visits).alias("score"))
 
 
-def absorption_chances(steps: DataFrame, small_chain_steps: int = SMALL_CHAIN_STEPS) -> DataFrame:
-    """Give each ``source`` the ``chance`` that a walk from it reaches the goal.
-
-    A step leads to its ``target`` with probability ``share``; a null target is the goal, and with
-    the remaining probability the walk is lost. Every walk must be able to end. A chain that is
-    counted to be small is solved directly, and a larger one by ``propagate``.
-    """
-    small_chain = steps.take(small_chain_steps + 1)
-    if len(small_chain) > small_chain_steps:
-        at_once = steps.groupBy(F.expr("source AS node")).agg(
-            F.expr("sum(IF(target IS NULL, share, 0)) AS value")
-        )
-        backwards = steps.where("target IS NOT NULL").selectExpr(
-            "target AS source", "source AS target", "share"
-        )
-        return propagate(backwards, at_once, tolerance=1e-11).toDF("source", "chance")
-
-    index = {node: place for place, node in enumerate({step.source for step in small_chain})}
-    system, direct = np.eye(len(index)), np.zeros(len(index))
-    for step in small_chain:
-        if step.target is None:
-            direct[index[step.source]] = step.share
-        elif step.target in index:
-            system[index[step.source], index[step.target]] -= step.share
-    # Not ``solve``: OpenBLAS's threaded LU can hang in a process that has forked, as PySpark does.
-    chances = zip(index, np.linalg.lstsq(system, direct)[0].round(14).clip(0, 1).tolist())
-    return literal_rows(steps.sparkSession, {"source": "bigint", "chance": "double"}, chances)
-
-
 def propagate(
     steps: DataFrame, base: DataFrame, tolerance: float, hub_steps: int = HUB_STEPS
 ) -> DataFrame:

@@ -10,11 +10,13 @@ import numpy as np
 import pytest
 
 from footfall.functions.literals import literal_rows
+from footfall.operators import pairs
+from footfall.operators.absorption import absorption_chances
 from footfall.operators.actions import typed_actions
 from footfall.operators.components import with_components
 from footfall.operators.pairs import overlapping_pairs
 from footfall.operators.paths import frequent_paths
-from footfall.operators.walks import absorption_chances, propagate
+from footfall.operators.walks import propagate
 from footfall.plans.sessions.queries import page_payment_chance
 from footfall.plans.shop.queries import product_browse_rank
 from tests.compare import sql_rows
@@ -43,6 +45,22 @@ def test_crowds_that_met_only_twice_are_never_paired(spark):
     assert tuples(overlapping_pairs(crowds.union(couple), 3)) == [(0, 1, 3)]
 
 
+def test_chance_meetings_in_crowds_are_not_written_out(spark, monkeypatch):
+    dice, written, meetings = random.Random(4), [], pairs._meetings
+    groups = [dice.sample(range(3000), dice.randint(20, 60)) for _ in range(600)]
+    seats = [(group, member) for group, members in enumerate(groups) for member in members]
+    shared = Counter(pair for members in groups for pair in combinations(sorted(members), 2))
+
+    def counted_meetings(*arguments):
+        written.append((proposed := meetings(*arguments)).count())
+        return proposed
+
+    monkeypatch.setattr(pairs, "_meetings", counted_meetings)
+    found = overlapping_pairs(literal_rows(spark, ids("party", "member"), seats), 3)
+    assert tuples(found) == sorted((*pair, n) for pair, n in shared.items() if n >= 3)
+    assert written[0] < len(shared) / 50
+
+
 def test_components_of_a_long_chain_a_star_and_a_loner(spark):
     chain = random.Random(0).sample(range(-50, 250), 300)
     edges = [*pairwise(chain), *[(1099, leaf) for leaf in range(1000, 1100)], (2000, 2000)]
@@ -67,13 +85,13 @@ def test_propagation_spreads_hubs_without_changing_the_result(spark):
     assert dict(tuples(values)) == pytest.approx({0: 10, **dict.fromkeys(range(1, 10), 2)})
 
 
-@pytest.mark.parametrize("small_chain_steps", [0, 100])
-def test_chances_of_a_fair_gamble_rise_evenly(spark, small_chain_steps):
-    up = [(n, n + 1 if n < 9 else None, 0.5) for n in range(1, 10)]
-    down = [(n, n - 1, 0.5) for n in range(2, 10)]
+@pytest.mark.parametrize(("pages", "block_nodes"), [(9, 1000), (9, 2), (1260, 1000)])
+def test_chances_of_a_fair_gamble_rise_evenly(spark, pages, block_nodes):
+    up = [(n, n + 1 if n < pages else None, 0.5) for n in range(1, pages + 1)]
+    down = [(n, n - 1, 0.5) for n in range(1, pages + 1)]
     steps = literal_rows(spark, {**ids("source", "target"), "share": "double"}, up + down)
-    chances = dict(tuples(absorption_chances(steps, small_chain_steps)))
-    assert chances == pytest.approx({n: n / 10 for n in range(1, 10)}, abs=1e-9)
+    chances = dict(tuples(absorption_chances(steps, block_nodes)))
+    assert chances == pytest.approx({n: n / (pages + 1) for n in range(1, pages + 1)}, abs=1e-9)
 
 
 @pytest.fixture(params=["awkward", "sample"])
