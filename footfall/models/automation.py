@@ -61,7 +61,7 @@ def automation_scores(actions: DataFrame) -> DataFrame:
 
 def drop_automated(rows: DataFrame, scores: DataFrame) -> DataFrame:
     """Remove from the log, raw or typed, the sessions that ``automation_scores`` has flagged."""
-    flagged = scores.where("automated").select("session_id")
+    flagged = materialize(scores.where("automated").select("session_id"))
     kept = join_lookup(rows, flagged, ["session_id"], "left_anti")
     return kept.select(*rows.columns)
 

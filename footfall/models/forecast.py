@@ -11,12 +11,12 @@ from footfall.functions.clock import HOUR, slice_start
 from footfall.runtime import materialize
 
 
-def hourly_forecast(clicks: DataFrame, day: date, history_days: int = 28) -> DataFrame:
+def hourly_forecast(clicks: DataFrame, day: date) -> DataFrame:
     """Predict the 24 hours of ``day`` from the clicks that arrived before it, beside the outcome.
 
     All provinces follow one daily rhythm, so an hour's prediction is the province's share of the
-    traffic times that hour's median over the recent days. The median ignores one-off bursts, and
-    hours from before the feed began, which only stragglers fill, are left out.
+    traffic times that hour's median over all days. The median ignores one-off bursts. Hours from
+    before the feed began or after its last known message say nothing about that rhythm.
     """
     midnight = f"TIMESTAMP'{day} 00:00:00'"
     hours = materialize(
@@ -24,16 +24,12 @@ def hourly_forecast(clicks: DataFrame, day: date, history_days: int = 28) -> Dat
             F.expr("count(*) AS actual_clicks"),
             F.expr(f"count_if(arrival_time < {midnight}) AS known_clicks"),
             F.expr("min(arrival_time) AS first_arrival"),
+            F.expr(f"max(arrival_time) FILTER (WHERE arrival_time < {midnight}) AS last_arrival"),
         )
     )
     history = (
-        hours.selectExpr(
-            f"greatest(date_trunc('hour', min(first_arrival)),"
-            f" {midnight} - INTERVAL {history_days:d} DAYS) AS since"
-        )
-        .where(f"since < {midnight}")
-        .selectExpr(f"explode(sequence(since, {midnight}, INTERVAL 1 HOUR)) AS start")
-        .where(f"start < {midnight}")
+        hours.selectExpr("min(first_arrival) AS since", "max(last_arrival) AS till")
+        .selectExpr("explode(sequence(date_trunc('hour', since), till, INTERVAL 1 HOUR)) AS start")
         .join(hours, "start", "left")
     )
     rhythm = (
@@ -42,24 +38,20 @@ def hourly_forecast(clicks: DataFrame, day: date, history_days: int = 28) -> Dat
         .groupBy(F.expr("hour(start) AS hour"))
         .agg(F.expr("median(clicks) AS typical_clicks"))
     )
-    weights = history.groupBy("province").agg(F.expr("sum(known_clicks) AS recent_clicks"))
+    weights = hours.groupBy("province").agg(F.expr("sum(known_clicks) AS own_clicks"))
     outcome = hours.where(f"to_date(start) = DATE'{day}'").selectExpr(
         "province", "hour(start) AS hour", "actual_clicks"
     )
     return (
-        hours.where("known_clicks > 0")
-        .select("province")
-        .distinct()
-        .selectExpr("province", "explode(sequence(0, 23)) AS hour")
-        .join(weights, "province", "left")
+        weights.where("own_clicks > 0")
+        .selectExpr("*", "explode(sequence(0, 23)) AS hour")
         .join(rhythm, "hour", "left")
         .join(outcome, ["province", "hour"], "left")
-        .withColumn("all_recent_clicks", weights.agg(F.sum("recent_clicks")).scalar())
+        .withColumn("all_clicks", weights.agg(F.sum("own_clicks")).scalar())
         .selectExpr(
             "province",
             "hour",
             "coalesce(actual_clicks, 0) AS actual_clicks",
-            "coalesce(typical_clicks * try_divide(recent_clicks, all_recent_clicks), 0)"
-            " AS predicted_clicks",
+            "coalesce(typical_clicks * try_divide(own_clicks, all_clicks), 0) AS predicted_clicks",
         )
     )

@@ -1,94 +1,84 @@
-"""Recommending categories from what users with similar clicks have clicked.
+"""Recommending categories from what else their clickers have clicked (Deshpande and Karypis, 2004).
 
-The model is EASE (Steck, 2019): a ridge regression of each category on all the others, which has a
-closed form in the category-by-category product matrix. The executors sum that matrix over their
-users and later score them. Its size depends on the shop's categories, not on users or clicks.
+The model is a sparse table of each category's closest companions. It stays in DataFrames, so the
+number of categories is as free to grow as that of users.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
 from datetime import datetime
 
-import numpy as np
-import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from footfall.operators.actions import IS_CATEGORY_CLICK
+from footfall.operators.joins import join_lookup
+from footfall.operators.ranking import top_n
 from footfall.runtime import materialize
 
-# The model is a dense matrix of this many rows and columns at most, 32 MB.
-MAX_CATEGORIES = 2_000
-# The ridge penalty per user.
-_PENALTY = 0.015
-
-_Encoder = Callable[[pa.RecordBatch], np.ndarray]
+_COMPANIONS_PER_SLOT = 3
+_LANE_CATEGORIES = 64
+# Companions are discounted by this power of their popularity.
+_POPULARITY_DISCOUNT = 0.25
 
 
 def recommend_categories(actions: DataFrame, cutoff: datetime, n: int = 10) -> DataFrame:
-    """Give each user who clicked before ``cutoff`` the ``n`` best categories new to them."""
+    """Give each user who clicked before ``cutoff`` the ``n`` best categories new to them.
+
+    Where the companions of a user's categories run out, the most popular categories follow.
+    """
     tastes = materialize(
         actions.where(f"user_id IS NOT NULL AND {IS_CATEGORY_CLICK}")
         .where(F.col("action_time") < cutoff)
-        .select("user_id", "click_category_id")
+        .selectExpr("user_id", "click_category_id AS category_id")
         .distinct()
-        .groupBy("user_id")
-        .agg(F.expr("collect_list(click_category_id) AS clicked"))
     )
-    known = tastes.selectExpr("explode(clicked)").distinct().take(MAX_CATEGORIES + 1)
-    if len(known) > MAX_CATEGORIES:
-        raise ValueError(f"The recommender is made for at most {MAX_CATEGORIES} categories.")
-    categories = np.array(sorted(category for (category,) in known), dtype=np.int64)
-
-    def encode(batch: pa.RecordBatch) -> np.ndarray:
-        """One row per user, of length 1, so that heavy clickers do not outweigh the others."""
-        clicked = batch.column("clicked")
-        lengths = clicked.value_lengths().to_numpy()
-        matrix = np.zeros((batch.num_rows, len(categories)))
-        users = np.repeat(np.arange(batch.num_rows), lengths)
-        matrix[users, np.searchsorted(categories, clicked.flatten().to_numpy())] = 1
-        return matrix / np.sqrt(lengths)[:, None]
-
-    weights = _fit(tastes, encode, len(categories))
-
-    def recommend(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            matrix = encode(batch)
-            # Dropping the last digits lets equal scores tie, whatever order the sums were taken in.
-            scores = np.where(matrix > 0, -np.inf, (matrix @ weights).round(9))
-            best = np.argsort(-scores, axis=1, kind="stable")[:, :n]
-            users, slots = np.nonzero(np.isfinite(np.take_along_axis(scores, best, axis=1)))
-            yield pa.record_batch(
-                {
-                    "user_id": batch.column("user_id").take(users),
-                    "slot": (slots + 1).astype(np.int32),
-                    "category_id": categories[best[users, slots]],
-                }
-            )
-
-    return tastes.mapInArrow(recommend, "user_id bigint, slot int, category_id bigint")
-
+    users = materialize(tastes.groupBy("user_id").agg(F.expr("count(*) AS clicked")))
+    categories = materialize(tastes.groupBy("category_id").agg(F.expr("count(*) AS clickers")))
+
+    companions = materialize(_companions(tastes, users, categories, _COMPANIONS_PER_SLOT * n))
+    suggested = join_lookup(tastes.toDF("user_id", "known"), companions, ["known"])
+    place = F.row_number().over(Window.orderBy(F.desc("clickers"), "category_id"))
+    chart = materialize(categories.select("category_id", place.cast("bigint").alias("place")))
+    places = users.selectExpr("user_id", f"explode(sequence(1, clicked + {n:d})) AS place")
+    candidates = (
+        suggested.unionByName(join_lookup(places, chart, ["place"]), allowMissingColumns=True)
+        .unionByName(tastes.withColumn("is_known", F.lit(True)), allowMissingColumns=True)
+        .groupBy("user_id", "category_id")
+        .agg(
+            # Dropping the last digits lets equal scores tie, whatever order they were summed in.
+            F.expr("round(sum(weight), 9) AS score"),
+            F.expr("min(place) AS place"),
+            F.expr("count(is_known) = 0 AS is_new"),
+        )
+        .where("is_new")
+    )
+    order = [F.desc("score"), F.asc_nulls_last("place"), "category_id"]
+    return top_n(candidates, ["user_id"], order, n, "slot").select("user_id", "slot", "category_id")
 
-def _fit(tastes: DataFrame, encode: _Encoder, size: int) -> np.ndarray:
-    """Return how much having clicked each category (row) speaks for each other one (column)."""
 
-    def partial_products(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total = np.zeros((size, size))
-        for matrix in map(encode, batches):
-            total += matrix.T @ matrix
-        cells = np.flatnonzero(total)
-        yield pa.record_batch({"cell": cells, "product": total.ravel()[cells]})
+def _companions(tastes: DataFrame, users: DataFrame, categories: DataFrame, n: int) -> DataFrame:
+    """Weigh how much a ``known`` category speaks for others, heavy clickers counting less.
 
-    sums = (
-        tastes.mapInArrow(partial_products, "cell bigint, product double")
-        .groupBy("cell")
-        .agg(F.expr("sum(product) AS product"))
-        .toArrow()
+    The categories of a user who has very many are dealt into lanes and paired only within those,
+    so the pairs grow in proportion to the clicks.
+    """
+    seats = materialize(
+        join_lookup(tastes, users, ["user_id"])
+        .withColumn("lanes", F.expr(f"ceil(clicked / {_LANE_CATEGORIES})"))
+        .withColumn("lane", F.expr("pmod(xxhash64(user_id, category_id), lanes)"))
+    )
+    together = (
+        seats.selectExpr("user_id", "lane", "category_id AS known")
+        .join(seats, ["user_id", "lane"])
+        .where("known <> category_id")
+        .groupBy("known", "category_id")
+        .agg(F.expr("sum(1 / sqrt(clicked)) AS together"))
+    )
+    weight = f"round(together / known_clickers / pow(clickers, {_POPULARITY_DISCOUNT}), 12)"
+    weighted = (
+        together.join(categories.toDF("known", "known_clickers"), "known")
+        .join(categories, "category_id")
+        .selectExpr("known", "category_id", f"{weight} AS weight")
     )
-    products = np.zeros((size, size))
-    products.flat[sums["cell"].to_numpy()] = sums["product"].to_numpy()
-    users = products.trace()
-    # Not ``inv``: OpenBLAS's threaded LU can hang in a process that has forked, as PySpark does.
-    inverse = np.linalg.pinv(products + _PENALTY * users * np.eye(size), hermitian=True)
-    return np.eye(size) - inverse / inverse.diagonal()
+    return top_n(weighted, ["known"], [F.desc("weight"), "category_id"], n)

@@ -25,7 +25,7 @@ def _shortly_before(clicks: DataFrame, moments: DataFrame, reach_seconds: int) -
     own = slice_number("time", reach_seconds)
     slices = moments.select("user_id", F.explode(F.array(own, own - 1)).alias("_slice"))
     sliced = clicks.withColumn("_slice", slice_number("click_time", reach_seconds))
-    near = join_lookup(sliced, slices.distinct(), slices.columns, "left_semi")
+    near = join_lookup(sliced, materialize(slices.distinct()), slices.columns, "left_semi")
     return near.select(*clicks.columns)
 
 

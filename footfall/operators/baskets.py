@@ -88,7 +88,7 @@ def _extend(open_sets: DataFrame, frequent: DataFrame) -> DataFrame:
     """Grow each set by each frequent next category, keeping the larger ones as its new rest."""
     extensions = frequent.groupBy("chosen").agg(F.expr("collect_list(category) AS allowed"))
     return (
-        join_lookup(open_sets, extensions, ["chosen"])
+        join_lookup(open_sets, materialize(extensions), ["chosen"])
         .withColumn("rest", F.expr("sort_array(array_intersect(rest, allowed))"))
         .selectExpr("*", "posexplode(rest) AS (place, category)")
         .where("place + 1 < size(rest)")

@@ -19,13 +19,14 @@ from footfall.models.payment import payment_scores
 from footfall.models.recommendations import recommend_categories
 from footfall.models.similarity import product_neighbours
 from footfall.operators.actions import typed_actions
+from footfall.operators.clicks import parse_clicks
 from footfall.operators.ranking import top_n
 from footfall.operators.sessions import roll_up
 from footfall.plans.inputs import read_actions, read_clicks
 from footfall.plans.predictions import queries
 from footfall.sources.warehouse import FolderWarehouse
 from tests.compare import sql_rows
-from tests.rows import action, at, frame, tuples
+from tests.rows import action, at, click, frame, tuples
 
 CUTOFF = f"'{queries.CUTOFF:%Y-%m-%d}'"
 
@@ -115,6 +116,16 @@ def test_recommendations_stop_when_categories_run_out(spark):
     assert tuples(result) == [(2, 1, -7), (2, 2, 6)]
 
 
+def test_thousands_of_categories_get_recommendations(spark):
+    neighbours = spark.range(15_000).selectExpr("id div 3 AS user_id", "(user_id + id % 3) % 5000")
+    crawler = spark.range(5000).selectExpr("-1L", "id")
+    actions = neighbours.union(crawler).toDF("user_id", "click_category_id")
+    rows = tuples(recommend_categories(actions.withColumn("action_time", F.lit(at(0))), at(1), n=2))
+    assert {(user, category) for user, _, category in rows} == {
+        (user, (user + step) % 5000) for user in range(5000) for step in (-1, 3)
+    }
+
+
 def test_similar_products_share_a_category(spark, sample):
     qualifying = """
         SELECT click_product_id AS product, mode(click_category_id) FROM actions
@@ -170,6 +181,12 @@ def test_forecast_ignores_later_arrivals(spark, awkward_tables):
     assert scores_by_key(hourly_forecast(known, day)) == scores_by_key(hourly_forecast(clicks, day))
 
 
+def test_forecast_learns_from_clicks_of_any_age(spark):
+    steady = frame(spark, "ad_click_log", [click(at(1200 * n), 1, 1) for n in range(720)])
+    forecast = hourly_forecast(parse_clicks(steady), at(60 * 86_400).date())
+    assert tuples(forecast, "predicted_clicks") == [(3,)] * 24
+
+
 def test_planted_crawlers_are_flagged_and_people_are_not(spark, sample_data):
     dice = random.Random(3)
     # Two made-up crawlers: one reloads a page every second, one sweeps pages at a steady pace.
