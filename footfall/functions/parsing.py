@@ -14,6 +14,7 @@ DATE_FORM = r"(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}"
 TIME_FORM = DATE_FORM + r" (?:[01]?[0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9]"
 
 _STANDARD_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+_UP_TO_NEXT_NUMBER = r'\G((?:[^"0-9-]++|"(?:[^"\\]++|\\.)*+")*+)([-+.0-9eE]++)'
 
 
 def has_form(text: str, form: str) -> Column:
@@ -54,10 +55,20 @@ def comma_joined(values: str) -> Column:
     return F.expr(f"array_join(CAST({values} AS array<string>), ',')")
 
 
-def json_object(text: str, schema: str) -> Column:
-    """Read text that is one standard JSON object with nothing after it."""
-    is_one_value = F.expr(f"json_array_length('[' || {text} || ']') = 1")
-    return F.when(is_one_value, F.from_json(F.expr(text), schema, _STANDARD_JSON))
+def json_object(text: str, schema: str, numbers_as_text: bool = False) -> Column:
+    """Read text that is one standard JSON object with nothing after it.
+
+    With ``numbers_as_text`` a number reads exactly as it is written, not as its value would be.
+    """
+    # A stray bracket in the text would end both arrays early, and then their lengths are equal.
+    is_one_value = F.expr(
+        f"json_array_length('[' || {text} || ']') = 1"
+        f" AND json_array_length('[' || {text} || ',0]') = 2"
+    )
+    content = F.expr(text)
+    if numbers_as_text:
+        content = F.regexp_replace(content, _UP_TO_NEXT_NUMBER, '$1"$2"')
+    return F.when(is_one_value, F.from_json(content, schema, _STANDARD_JSON))
 
 
 def _pieces(text: str) -> str:

@@ -80,7 +80,7 @@ def decode_tasks(stored: DataFrame) -> DataFrame:
     empty one leaves the parameter unset. A task can run if both dates are real and its ages,
     categories and pages are ids. Tasks that cannot run have null in every parameter.
     """
-    values = json_object("task_param", "map<string, array<string>>")
+    values = json_object("task_param", "map<string, array<string>>", numbers_as_text=True)
     first_elements = [
         f"nullif(get(json['{key}'], 0), '') AS {name}" for key, name in PARAMETERS.items()
     ]

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import json
+import os
 from datetime import date
 from types import SimpleNamespace
 
@@ -13,9 +14,9 @@ from footfall.operators.clicks import parse_clicks
 from footfall.plans.shop.queries import category_ranking
 from footfall.plans.streams.queries import stream_top_categories
 from footfall.runtime import CHECKPOINT_SETTING, materialize, run_together, shared_folder
-from footfall.sources.feeds import Replay, broker_messages
+from footfall.sources.feeds import Replay, broker_messages, broker_options, line_files
 from footfall.sources.schemas import MESSAGE_FIELDS, USER_FIELDS
-from footfall.sources.tasks import Task, find_task
+from footfall.sources.tasks import Task, decode_tasks, find_task
 from footfall.sources.warehouse import CatalogWarehouse, FolderWarehouse
 from footfall.streaming.runner import Schedule, for_each_delivery, wait_for
 from tests.rows import action, at, click, frame, tuples, write_tables
@@ -39,6 +40,44 @@ def test_task_parameters_become_typed_values(spark):
     )
 
 
+def test_task_json_is_read_strictly_and_numbers_as_written(spark):
+    dates = '"startDate": ["2024-01-01"], "endDate": ["2024-01-01"]'
+    # The endings are made-up damage.
+    texts = [f"{{{dates}}}{ending}" for ending in ("]", "] junk", ",0]", "{}", " x")]
+    numbers = ["1.50", "1e3", "-0", r'"a\" 1.0"', "01", "true"]
+    texts += [f'{{"sex": [{number}, 2], {dates}}}' for number in numbers]
+    rows = [{"task_id": number, "task_param": text} for number, text in enumerate(texts)]
+    stored = frame(spark, "analysis_task", rows)
+    decoded = tuples(decode_tasks(stored), "task_id", "runnable", "sex")
+    expected = [None] * 5 + ["1.50", "1e3", "-0", 'a" 1.0', None, "true"]
+    assert [row[1:] for row in decoded] == [(text is not None, text) for text in expected]
+
+
+def test_broker_is_read_from_the_start_at_a_bounded_pace():
+    options = broker_options("a:1,b:2", ["x", "y"], {"kafka.group.id": "ads"})
+    assert int(options.pop("maxOffsetsPerTrigger")) > 0
+    assert options == {
+        "kafka.bootstrap.servers": "a:1,b:2",
+        "kafka.group.id": "ads",
+        "startingOffsets": "earliest",
+        "subscribe": "x,y",
+    }
+
+
+def test_folder_backlog_comes_in_several_deliveries(spark, tmp_path):
+    (tmp_path / "in").mkdir()
+    for second, name in enumerate("cab", start=1):
+        (tmp_path / "in" / name).write_text(name)
+        os.utime(tmp_path / "in" / name, (10**8 * second, 10**8 * second))
+    feed, deliveries = line_files(spark, str(tmp_path / "in"), files=2), []
+
+    def note(batch, load):
+        deliveries.append(tuples(batch, "value"))
+
+    wait_for(for_each_delivery(feed, note, Schedule(str(tmp_path), None), "noted"))
+    assert deliveries == [[("a",), ("c",)], [("b",)]]
+
+
 def test_broker_records_become_messages_with_distinct_ids(spark):
     places = [("a", 0, 1), ("a", 1, 0), ("a", 1, 1), ("b", 0, 1), ("b", 9999, 2**40)]
     fields = {"topic": "string", "partition": "int", "offset": "bigint"}
