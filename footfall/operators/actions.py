@@ -30,6 +30,8 @@ IS_CATEGORY_CLICK = "click_category_id IS NOT NULL"
 IS_ORDER = "size(order_category_ids) > 0"
 IS_PAYMENT = "size(pay_category_ids) > 0"
 
+_LISTED_VALUES = 100
+
 
 def _faults() -> dict[str, Column]:
     """What can be wrong with a row of the log, in the order in which it is reported."""
@@ -72,6 +74,26 @@ def rejected_rows(log: DataFrame) -> DataFrame:
     return log.where(_is_invalid()).withColumn("reason", first_fault())
 
 
+def with_reason(log: DataFrame) -> DataFrame:
+    """Add the ``reason`` why a row is not a valid action, which is null if it is one."""
+    return log.withColumn("reason", F.when(_is_invalid(), first_fault()))
+
+
+def undated_rows(log: DataFrame) -> DataFrame:
+    """Keep the rows without a real date, with their ``reason``, from anywhere in the log.
+
+    No scan can prune by the form of a text. So the date column is read on its own first, and if it
+    has few faulty values, these are added to the filter to skip the files and pages without them.
+    """
+    undated = log.where(_faults()["bad_date"])
+    values = log.select("date").distinct().select("date", _faults()["bad_date"].alias("is_bad"))
+    worst = values.orderBy(F.desc("is_bad")).take(_LISTED_VALUES + 1)
+    faulty = [value for value, is_bad in worst if is_bad]
+    if len(faulty) <= _LISTED_VALUES:
+        undated = undated.where(reduce(or_, map(F.col("date").eqNullSafe, faulty), F.lit(False)))
+    return undated.withColumn("reason", F.lit("bad_date"))
+
+
 def typed_actions(log: DataFrame) -> DataFrame:
     """Keep the valid actions, typed."""
     return with_types(valid_rows(log))

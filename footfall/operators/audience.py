@@ -1,7 +1,7 @@
 """Choosing each task's audience: the sessions in its date range that pass its six filters.
 
-All tasks are served by one scan of the log and one shuffle. A filter that a task leaves unset
-passes every session; one that is set fails on a missing value. Matching is exact.
+All tasks share one scan of the log and one roll-up of its actions. A filter that a task leaves
+unset passes every session; one that is set fails on a missing value. Matching is exact.
 """
 
 from __future__ import annotations
@@ -13,6 +13,7 @@ from datetime import date
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from footfall.functions.clock import seconds_between
 from footfall.functions.literals import literal_structs
 from footfall.operators.actions import is_filed_between, valid_rows, with_types
 from footfall.operators.joins import join_lookup
@@ -37,12 +38,10 @@ USER_FILTERS = {
     "pass_city": "task.cities IS NULL OR array_contains(task.cities, city)",
     "pass_sex": "task.sex IS NULL OR task.sex = sex",
 }
-# Filters that a session passes if any one of its actions does.
+# Filters that a session passes if any of its actions has one of the task's values in a column.
 ACTION_FILTERS = {
-    "pass_keyword": "task.keywords IS NULL OR array_contains(task.keywords, search_keyword)",
-    "pass_category": (
-        "task.category_ids IS NULL OR array_contains(task.category_ids, click_category_id)"
-    ),
+    "pass_keyword": ("search_keyword", "keywords"),
+    "pass_category": ("click_category_id", "category_ids"),
 }
 _PASSES = [*USER_FILTERS, *ACTION_FILTERS]
 _IS_ELIGIBLE = " AND ".join(["known", *_PASSES])
@@ -53,17 +52,19 @@ class Audience:
 
     ``raw_actions`` and ``actions`` are the valid rows, as stored and typed, in the span of dates
     that the tasks cover. ``sessions`` has a row for each task and session whose user is known and
-    that passes all six filters.
+    that passes all six filters. If ``is_valid``, the log is known to hold only valid rows.
     """
 
-    def __init__(self, log: DataFrame, users: DataFrame, tasks: Sequence[Task]) -> None:
+    def __init__(
+        self, log: DataFrame, users: DataFrame, tasks: Sequence[Task], is_valid: bool = False
+    ) -> None:
         self.tasks = list(tasks)
         self._parameters = literal_structs(TASK_TYPES, map(astuple, tasks))
         first = min((task.start_date for task in tasks), default=date.max)
         last = max((task.end_date for task in tasks), default=date.min)
         self._log = log.where(is_filed_between(first, last))
 
-        self.raw_actions = valid_rows(self._log)
+        self.raw_actions = self._log if is_valid else valid_rows(self._log)
         self.actions = with_types(self.raw_actions)
         self._screened = self._screen(self._task_sessions(), users)
         self.sessions = self._screened.where(_IS_ELIGIBLE).drop("known", *_PASSES)
@@ -108,16 +109,33 @@ class Audience:
     def _task_sessions(self) -> DataFrame:
         """Roll up each task's sessions from the actions filed within its dates.
 
-        ``first_date`` and ``last_date`` tell which of a session's actions belong to the task, since
-        the range can cut a session short.
+        Actions are first summed up per session and date, with a flag for each filter that some task
+        sets, and only those sums are repeated per task. ``first_date`` and ``last_date`` tell which
+        of a session's actions belong to the task, since the range can cut a session short.
         """
-        by_task = self._for_each_task(self.actions)
-        return roll_up(
-            by_task.where("date BETWEEN task.start_date AND task.end_date"),
-            F.expr("min(date) AS first_date"),
-            F.expr("max(date) AS last_date"),
-            *[F.expr(f"bool_or({test}) AS {name}") for name, test in ACTION_FILTERS.items()],
-            within=["task_id"],
+        flags, passes = [], []
+        for name, (column, parameter) in ACTION_FILTERS.items():
+            cases = [f"task.{parameter} IS NULL"]
+            for task in self.tasks:
+                if (values := getattr(task, parameter)) is not None:
+                    cases.append(f"task_id = {task.task_id:d}L AND flag_{len(flags)}")
+                    flags.append(F.bool_or(F.col(column).isin(values)).alias(f"flag_{len(flags)}"))
+            passes.append(F.expr(f"bool_or({' OR '.join(cases)}) AS {name}"))
+        days = roll_up(self.actions, *flags, within=["date"]).repartition("session_id")
+        return (
+            self._for_each_task(days)
+            .where("date BETWEEN task.start_date AND task.end_date")
+            .groupBy("task_id", "session_id")
+            .agg(
+                F.expr("min(user_id) AS user_id"),
+                F.expr("min(start_time) AS start_time"),
+                F.expr("max(end_time) AS end_time"),
+                seconds_between("min(start_time)", "max(end_time)").alias("visit_length"),
+                F.expr("sum(step_length) AS step_length"),
+                F.expr("min(date) AS first_date"),
+                F.expr("max(date) AS last_date"),
+                *passes,
+            )
         )
 
     def _screen(self, sessions: DataFrame, users: DataFrame) -> DataFrame:

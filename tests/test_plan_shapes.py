@@ -9,11 +9,13 @@ import pytest
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from footfall.jobs.session_analysis import run_task
 from footfall.operators.audience import Audience
 from footfall.operators.joins import join_lookup
 from footfall.operators.sequences import with_previous
 from footfall.plans.catalog import all_queries
 from footfall.runtime import prepare
+from footfall.sinks.parquet import ParquetStore
 from footfall.sources.tasks import Task
 from footfall.sources.warehouse import FolderWarehouse
 from tests.rows import tuples
@@ -87,6 +89,33 @@ def test_task_dates_and_columns_reach_the_scan(cluster_like, awkward_tables):
     assert "city_id" not in plan and "username" not in plan
 
 
+def test_tasks_are_applied_to_daily_sums_and_not_to_actions(spark, awkward_tables):
+    plan = executed_plan(QUERIES["task_eligible_sessions"](spark, awkward_tables))
+    up_to_the_log = re.split(r"FileScan parquet \[[^]]*session_id#", plan)[0]
+    before_the_first_shuffle = up_to_the_log.rpartition("Exchange hashpartitioning(date#")[2]
+    assert "HashAggregate" in before_the_first_shuffle
+    assert "Generate" not in before_the_first_shuffle
+
+
+def test_analysis_reads_its_dates_once_and_only_faulty_ones_besides(
+    cluster_like, awkward_tables, tmp_path, monkeypatch
+):
+    store, scans = ParquetStore(cluster_like, str(tmp_path)), []
+    overwrite = store.overwrite
+
+    def noted_overwrite(table, rows, partitions):
+        leaves = rows._jdf.queryExecution().sparkPlan().collectLeaves().iterator()
+        while leaves.hasNext():
+            scans.extend(re.findall(r"(?s)^FileScan.*city_id#.*", leaves.next().toString()))
+        overwrite(table, rows, partitions)
+
+    monkeypatch.setattr(store, "overwrite", noted_overwrite)
+    task = Task(1, date(2024, 3, 7), date(2024, 3, 8))
+    run_task(task, FolderWarehouse(cluster_like, awkward_tables), store)
+    # All else comes from the one cached scan.
+    assert len(scans) == 1 and "PushedFilters: [Or(" in scans[0]
+
+
 def test_top_n_is_cut_before_the_shuffle(spark, awkward_tables):
     plan = executed_plan(QUERIES["click_abuse_report"](spark, awkward_tables))
     assert re.search(r"WindowGroupLimit .*, 101, Partial", plan)
