@@ -11,7 +11,8 @@ class Files:
     """The Hadoop file system that holds ``location``: local disk, HDFS or an object store."""
 
     def __init__(self, spark: SparkSession, location: str) -> None:
-        self._path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
+        self._jvm = spark._jvm
+        self._path = getattr(self._jvm, "org.apache.hadoop.fs.Path")
         self._system = self._path(location).getFileSystem(spark._jsc.hadoopConfiguration())
 
     def uri(self, path: str) -> str:
@@ -27,10 +28,13 @@ class Files:
         return self._system.isFile(self._path(path))
 
     def names(self, folder: str) -> list[str]:
-        """List the entries of a folder; a missing folder has none."""
+        """List the entries of a folder with a few calls, however many; a missing one has none."""
         if not self.exists(folder):
             return []
-        return [entry.getPath().getName() for entry in self._system.listStatus(self._path(folder))]
+        entries = self._system.listStatus(self._path(folder))
+        paths = getattr(self._jvm, "org.apache.hadoop.fs.FileUtil").stat2Paths(entries)
+        listing = getattr(self._jvm, "org.apache.commons.lang3.ArrayUtils").toString(paths)
+        return f",{listing[1:-1]}".split(f",{paths[0].getParent()}/")[1:] if len(paths) else []
 
     def make_folder(self, folder: str) -> None:
         """Create a folder and its parents."""
@@ -43,24 +47,36 @@ class Files:
         self.make_folder(folder)
         self._system.deleteOnExit(self._path(folder))
 
+    def remove_own(self, folder: str) -> None:
+        """Remove a folder that the caller itself has created in this run."""
+        self._system.delete(self._path(folder), True)
+
     def move(self, source: str, target: str) -> None:
-        """Rename a file or folder to a name that is not taken."""
-        if self.exists(target) or not self._system.rename(self._path(source), self._path(target)):
+        """Rename a folder to a name that is not taken. Of two that race for it, one fails.
+
+        No file system renames a folder onto a full one: it refuses, or moves it inside.
+        """
+        inside = f"{target}/{source.rpartition('/')[2]}"
+        if (
+            self.exists(target)
+            or not self._system.rename(self._path(source), self._path(target))
+            or self.exists(inside)
+        ):
             problem = FileExistsError if self.exists(target) else OSError
             raise problem(f"Could not move {source} to {target}.")
 
     def read_text(self, path: str) -> str:
-        """Read a small UTF-8 file."""
-        stream = self._system.open(self._path(path))
+        """Read what ``publish_text`` has written."""
+        stream = self._system.open(self._path(f"{path}/content"))
         try:
             return bytes(stream.readAllBytes()).decode()
         finally:
             stream.close()
 
     def publish_text(self, folder: str, name: str, text: str) -> None:
-        """Create a small UTF-8 file so that readers see all of it or none of it."""
+        """Store a short text under a new name, so that readers see all of it or none of it."""
         draft = f"{folder}/_draft-{uuid.uuid4().hex}"
-        stream = self._system.create(self._path(draft), False)
+        stream = self._system.create(self._path(f"{draft}/content"), False)
         try:
             stream.write(text.encode())
         finally:

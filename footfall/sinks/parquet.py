@@ -6,13 +6,14 @@ reader never sees half of a write. A write costs as much as its own rows: the lo
 a ``groupBy`` when read, and a partition's newest folders are merged once it has gathered many.
 
     <root>/<table>/load-<id>/part=<value>/*.parquet
-    <root>/<table>/_versions/<number>.json
+    <root>/<table>/_versions/<number>/content
 """
 
 from __future__ import annotations
 
 import json
 import uuid
+from collections import defaultdict
 from collections.abc import Collection, Iterable
 from contextlib import suppress
 from dataclasses import asdict, dataclass, field
@@ -43,6 +44,9 @@ class _Version:
     def includes(self, load: Load) -> bool:
         return self.loads.get(load.source, -1) >= load.number
 
+    def load_folders(self) -> set[str]:
+        return {folder.partition("/")[0] for group in self.folders.values() for folder in group}
+
     def folders_of(self, partitions: Collection[object] | None) -> list[_Folders]:
         wanted = self.folders if partitions is None else {str(value) for value in partitions}
         return [folders for name, folders in self.folders.items() if name in wanted]
@@ -53,14 +57,20 @@ class ParquetStore(Store):
 
     Several jobs may overwrite partitions of a table at once. Of two that merge loads into the same
     table at once, the slower one fails and can simply be run again.
+
+    A reader can rely on the last ``keep_versions`` versions of a table. Before those, the store
+    removes what it has written itself and no longer needs. It leaves the files of other runs alone.
     """
 
-    def __init__(self, spark: SparkSession, root: str, compact_after: int = 16) -> None:
+    def __init__(
+        self, spark: SparkSession, root: str, compact_after: int = 16, keep_versions: int = 200
+    ) -> None:
         super().__init__(spark)
         self.root = str(root).rstrip("/")
-        self._compact_after = compact_after
+        self._compact_after, self._keep_versions = compact_after, keep_versions
         self._files = Files(spark, self.root)
-        self._latest: dict[str, int] = {}
+        # Per table, the folders that this object has published, and the last version to use each.
+        self._own: defaultdict[str, dict[str, int]] = defaultdict(dict)
 
     @classmethod
     def new(cls, spark: SparkSession) -> ParquetStore:
@@ -100,16 +110,15 @@ class ParquetStore(Store):
                 version.folders.pop(name, None)
             version.folders |= {name: {folder: 1} for name, folder in saved.items()}
             with suppress(FileExistsError):
-                return self._publish(table, version)
+                return self._publish(table, version, saved)
 
     def unused_folders(self, table: Table) -> list[str]:
         """List the load folders that the table no longer refers to.
 
-        The store deletes nothing, since it cannot know who still reads an older version. Ask while
-        no job writes to the table, because a load in progress is not referred to yet.
+        These include what earlier runs have left behind. Ask while no job writes to the table,
+        because a load in progress is not referred to yet.
         """
-        groups = self._current(table).folders_of(None)
-        used = {folder.partition("/")[0] for folders in groups for folder in folders}
+        used = self._current(table).load_folders()
         home = f"{self.root}/{table.name}"
         loads = [name for name in self._files.names(home) if name.startswith("load-")]
         return sorted(f"{home}/{name}" for name in loads if name not in used)
@@ -127,7 +136,7 @@ class ParquetStore(Store):
         for name, folder in saved.items():
             version.folders.setdefault(name, {})[folder] = 1
         version.loads[load.source] = load.number
-        self._publish(table, version)
+        self._publish(table, version, saved)
         self._compact(table, version)
 
     def _compact(self, table: Table, version: _Version) -> None:
@@ -139,13 +148,12 @@ class ParquetStore(Store):
         }
         if not due:
             return
-        by_partition = [table.partition] if table.partition else []
         merged = _combine_loads(table, self._scan(table, due.values()))
-        saved = self._save(table, merged.hint("rebalance", *by_partition), version)
+        saved = self._save(table, merged if table.partition else merged.hint("rebalance"), version)
         for name, tier in due.items():
             loads = sum(version.folders[name].pop(folder) for folder in tier)
             version.folders[name][saved[name]] = loads
-        self._publish(table, version)
+        self._publish(table, version, saved)
 
     def _missing(self, table: Table, rows: DataFrame) -> DataFrame:
         """Drop the rows whose key is stored, looking only at the partitions that they touch."""
@@ -168,28 +176,38 @@ class ParquetStore(Store):
         if table.partition is None:
             rows.write.parquet(path)
             return {_WHOLE_TABLE: folder}
-        rows.withColumn("part", F.col(table.partition)).write.partitionBy("part").parquet(path)
+        balanced = rows.withColumn("part", F.col(table.partition)).hint("rebalance", "part")
+        balanced.write.partitionBy("part").parquet(path)
         parts = [name for name in self._files.names(path) if name.startswith("part=")]
+        if not parts:
+            self._files.remove_own(path)
         return {name.removeprefix("part="): f"{folder}/{name}" for name in parts}
 
+    def _latest_number(self, table: Table) -> int:
+        names = self._files.names(f"{self.root}/{table.name}/_versions")
+        return max((int(name) for name in names if name.isdigit()), default=0)
+
     def _current(self, table: Table) -> _Version:
-        home = f"{self.root}/{table.name}/_versions"
-        number = self._latest.get(table.name)
-        if number is None:
-            names = [name for name in self._files.names(home) if name.endswith(".json")]
-            number = max((int(name.removesuffix(".json")) for name in names), default=0)
-        while self._files.exists(f"{home}/{number + 1}.json"):
-            number += 1
-        self._latest[table.name] = number
-        if number == 0:
+        if not (number := self._latest_number(table)):
             return _Version()
-        return _Version(**json.loads(self._files.read_text(f"{home}/{number}.json")))
+        text = self._files.read_text(f"{self.root}/{table.name}/_versions/{number}")
+        return _Version(**json.loads(text))
 
-    def _publish(self, table: Table, version: _Version) -> None:
+    def _publish(self, table: Table, version: _Version, saved: dict[str, str]) -> None:
         """Make a version current. This fails if another writer has published in the meantime."""
+        if self._latest_number(table) != version.number:
+            raise FileExistsError(f"Another writer has changed {table.name}.")
         version.number += 1
-        home = f"{self.root}/{table.name}/_versions"
-        self._files.publish_text(home, f"{version.number}.json", json.dumps(asdict(version)))
+        home, own = f"{self.root}/{table.name}", self._own[table.name]
+        text = json.dumps(asdict(version))
+        self._files.publish_text(f"{home}/_versions", str(version.number), text)
+
+        new = {f"_versions/{version.number}", *(path.partition("/")[0] for path in saved.values())}
+        own.update(dict.fromkeys(new | own.keys() & version.load_folders(), version.number))
+        for folder, last_used in list(own.items()):
+            if last_used <= version.number - self._keep_versions:
+                self._files.remove_own(f"{home}/{folder}")
+                del own[folder]
 
 
 def _newest_tier(folders: _Folders) -> _Folders:

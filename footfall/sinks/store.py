@@ -2,10 +2,11 @@
 
 from __future__ import annotations
 
+import logging
 import uuid
 from abc import ABC, abstractmethod
 from collections.abc import Collection, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 from enum import Enum
 from functools import partial
 
@@ -13,6 +14,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from footfall.runtime import run_together
 
+_LOG = logging.getLogger(__name__)
+
 
 class Mode(Enum):
     """What writing does to the rows that a table already holds."""
@@ -29,7 +32,8 @@ class Table:
     """A result table: its columns, its write mode and the key that the mode matches on.
 
     ``partition`` names a date or id column by which reads can be narrowed. Rows with the same key
-    must agree in it. Key columns are never null.
+    must agree in it. Key columns are never null. ``labels`` are the names that some columns go by
+    in a database.
     """
 
     name: str
@@ -37,6 +41,7 @@ class Table:
     mode: Mode = Mode.APPEND
     keys: tuple[str, ...] = ()
     partition: str | None = None
+    labels: dict[str, str] = field(default_factory=dict)
 
     @property
     def values(self) -> list[str]:
@@ -117,6 +122,7 @@ class Store(ABC):
         For the two upsert modes, ``rows`` must hold each key once.
         """
         if self.has_load(table, load):
+            _LOG.warning("Skipped: %s already has %s.", table.name, load)
             return
         rows = table.conform(rows)
         if table.mode is Mode.INSERT_MISSING:

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from dataclasses import replace
+
 from footfall.functions.buckets import BUCKET_COLUMNS
 from footfall.sinks.store import Mode, Table
 from footfall.sources.schemas import ACTION_FIELDS, AD_STAT_FIELDS, USER_COUNT_FIELDS
@@ -24,8 +26,11 @@ TREND_FIELDS = {
     **counts("ad_id", "click_count"),
 }
 
-SESSION_AGGR_STAT = _per_task(
-    "session_aggr_stat", {"session_count": "bigint", **dict.fromkeys(BUCKET_COLUMNS, "double")}
+SESSION_AGGR_STAT = Table(
+    "session_aggr_stat",
+    counts("task_id", "session_count") | dict.fromkeys(BUCKET_COLUMNS, "double"),
+    partition="task_id",
+    labels={column: column.partition("_")[2] for column in BUCKET_COLUMNS},
 )
 SESSION_RANDOM_EXTRACT = _per_task(
     "session_random_extract",
@@ -92,6 +97,8 @@ AD_PROVINCE_TOP3 = Table(
     keys=("date", "province"),
     partition="date",
 )
+# The job's own top ads, from which it continues. The published ones may start with foreign rows.
+AD_LEADING_ADS = replace(AD_PROVINCE_TOP3, name="ad_leading_ads")
 AD_CLICK_TREND = Table(
     "ad_click_trend",
     TREND_FIELDS,
@@ -106,3 +113,12 @@ AD_LINE_QUARANTINE = Table(
     "ad_line_quarantine",
     {"message_id": "bigint", "value": "string", "field_count": "int", "reason": "string"},
 )
+
+SESSION_REPORTS = (
+    SESSION_AGGR_STAT,
+    SESSION_RANDOM_EXTRACT,
+    SESSION_DETAIL,
+    TOP10_CATEGORY,
+    TOP10_CATEGORY_SESSION,
+)
+AD_REPORTS = (AD_BLACKLIST, AD_USER_CLICK_COUNT, AD_STAT, AD_PROVINCE_TOP3, AD_CLICK_TREND)

@@ -10,6 +10,7 @@ from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
+from footfall.files import Files
 from footfall.functions.literals import literal_rows
 from footfall.sinks.jdbc import JdbcStore
 from footfall.sinks.parquet import ParquetStore
@@ -108,7 +109,7 @@ def test_two_writers_of_one_load_count_it_once(open_store, rows, monkeypatch):
 def test_database_error_rolls_the_whole_write_back(spark, rows):
     store, totals = JdbcStore(spark, in_memory_database()), table(Mode.UPSERT_REPLACE)
     store.write(totals, rows(FIRST), Load("first"))
-    store._execute(['ALTER TABLE totals ADD CONSTRAINT small CHECK ("n" < 50)'])
+    store.execute(['ALTER TABLE totals ADD CONSTRAINT small CHECK ("n" < 50)'])
     with pytest.raises(Py4JJavaError, match="SMALL"):
         store.write(totals, rows(SECOND), Load("second"))
     assert tuples(store.read(totals)) == FIRST
@@ -120,9 +121,9 @@ def test_rows_staged_twice_by_a_repeated_task_count_once(spark, rows, monkeypatc
     store.write(totals, rows(FIRST), Load("first"))
     create = store._create
 
-    def create_doubled(name, spec, staged):
+    def create_doubled(name, staged, *layout):
         monkeypatch.undo()
-        create(name, spec, staged.union(staged))
+        create(name, staged.union(staged), *layout)
 
     monkeypatch.setattr(store, "_create", create_doubled)
     store.write(totals, rows(FIRST), Load("second"))
@@ -156,10 +157,48 @@ def test_database_list_may_be_extended_by_plain_inserts(spark, rows):
     store, listed = JdbcStore(spark, in_memory_database()), table(Mode.INSERT_MISSING)
     store.write(listed, rows(FIRST[:1]), Load("first"))
     insert = 'INSERT INTO totals ("day", "place")'
-    store._execute([f"{insert} VALUES ('d1', 'a'), ('d1', 'z'), ('d1', 'z')"])
+    store.execute([f"{insert} VALUES ('d1', 'a'), ('d1', 'z'), ('d1', 'z')"])
     assert tuples(store.read(listed), "place") == [("a",), ("z",)]
 
 
+@pytest.mark.parametrize(
+    ("mode", "more_columns"), [(Mode.INSERT_MISSING, ""), (Mode.UPSERT_ADD, ", n INT")]
+)
+def test_existing_database_table_keeps_its_own_columns(spark, rows, mode, more_columns):
+    store, totals = JdbcStore(spark, in_memory_database(), connections=2), table(mode)
+    store.execute([f"CREATE TABLE totals (place VARCHAR(9), day VARCHAR(9){more_columns})"])
+    columns = spark.read.jdbc(store.url, "totals").columns
+    store.write(totals, rows(FIRST), Load("first"))
+    store.write(totals, rows(SECOND), Load("second"))
+    shared = [("d1", "a", n) for n in SHARED_KEY[mode]]
+    assert tuples(store.read(totals)) == sorted(shared + FIRST[1:] + SECOND[1:])
+    assert spark.read.jdbc(store.url, "totals").columns == columns
+
+
+def test_parquet_files_stay_bounded_over_many_deliveries(spark, tmp_path, rows):
+    store = ParquetStore(spark, str(tmp_path), compact_after=4, keep_versions=3)
+    totals, sizes = table(Mode.UPSERT_ADD), []
+    for number in range(50):
+        store.write(totals, rows(FIRST[:1]), Load("stream", number))
+        sizes.append(len([*tmp_path.rglob("*.parquet"), *tmp_path.rglob("content")]))
+    assert max(sizes) <= 10
+    assert tuples(store.read(totals)) == [("d1", "a", 50)]
+
+
+def test_of_two_publishers_that_both_saw_a_free_name_one_fails(spark, tmp_path, monkeypatch):
+    files = Files(spark, str(tmp_path))
+    files.publish_text(str(tmp_path), "1", "faster")
+
+    def looks_free(path):
+        monkeypatch.undo()
+        return False
+
+    monkeypatch.setattr(files, "exists", looks_free)
+    with pytest.raises(FileExistsError):
+        files.publish_text(str(tmp_path), "1", "slower")
+    assert files.read_text(f"{tmp_path}/1") == "faster"
+
+
 def test_parquet_overwrite_refuses_rows_of_other_partitions(store, rows):
     with pytest.raises(ValueError, match="outside"):
         store.overwrite(table(Mode.APPEND), rows(FIRST), ["d1"])
