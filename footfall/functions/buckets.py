@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from dataclasses import dataclass
+from itertools import pairwise
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -29,6 +30,22 @@ class Buckets:
         cases = " ".join(f"WHEN {self.column} <= {top} THEN '{name}'" for name, top in self.bounded)
         return F.expr(f"CASE {cases} ELSE '{self.rest}' END AS {self.measure}_bucket")
 
+    def reached(self) -> Column:
+        """List the ranges up to a session's own as ``measure``, ``bucket`` and ``previous``."""
+        lowest = [-1, *(top for _, top in self.bounded)]
+        steps = [
+            F.when(
+                F.col(self.column) > bound,
+                F.struct(
+                    F.lit(self.measure).alias("measure"),
+                    F.lit(label).alias("bucket"),
+                    F.lit(previous).cast("string").alias("previous"),
+                ),
+            )
+            for bound, (previous, label) in zip(lowest, pairwise([None, *self.labels]), strict=True)
+        ]
+        return F.array_compact(F.array(*steps))
+
 
 # Report labels and their upper bounds, in seconds and in actions. The labels are loose at the
 # edges: "1s_3s" includes 0 and "30s_60s" starts at 31.

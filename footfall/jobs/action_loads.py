@@ -36,7 +36,10 @@ SESSION = Table(
 # One row per keyword or category that a session has shown, so that each is counted only once and
 # no session's row has to carry them all.
 SESSION_INTEREST = Table(
-    "session_interest", {"session_id": "string", "kind": "string", "interest": "string"}
+    "session_interest",
+    {"session_id": "string", "kind": "string", "digest": "string"},
+    Mode.INSERT_MISSING,
+    keys=("session_id", "kind", "digest"),
 )
 DAILY_CATEGORY = Table(
     "daily_category",
@@ -56,16 +59,20 @@ def deliveries(log: DataFrame, cuts: Sequence[date]) -> Iterator[tuple[DataFrame
 
 
 def merge_sessions(log: DataFrame, load: Load, store: Store) -> None:
-    """Insert the delivery's new sessions and extend the known ones that it adds to."""
+    """Insert the delivery's new sessions and extend the known ones that it adds to.
+
+    The interests are written first and then counted from their table. So they count once even if
+    a merge breaks off between the two writes and other deliveries come before it is repeated.
+    """
     with cached(_summarise(typed_actions(log))) as summary:
         spans = summary.where("kind = 'span'")
-        shown = summary.where("kind <> 'span'").select(*SESSION_INTEREST.fields)
-        seen = store.read(SESSION_INTEREST, matching=spans.select("session_id"))
-        known = store.read(SESSION, matching=spans.select("session_id"))
-        with cached(shown.join(seen, shown.columns, "left_anti")) as new_interests:
-            # In this order, a merge that broke off between the writes finds the same new interests.
-            store.write(SESSION, _extend(known, spans, new_interests), load)
-            store.write(SESSION_INTEREST, new_interests, load)
+        shown = summary.where("kind <> 'span'").withColumn("digest", F.md5("interest"))
+        store.write(SESSION_INTEREST, shown, load)
+        known, interests = (
+            store.read(table, matching=spans.select("session_id"))
+            for table in (SESSION, SESSION_INTEREST)
+        )
+        store.write(SESSION, _extend(known, spans, interests), load)
 
 
 def _summarise(actions: DataFrame) -> DataFrame:
@@ -78,14 +85,13 @@ def _summarise(actions: DataFrame) -> DataFrame:
     )
 
 
-def _extend(known: DataFrame, spans: DataFrame, new_interests: DataFrame) -> DataFrame:
+def _extend(known: DataFrame, spans: DataFrame, interests: DataFrame) -> DataFrame:
     distinct_counts = [
-        F.expr(f"coalesce(sum({kind}_count), 0) + count_if(kind = '{kind}') AS {kind}_count")
-        for kind in ("keyword", "category")
+        F.expr(f"count_if(kind = '{kind}') AS {kind}_count") for kind in ("keyword", "category")
     ]
     return (
         known.unionByName(spans, allowMissingColumns=True)
-        .unionByName(new_interests, allowMissingColumns=True)
+        .unionByName(interests, allowMissingColumns=True)
         .groupBy("session_id")
         .agg(
             F.expr("min(user_id) AS user_id"),

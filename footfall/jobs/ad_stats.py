@@ -1,7 +1,7 @@
 """The ad statistics: a self-updating blacklist, and click totals by user, place and minute.
 
-``apply_messages`` is the whole job for one portion of the feed. The live job calls it for every
-delivery and a backfill calls it once, so both leave the same tables.
+``apply_messages`` is the whole job for a batch of archived messages, and takes earlier totals from
+the tables. The live job keeps those in its state and shares the rest, so both give the same tables.
 """
 
 from __future__ import annotations
@@ -20,6 +20,7 @@ from footfall.sinks.tables import (
     AD_BLACKLIST,
     AD_BLOCKED_CLICKS,
     AD_CLICK_TREND,
+    AD_LEADING_ADS,
     AD_LINE_QUARANTINE,
     AD_PROVINCE_TOP3,
     AD_STAT,
@@ -58,61 +59,90 @@ def apply_messages(
     limit: int = blacklist.DAILY_LIMIT,
     reports: Collection[Table] = ALL_REPORTS,
 ) -> None:
-    """Bring the tables up to date with messages that arrived after all earlier loads.
-
-    The bans are written first, with their times. Which clicks count then follows from the blacklist
-    alone, so a load that broke off anywhere can be applied again and completes the other tables.
-    """
+    """Bring the tables up to date with messages that arrived after all earlier loads."""
     with cached(parse_clicks(messages)) as clicks:
         dates = partitions_of(clicks, "click_date")
         # Once the totals include this load, its bans are settled and must not be judged again.
         if not store.has_load(AD_USER_CLICK_COUNT, load):
-            _ban_offenders(clicks, dates, load, store, limit)
+            with cached(ad_counts.user_counts(clicks)) as counts:
+                earlier = store.read(AD_USER_CLICK_COUNT, dates, counts.drop("click_count"))
+                ban_offenders(clicks, blacklist.totals_after(counts, earlier), load, store, limit)
+        count_from_tables(messages, clicks, load, store, reports)
 
-        judged = blacklist.with_verdict(clicks, store.read(AD_BLACKLIST))
-        accepted = judged.where("verdict = 'accepted'")
 
-        def add(table: Table, count: Callable[[DataFrame], DataFrame], rows: DataFrame) -> None:
-            if table is AD_USER_CLICK_COUNT or table in reports:
-                store.write(table, count(rows), load)
+def ban_offenders(
+    clicks: DataFrame, totals: DataFrame, load: Load, store: Store, limit: int
+) -> None:
+    """List the users whose daily ``totals``, with these clicks, are above the limit.
 
-        run_together(
-            store.spark,
-            [
-                partial(_update_regions, accepted, dates, load, store, reports),
-                partial(add, AD_USER_CLICK_COUNT, ad_counts.user_counts, accepted),
-                partial(add, AD_CLICK_TREND, ad_counts.minute_counts, clicks),
-                partial(add, AD_BLOCKED_CLICKS, blacklist.blocked_clicks, judged),
-                partial(add, AD_LINE_QUARANTINE, malformed_messages, messages),
-            ],
-        )
+    The bans are written first, with their times. Which clicks count then follows from the blacklist
+    alone, so a load that broke off anywhere can be applied again and completes the other tables.
+    """
+    too_many = blacklist.over_limit(totals, limit)
+    with cached(too_many.join(store.read(AD_BLACKLIST), "user_id", "left_anti")) as breaches:
+        if not breaches.isEmpty():
+            store.write(AD_BLACKLIST, blacklist.find_bans(clicks, breaches, limit), load)
 
 
-def _ban_offenders(
-    clicks: DataFrame, dates: list[str], load: Load, store: Store, limit: int
+def count_clicks(
+    messages: DataFrame,
+    clicks: DataFrame,
+    load: Load,
+    store: Store,
+    reports: Collection[Table],
+    publish_regions: Callable[[DataFrame], None],
+) -> None:
+    """Judge clicks by the blacklist and add them to the tables, reading no earlier totals."""
+    judged = blacklist.with_verdict(clicks, store.read(AD_BLACKLIST))
+    accepted = judged.where("verdict = 'accepted'")
+
+    def add(table: Table, count: Callable[[DataFrame], DataFrame], rows: DataFrame) -> None:
+        if table is AD_USER_CLICK_COUNT or table in reports:
+            store.write(table, count(rows), load)
+
+    def add_regions() -> None:
+        if has_regions(reports):
+            with cached(ad_counts.region_counts(accepted)) as added:
+                store.write(AD_ACCEPTED_STAT, added, load)
+                publish_regions(added)
+
+    run_together(
+        store.spark,
+        [
+            add_regions,
+            partial(add, AD_USER_CLICK_COUNT, ad_counts.user_counts, accepted),
+            partial(add, AD_CLICK_TREND, ad_counts.minute_counts, clicks),
+            partial(add, AD_BLOCKED_CLICKS, blacklist.blocked_clicks, judged),
+            partial(add, AD_LINE_QUARANTINE, malformed_messages, messages),
+        ],
+    )
+
+
+def has_regions(reports: Collection[Table]) -> bool:
+    """Tell whether any of the reports needs running totals by place."""
+    return AD_STAT in reports or AD_PROVINCE_TOP3 in reports
+
+
+def write_regions(
+    cities: DataFrame, top_ads: DataFrame, load: Load, store: Store, reports: Collection[Table]
 ) -> None:
-    """List the users whom these clicks take above the limit, unless they are listed already."""
-    with cached(ad_counts.user_counts(clicks)) as counts:
-        earlier = store.read(AD_USER_CLICK_COUNT, dates, matching=counts.drop("click_count"))
-        too_many = blacklist.over_limit(blacklist.totals_after(counts, earlier), limit)
-        with cached(too_many.join(store.read(AD_BLACKLIST), "user_id", "left_anti")) as breaches:
-            if not breaches.isEmpty():
-                store.write(AD_BLACKLIST, blacklist.find_bans(clicks, breaches, limit), load)
+    """Publish the totals and the top ads of the places that a load has changed."""
+    changed = [(AD_STAT, cities)] if AD_STAT in reports else []
+    if AD_PROVINCE_TOP3 in reports:
+        changed += [(AD_PROVINCE_TOP3, top_ads), (AD_LEADING_ADS, top_ads)]
+    with cached(top_ads):
+        store.write_all(changed, load)
 
 
-def _update_regions(
-    accepted: DataFrame, dates: list[str], load: Load, store: Store, reports: Collection[Table]
+def count_from_tables(
+    messages: DataFrame, clicks: DataFrame, load: Load, store: Store, reports: Collection[Table]
 ) -> None:
-    """Add to the running totals, then publish them and the top ads wherever they have changed."""
-    if AD_STAT not in reports and AD_PROVINCE_TOP3 not in reports:
-        return
-    with cached(ad_counts.region_counts(accepted)) as added:
-        store.write(AD_ACCEPTED_STAT, added, load)
-        totals = partial(store.read, AD_ACCEPTED_STAT, dates)
-        changed = []
-        if AD_STAT in reports:
-            changed.append((AD_STAT, totals(matching=added.select(*AD_STAT.keys))))
-        if AD_PROVINCE_TOP3 in reports:
-            provinces = totals(matching=added.select(*AD_PROVINCE_TOP3.keys).distinct())
-            changed.append((AD_PROVINCE_TOP3, ad_counts.province_top_ads(provinces)))
-        store.write_all(changed, load)
+    """``count_clicks``, with the regional totals of the touched dates read from their table."""
+
+    def publish_regions(added: DataFrame) -> None:
+        totals = partial(store.read, AD_ACCEPTED_STAT, partitions_of(added, "date"))
+        provinces = totals(added.select(*AD_PROVINCE_TOP3.keys).distinct())
+        top_ads = ad_counts.province_top_ads(provinces)
+        write_regions(totals(added.select(*AD_STAT.keys)), top_ads, load, store, reports)
+
+    count_clicks(messages, clicks, load, store, reports, publish_regions)

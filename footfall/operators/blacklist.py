@@ -74,13 +74,19 @@ def running_totals(clicks: DataFrame, earlier_counts: DataFrame) -> DataFrame:
 def find_bans(clicks: DataFrame, breaches: DataFrame, limit: int = DAILY_LIMIT) -> DataFrame:
     """Find the time at which each user with ``breaches`` is banned.
 
-    ``breaches`` are the ``totals_after`` these clicks that are ``over_limit``, cached or stored. No
+    ``breaches`` are the totals, with these clicks, that are ``over_limit``, cached or stored. No
     other total passes the limit on the way, so only their clicks have to be put in order.
     """
-    keys = breaches.selectExpr("to_date(date) AS click_date", "user_id", "ad_id")
-    breaching = join_lookup(clicks, keys, keys.columns, "left_semi")
+    finals = breaches.selectExpr(
+        "to_date(date) AS click_date", "user_id", "ad_id", "click_count AS final"
+    )
+    key = ["click_date", "user_id", "ad_id"]
+    later = Window.partitionBy(*key).orderBy(F.desc("interval_end"))
     return (
-        running_totals(breaching, breaches.selectExpr(*USER_KEY, "earlier_count AS click_count"))
+        join_lookup(clicks, finals, key)
+        .groupBy(*key, "final", slice_end("arrival_time", INTERVAL_SECONDS).alias("interval_end"))
+        .agg(count_clicks())
+        .withColumn("total", F.expr("final + click_count") - F.sum("click_count").over(later))
         .where(f"total > {limit:d}")
         .groupBy("user_id")
         .agg(F.expr("min(interval_end) AS banned_at"))
@@ -105,6 +111,32 @@ def offenders(totals: DataFrame, limit: int = DAILY_LIMIT) -> DataFrame:
     return over_limit(totals, limit).select("user_id").distinct()
 
 
+def reconcile(
+    user_totals: DataFrame, region_totals: DataFrame, blacklist: DataFrame, limit: int = DAILY_LIMIT
+) -> DataFrame:
+    """Compare each date and ad's clicks by user with those by place, and count missed bans."""
+    missed = drop_listed(over_limit(user_totals, limit), blacklist)
+    status = """
+        CASE WHEN user_total IS NULL THEN 'no_user_rows'
+             WHEN region_total IS NULL THEN 'no_region_rows'
+             WHEN difference = 0 THEN 'equal'
+             ELSE 'differs' END AS status"""
+    return (
+        user_totals.selectExpr("date", "ad_id", "click_count", "NULL", "0")
+        .union(region_totals.selectExpr("date", "ad_id", "NULL", "click_count", "0"))
+        .union(missed.selectExpr("date", "ad_id", "NULL", "NULL", "1"))
+        .toDF("date", "ad_id", "by_user", "by_place", "missed")
+        .groupBy("date", "ad_id")
+        .agg(
+            F.expr("sum(by_user) AS user_total"),
+            F.expr("sum(by_place) AS region_total"),
+            F.expr("coalesce(sum(by_place), 0) - coalesce(sum(by_user), 0) AS difference"),
+            F.expr("sum(missed) AS missed_bans"),
+        )
+        .selectExpr("* EXCEPT (missed_bans)", status, "missed_bans")
+    )
+
+
 def limit_sweep(clicks: DataFrame, earlier_counts: DataFrame, limits: Sequence[int]) -> DataFrame:
     """Count the users banned and the clicks blocked under each of several limits.
 

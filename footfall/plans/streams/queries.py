@@ -40,14 +40,18 @@ def _run_in_place(spark: SparkSession, folder: str, job: Job, *inputs: str) -> S
     return store
 
 
-def _run_in_order(warehouse: FolderWarehouse, job: Job, store: ParquetStore) -> None:
+def _run_in_order(
+    warehouse: FolderWarehouse, start: Callable[..., list[StreamingQuery]], store: ParquetStore
+) -> None:
     replay = Replay.evenly(warehouse.ad_messages())
-    query = job(replay.feed, store, Schedule(f"{store.root}/_checkpoints", "100 milliseconds"))
+    queries = start(replay.feed, store, Schedule(f"{store.root}/_checkpoints", "100 milliseconds"))
     try:
         for _ in replay.deliveries():
-            query.processAllAvailable()
+            queries[0].processAllAvailable()
+        queries[-1].processAllAvailable()
     finally:
-        query.stop()
+        for query in queries:
+            query.stop()
 
 
 def _run_ad_job(spark: SparkSession, folder: str, reports: Sequence[Table]) -> Store:
@@ -74,7 +78,7 @@ def ad_click_stats_restart(
     replay = Replay.cut_at(warehouse.ad_messages(), stop_at)
     for _ in replay.deliveries():
         reopened = ParquetStore(spark, store.root)
-        wait_for(ad_stats.start_ad_stats(replay.feed, reopened, _catch_up(store.root), reports=[]))
+        wait_for(*ad_stats.start_ad_stats(replay.feed, reopened, _catch_up(store.root), reports=[]))
     return store.read(tables.AD_USER_CLICK_COUNT)
 
 
@@ -93,14 +97,13 @@ def stream_province_top_ads(spark: SparkSession, folder: str) -> DataFrame:
 def stream_ad_stat_retention(spark: SparkSession, folder: str) -> DataFrame:
     """Keep regional totals, closing each date once late clicks have had a day to arrive."""
     warehouse, store = FolderWarehouse(spark, folder), ParquetStore.new(spark)
-    _run_in_order(warehouse, ad_stats.start_closing_stats, store)
+    _run_in_order(warehouse, lambda *places: [ad_stats.start_closing_stats(*places)], store)
     return store.read(ad_stats.AD_CLOSING_STAT)
 
 
 def stream_arrival_lag(spark: SparkSession, folder: str) -> DataFrame:
     """Monitor the feed's volume, malformed lines and lateness hour by hour."""
-    warehouse, store = FolderWarehouse(spark, folder), ParquetStore.new(spark)
-    _run_in_order(warehouse, feed_health.start_feed_health, store)
+    store = _run_in_place(spark, folder, feed_health.start_feed_health, _FEED)
     return store.read(feed_health.AD_FEED_HEALTH)
 
 

@@ -8,28 +8,16 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from footfall.functions.buckets import ALL_BUCKETS
-from footfall.functions.clock import HOUR, seconds_between, slice_start
+from footfall.functions.buckets import ALL_BUCKETS, STEP_BUCKETS, VISIT_BUCKETS
+from footfall.functions.clock import HOUR, slice_start
 from footfall.functions.literals import literal_rows
 from footfall.operators.actions import typed_actions
 from footfall.operators.categories import category_counts, top_categories
-from footfall.operators.sessions import roll_up, with_buckets
-from footfall.runtime import cached
+from footfall.operators.sessions import roll_up
 from footfall.sinks.store import Load, Mode, Store, Table, partitions_of
 from footfall.sinks.tables import CATEGORY_COUNT_FIELDS
-from footfall.streaming.runner import Schedule, for_each_delivery, for_each_update
-
-SESSION_SPAN = Table(
-    "session_span",
-    {
-        "session_id": "string",
-        "start_time": "timestamp",
-        "end_time": "timestamp",
-        "step_length": "bigint",
-    },
-    Mode.UPSERT_REPLACE,
-    keys=("session_id",),
-)
+from footfall.streaming.runner import Schedule, for_each_update
+
 SESSION_DISTRIBUTION = Table(
     "session_distribution",
     {"measure": "string", "bucket": "string", "session_count": "bigint"},
@@ -57,44 +45,30 @@ HOURLY_TOP_CATEGORY = Table(
 def start_session_distribution(log: DataFrame, store: Store, schedule: Schedule) -> StreamingQuery:
     """Keep the number of sessions in each duration and depth bucket.
 
-    A delivery takes the sessions that it touches out of their old buckets and puts them into their
-    new ones. Other sessions are not counted again.
+    The sessions are rolled up in the stream's state, without a watermark. A session only grows,
+    so it enters each bucket once, leaving the one below. A delivery adds up these moves, and reads
+    no table.
     """
-    actions = typed_actions(log).select("session_id", "user_id", "action_time")
-    apply = partial(_move_sessions, store=store)
-    return for_each_delivery(actions, apply, schedule, SESSION_DISTRIBUTION.name)
-
-
-def _move_sessions(actions: DataFrame, load: Load, store: Store) -> None:
-    with cached(SESSION_SPAN.conform(roll_up(actions))) as delivered:
-        with cached(store.read(SESSION_SPAN, matching=delivered.select("session_id"))) as before:
-            after = (
-                before.unionByName(delivered)
-                .groupBy("session_id")
-                .agg(
-                    F.expr("min(start_time) AS start_time"),
-                    F.expr("max(end_time) AS end_time"),
-                    F.expr("sum(step_length) AS step_length"),
-                )
-            )
-            empty_buckets = [(measure, label, 0) for measure, label in ALL_BUCKETS]
-            changes = (
-                literal_rows(store.spark, SESSION_DISTRIBUTION.fields, empty_buckets)
-                .union(_bucket_changes(before, -1))
-                .union(_bucket_changes(after, +1))
-                .groupBy("measure", "bucket")
-                .agg(F.expr("sum(session_count) AS session_count"))
-            )
-            # In this order, a delivery that broke off between the writes finds the same old spans.
-            store.write(SESSION_DISTRIBUTION, changes, load)
-            store.write(SESSION_SPAN, after, load)
-
-
-def _bucket_changes(spans: DataFrame, change: int) -> DataFrame:
-    sessions = spans.withColumn("visit_length", seconds_between("start_time", "end_time"))
-    return with_buckets(sessions).selectExpr(
-        "stack(2, 'visit', visit_bucket, 'step', step_bucket)", f"{change}L"
+    reached = F.concat(VISIT_BUCKETS.reached(), STEP_BUCKETS.reached())
+    moves = (
+        roll_up(typed_actions(log))
+        .select("session_id", F.inline(reached))
+        .dropDuplicates(["session_id", "measure", "bucket"])
+    )
+    apply = partial(_add_moves, store=store)
+    return for_each_update(moves, apply, schedule, SESSION_DISTRIBUTION.name)
+
+
+def _add_moves(moves: DataFrame, load: Load, store: Store) -> None:
+    empty_buckets = [(measure, label, 0) for measure, label in ALL_BUCKETS]
+    changes = (
+        literal_rows(store.spark, SESSION_DISTRIBUTION.fields, empty_buckets)
+        .union(moves.selectExpr("measure", "stack(2, bucket, 1L, previous, -1L)"))
+        .where("bucket IS NOT NULL")
+        .groupBy("measure", "bucket")
+        .agg(F.expr("sum(session_count) AS session_count"))
     )
+    store.write(SESSION_DISTRIBUTION, changes, load)
 
 
 def start_hourly_top_categories(log: DataFrame, store: Store, schedule: Schedule) -> StreamingQuery:
@@ -112,8 +86,7 @@ def start_hourly_top_categories(log: DataFrame, store: Store, schedule: Schedule
 
 
 def _rank_hours(counts: DataFrame, load: Load, store: Store) -> None:
-    with cached(counts):
-        dates = partitions_of(counts, "action_date")
-        store.write(HOURLY_CATEGORY, counts.repartition("action_date"), load)
-        hours = store.read(HOURLY_CATEGORY, dates, matching=counts.select("hour_start").distinct())
-        store.write(HOURLY_TOP_CATEGORY, top_categories(hours, ["hour_start"]), load)
+    dates = partitions_of(counts, "action_date")
+    store.write(HOURLY_CATEGORY, counts, load)
+    hours = store.read(HOURLY_CATEGORY, dates, matching=counts.select("hour_start").distinct())
+    store.write(HOURLY_TOP_CATEGORY, top_categories(hours, ["hour_start"]), load)

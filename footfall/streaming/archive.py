@@ -6,17 +6,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from footfall.operators.clicks import CLICK_FIELDS, malformed_messages, parse_clicks
-from footfall.sinks.store import Load, Mode, Store, Table
+from footfall.sinks.store import Load, Store, Table
 from footfall.sources.warehouse import read_folder
-from footfall.streaming.runner import Schedule, append_to_folder, for_each_delivery
+from footfall.streaming.runner import Schedule, append_to_folder, for_each_update
 
 _IDENTITY = ("click_time", "province", "city", "user_id", "ad_id")
 
 AD_DISTINCT_CLICK = Table(
     "ad_distinct_click",
     {name: CLICK_FIELDS[name] for name in (*_IDENTITY, "click_date")},
-    Mode.INSERT_MISSING,
-    keys=_IDENTITY,
     partition="click_date",
 )
 
@@ -41,12 +39,12 @@ def read_archive(spark: SparkSession, output: str) -> DataFrame:
 def start_deduplication(feed: DataFrame, store: Store, schedule: Schedule) -> StreamingQuery:
     """Append each distinct click once, however far apart its copies arrive.
 
-    ``dropDuplicates`` on the stream would have to remember every click forever. Instead a delivery
-    is checked against the table, and only against the click dates that it touches.
+    The clicks seen so far are keys in the stream's state, on disk and without a watermark. So a
+    delivery looks up only its own clicks.
     """
 
     def apply(clicks: DataFrame, load: Load) -> None:
         store.write(AD_DISTINCT_CLICK, clicks, load)
 
-    clicks = parse_clicks(feed).select(*AD_DISTINCT_CLICK.fields)
-    return for_each_delivery(clicks, apply, schedule, AD_DISTINCT_CLICK.name)
+    clicks = parse_clicks(feed).select(*AD_DISTINCT_CLICK.fields).dropDuplicates(list(_IDENTITY))
+    return for_each_update(clicks, apply, schedule, AD_DISTINCT_CLICK.name)

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from footfall.functions.clock import HOUR, slice_number
 from footfall.operators.actions import typed_actions
 from footfall.operators.attribution import (
     click_slice,
@@ -25,8 +26,8 @@ from footfall.streaming.runner import Schedule, for_each_delivery
 # Every click and order so far. Orders have neither a message nor an ad.
 AD_CONVERSION_EVENT = Table(
     "ad_conversion_event",
-    {"date": "date", "time": "timestamp", **counts("user_id", "message_id", "ad_id")},
-    partition="date",
+    {"time": "timestamp", **counts("hour", "user_id", "message_id", "ad_id")},
+    partition="hour",
 )
 AD_CONVERSION = Table(
     "ad_conversion",
@@ -49,11 +50,11 @@ def start_conversions(
 
     Either side may come first and be arbitrarily late, so a stream-stream join could never drop
     state, and it would pair every click of a busy user with every order. Instead both sides go to a
-    table, and a delivery matches anew only the users and minutes next to its own rows.
+    table, and a delivery reads only the hours next to its own rows to match them anew.
     """
     clicks = parse_clicks(feed).selectExpr("user_id", "click_time AS time", "message_id", "ad_id")
     events = clicks.unionByName(order_moments(typed_actions(log)), allowMissingColumns=True)
-    filed = events.withColumn("date", F.to_date("time"))
+    filed = events.withColumn("hour", slice_number("time", HOUR))
     return for_each_delivery(filed, partial(_match, store=store), schedule, AD_CONVERSION.name)
 
 
@@ -61,11 +62,13 @@ def _match(events: DataFrame, load: Load, store: Store) -> None:
     is_order = F.isnull("message_id")
     slices = F.when(is_order, slices_before("time")).otherwise(F.array(click_slice("time")))
     touched = events.select("user_id", F.explode(slices).alias("slice")).distinct()
-    nearby_days = events.selectExpr("explode(array(date - 1, date, date + 1)) AS date")
+    nearby_hours = events.selectExpr("explode(array(hour - 1, hour, hour + 1)) AS hour")
     with cached(events):
         store.write(AD_CONVERSION_EVENT, events, load)
-        known = store.read(AD_CONVERSION_EVENT, partitions_of(nearby_days, "date"))
-        clicks = known.where(~is_order).withColumnRenamed("time", "click_time")
+        known = store.read(AD_CONVERSION_EVENT, partitions_of(nearby_hours, "hour"))
+        clicks = known.where(~is_order).withColumns(
+            {"click_time": F.col("time"), "date": F.to_date("time")}
+        )
         orders = upcoming_orders(known.where(is_order))
         with cached(orders.join(touched, touched.columns, "left_semi")) as upcoming:
             store.write(AD_CONVERSION, first_orders(clicks, upcoming), load)

@@ -8,30 +8,22 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from footfall.functions.clock import HOUR, slice_start
+from footfall.functions.clock import HOUR, slice_number
 from footfall.operators.blacklist import INTERVAL_SECONDS
 from footfall.operators.clicks import parse_messages
 from footfall.runtime import cached
 from footfall.sinks.store import Load, Mode, Store, Table, partitions_of
 from footfall.sinks.tables import counts
-from footfall.streaming.runner import Schedule, for_each_update
+from footfall.streaming.runner import Schedule, for_each_delivery
 
 # A click is late if it misses the hour-long trend window.
 LATE_AFTER_MS = HOUR * 1000
 
 _COUNTS = ("messages", "malformed", "early_clicks", "late_clicks")
 
+# What each delivery has added to a 5-second interval of arrival.
 AD_FEED_INTERVAL = Table(
-    "ad_feed_interval",
-    {
-        "arrival_date": "date",
-        "hour_start": "timestamp",
-        "interval_start": "timestamp",
-        **counts(*_COUNTS, "max_lag_ms"),
-    },
-    Mode.UPSERT_REPLACE,
-    keys=("hour_start", "interval_start"),
-    partition="arrival_date",
+    "ad_feed_interval", counts("hour", "interval", *_COUNTS, "max_lag_ms"), partition="hour"
 )
 AD_FEED_HEALTH = Table(
     "ad_feed_health",
@@ -41,51 +33,38 @@ AD_FEED_HEALTH = Table(
 )
 
 
-def start_feed_health(
-    feed: DataFrame, store: Store, schedule: Schedule, disorder: str = "1 hour"
-) -> StreamingQuery:
+def start_feed_health(feed: DataFrame, store: Store, schedule: Schedule) -> StreamingQuery:
     """Keep one row of health figures per hour of arrival.
 
-    The stream counts per 5-second interval. Since the feed comes in order of arrival, give or take
-    ``disorder`` between broker partitions, a watermark bounds that state and loses nothing.
+    The counts per interval are kept in a table, so messages may come in any order and none is lost.
     """
-    intervals = (
-        parse_messages(feed)
-        .selectExpr("arrival_time", "unix_millis(arrival_time) - unix_millis(click_time) AS lag")
-        .withWatermark("arrival_time", disorder)
-        .groupBy(F.window("arrival_time", f"{INTERVAL_SECONDS} seconds"))
-        .agg(
-            F.expr("count(*) AS messages"),
-            F.expr("count_if(lag IS NULL) AS malformed"),
-            F.expr("count_if(lag < 0) AS early_clicks"),
-            F.expr(f"count_if(lag > {LATE_AFTER_MS}) AS late_clicks"),
-            F.expr("max(lag) AS max_lag_ms"),
-        )
-        .withColumns(
-            {
-                "arrival_date": F.to_date("window.start"),
-                "hour_start": slice_start("window.start", HOUR),
-                "interval_start": F.col("window.start"),
-            }
-        )
+    lags = parse_messages(feed).selectExpr(
+        "arrival_time", "unix_millis(arrival_time) - unix_millis(click_time) AS lag"
     )
     apply = partial(_publish_hours, store=store)
-    return for_each_update(intervals, apply, schedule, AD_FEED_HEALTH.name)
+    return for_each_delivery(lags, apply, schedule, AD_FEED_HEALTH.name)
 
 
-def _publish_hours(intervals: DataFrame, load: Load, store: Store) -> None:
-    with cached(intervals):
-        dates = partitions_of(intervals, "arrival_date")
-        if not dates:
-            return
-        store.write(AD_FEED_INTERVAL, intervals.repartition("arrival_date"), load)
-        hours = (
-            store.read(AD_FEED_INTERVAL, dates, matching=intervals.select("hour_start").distinct())
-            .groupBy("hour_start")
-            .agg(
-                F.expr("max(messages) AS peak_batch"),
-                F.expr("max(max_lag_ms) AS max_lag_ms"),
-                *[F.expr(f"sum({name}) AS {name}") for name in _COUNTS],
-            )
-        )
-        store.write(AD_FEED_HEALTH, hours, load)
+def _publish_hours(lags: DataFrame, load: Load, store: Store) -> None:
+    added = lags.groupBy(
+        slice_number("arrival_time", HOUR).alias("hour"),
+        slice_number("arrival_time", INTERVAL_SECONDS).alias("interval"),
+    ).agg(
+        F.expr("count(*) AS messages"),
+        F.expr("count_if(lag IS NULL) AS malformed"),
+        F.expr("count_if(lag < 0) AS early_clicks"),
+        F.expr(f"count_if(lag > {LATE_AFTER_MS}) AS late_clicks"),
+        F.expr("max(lag) AS max_lag_ms"),
+    )
+    with cached(added):
+        touched = partitions_of(added, "hour")
+        store.write(AD_FEED_INTERVAL, added, load)
+    totals = [F.expr("max(max_lag_ms) AS max_lag_ms"), *(F.sum(n).alias(n) for n in _COUNTS)]
+    hours = (
+        store.read(AD_FEED_INTERVAL, touched)
+        .groupBy("hour", "interval")
+        .agg(*totals)
+        .groupBy(F.timestamp_seconds(F.col("hour") * HOUR).alias("hour_start"))
+        .agg(F.expr("max(messages) AS peak_batch"), *totals)
+    )
+    store.write(AD_FEED_HEALTH, hours, load)

@@ -1,0 +1,43 @@
+"""Handing the rows of batch writes on to a stream."""
+
+from __future__ import annotations
+
+import uuid
+from collections import deque
+from collections.abc import Callable
+
+from pyspark.sql import DataFrame, SparkSession
+
+from footfall.files import Files
+from footfall.sources.schemas import ddl
+
+
+class Relay:
+    """A folder on shared storage whose ``stream`` delivers each named parcel of rows once."""
+
+    def __init__(self, spark: SparkSession, folder: str, fields: dict[str, str]) -> None:
+        self._folder, self._files = folder, Files(spark, folder)
+        self._files.make_folder(f"{folder}/inbox")
+        reader = spark.readStream.schema(ddl(fields))
+        self.stream = reader.parquet(f"{folder}/inbox", recursiveFileLookup=True)
+        self._sent: deque[tuple[int, str]] = deque()
+        self._deliveries = 0
+
+    def send(self, name: str, rows: Callable[[], DataFrame]) -> None:
+        """Hand on a parcel, unless one of that name is there already."""
+        parcel, draft = f"{self._folder}/inbox/{name}", f"{self._folder}/draft-{uuid.uuid4().hex}"
+        if not self._files.exists(parcel):
+            rows().write.parquet(draft)
+            self._files.move(draft, parcel)
+            self._sent.append((self._deliveries, parcel))
+
+    def note_delivery(self) -> None:
+        """Tell the relay that its stream has begun a delivery, so that it can tidy up.
+
+        A parcel is committed two deliveries after it was sent. The newest parcel stays, as its
+        sender may yet repeat it, and so do this run's first one and those of other runs.
+        """
+        self._deliveries += 1
+        while len(self._sent) > 2 and self._sent[1][0] + 2 < self._deliveries:
+            self._files.remove_own(self._sent[1][1])
+            del self._sent[1]

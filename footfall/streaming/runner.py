@@ -2,19 +2,27 @@
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Callable
 from concurrent.futures import Future
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from footfall.runtime import cached
 from footfall.sinks.store import Load
 
 Apply = Callable[[DataFrame, Load], None]
 
-_SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
-_STATE_PARTITIONS = 8
+# State lies on disk, and a delivery commits only what it has changed.
+_STATE_SETTINGS = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
+}
 
 
 @dataclass(frozen=True)
@@ -22,11 +30,13 @@ class Schedule:
     """Where streams keep their progress, and how often they take a delivery.
 
     ``checkpoints`` is a folder on shared storage. With ``every=None`` a stream works off what has
-    arrived and then stops.
+    arrived and then stops. A stream with state keeps the ``state_partitions`` that it first starts
+    with, by default one per core.
     """
 
     checkpoints: str
     every: str | None = "5 seconds"
+    state_partitions: int | None = None
 
     def start(self, writer: DataStreamWriter, name: str) -> StreamingQuery:
         """Start a stream, or resume the one that ran under this name before."""
@@ -49,18 +59,34 @@ def for_each_delivery(
 def for_each_update(
     totals: DataFrame, apply: Apply, schedule: Schedule, name: str
 ) -> StreamingQuery:
-    """Like ``for_each_delivery``, with the changed rows of a small streaming aggregate.
+    """Like ``for_each_delivery``, with the changed rows of a stream that has state.
 
-    A stream keeps the shuffle partitions that it first starts with, and commits a state file for
-    each in every micro-batch. Few suffice here, however many the session uses for large jobs.
+    The stream runs in a session of its own, so its settings do not touch the caller's. ``apply``
+    gets the rows cached, and back in the caller's session.
     """
-    settings = totals.sparkSession.conf
-    usual = settings.get(_SHUFFLE_PARTITIONS)
-    settings.set(_SHUFFLE_PARTITIONS, _STATE_PARTITIONS)
+    caller, own = totals.sparkSession, totals.sparkSession.newSession()
+    partitions = schedule.state_partitions or caller.sparkContext.defaultParallelism
+    inherited = dict(caller.conf.getAll.items() - own.conf.getAll.items())
+    for setting, value in (inherited | _STATE_SETTINGS).items():
+        own.conf.set(setting, value)
+    own.conf.set("spark.sql.shuffle.partitions", partitions)
+
+    def apply_once_computed(changes: DataFrame, load: Load) -> None:
+        with cached(_in_session(changes, caller)) as rows:
+            rows.count()
+            apply(rows, load)
+
+    writer = _in_session(totals, own).writeStream.outputMode("update")
+    return _start_applying(writer, apply_once_computed, schedule, name)
+
+
+def _in_session(rows: DataFrame, session: SparkSession) -> DataFrame:
+    view = f"rows_{uuid.uuid4().hex}"
+    rows.createGlobalTempView(view)
     try:
-        return _start_applying(totals.writeStream.outputMode("update"), apply, schedule, name)
+        return session.table(f"{session.conf.get('spark.sql.globalTempDatabase')}.{view}")
     finally:
-        settings.set(_SHUFFLE_PARTITIONS, usual)
+        session.catalog.dropGlobalTempView(view)
 
 
 def _start_applying(
@@ -80,7 +106,8 @@ def append_to_folder(
     stream: DataFrame, path: str, schedule: Schedule, *partitions: str
 ) -> StreamingQuery:
     """Append a stream to a Parquet table through Spark's exactly-once file sink."""
-    writer = stream.writeStream.format("parquet").partitionBy(*partitions).option("path", path)
+    balanced = stream.hint("rebalance", *partitions)
+    writer = balanced.writeStream.format("parquet").partitionBy(*partitions).option("path", path)
     return schedule.start(writer, name=path.rpartition("/")[2])
 
 

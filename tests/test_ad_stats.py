@@ -10,6 +10,7 @@ from functools import partial
 from itertools import groupby
 
 import pytest
+from pyspark.sql import functions as F
 
 from footfall.jobs import ad_loads
 from footfall.jobs.ad_stats import apply_messages, import_stored_state
@@ -125,7 +126,7 @@ def test_stream_follows_the_rule_although_every_write_fails_once(spark, warehous
         if delivery == 1:
             store.fail_on = [table for table, _ in _apply_rule_literally()]
             store.fail_on += [tables.AD_ACCEPTED_STAT, tables.AD_LINE_QUARANTINE]
-        failures += retry_planned_failures(lambda: wait_for(start()))
+        failures += retry_planned_failures(lambda: wait_for(*start()))
     assert failures == 3 and not store.fail_on
     assert_follows_the_rule(store)
 
@@ -136,7 +137,27 @@ def test_stream_follows_the_rule_in_a_database(spark, warehouse, tmp_path):
     replay = Replay.cut_at(warehouse.ad_messages(), CUTS[0])
     import_stored_state(warehouse, store)
     for _ in replay.deliveries():
-        wait_for(start_ad_stats(replay.feed, store, Schedule(str(tmp_path), None), LIMIT))
+        wait_for(*start_ad_stats(replay.feed, store, Schedule(str(tmp_path), None), LIMIT))
+    assert_follows_the_rule(store)
+
+
+def test_stream_continues_a_backfill_without_reading_its_totals_again(
+    warehouse, store, tmp_path, monkeypatch
+):
+    messages, is_early = warehouse.ad_messages(), F.col("arrival_time") < CUTS[0]
+    import_stored_state(warehouse, store)
+    apply_messages(messages.where(is_early), Load("archive"), store, LIMIT)
+    replay, read, consulted = Replay.cut_at(messages.where(~is_early), CUTS[1]), store.read, set()
+
+    def noted_read(table, *arguments, **options):
+        consulted.add(table.name)
+        return read(table, *arguments, **options)
+
+    for _ in replay.deliveries():
+        wait_for(*start_ad_stats(replay.feed, store, Schedule(str(tmp_path), None, 2), LIMIT))
+        monkeypatch.setattr(store, "read", noted_read)
+    # Neither of these grows with the clicks of the past.
+    assert consulted == {tables.AD_BLACKLIST.name, tables.AD_LEADING_ADS.name}
     assert_follows_the_rule(store)
 
 
