@@ -10,14 +10,17 @@ from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 
-from footfall.jobs import action_loads, action_log, ad_loads, ad_stats, session_analysis
+from footfall.files import Files
+from footfall.jobs import action_loads, action_log, ad_loads, ad_stats, purge, session_analysis
 from footfall.operators.blacklist import DAILY_LIMIT
 from footfall.operators.sampling import DEFAULT_SEED
 from footfall.plans.catalog import all_queries
 from footfall.runtime import build_session
+from footfall.sinks.export import export_tables
 from footfall.sinks.jdbc import JdbcStore, read_database_table
 from footfall.sinks.parquet import ParquetStore
 from footfall.sinks.store import Load, Store
+from footfall.sinks.tables import AD_REPORTS, SESSION_REPORTS
 from footfall.sources.feeds import action_files, kafka_feed, line_files, message_files
 from footfall.sources.schemas import ACTION_FIELDS, MESSAGE_FIELDS
 from footfall.sources.tasks import TaskError, find_task
@@ -30,6 +33,7 @@ from footfall.streaming.runner import Schedule, wait_for
 Options = argparse.Namespace
 Command = Callable[[SparkSession, Options], None]
 
+_REPORTS = {table.name: table for table in (*SESSION_REPORTS, *AD_REPORTS)}
 _AD_LOADS = {
     "all": ad_stats.apply_messages,
     "user-counts": ad_loads.add_user_counts,
@@ -75,14 +79,22 @@ def _store(spark: SparkSession, options: Options) -> Store:
 def _feed(spark: SparkSession, options: Options) -> DataFrame:
     if options.feed.startswith("kafka://"):
         brokers, _, topics = options.feed.removeprefix("kafka://").partition("/")
-        return kafka_feed(spark, brokers, topics.split(","))
+        settings = json.loads(options.broker_options.read_text()) if options.broker_options else {}
+        if options.delivery_size:
+            settings["maxOffsetsPerTrigger"] = str(options.delivery_size)
+        return kafka_feed(spark, brokers, topics.split(","), settings)
     if options.feed.startswith("text:"):
-        return line_files(spark, options.feed.removeprefix("text:"))
-    return message_files(spark, options.feed)
+        return line_files(spark, options.feed.removeprefix("text:"), options.delivery_size)
+    return message_files(spark, options.feed, options.delivery_size)
 
 
 def _schedule(options: Options) -> Schedule:
-    return Schedule(options.checkpoints, None if options.catch_up else options.every)
+    every = None if options.catch_up else options.every
+    return Schedule(options.checkpoints, every, options.state_partitions)
+
+
+def _load(spark: SparkSession, options: Options) -> Load:
+    return Load(options.load_name or Files(spark, options.files).uri(options.files))
 
 
 def _analyse(spark: SparkSession, options: Options) -> None:
@@ -102,7 +114,7 @@ def _analyse(spark: SparkSession, options: Options) -> None:
 def _ad_stats(spark: SparkSession, options: Options) -> None:
     """Keep the blacklist, user and regional totals, top ads and minute trend up to date."""
     feed, store = _feed(spark, options), _store(spark, options)
-    wait_for(ad_streams.start_ad_stats(feed, store, _schedule(options), options.limit))
+    wait_for(*ad_streams.start_ad_stats(feed, store, _schedule(options), options.limit))
 
 
 def _import_state(spark: SparkSession, options: Options) -> None:
@@ -113,13 +125,13 @@ def _import_state(spark: SparkSession, options: Options) -> None:
 def _load_ads(spark: SparkSession, options: Options) -> None:
     """Merge archived ad messages into all ad tables (a backfill) or into one of them."""
     messages = read_folder(spark, options.files, MESSAGE_FIELDS)
-    _AD_LOADS[options.into](messages, Load(options.files), _store(spark, options))
+    _AD_LOADS[options.into](messages, _load(spark, options), _store(spark, options))
 
 
 def _load_actions(spark: SparkSession, options: Options) -> None:
     """Merge a delivery of the action log into the session or the daily category table."""
     log = read_folder(spark, options.files, ACTION_FIELDS)
-    _ACTION_LOADS[options.into](log, Load(options.files), _store(spark, options))
+    _ACTION_LOADS[options.into](log, _load(spark, options), _store(spark, options))
 
 
 def _watch_ads(spark: SparkSession, options: Options) -> None:
@@ -150,6 +162,17 @@ def _ingest(spark: SparkSession, options: Options) -> None:
     action_log.ingest_files(spark, options.files, options.folder)
 
 
+def _export(spark: SparkSession, options: Options) -> None:
+    """Write result tables as ordinary Parquet folders that other tools can read."""
+    tables = [_REPORTS[name] for name in options.tables or _REPORTS]
+    export_tables(_store(spark, options), tables, options.folder)
+
+
+def _purge(spark: SparkSession, options: Options) -> None:
+    """Write copies of the logs and click totals without the accounts that have been deleted."""
+    purge.purge(_warehouse(spark, options), options.folder).show(truncate=False)
+
+
 def _query(spark: SparkSession, options: Options) -> None:
     """Run a ready-made query, and show or save its result."""
     result = all_queries()[options.name](spark, options.folder)
@@ -176,12 +199,21 @@ def _shared_options() -> dict[str, argparse.ArgumentParser]:
         required=True,
         help="kafka://BROKERS/TOPICS, a folder of Parquet messages, or text:FOLDER of plain lines",
     )
+    shared["feed"].add_argument(
+        "--broker-options", type=Path, help="JSON file of Kafka options, such as kafka.group.id"
+    )
+    shared["feed"].add_argument(
+        "--delivery-size", type=int, help="most messages (broker) or files (folder) per delivery"
+    )
     shared["actions"].add_argument("--actions", required=True, help="folder of Parquet log files")
     shared["schedule"].add_argument("--checkpoints", required=True, help="folder on shared storage")
     shared["schedule"].add_argument("--every", default="5 seconds", help="time between deliveries")
     shared["schedule"].add_argument(
         "--catch-up", action="store_true", help="work off what has arrived, then stop"
     )
+    shared["schedule"].add_argument(
+        "--state-partitions", type=int, help="of a new stream's state; default: one per core"
+    )
     return shared
 
 
@@ -213,7 +245,8 @@ def _parser() -> argparse.ArgumentParser:
     ]:
         load = add(name, run, "output")
         load.add_argument("into", choices=loads)
-        load.add_argument("files", help="Parquet file or folder; each path is merged only once")
+        load.add_argument("files", help="Parquet file or folder")
+        load.add_argument("--load-name", help="a name is merged only once; default: the full path")
 
     watch = add("watch-ads", _watch_ads, "feed", "output", "schedule")
     watch.add_argument("reports", nargs="+", choices=_AD_STREAMS)
@@ -226,6 +259,11 @@ def _parser() -> argparse.ArgumentParser:
     ingest.add_argument("files", help="folder in which the log files arrive")
     ingest.add_argument("folder", help="where to write")
 
+    export = add("export", _export, "output")
+    export.add_argument("folder", help="where to write")
+    export.add_argument("--tables", nargs="+", choices=_REPORTS, help="default: all ten")
+    add("purge", _purge, "inputs").add_argument("folder", help="where to write")
+
     query = add("query", _query)
     query.add_argument("name", choices=all_queries(), metavar="NAME", help="one of: %(choices)s")
     query.add_argument("folder", help="folder of Parquet tables")

@@ -7,14 +7,18 @@ and show what the table looks like afterwards.
 from __future__ import annotations
 
 from collections.abc import Sequence
-from datetime import date
+from datetime import UTC, date, datetime
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from footfall.jobs import action_loads, ad_loads, ad_stats
 from footfall.operators.ad_counts import province_top_ads
-from footfall.operators.blacklist import with_verdict
+from footfall.operators.blacklist import reconcile, with_verdict
 from footfall.operators.clicks import parse_messages
+from footfall.runtime import new_folder
+from footfall.sinks.export import export_tables
 from footfall.sinks.parquet import ParquetStore
 from footfall.sinks.store import Load, Store, Table
 from footfall.sinks.tables import AD_BLACKLIST, AD_PROVINCE_TOP3, AD_STAT, AD_USER_CLICK_COUNT
@@ -23,6 +27,7 @@ from footfall.sources.warehouse import FolderWarehouse, Warehouse
 ARCHIVED_FEED = Load("archived feed")
 # By default the action log comes in three deliveries: up to a day, that day, and the rest.
 DELIVERY_CUTS = (date(2024, 3, 9), date(2024, 3, 10))
+SECOND_LOAD_FROM = datetime(2024, 3, 8, tzinfo=UTC)
 
 
 def _stored_state(spark: SparkSession, folder: str, *tables: Table) -> tuple[Warehouse, Store]:
@@ -82,6 +87,31 @@ def replace_province_top_ads(spark: SparkSession, folder: str) -> DataFrame:
     return store.read(AD_PROVINCE_TOP3).join(marked, key, "left").fillna(False)
 
 
+def export_result_tables(
+    spark: SparkSession, folder: str, cut: datetime = SECOND_LOAD_FROM
+) -> DataFrame:
+    """Update three ad tables in two loads, export them as plain Parquet, and show the exports."""
+    warehouse, store = _stored_state(spark, folder, *ad_stats.STORED_STATE)
+    is_early = F.col("arrival_time") < cut
+    for number, part in enumerate([is_early, ~is_early]):
+        ad_loads.add_to_reports(warehouse.ad_messages().where(part), Load("feed", number), store)
+    output, exported = new_folder(spark, "export"), [AD_USER_CLICK_COUNT, AD_STAT, AD_PROVINCE_TOP3]
+    export_tables(store, exported, output)
+    parts = [
+        spark.read.parquet(f"{output}/{table.name}").withColumn("table_name", F.lit(table.name))
+        for table in exported
+    ]
+    return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), parts).select(
+        "table_name", "date", "province", "city", "user_id", "ad_id", "click_count"
+    )
+
+
+def reconcile_ad_tables(spark: SparkSession, folder: str) -> DataFrame:
+    """Check the stored user totals against the stored regional totals and the blacklist."""
+    left = FolderWarehouse(spark, folder)
+    return reconcile(left.stored_user_counts(), left.stored_ad_stat(), left.stored_blacklist())
+
+
 def merge_daily_sessions(
     spark: SparkSession,
     folder: str,

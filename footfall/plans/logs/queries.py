@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from footfall.jobs import action_log
+from footfall.jobs.purge import purge
 from footfall.operators.actions import quality_report
 from footfall.operators.clicks import malformed_messages
 from footfall.runtime import new_folder
@@ -37,3 +38,10 @@ def compact_action_log(spark: SparkSession, folder: str, output: str | None = No
     """Write a copy of the action log with late rows refiled and resent rows folded into one."""
     log = FolderWarehouse(spark, folder).action_log()
     return action_log.write_compacted(log, output or new_folder(spark, "compacted"))
+
+
+def purge_deleted_accounts(
+    spark: SparkSession, folder: str, output: str | None = None
+) -> DataFrame:
+    """Write copies of the logs and totals without deleted accounts, and count what was removed."""
+    return purge(FolderWarehouse(spark, folder), output or new_folder(spark, "purged"))

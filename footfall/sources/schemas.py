@@ -65,6 +65,7 @@ AD_STAT_FIELDS = {
 
 INPUT_TABLES = {
     "user_visit_action": ACTION_FIELDS,
+    "audited_visit_action": ACTION_FIELDS,
     "user_info": USER_FIELDS,
     "product_info": PRODUCT_FIELDS,
     "analysis_task": TASK_FIELDS,

@@ -79,6 +79,7 @@ def write_awkward_tables(folder: Path, seed: int = 0) -> str:
     return write_tables(
         folder,
         user_visit_action=_action_log(dice),
+        audited_visit_action=_action_log(random.Random(9)),
         ad_click_log=_ad_feed(dice),
         analysis_task=[{"task_id": n - 1, "task_param": text} for n, text in enumerate(texts)],
         user_info=[

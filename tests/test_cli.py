@@ -83,14 +83,36 @@ def test_further_streams(inputs, store):
     assert [store.read(table).count() for table in written] == [1, 2, 1, 3]
 
 
-def test_files_are_merged_only_once(inputs, store):
-    for _ in range(2):
-        assert run(f"load-ads user-counts {inputs}/feed --output {store.root}") == 0
-        assert run(f"load-actions categories {inputs}/log --output {store.root}") == 0
+def test_files_are_merged_only_once_however_they_are_named(inputs, store, caplog):
+    for spelling in (f"{inputs}/{{}}", f"file://{inputs}/./{{}}/"):
+        assert run(f"load-ads user-counts {spelling.format('feed')} --output {store.root}") == 0
+        assert run(f"load-actions categories {spelling.format('log')} --output {store.root}") == 0
+    assert caplog.text.count("Skipped") == 2
     assert tuples(store.read(tables.AD_USER_CLICK_COUNT), "click_count") == [(3,)]
     assert tuples(store.read(DAILY_CATEGORY), "click_count") == [(1,)]
 
 
+def test_export_replaces_the_one_before_with_the_current_rows(spark, inputs, store):
+    output = f"--output {store.root}"
+    for name in ("first", "second"):
+        assert run(f"load-ads user-counts {inputs}/feed {output} --load-name {name}") == 0
+        assert run(f"export {inputs}/export {output}") == 0
+    for table in (tables.AD_USER_CLICK_COUNT, tables.SESSION_DETAIL):
+        exported = spark.read.parquet(f"{inputs}/export/{table.name}")
+        assert dict(exported.dtypes) == table.fields
+        assert tuples(exported) == tuples(store.read(table))
+    assert tuples(store.read(tables.AD_USER_CLICK_COUNT), "click_count") == [(6,)]
+
+
+def test_purge_takes_anonymous_rows_of_a_deleted_accounts_session(spark, tmp_path):
+    visits = [("a", 1), ("a", 2), ("a", None), ("b", None), ("", 2), ("", None)]
+    log = [action(session, at(0), user_id=user) for session, user in visits]
+    inputs = write_tables(tmp_path, user_visit_action=log, user_info=[{"user_id": 1}])
+    assert run(f"purge {inputs}/purged --inputs {inputs}") == 0
+    purged = spark.read.parquet(f"{inputs}/purged/user_visit_action.parquet")
+    assert tuples(purged, "session_id", "user_id") == [("", None), ("a", 1), ("b", None)]
+
+
 def test_query_is_saved(spark, inputs):
     assert run(f"query category_ranking {inputs} --save {inputs}/saved") == 0
     assert tuples(spark.read.parquet(f"{inputs}/saved")) == [(3, 1, 1, 0, 1, 1)]

@@ -9,7 +9,11 @@ from tests.concurrently import run_ahead
 from tests.rows import write_tables
 
 QUERIES = all_queries()
-ROWS_OF_ZEROS = {"blacklist_threshold_sweep": 5, "stream_session_stats": 15}
+ROWS_OF_ZEROS = {
+    "blacklist_threshold_sweep": 5,
+    "purge_deleted_accounts": 4,
+    "stream_session_stats": 15,
+}
 
 
 @pytest.fixture(scope="module")
