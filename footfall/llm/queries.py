@@ -42,6 +42,11 @@ def word_encoder(tokenizer_folder: str | None = None) -> Encoder:
     return Encoder.from_file(path, end_id=1, by_word=True)
 
 
+def expected_sql(query: str) -> str:
+    """Return the DuckDB statement of what a query returns, for those that SQL can state."""
+    return Path(__file__).with_name(f"{query}.sql").read_text()
+
+
 def _is_in_fold(fold: int, folds: int) -> Column:
     return F.crc32(F.col("doc_id").cast("string")) % folds == fold
 
