@@ -104,8 +104,8 @@ def fit_toxicity(labelled: DataFrame, training: Training = Training()) -> Toxici
     total = F.when(F.col("toxic"), totals[True]).otherwise(totals[False])
     sentences = materialize(
         rows.where(F.pmod(F.xxhash64("text"), total) < training.sample_texts)
-        .repartition(rows.sparkSession.sparkContext.defaultParallelism, "text")
         .distinct()
+        .repartition(rows.sparkSession.sparkContext.defaultParallelism)
         .select(
             F.xxhash64("text", "toxic").alias("bag"),
             "toxic",
@@ -115,7 +115,6 @@ def fit_toxicity(labelled: DataFrame, training: Training = Training()) -> Toxici
     vocabulary = materialize(
         sentences.selectExpr("bag", "toxic", "explode(split(sentence, ' ')) AS word")
         .where(F.length("word").between(1, WORD_CHARACTERS))
-        .repartition("word")
         .distinct()
         .groupBy("word")
         .agg(F.expr("count_if(toxic) AS in_toxic"), F.expr("count_if(NOT toxic) AS in_clean"))
