@@ -17,7 +17,8 @@ class Files:
 
     def uri(self, path: str) -> str:
         """Spell a path in full, the same however it was written."""
-        return self._system.makeQualified(self._path(path)).toUri().toASCIIString().rstrip("/")
+        qualified = self._system.makeQualified(self._path(path)).toString()
+        return self._path(qualified).toUri().toASCIIString()
 
     def exists(self, path: str) -> bool:
         """Tell whether a file or folder is there."""

@@ -2,7 +2,8 @@
 
 Runs are assembled from pieces. A piece is a stretch of a user's clicks without such a gap, and has
 one row per ad with the ``start_time``, ``end_time`` and ``click_count``. Short slices of time are
-joined into the runs of a day, and those into runs across midnight, so no step sorts single clicks.
+joined into the runs of an hour, those into the runs of a day, and those into runs across midnight.
+Each step passes on only the runs that are long or may continue, so none sorts single clicks.
 """
 
 from __future__ import annotations
@@ -12,7 +13,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from footfall.functions.clock import slice_number
+from footfall.functions.clock import HOUR, slice_number
 from footfall.operators.ad_counts import count_clicks, sum_clicks
 from footfall.operators.sequences import number_runs
 
@@ -23,21 +24,30 @@ MIN_CLICKS = 20
 def slice_pieces(clicks: DataFrame) -> DataFrame:
     """Sum clicks up into slices too short to hold a gap."""
     piece = slice_number("click_time", GAP_SECONDS).alias("piece")
-    return clicks.groupBy("click_date", "user_id", piece, "ad_id").agg(
+    hour = slice_number("click_time", HOUR).alias("hour")
+    return clicks.groupBy("click_date", hour, "user_id", piece, "ad_id").agg(
         F.expr("min(click_time) AS start_time"),
         F.expr("max(click_time) AS end_time"),
         count_clicks(),
     )
 
 
-def day_pieces(slices: DataFrame) -> DataFrame:
-    """Join ``slice_pieces`` into each day's runs; keep the long ones and those near midnight."""
+def hour_pieces(slices: DataFrame) -> DataFrame:
+    """Join ``slice_pieces`` into each hour's runs."""
+    return _join_pieces(slices, ["click_date", "hour", "user_id"], _long_or_near_edge_of("hour"))
+
+
+def day_pieces(hours: DataFrame) -> DataFrame:
+    """Join ``hour_pieces`` into each day's runs."""
+    return _join_pieces(hours, ["click_date", "user_id"], _long_or_near_edge_of("day"))
+
+
+def _long_or_near_edge_of(unit: str) -> str:
     gap = f"INTERVAL {GAP_SECONDS} SECONDS"
-    keep = (
+    return (
         f"run_clicks >= {MIN_CLICKS}"
-        f" OR to_date(run_start - {gap}) < click_date OR to_date(run_end + {gap}) > click_date"
+        f" OR date_trunc('{unit}', run_start - {gap}) < date_trunc('{unit}', run_end + {gap})"
     )
-    return _join_pieces(slices, ["click_date", "user_id"], keep)
 
 
 def bursts(days: DataFrame) -> DataFrame:

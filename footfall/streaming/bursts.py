@@ -7,7 +7,7 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from footfall.operators.bursts import bursts, day_pieces, slice_pieces
+from footfall.operators.bursts import bursts, day_pieces, hour_pieces, slice_pieces
 from footfall.operators.clicks import parse_clicks
 from footfall.runtime import cached
 from footfall.sinks.store import Load, Mode, Store, Table, partitions_of
@@ -21,7 +21,14 @@ _PIECE_FIELDS = {
     "end_time": "timestamp",
 }
 
-AD_CLICK_SLICE = Table("ad_click_slice", _PIECE_FIELDS, partition="click_date")
+AD_CLICK_SLICE = Table("ad_click_slice", _PIECE_FIELDS | counts("hour"), partition="hour")
+AD_HOURLY_RUN = Table(
+    "ad_hourly_run",
+    AD_CLICK_SLICE.fields,
+    Mode.REPLACE_GROUPS,
+    keys=("click_date", "hour", "user_id"),
+    partition="click_date",
+)
 AD_DAILY_RUN = Table(
     "ad_daily_run",
     _PIECE_FIELDS,
@@ -46,7 +53,7 @@ def start_bursts(feed: DataFrame, store: Store, schedule: Schedule) -> Streaming
     """Keep every user's bursts up to date, including those that are still going on.
 
     A late click can lengthen a run or join two, however old they are. A session window would have
-    forgotten them, so each delivery instead rebuilds the runs of the users and days it touches.
+    forgotten them, so each delivery instead rebuilds the runs of the users and hours it touches.
     """
     clicks = parse_clicks(feed).select("click_time", "click_date", "user_id", "ad_id")
     return for_each_delivery(clicks, partial(_rebuild, store=store), schedule, AD_CLICK_BURST.name)
@@ -54,11 +61,14 @@ def start_bursts(feed: DataFrame, store: Store, schedule: Schedule) -> Streaming
 
 def _rebuild(clicks: DataFrame, load: Load, store: Store) -> None:
     with cached(slice_pieces(clicks)) as added:
-        dates = partitions_of(added, "click_date")
+        hours, dates = partitions_of(added, "hour"), partitions_of(added, "click_date")
         store.write(AD_CLICK_SLICE, added, load)
 
-        user_days = added.select("click_date", "user_id").distinct()
-        store.write(AD_DAILY_RUN, day_pieces(store.read(AD_CLICK_SLICE, dates, user_days)), load)
+        slices = store.read(AD_CLICK_SLICE, hours, added.select("hour", "user_id").distinct())
+        store.write(AD_HOURLY_RUN, hour_pieces(slices), load)
+
+        runs = store.read(AD_HOURLY_RUN, dates, added.select("click_date", "user_id").distinct())
+        store.write(AD_DAILY_RUN, day_pieces(runs), load)
 
         users = added.select("user_id").distinct()
         store.write(AD_CLICK_BURST, bursts(store.read(AD_DAILY_RUN, matching=users)), load)
