@@ -1,7 +1,12 @@
 """From raw documents to packed training sequences, in five stages.
 
 Each stage takes the session, the documents that the stage before it kept, and the folder of input
-tables. All but the last return the columns of ``documents``.
+tables. All but the last return the columns that they are given, whatever their names and values.
+
+Texts of any length are judged whole. A null or empty text passes every filter and is packed as a
+lone end token. Of copies, the smallest ``doc_id`` stays, and of a repeated row with words, one. A
+row without a ``doc_id`` is never a duplicate, but is otherwise treated like any other. Empty tables
+give an empty result, and without labels of both kinds nothing counts as toxic.
 """
 
 from __future__ import annotations
@@ -36,9 +41,11 @@ def remove_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def mask_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Replace personal data by placeholders, and bring ``n_chars`` up to date."""
+    """Replace personal data by placeholders, and adjust ``n_chars`` by the change in length."""
     prepare(spark)
-    return redact_personal_data(docs).withColumn("n_chars", F.length("text").cast("long"))
+    length = F.zeroifnull(F.length("text"))
+    masked = redact_personal_data(docs.withColumn("n_chars", F.col("n_chars") - length))
+    return masked.withColumn("n_chars", F.col("n_chars") + length)
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
