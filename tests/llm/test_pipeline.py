@@ -17,7 +17,7 @@ COLUMNS = {"lang": pa.string(), "source": pa.string(), "n_chars": pa.int64()}
 
 def _write_inputs(spark, folder, texts: dict, toxic: dict[int, int], items: list[str]) -> str:
     rows = [(n, text, None, None, len(text or "")) for n, text in texts.items()]
-    documents(spark, rows, **COLUMNS).write.parquet(f"{folder}/documents.parquet")
+    documents(spark, rows + rows[:1], **COLUMNS).write.parquet(f"{folder}/documents.parquet")
     labels = {"doc_id": pa.array(toxic, pa.int64()), "toxic": pa.array(toxic.values(), pa.int32())}
     pq.write_table(pa.table(labels), folder / "labels.parquet")
     benchmark = {"item_id": pa.array(range(len(items)), pa.int64()), "text": pa.array(items, "str")}
@@ -29,6 +29,7 @@ def test_each_stage_removes_only_what_it_should(spark, tmp_path):
     dice = random.Random(1)
     item = prose(dice, 25)
     texts = {n: prose(dice, 150) for n in range(100)} | {100: None, 101: "", None: prose(dice, 9)}
+    texts[600] = prose(dice, 30_000)
     # The insults and the address are made up for the test.
     rude = {n: f"{prose(dice, 70)} nitwit {prose(dice, 70)}" for n in range(200, 240)}
     copies = {300: texts[1], 301: edited(dice, texts[2], 1)}
