@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import string
 from collections.abc import Callable
 from dataclasses import dataclass
 from functools import partial
@@ -21,7 +22,6 @@ _PIECE_BYTES = 2**21
 _WORDS_PER_CALL = 512
 
 _LATIN_LETTERS = "".join(filter(str.isalpha, map(chr, [*range(128), *range(192, 256)])))
-_CLOSING_MARKS = ".,:;!?"
 
 
 @dataclass(frozen=True)
@@ -89,8 +89,8 @@ class _WordEncoder:
         return self._words(spaced_words(texts))
 
     def _encode_words(self, words: pa.Array) -> Ragged:
-        is_plain = pc.match_substring_regex(words, f"^[{_LATIN_LETTERS}]+[{_CLOSING_MARKS}]*$")
-        runs = pc.if_else(is_plain, pc.ascii_rtrim(words, _CLOSING_MARKS), "")
+        is_plain = pc.match_substring_regex(words, f"^[{_LATIN_LETTERS}]+[[:punct:]]*$")
+        runs = pc.if_else(is_plain, pc.ascii_rtrim(words, string.punctuation), "")
         marks = pc.utf8_ltrim(words, _LATIN_LETTERS)
         rests = pc.if_else(is_plain, marks, words).dictionary_encode()
         spelled = " ".join(runs.to_numpy(zero_copy_only=False)).translate(self._spelling).split(" ")
@@ -100,11 +100,9 @@ class _WordEncoder:
         return Ragged(joined.values, joined.bounds[::2])
 
     def _encode_runs(self, runs: pa.Array) -> Ragged:
-        tokenize, ids, bounds = self._tokenizer.model.tokenize, [], [0]
-        for run in runs.to_numpy(zero_copy_only=False):
-            ids += [token.id for token in tokenize(run)]
-            bounds.append(len(ids))
-        return Ragged(np.array(ids, dtype=np.uint32), np.array(bounds))
+        rows = list(map(self._tokenizer.model.tokenize, runs.to_numpy(zero_copy_only=False)))
+        ids = np.array([token.id for row in rows for token in row], dtype=np.uint32)
+        return Ragged(ids, bounds_of(np.fromiter(map(len, rows), np.int64)))
 
     def _encode_rests(self, rests: pa.Array) -> Ragged:
         parts = []

@@ -51,7 +51,7 @@ def test_every_token_lies_in_one_piece_and_sequences_have_no_gaps(spark):
 
 def test_encoding_word_by_word_changes_no_id():
     dice, encoder = random.Random(5), word_encoder()
-    characters = [*map(chr, range(400)), *"aeEJst  .,!'" * 30, "\u030c", "\u2028"]
+    characters = [*map(chr, range(400)), *"aeEJst   .,!'$<" * 30, "\u030c", "\u2028"]
     texts = ["".join(dice.choices(characters, k=200)) for _ in range(300)]
     encode = encoder.start()
     for some in (texts[:200], texts[100:]):
