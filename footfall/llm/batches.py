@@ -47,6 +47,11 @@ def on_texts(
     return F.arrow_udf(apply, from_arrow_type(result)).asNondeterministic()(text)
 
 
+def text_digest() -> Column:
+    """Return the short key by which findings about a ``text`` are joined back to its rows."""
+    return F.unhex(F.md5("text")).alias("text_digest")
+
+
 def runs(batches: Iterable[pa.RecordBatch], *keys: str) -> Iterator[pa.RecordBatch]:
     """Yield one batch for each run of rows that agree in the numeric columns ``keys``."""
     held, held_key = [], None

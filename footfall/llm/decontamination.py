@@ -5,7 +5,8 @@ A window of as many words as an item slides over the whole text, one word at a t
 every item within the Hamming radius. The exact weighted Jaccard similarity of the shingles decides.
 
 Windows that provably hold too few of the benchmark's shingles are not fingerprinted. The benchmark
-travels to the documents in portions of bounded size, so the documents are never shuffled.
+travels to the documents in portions of bounded size, one at a time, so the search shuffles no
+documents. Weights come from the whole benchmark, and the result does not depend on the portions.
 """
 
 from __future__ import annotations
@@ -24,8 +25,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from footfall.llm.arrays import Ragged, bounds_of, ranges, run_starts
-from footfall.llm.batches import on_texts
+from footfall.llm.batches import on_texts, text_digest
 from footfall.llm.words import plain_words, shingles
+from footfall.operators.joins import join_lookup
+from footfall.runtime import materialize
 
 PORTION_BYTES = 8 * 2**20
 _TOP_WEIGHT = 8
@@ -61,6 +64,11 @@ class Matching:
         words = plain_words(pc.replace_substring(texts, "ß", "ss")).hashes()
         return shingles(words, self.shingle_words), words.sizes
 
+    def sought_shingles(self, items: pa.Array) -> pa.ListArray:
+        """List each item's distinct shingles, or null if it is too short to be searched for."""
+        hashed, words = self.shingles(items)
+        return pc.if_else(words >= max(self.min_words, 1), hashed.tally()[0].to_arrow(), None)
+
 
 def simhashes(
     hashes: np.ndarray, weights: np.ndarray, starts: np.ndarray, sizes: np.ndarray
@@ -105,25 +113,23 @@ def _slabs(sizes: np.ndarray) -> Iterator[slice]:
 class BenchmarkIndex:
     """The fingerprints and weighted shingles of some items.
 
-    A shingle that many items share, such as part of a common instruction, weighs little.
+    ``lighter`` has the ``weight`` of each ``shingle`` of theirs that is below the top weight.
     """
 
-    def __init__(self, items: pa.Table, matching: Matching) -> None:
-        hashed, words = matching.shingles(items["text"].combine_chunks())
-        usable = np.flatnonzero(words >= max(matching.min_words, 1))
-        hashed = hashed.take(usable)
+    def __init__(self, items: pa.Table, lighter: pa.Table, matching: Matching) -> None:
+        hashed, _ = matching.shingles(items["text"].combine_chunks())
         codes, known = pd.factorize(hashed.values)
         self._matching, self._known = matching, pd.Index(known)
-        self._ids = items["item_id"].combine_chunks().take(usable)
+        self._ids = items["item_id"].combine_chunks()
         self._items = Ragged(codes, hashed.bounds)
 
-        holders = np.bincount(self._items.tally()[0].values)
-        rarity = np.log1p(len(usable) / holders) / math.log1p(max(len(usable), 1))
         # The last weight is that of code -1, a shingle that no item has.
-        self._weights = np.append(np.round(_TOP_WEIGHT * rarity).clip(1), _TOP_WEIGHT).astype("i1")
+        self._weights = np.full(len(known) + 1, _TOP_WEIGHT, dtype=np.int8)
+        places = self._known.get_indexer(lighter["shingle"].to_numpy().view(np.uint64))
+        self._weights[places] = lighter["weight"].to_numpy()
         weights, self._sizes = self._weights[codes], hashed.sizes
         self._totals = hashed.reduce(np.add, weights.astype(np.int64))
-        self._fingerprints = np.zeros(len(usable), dtype=np.uint64)
+        self._fingerprints = np.zeros(len(items), dtype=np.uint64)
         for slab in _slabs(self._sizes):
             starts = hashed.bounds[slab]
             self._fingerprints[slab] = simhashes(hashed.values, weights, starts, self._sizes[slab])
@@ -199,16 +205,47 @@ class BenchmarkIndex:
         return shared / (own + self._totals[items] - shared)
 
 
+def _lighter_shingles(items: DataFrame, item_count: int) -> DataFrame:
+    """Weigh down the shingles that many items share, such as parts of a common instruction."""
+    rarity = F.log1p(item_count / F.col("count")) / math.log1p(max(item_count, 1))
+    return (
+        items.selectExpr("explode(shingles) AS shingle")
+        .groupBy("shingle")
+        .count()
+        .select("shingle", F.greatest(F.rint(_TOP_WEIGHT * rarity), F.lit(1)).alias("weight"))
+        .where(F.col("weight") < _TOP_WEIGHT)
+    )
+
+
 def _match_columns(
     benchmark: DataFrame, matching: Matching, portion_bytes: int
 ) -> Iterator[Column]:
     """For each portion of the benchmark, yield the column that lists a text's matches."""
-    items = benchmark.select(F.col("item_id").cast("long"), "text").where("text <> ''").distinct()
-    size = items.selectExpr("coalesce(sum(octet_length(text)), 1)").first()[0]
+    items = materialize(
+        benchmark.select(F.col("item_id").cast("long"), "text")
+        .distinct()
+        .withColumn("shingles", on_texts(matching.sought_shingles, pa.list_(pa.int64()), "text"))
+        .where("shingles IS NOT NULL")
+    )
+    count, size = items.selectExpr("count(*)", "coalesce(sum(octet_length(text)), 1)").first()
+    lighter = materialize(_lighter_shingles(items, count))
     portions = math.ceil(size / portion_bytes)
     for portion in range(portions):
         some = items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(portions)) == portion)
-        yield on_texts(BenchmarkIndex(some.toArrow(), matching).matches, pa.list_(_MATCH), "text")
+        own = lighter.join(some.selectExpr("explode(shingles) AS shingle"), "shingle", "left_semi")
+        index = BenchmarkIndex(some.drop("shingles").toArrow(), own.toArrow(), matching)
+        yield on_texts(index.matches, pa.list_(_MATCH), "text")
+
+
+def _search(
+    documents: DataFrame, key: str, benchmark: DataFrame, matching: Matching, portion_bytes: int
+) -> DataFrame:
+    """Return the matches by ``key``. Each portion is done with before the next one is loaded."""
+    found = [
+        materialize(documents.withColumn("matches", matches).select(key, F.inline("matches")))
+        for matches in _match_columns(benchmark, matching, portion_bytes)
+    ]
+    return reduce(DataFrame.union, found)
 
 
 def find_benchmark_items(
@@ -225,17 +262,18 @@ def find_benchmark_items(
     Null and empty texts match nothing, on either side. Repeated documents give repeated rows, while
     repeated items count once. Null ids are passed on. Other columns are ignored.
     """
-    found = [
-        documents.select("doc_id", matches.alias("matches")).select("doc_id", F.inline("matches"))
-        for matches in _match_columns(benchmark, matching, portion_bytes)
-    ]
-    return reduce(DataFrame.union, found)
+    return _search(documents.select("doc_id", "text"), "doc_id", benchmark, matching, portion_bytes)
 
 
 def drop_contaminated(
-    documents: DataFrame, benchmark: DataFrame, matching: Matching = Matching()
+    documents: DataFrame,
+    benchmark: DataFrame,
+    matching: Matching = Matching(),
+    portion_bytes: int = PORTION_BYTES,
 ) -> DataFrame:
     """Keep the rows, with all their columns, whose text contains no item of ``benchmark``."""
-    for matches in _match_columns(benchmark, matching, PORTION_BYTES):
-        documents = documents.where(F.size(matches) == 0)
-    return documents
+    texts = documents.select(text_digest(), "text")
+    found = _search(texts, "text_digest", benchmark, matching, portion_bytes)
+    leaking = materialize(found.select("text_digest").distinct())
+    keyed = documents.select(F.struct("*").alias("row"), text_digest())
+    return join_lookup(keyed, leaking, ["text_digest"], "left_anti").select("row.*")

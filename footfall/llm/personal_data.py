@@ -11,10 +11,10 @@ from __future__ import annotations
 from dataclasses import dataclass
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from footfall.llm.batches import on_texts
+from footfall.llm.batches import on_texts, text_digest
 from footfall.llm.mentions import MENTIONS, OTHER_KIND, find_mentions
 from footfall.operators.joins import join_lookup
 from footfall.runtime import materialize
@@ -80,7 +80,7 @@ def find_personal_data(
     rows = materialize(
         documents.select(
             "doc_id",
-            _text_digest(),
+            text_digest(),
             on_texts(find_mentions, MENTIONS, "text").alias("found"),
         ).selectExpr(
             "doc_id",
@@ -124,7 +124,7 @@ def redact_personal_data(
         .selectExpr("text_digest", "transform(spans, s -> struct(s.kind, s.start, s.end)) AS spans")
         .dropDuplicates(["text_digest"])
     )
-    keyed = documents.select(F.struct("*").alias("row"), _text_digest())
+    keyed = documents.select(F.struct("*").alias("row"), text_digest())
     affected_text = F.expr("IF(spans IS NULL, NULL, row.text)")
     text = F.coalesce(F.arrow_udf(_redacted, "string")(affected_text, "spans"), "row.text")
     return (
@@ -134,10 +134,6 @@ def redact_personal_data(
     )
 
 
-def _text_digest() -> Column:
-    return F.unhex(F.md5("text")).alias("text_digest")
-
-
 def _redacted(texts: pa.Array, spans: pa.Array) -> pa.Array:
     results = []
     for text, own_spans in zip(texts.to_pylist(), spans.to_pylist(), strict=True):

@@ -12,7 +12,6 @@ import pyarrow as pa
 import pytest
 
 from footfall.llm.decontamination import (
-    BenchmarkIndex,
     Matching,
     drop_contaminated,
     find_benchmark_items,
@@ -34,7 +33,8 @@ def test_blocks_find_every_fingerprint_within_the_radius(radius, blocks):
     assert np.array_equal(within_radius(queries, stored, radius, blocks), expected)
 
 
-def test_no_window_is_skipped_that_reaches_the_similarity():
+@pytest.mark.parametrize("portion_bytes", [2**20, 600])
+def test_no_window_is_skipped_that_reaches_the_similarity(spark, portion_bytes):
     dice = random.Random(1)
     items = [f"answer the question {prose(dice, dice.randint(3, 16), 'a b c')}" for _ in range(25)]
     texts = [
@@ -58,10 +58,16 @@ def test_no_window_is_skipped_that_reaches_the_similarity():
         windows = [Counter(pairs[at : at + size]) for at in range(max(len(pairs) - size, 0) + 1)]
         return max(weigh(window & bag) / weigh(window | bag) for window in windows)
 
-    index = BenchmarkIndex(pa.table({"item_id": range(25), "text": items}), Matching(radius=64))
-    for text, found in zip(texts, index.matches(pa.array(texts)).to_pylist(), strict=True):
-        expected = {n: value for n, bag in enumerate(bags) if (value := best(text, bag)) >= 0.6}
-        assert {m["item_id"]: m["similarity"] for m in found} == pytest.approx(expected)
+    corpus = documents(spark, enumerate(texts))
+    benchmark = table(spark, ITEM_COLUMNS, enumerate(items))
+    found = tuples(find_benchmark_items(corpus, benchmark, Matching(radius=64), portion_bytes))
+    expected = [
+        (doc_id, item_id, pytest.approx(value))
+        for doc_id, text in enumerate(texts)
+        for item_id, bag in enumerate(bags)
+        if (value := best(text, bag)) >= 0.6
+    ]
+    assert [row[:3] for row in found] == expected
 
 
 def test_copies_are_found_anywhere_and_clean_documents_stay(spark):
@@ -84,7 +90,7 @@ def test_copies_are_found_anywhere_and_clean_documents_stay(spark):
     assert [row[:2] for row in found] == [(None, 5), (1, 1), (2, 2), (3, 0), (3, 6), (4, 4), (4, 4)]
     assert found[1][2:] == (1.0, 0, 30_000)
     assert found[3][2:] == (1.0, 0, 48)
-    kept = drop_contaminated(corpus, benchmark)
+    kept = drop_contaminated(corpus, benchmark, portion_bytes=2000)
     assert kept.columns == corpus.columns
     assert tuples(kept, "doc_id", "text") == clean
 
