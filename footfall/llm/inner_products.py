@@ -23,24 +23,25 @@ from footfall.runtime import materialize
 
 BLOCK_ROWS = 8192
 
-# Lengths are classed in steps of 1%. Below the limit, no product overflows a long integer.
-_LENGTH_STEP, _LENGTH_LIMIT = 1.01, 3e9
-_CLASSES = math.ceil(math.log(_LENGTH_LIMIT + 1, _LENGTH_STEP))
+# Lengths are classed in steps of 1%. All above the top length share the first class.
+_LENGTH_STEP, _TOP_LENGTH = 1.01, 2**32
+_CLASSES = math.ceil(math.log(_TOP_LENGTH, _LENGTH_STEP))
 
 _COORDINATE_COSINE = 0.8
 _FOCUS_COORDINATES = 4
 _QUERIES_PER_PRODUCT = 128
 # Bounds are widened by this much, so that rounding never rules out a candidate.
 _SLACK = 1e-7
-_NO_SCORE = np.iinfo(np.int64).min
+_NO_SCORE, _TOP_SCORE = np.iinfo(np.int64).min, np.iinfo(np.int64).max
 
 
 def quantized(embeddings: DataFrame, scale: int) -> DataFrame:
     """Turn each ``embedding`` into the integer ``vector`` of ``floor(scale * x)``.
 
-    Components that are null, not finite or too large for a long integer become null.
+    Components that are null or not finite become null. Those beyond the range of a long integer
+    become the nearest one.
     """
-    component = f"IF(abs({scale} * double(x)) < 9e18, floor({scale} * double(x)), NULL)"
+    component = f"IF(abs(double(x)) < double('inf'), floor({scale} * double(x)), NULL)"
     return embeddings.selectExpr("vec_id", f"transform(embedding, x -> {component}) AS vector")
 
 
@@ -52,7 +53,7 @@ def top_inner_products(
     Both tables have a ``vec_id`` and an integer ``vector``; other columns are ignored. A query is
     not matched with its own id, and ties go to the smaller id. Shorter vectors end in zeros. Rows
     that share an id count once, with the smallest of their vectors. A row takes no part if its id,
-    vector or a component is null, or if its length is 3e9 or more, when scores could overflow.
+    vector or a component is null. A score that overflows a long integer counts as ±(2**63 - 1).
     """
     asked, offered = _measured(queries), _measured(candidates)
     counts = np.zeros(_CLASSES + 1, dtype=np.int64)
@@ -94,7 +95,7 @@ def _measured(vectors: DataFrame) -> DataFrame:
         .groupBy("vec_id")
         .agg(F.expr("min(vector) AS vector"))
         .withColumn("length", F.expr(length))
-    ).where(F.col("length") < _LENGTH_LIMIT)
+    )
 
 
 def _class_of(length: str) -> Column:
@@ -154,8 +155,7 @@ class Bucket:
     ) -> np.ndarray:
         """Multiply queries with some rows; return query ids, ids and scores of the top ``k``."""
         reach = np.linalg.norm(queries, axis=1).max() * self.lengths.max()
-        exact = np.float64 if reach < 2**52 else np.int64
-        scores = (queries.astype(exact) @ self.vectors[rows].astype(exact).T).astype(np.int64)
+        scores = _products(queries, self.vectors[rows], reach)
         scores[ids[:, None] == self.ids[rows]] = _NO_SCORE
         wanted = scores >= floors[:, None]
         if len(rows) > k:
@@ -166,6 +166,13 @@ class Bucket:
         return np.stack([ids[query], self.ids[rows[row]], scores[query, row]])
 
 
+def _products(left: np.ndarray, right: np.ndarray, reach: float) -> np.ndarray:
+    """Multiply rows with rows in the fastest type that is exact for sums up to ``reach``."""
+    exact = np.float64 if reach < 2**52 else np.int64 if reach < 2**62 else object
+    products = left.astype(exact) @ right.astype(exact).T
+    return products.clip(-_TOP_SCORE, _TOP_SCORE, out=products).astype(np.int64)
+
+
 def _prune(
     bucket: Bucket, queries: np.ndarray, floors: np.ndarray
 ) -> Iterator[tuple[np.ndarray, np.ndarray]]:

@@ -13,12 +13,17 @@ from tests.llm.corpus import table
 from tests.rows import tuples
 
 COLUMNS = {"vec_id": pa.int64(), "embedding": pa.list_(pa.float64())}
+LARGEST = 2**63 - 1
+
+
+def _score(left: list[int], right: list[int]) -> int:
+    return min(max(sum(map(mul, left, right)), -LARGEST), LARGEST)
 
 
 def _brute_force(vectors: dict[int, list[int]], every: int, k: int) -> list[tuple]:
     rows = []
     for query in (number for number in vectors if number % every == 0):
-        scores = [(-sum(map(mul, vectors[query], v)), n) for n, v in vectors.items() if n != query]
+        scores = [(-_score(vectors[query], v), n) for n, v in vectors.items() if n != query]
         rows += [(query, rank, n, -score) for rank, (score, n) in enumerate(sorted(scores)[:k], 1)]
     return sorted(rows)
 
@@ -36,12 +41,14 @@ def test_search_is_exact_for_any_lengths_and_ties(spark):
 
 def test_odd_vectors(spark):
     usable = {0: [0.26, -0.26], 1: [], 2: [1.0], 3: [5e8 + 0.25, 1, 2], 4: [-5e8 - 0.25, 0.25]}
-    unusable = [None, [1.0, None], [math.nan], [math.inf], [1e300], [1e12]]
-    rows = [*usable.items(), (2, [1.0]), (None, [1.0]), *enumerate(unusable, start=5)]
+    usable |= {5: [1e12], 6: [1e12, -1e12, 1], 7: [1e12, 1e12, 3], 8: [1e300]}
+    unusable = [None, [1.0, None], [math.nan], [math.inf], [-math.inf]]
+    rows = [*usable.items(), (2, [1.0]), (None, [1.0]), *enumerate(unusable, start=9)]
     vectors = quantized(table(spark, COLUMNS, rows), scale=4)
-    floored = {n: [math.floor(4 * x) for x in vector] for n, vector in usable.items()}
-    found = top_inner_products(vectors, vectors, block_rows=2)
-    assert tuples(found) == _brute_force(floored, 1, 10)
+    floored = {n: [min(math.floor(4 * x), LARGEST) for x in v] for n, v in usable.items()}
+    for k in (1, 10):
+        found = top_inner_products(vectors, vectors, k, block_rows=2)
+        assert tuples(found) == _brute_force(floored, 1, k)
 
     nothing = quantized(table(spark, COLUMNS, []), scale=4)
     assert top_inner_products(vectors, nothing).isEmpty()
