@@ -17,9 +17,10 @@ from footfall.operators.actions import typed_actions
 from footfall.operators.categories import category_counts
 from footfall.operators.sessions import roll_up
 from footfall.runtime import cached
-from footfall.sinks.store import Load, Mode, Store, Table
+from footfall.sinks.store import Load, Mode, Store, Table, partitions_of
 from footfall.sinks.tables import CATEGORY_COUNT_FIELDS, counts
 
+# A session's ``home_date`` is its first filing date in the delivery that brought it, for good.
 SESSION = Table(
     "session_summary",
     {
@@ -29,6 +30,7 @@ SESSION = Table(
         "end_time": "timestamp",
         **counts("visit_length", "step_length", "keyword_count", "category_count"),
         "last_date": "date",
+        "home_date": "date",
     },
     Mode.UPSERT_REPLACE,
     keys=("session_id",),
@@ -37,9 +39,10 @@ SESSION = Table(
 # no session's row has to carry them all.
 SESSION_INTEREST = Table(
     "session_interest",
-    {"session_id": "string", "kind": "string", "digest": "string"},
+    {"home_date": "date", "session_id": "string", "kind": "string", "digest": "string"},
     Mode.INSERT_MISSING,
-    keys=("session_id", "kind", "digest"),
+    keys=("home_date", "session_id", "kind", "digest"),
+    partition="home_date",
 )
 DAILY_CATEGORY = Table(
     "daily_category",
@@ -61,18 +64,22 @@ def deliveries(log: DataFrame, cuts: Sequence[date]) -> Iterator[tuple[DataFrame
 def merge_sessions(log: DataFrame, load: Load, store: Store) -> None:
     """Insert the delivery's new sessions and extend the known ones that it adds to.
 
-    The interests are written first and then counted from their table. So they count once even if
-    a merge breaks off between the two writes and other deliveries come before it is repeated.
+    The session table is scanned once. Of the much larger table of interests, only the home dates of
+    the delivery's sessions are read.
+
+    Every attempt first adds the missing interests and then counts them from their table. So they
+    count once even if a merge breaks off and other deliveries come before it is repeated.
     """
     with cached(_summarise(typed_actions(log))) as summary:
         spans = summary.where("kind = 'span'")
-        shown = summary.where("kind <> 'span'").withColumn("digest", F.md5("interest"))
-        store.write(SESSION_INTEREST, shown, load)
-        known, interests = (
-            store.read(table, matching=spans.select("session_id"))
-            for table in (SESSION, SESSION_INTEREST)
-        )
-        store.write(SESSION, _extend(known, spans, interests), load)
+        known = store.read(SESSION, matching=spans.select("session_id"))
+        with cached(_extend(known, spans)) as sessions:
+            homes = sessions.select("home_date", "session_id")
+            if not store.has_load(SESSION, load):
+                shown = summary.where("kind <> 'span'").withColumn("digest", F.md5("interest"))
+                store.write(SESSION_INTEREST, shown.join(homes, "session_id"), Load.unique())
+            interests = store.read(SESSION_INTEREST, partitions_of(homes, "home_date"), homes)
+            store.write(SESSION, _with_interest_counts(sessions, interests), load)
 
 
 def _summarise(actions: DataFrame) -> DataFrame:
@@ -80,18 +87,15 @@ def _summarise(actions: DataFrame) -> DataFrame:
     facets = "'span', 'all', 'keyword', search_keyword, 'category', string(click_category_id)"
     return roll_up(
         actions.selectExpr("*", f"stack(3, {facets}) AS (kind, interest)").where("interest <> ''"),
+        F.expr("min(date) AS first_date"),
         F.expr("max(date) AS last_date"),
         within=["kind", "interest"],
     )
 
 
-def _extend(known: DataFrame, spans: DataFrame, interests: DataFrame) -> DataFrame:
-    distinct_counts = [
-        F.expr(f"count_if(kind = '{kind}') AS {kind}_count") for kind in ("keyword", "category")
-    ]
+def _extend(known: DataFrame, spans: DataFrame) -> DataFrame:
     return (
         known.unionByName(spans, allowMissingColumns=True)
-        .unionByName(interests, allowMissingColumns=True)
         .groupBy("session_id")
         .agg(
             F.expr("min(user_id) AS user_id"),
@@ -99,12 +103,20 @@ def _extend(known: DataFrame, spans: DataFrame, interests: DataFrame) -> DataFra
             F.expr("max(end_time) AS end_time"),
             F.expr("sum(step_length) AS step_length"),
             F.expr("max(last_date) AS last_date"),
-            *distinct_counts,
+            F.expr("coalesce(min(home_date), min(first_date)) AS home_date"),
         )
         .withColumn("visit_length", seconds_between("start_time", "end_time"))
     )
 
 
+def _with_interest_counts(sessions: DataFrame, interests: DataFrame) -> DataFrame:
+    counted = interests.groupBy("session_id").agg(
+        F.expr("count_if(kind = 'keyword') AS keyword_count"),
+        F.expr("count_if(kind = 'category') AS category_count"),
+    )
+    return sessions.join(counted, "session_id", "left").fillna(0, counted.columns[1:])
+
+
 def merge_categories(log: DataFrame, load: Load, store: Store) -> None:
     """Add the delivery's category counts to the days on which its actions happened."""
     added = category_counts(

@@ -122,7 +122,7 @@ def merge_daily_sessions(
     store = store or ParquetStore.new(spark)
     for log, load in action_loads.deliveries(FolderWarehouse(spark, folder).action_log(), cuts):
         action_loads.merge_sessions(log, load, store)
-    return store.read(action_loads.SESSION)
+    return store.read(action_loads.SESSION).drop("home_date")
 
 
 def refresh_daily_categories(
