@@ -2,11 +2,14 @@
 
 from __future__ import annotations
 
+from dataclasses import replace
+
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from footfall.llm.arrays import ranges
+from footfall.llm.arrays import GOLDEN, ranges
 from footfall.llm.words import Words, fold, split_words
 
 _SENTENCE_WORDS = 24
@@ -21,7 +24,8 @@ _ENDS_SENTENCE = np.isin(np.arange(256), list(b".!?"))
 def split_sentences(texts: pa.Array) -> tuple[Words, np.ndarray]:
     """Return all words, bounded by sentence, and the bounds of each text's sentences.
 
-    Single letters in a row make one word. A long sentence is cut into several.
+    Single letters in a row make one word. A long sentence is cut into several. A sentence has each
+    of its words once, so that repeating a harmless word cannot add up to an insult.
     """
     words = split_words(fold(texts), _INSIDE_WORDS)
     data, starts, ends = np.frombuffer(words.data, np.uint8), words.starts, words.ends.copy()
@@ -40,7 +44,15 @@ def split_sentences(texts: pa.Array) -> tuple[Words, np.ndarray]:
     parts = -(-np.diff(marked) // _SENTENCE_WORDS)
     cuts = np.append(np.repeat(marked[:-1], parts) + _SENTENCE_WORDS * ranges(0, parts), marked[-1])
     joined = Words(words.data, starts[firsts[:-1]], ends[firsts[1:] - 1], cuts, words.text_starts)
-    return joined, np.searchsorted(firsts[cuts], words.bounds)
+    return _without_repeats(joined), np.searchsorted(firsts[cuts], words.bounds)
+
+
+def _without_repeats(sentences: Words) -> Words:
+    hashes = sentences.hashes()
+    keys = hashes.values + hashes.owners.view(np.uint64) * GOLDEN
+    kept = np.flatnonzero(~pd.Series(keys).duplicated())
+    starts, ends = sentences.starts[kept], sentences.ends[kept]
+    return replace(sentences, starts=starts, ends=ends, bounds=np.searchsorted(kept, hashes.bounds))
 
 
 def without_marks(words: pa.Array) -> pa.Array:

@@ -1,7 +1,7 @@
 """Scoring toxicity with a string-kernel support vector machine on sentences.
 
-The kernel of two sentences is the subsequence kernel summed over their pairs of words. It is
-approximated through landmark words (Williams and Seeger, 2001), so a sentence's margin is a sum
+The kernel of two sentences is the subsequence kernel summed over pairs of their distinct words. It
+is approximated through landmark words (Williams and Seeger, 2001), so a sentence's margin is a sum
 over its words, and a task evaluates the kernel only once for each distinct word.
 
 Labels belong to texts, which may be single sentences or whole documents. All sentences of a clean
