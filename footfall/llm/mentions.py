@@ -16,6 +16,7 @@ _EMAIL_AT_RUN_START = re.compile(rf"(?<![A-Za-z0-9._%+-]){_EMAIL.pattern}")
 _IP = re.compile(r"[0-9](?<![0-9]{2})[0-9]*+(?:\.[0-9]++){3}")
 _CARD = re.compile(r"[0-9](?:[ -]?[0-9])++")
 _PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
+_CARD_DIGITS = range(12, 20)
 
 # Anything else that could identify someone: a word with a digit or "@", perhaps in several groups.
 _IDENTIFIER = re.compile(
@@ -39,6 +40,7 @@ MENTIONS = pa.list_(
             "start": pa.int32(),
             "end": pa.int32(),
             "value": pa.string(),
+            "lookalike": pa.bool_(),
             "patterns": pa.list_(pa.string()),
         }
     )
@@ -79,7 +81,15 @@ def _digits(text: str) -> list[int]:
 
 def _is_card(digits: list[int]) -> bool:
     checksum = sum(digits[::-2]) + sum(sum(divmod(2 * digit, 10)) for digit in digits[-2::-2])
-    return 12 <= len(digits) <= 19 and checksum % 10 == 0
+    return len(digits) in _CARD_DIGITS and checksum % 10 == 0
+
+
+def _is_lookalike(value: str) -> bool:
+    """Tell whether a value has the form of an IP address or a card number, but fails its check."""
+    if _IP.fullmatch(value):
+        return not _has_octets(value)
+    digits = _digits(value) if _CARD.fullmatch(value) else []
+    return len(digits) in _CARD_DIGITS and not _is_card(digits)
 
 
 def _other_identifiers(text: str, base: list[Span]) -> Iterator[Span]:
@@ -116,8 +126,7 @@ def find_mentions(texts: pa.Array) -> pa.ListArray:
         text = texts[row].as_py()
         base = base_spans(text)
         spans = sorted([*base, *_other_identifiers(text, base)], key=lambda span: span[1])
-        found[row] = [
-            (kind, start, end, text[start:end], _patterns(text, start, end))
-            for kind, start, end in spans
-        ]
+        for kind, start, end in spans:
+            value, patterns = text[start:end], _patterns(text, start, end)
+            found[row].append((kind, start, end, value, _is_lookalike(value), patterns))
     return pa.array(found, MENTIONS)

@@ -27,16 +27,21 @@ class Bootstrap:
     A pattern's confidence is the summed confidence of its distinct identifiers, divided by their
     number plus one. It needs ``min_support`` known ones. Trust spreads for at most ``passes`` steps
     from the seeds, which keeps it from drifting.
+
+    A lookalike, such as a card number with a wrong checksum, is seldom personal. Only a pattern
+    with ``lookalike_confidence`` can show that it is.
     """
 
     min_confidence: float = 0.7
     min_support: int = 3
     passes: int = 3
+    lookalike_confidence: float = 0.95
 
     def spread(self, edges: DataFrame, seeds: DataFrame) -> DataFrame:
         """Return the known identifiers: ``instance``, ``confidence`` and the deciding ``pattern``.
 
-        ``edges`` is the stored table of distinct pairs of ``pattern`` and ``instance``.
+        ``edges`` is the stored table of distinct pairs of ``pattern`` and ``instance``, and tells
+        whether the instance is a ``lookalike``.
         """
         known = materialize(seeds.selectExpr("*", "1D AS confidence", "string(NULL) AS pattern"))
         for _ in range(self.passes):
@@ -52,6 +57,7 @@ class Bootstrap:
             unknown = scored.where("confidence IS NULL")
             discovered = materialize(
                 join_lookup(unknown, trusted, ["pattern"], keys_like=edges)
+                .where(f"NOT lookalike OR trust >= {self.lookalike_confidence}D")
                 .groupBy("instance")
                 .agg(F.expr("max(struct(trust AS confidence, pattern)) AS best"))
                 .select("instance", "best.*")
@@ -76,7 +82,7 @@ def find_personal_data(
     no evidence. A null or empty text has no spans. Other columns are ignored.
     """
     # Only hashes of the values are stored and shuffled.
-    hashed = "m -> struct(m.kind, m.start, m.end, xxhash64(m.value) AS instance, m.patterns)"
+    hashed = "m.kind, m.start, m.end, xxhash64(m.value) AS instance, m.lookalike, m.patterns"
     rows = materialize(
         documents.select(
             "doc_id",
@@ -85,12 +91,14 @@ def find_personal_data(
         ).selectExpr(
             "doc_id",
             "text_digest",
-            f"transform(found, {hashed}) AS mentions",
+            f"transform(found, m -> struct({hashed})) AS mentions",
             "monotonically_increasing_id() AS row_id",
         )
     )
     mentions = rows.select("row_id", F.inline("mentions"))
-    edges = materialize(mentions.selectExpr("explode(patterns) AS pattern", "instance").distinct())
+    edges = materialize(
+        mentions.selectExpr("explode(patterns) AS pattern", "instance", "lookalike").distinct()
+    )
     certain = mentions.where(F.col("kind") != OTHER_KIND).select("instance")
     if seeds is not None:
         certain = certain.union(seeds.select(F.xxhash64("value")))

@@ -75,6 +75,15 @@ def test_trust_spreads_from_seeds_to_patterns_to_new_identifiers(spark):
     assert len(found[texts.index("Ask PG-77120")]) == 1
 
 
+def test_a_value_that_fails_its_check_needs_a_very_reliable_pattern(spark):
+    texts = [f"Host 10.0.0.{number}" for number in range(60)]
+    texts += [f"the 10.0.1.{number}" for number in range(16)]
+    masked, spared = ["Host 10.0.0.256", "the PG-77120"], ["the 4111111111111112", "the 1.2.3.400"]
+    redacted = redact_personal_data(documents(spark, enumerate(masked + spared + texts)))
+    results = [text for _, text in tuples(redacted, "doc_id", "text")]
+    assert results[:4] == ["Host [IDENTIFIER]", "the [IDENTIFIER]", *spared]
+
+
 def test_redaction_changes_nothing_but_the_spans(spark):
     cases = [
         ("🙂 a@b.org, 10.0.0.1 or 4111 1111 1111 1111.", "🙂 [EMAIL], [IP] or [CARD]."),
