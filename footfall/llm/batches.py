@@ -2,15 +2,18 @@
 
 from __future__ import annotations
 
+import ctypes
+import sys
 from collections.abc import Callable, Iterable, Iterator
 from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
+from pyspark.sql.types import StructType
 
 from footfall.llm.arrays import run_starts
 
@@ -34,6 +37,31 @@ def pieces(
             yield batch[start:end]
 
 
+def release_memory() -> None:
+    """Hand freed memory back to the system.
+
+    Python workers outlive their tasks. Their allocators would otherwise keep the most that any task
+    has needed, and that adds up with what later tasks need in the executor's JVM.
+    """
+    pa.default_memory_pool().release_unused()
+    if sys.platform == "linux" and hasattr(c_library := ctypes.CDLL(None), "malloc_trim"):
+        c_library.malloc_trim(0)
+
+
+def map_batches(
+    rows: DataFrame,
+    function: Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]],
+    schema: StructType | str,
+) -> DataFrame:
+    """Like ``mapInArrow``, for a function after which the task should ``release_memory``."""
+
+    def apply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        yield from function(batches)
+        release_memory()
+
+    return rows.mapInArrow(apply, schema)
+
+
 def on_texts(
     function: Callable[[pa.Array], pa.Array], result: pa.DataType, text: Column | str
 ) -> Column:

@@ -34,8 +34,7 @@ class Words:
 
     def hashes(self) -> Ragged:
         """Return a 64-bit hash of every word, text by text."""
-        eights = np.ndarray(len(self.data) - 7, "<u8", self.data, strides=(1,))
-        sizes = self.ends - self.starts
+        eights, sizes = self._eights, self.ends - self.starts
         heads = eights[self.starts] & _LOW_BYTES[np.minimum(sizes, 8)]
         hashes = scramble(heads + sizes.view(np.uint64) * GOLDEN)
 
@@ -47,6 +46,12 @@ class Words:
         np.add.at(hashes, owners, scramble(tails - offsets.view(np.uint64) * GOLDEN))
         return Ragged(hashes, self.bounds)
 
+    def packed(self, chosen: np.ndarray, longs: int) -> np.ndarray:
+        """Return the bytes of the chosen words as rows of ``longs`` numbers, filled with zeros."""
+        ends = self.ends[chosen, None]
+        places = np.minimum(self.starts[chosen, None] + 8 * np.arange(longs), ends)
+        return self._eights[places] & _LOW_BYTES[np.minimum(ends - places, 8)]
+
     def strings(self, chosen: np.ndarray) -> pa.Array:
         """Return the words with the given numbers as a column of text."""
         sizes = self.ends[chosen] - self.starts[chosen]
@@ -61,6 +66,19 @@ class Words:
         own = slice(*self.bounds[text : text + 2])
         return before[self.starts[own] - first], before[self.ends[own] - first]
 
+    @property
+    def _eights(self) -> np.ndarray:
+        """The eight bytes that start at each place, as one number."""
+        return np.ndarray(len(self.data) - 7, "<u8", self.data, strides=(1,))
+
+
+def code_points(texts: pa.Array) -> Ragged:
+    """Return the characters of each text, with a space at both ends. A null text is empty."""
+    framed = pc.binary_join_element_wise("", texts.fill_null(""), "", " ")
+    joined = Ragged.from_bytes(framed).values.tobytes().decode()
+    characters = np.frombuffer(joined.encode("utf-32-le"), "<u4")
+    return Ragged(characters, bounds_of(pc.utf8_length(framed).to_numpy()))
+
 
 def spaced_words(texts: pa.Array) -> Words:
     """Split at ASCII white space and leave the words as they are. A null text has no words."""

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 # Names that the operators use for columns of their own. Inputs may have them too.
 CLASHING_COLUMNS = (
     "_lane block digest group id ids kept label language length matches node offset payload score"
-    " spans start topic"
+    " spans start topic part rank route term value"
 ).split()
 
 ODD_TEXTS = [None, "", " \n\t ", "?!", "x", "x" * 70_000, "\x00", "İ ß 漢字 🙂 é"]
