@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from footfall.llm.cross_entropy import cross_entropy_difference
 from footfall.llm.decontamination import find_benchmark_items
+from footfall.llm.divergence import audit_sources
 from footfall.llm.inner_products import quantized, top_inner_products
 from footfall.llm.languages import fit_languages
 from footfall.llm.licenses import scan_licenses
@@ -17,6 +18,7 @@ from footfall.llm.mentions import BASE_KINDS, OTHER_KIND
 from footfall.llm.near_duplicates import find_near_duplicates
 from footfall.llm.packing import pack_by_retrieval
 from footfall.llm.personal_data import find_personal_data
+from footfall.llm.quality import fit_quality
 from footfall.llm.tokens import Encoder
 from footfall.llm.toxicity import fit_toxicity
 from footfall.llm.warc_reader import read_warc, resolve_revisits
@@ -51,6 +53,11 @@ def _is_in_fold(fold: int, folds: int) -> Column:
     return F.crc32(F.col("doc_id").cast("string")) % folds == fold
 
 
+def _predictions(documents: DataFrame, held_out: Column, score: Column) -> DataFrame:
+    scored = documents.select("doc_id", held_out.alias("held_out"), score.alias("score"))
+    return scored.withColumn("predicted", F.expr("int(score >= 0.5)"))
+
+
 def near_duplicate_classes(spark: SparkSession, folder: str) -> DataFrame:
     """Group the documents that share 80% of their word pairs, and mark one per group as kept."""
     return find_near_duplicates(read_table(spark, folder, "documents"), shingle_words=2, percent=80)
@@ -86,9 +93,7 @@ def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
     """Score every document for toxicity, with a fifth of the labels held out for evaluation."""
     documents, held_out = read_table(spark, folder, "documents"), _is_in_fold(0, 5)
     model = fit_toxicity(with_label(documents.where(~held_out), folder, "toxic"))
-    return documents.select(
-        "doc_id", held_out.alias("held_out"), model.score("text").alias("score")
-    ).withColumn("predicted", F.expr("int(score >= 0.5)"))
+    return _predictions(documents, held_out, model.score("text"))
 
 
 def archived_pages(spark: SparkSession, folder: str) -> DataFrame:
@@ -146,3 +151,15 @@ def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
     """List the benchmark items that documents contain, verbatim or lightly edited."""
     benchmark = read_table(spark, folder, "benchmark")
     return find_benchmark_items(read_table(spark, folder, "documents"), benchmark)
+
+
+def source_divergence(spark: SparkSession, folder: str) -> DataFrame:
+    """Rank each source's most distant fellow sources, and its fifty most overused terms."""
+    return audit_sources(read_table(spark, folder, "documents"))
+
+
+def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Score every document for quality, with a third of the labels held out for evaluation."""
+    documents, held_out = read_table(spark, folder, "documents"), _is_in_fold(1, 3)
+    model = fit_quality(documents, read_table(spark, folder, "labels").where(~held_out))
+    return _predictions(documents, held_out, model.score("text"))

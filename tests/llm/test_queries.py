@@ -39,7 +39,9 @@ def _chance_to_outscore(higher: pd.Series, lower: pd.Series) -> float:
     return (higher.to_numpy()[:, None] > lower.to_numpy()).mean()
 
 
-@pytest.mark.parametrize("name", ["near_duplicate_classes", "nearest_embeddings", "archived_pages"])
+@pytest.mark.parametrize(
+    "name", ["near_duplicate_classes", "nearest_embeddings", "archived_pages", "source_divergence"]
+)
 def test_query_matches_its_sql(spark, folder, name):
     with duckdb.connect() as connection:
         for table in ("documents", "embeddings", "pages"):
@@ -76,6 +78,16 @@ def test_toxicity_is_recognised_in_held_out_documents(beside_documents):
     assert (unseen["predicted"] == unseen["toxic"]).mean() > 0.95
 
 
+def test_quality_is_recognised_in_held_out_documents(beside_documents):
+    rows = beside_documents(queries.quality_scores)
+    assert list(rows["held_out"]) == [zlib.crc32(b"%d" % n) % 3 == 1 for n in rows["doc_id"]]
+    assert rows["score"].between(0, 1).all()
+    unseen = rows[rows["held_out"]].dropna()
+    by_label = dict(list(unseen.groupby("quality")))
+    assert _chance_to_outscore(by_label[1]["score"], by_label[0]["score"]) > 0.98
+    assert (unseen["predicted"] == unseen["quality"]).mean() > 0.96
+
+
 def test_languages_of_held_out_documents_are_named(beside_documents):
     unseen = beside_documents(queries.document_languages).query("held_out")
     assert all(zlib.crc32(b"%d" % n) % 4 == 2 for n in unseen["doc_id"])
