@@ -63,12 +63,16 @@ def map_batches(
 
 
 def on_texts(
-    function: Callable[[pa.Array], pa.Array], result: pa.DataType, text: Column | str
+    function: Callable[[pa.Array], pa.Array],
+    result: pa.DataType,
+    text: Column | str,
+    piece_bytes: int = PIECE_BYTES,
 ) -> Column:
     """Return the column that ``function`` computes from texts, a piece at a time."""
 
     def apply(texts: pa.Array) -> pa.Array:
-        parts = [function(texts[start:end]).cast(result) for start, end in piece_bounds(texts)]
+        cuts = piece_bounds(texts, piece_bytes)
+        parts = [function(texts[start:end]).cast(result) for start, end in cuts]
         return pa.chunked_array(parts, result).combine_chunks()
 
     # Without this mark the optimiser may copy the costly call into filters that use its result.

@@ -92,7 +92,7 @@ def nearest_embeddings(spark: SparkSession, folder: str) -> DataFrame:
 def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
     """Score every document for toxicity, with a fifth of the labels held out for evaluation."""
     documents, held_out = read_table(spark, folder, "documents"), _is_in_fold(0, 5)
-    model = fit_toxicity(with_label(documents.where(~held_out), folder, "toxic"))
+    model = fit_toxicity(documents, read_table(spark, folder, "labels").where(~held_out))
     return _predictions(documents, held_out, model.score("text"))
 
 

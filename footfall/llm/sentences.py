@@ -1,68 +1,40 @@
-"""Cutting texts into sentences of words, in a way that undoes cheap disguises of a word."""
+"""Cutting texts into sentences of lower-case words."""
 
 from __future__ import annotations
 
-from dataclasses import replace
-
 import numpy as np
-import pandas as pd
 import pyarrow as pa
-import pyarrow.compute as pc
-
-from footfall.llm.arrays import GOLDEN, ranges
-from footfall.llm.words import Words, fold, split_words
 
-_SENTENCE_WORDS = 24
-_TRAILING_MARKS = 3
+from footfall.llm.arrays import bounds_of, ranges
+from footfall.llm.words import Words, plain_words
 
-# Other punctuation does not split a word, since it may be there to hide one, as in "f.o.o.l".
-_INSIDE_WORDS = bytes(value not in b" \t\n\v\f\r,;:/" for value in range(256))
-_IS_MARK = np.array([value < 128 and not chr(value).isalnum() for value in range(256)])
-_ENDS_SENTENCE = np.isin(np.arange(256), list(b".!?"))
+_SENTENCE_WORDS = 64
 
 
-def split_sentences(texts: pa.Array) -> tuple[Words, np.ndarray]:
-    """Return all words, bounded by sentence, and the bounds of each text's sentences.
+def split_sentences(texts: pa.Array) -> pa.ListArray:
+    """List each text's sentences: runs of letters and digits, each followed by one space.
 
-    Single letters in a row make one word. A long sentence is cut into several. A sentence has each
-    of its words once, so that repeating a harmless word cannot add up to an insult.
+    A sentence ends at a line break, or at ``.``, ``!`` or ``?`` before white space. A very long one
+    is cut into several.
     """
-    words = split_words(fold(texts), _INSIDE_WORDS)
-    data, starts, ends = np.frombuffer(words.data, np.uint8), words.starts, words.ends.copy()
-    opens = np.append(True, _ENDS_SENTENCE[data[ends - 1]] | (data[ends] == ord("\n")))
-    opens[words.bounds] = True
-    for _ in range(_TRAILING_MARKS):
-        ends -= _IS_MARK[data[ends - 1]] & (ends > starts)
-
-    is_letter = ends - starts == np.where(data[starts] < 128, 1, 2)
-    begins = np.ones(len(starts) + 1, dtype=bool)
-    begins[1:-1] = ~(is_letter[1:] & is_letter[:-1])
-    begins[words.bounds] = True
-    firsts = np.flatnonzero(begins)
-
-    marked = np.flatnonzero(opens[firsts])
-    parts = -(-np.diff(marked) // _SENTENCE_WORDS)
-    cuts = np.append(np.repeat(marked[:-1], parts) + _SENTENCE_WORDS * ranges(0, parts), marked[-1])
-    joined = Words(words.data, starts[firsts[:-1]], ends[firsts[1:] - 1], cuts, words.text_starts)
-    return _without_repeats(joined), np.searchsorted(firsts[cuts], words.bounds)
-
-
-def _without_repeats(sentences: Words) -> Words:
-    hashes = sentences.hashes()
-    keys = hashes.values + hashes.owners.view(np.uint64) * GOLDEN
-    kept = np.flatnonzero(~pd.Series(keys).duplicated())
-    starts, ends = sentences.starts[kept], sentences.ends[kept]
-    return replace(sentences, starts=starts, ends=ends, bounds=np.searchsorted(kept, hashes.bounds))
-
-
-def without_marks(words: pa.Array) -> pa.Array:
-    """Keep only the letters and digits of words from ``split_sentences``."""
-    return pc.replace_substring_regex(words, r"[\x00-/:-`{-\x7F]+", "")
-
-
-def sentence_texts(texts: pa.Array) -> pa.ListArray:
-    """List each text's sentences as their bare words with spaces in between."""
-    words, bounds = split_sentences(texts)
-    bare = without_marks(words.strings(np.arange(len(words.starts))))
-    sentences = pc.binary_join(pa.ListArray.from_arrays(words.bounds.astype(np.int32), bare), " ")
-    return pa.ListArray.from_arrays(bounds.astype(np.int32), sentences)
+    words = plain_words(texts)
+    firsts = _shortened(np.union1d(_words_after_breaks(words), words.bounds))
+    spaced = np.frombuffer(words.data, np.uint8).copy()
+    spaced[words.ends] = ord(" ")
+    sizes = words.ends - words.starts + 1
+    offsets, content = bounds_of(sizes)[firsts].astype("i4"), spaced[ranges(words.starts, sizes)]
+    sentences = pa.StringArray.from_buffers(len(firsts) - 1, *map(pa.py_buffer, (offsets, content)))
+    return pa.ListArray.from_arrays(np.searchsorted(firsts, words.bounds).astype("i4"), sentences)
+
+
+def _words_after_breaks(words: Words) -> np.ndarray:
+    data = np.frombuffer(words.data, np.uint8)
+    marks = np.flatnonzero((data == ord(".")) | (data == ord("!")) | (data == ord("?")))
+    breaks = np.append(marks[data[marks + 1] <= ord(" ")], np.flatnonzero(data == ord("\n")))
+    return np.searchsorted(words.starts, breaks)
+
+
+def _shortened(bounds: np.ndarray) -> np.ndarray:
+    """Add further bounds wherever two lie more than ``_SENTENCE_WORDS`` apart."""
+    parts = -(-np.diff(bounds) // _SENTENCE_WORDS)
+    return np.append(np.repeat(bounds[:-1], parts) + _SENTENCE_WORDS * ranges(0, parts), bounds[-1])

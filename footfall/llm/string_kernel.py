@@ -1,114 +1,146 @@
-"""The gap-weighted subsequence kernel between words (Lodhi et al., 2002)."""
+"""A gap-weighted subsequence kernel between sentences (after Lodhi et al., 2002).
+
+Two sentences are alike if the same strings can be read in the characters of both, skipping some
+letters and any spaces on the way. So "fo ol" and "foxol" both hold "fool", a little less clearly.
+The strings are those of a vocabulary, and the kernel sums the products of their two weights.
+"""
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from itertools import combinations
+from typing import NamedTuple
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from footfall.llm.arrays import Ragged, bounds_of, ranges
-
-# A longer word counts as several, which overlap by half.
-WORD_CHARACTERS = 24
+from footfall.llm.words import code_points
 
-_WORD_START, _WORD_END = 0x110000, 0x110001
 _CHARACTER_BITS = 21
-_WORDS_PER_PRODUCT = 256
+_SENTENCE_END = "\n"
 
 
 @dataclass(frozen=True)
 class SubsequenceKernel:
-    """Compares words, with marks at both ends, by their subsequences of ``order`` characters.
+    """How clearly a sentence holds a string.
 
-    An occurrence weighs ``decay`` to the power of the characters that it skips, so an inserted
-    character lowers the similarity only a little. The cosine is raised to the power of ``degree``.
+    An occurrence reaches from the start of a word to the end of the same or a later one, and skips
+    up to ``letters`` letters. It weighs ``letter_decay`` for each of those, times ``space_decay``
+    for each space. The clearest occurrence counts, so repeating a word adds nothing.
     """
 
-    order: int = 2
-    decay: float = 0.6
-    degree: int = 5
-
-    def __post_init__(self) -> None:
-        if self.order not in (1, 2, 3):
-            raise ValueError("The order must be 1, 2 or 3.")
+    letters: int = 2
+    letter_decay: float = 0.85
+    space_decay: float = 0.95
+
+    def subsequences(self, word: str) -> set[str]:
+        """Return the strings that a single word holds."""
+        sizes = range(max(len(word) - self.letters, 1), len(word) + 1)
+        return {"".join(kept) for size in sizes for kept in combinations(word, size)}
+
+
+class Occurrences(NamedTuple):
+    """The cells of a sparse matrix: how clearly which sentence holds which string."""
+
+    sentences: np.ndarray
+    strings: np.ndarray
+    weights: np.ndarray
+
+
+class _Letters:
+    """The characters of sentences without their spaces, and the places at which words meet."""
+
+    def __init__(self, sentences: pa.Array) -> None:
+        characters = code_points(pc.binary_join_element_wise(sentences, _SENTENCE_END, " ")).values
+        kept = np.flatnonzero(characters != ord(" "))
+        self.codes = characters[kept]
+        self.is_edge = characters[kept - 1] == ord(" ")
+        self.is_end = self.codes == ord(_SENTENCE_END)
+        self.edges, self.ends = np.flatnonzero(self.is_edge), np.flatnonzero(self.is_end)
+
+
+class SubsequenceSearch:
+    """Finds strings in all sentences of a batch at once, by walking their trie from every word."""
+
+    def __init__(self, strings: list[str], kernel: SubsequenceKernel) -> None:
+        self.strings, self.size, self._kernel = strings, len(strings), kernel
+        edges, last_nodes = {-1: 0}, []
+        for string in strings:
+            node = 0
+            for character in string:
+                node = edges.setdefault(node << _CHARACTER_BITS | ord(character), len(edges))
+            last_nodes.append(node)
+        self._edges = pd.Index(list(edges))
+        self._lengths = np.array([len(string) for string in strings], dtype=np.int64)
+        self._string_at = np.full(len(edges), -1)
+        self._string_at[last_nodes] = np.arange(len(strings))
+
+    def __call__(self, sentences: pa.Array) -> Occurrences:
+        """Return the clearest occurrence of each string in each sentence that holds it."""
+        found = zip(*self._all_occurrences(_Letters(sentences)), strict=True)
+        rows, strings, weights = map(np.concatenate, found)
+        codes, cells = pd.factorize(rows * self.size + strings)
+        clearest = np.zeros(len(cells))
+        np.maximum.at(clearest, codes, weights)
+        return Occurrences(*np.divmod(cells, self.size), clearest)
+
+    def matrix(self, sentences: pa.Array) -> np.ndarray:
+        """Return the weights as a row per sentence and a column per string."""
+        rows, strings, weights = self(sentences)
+        matrix = np.zeros((len(sentences), self.size), dtype=np.float32)
+        matrix[rows, strings] = weights
+        return matrix
+
+    def _all_occurrences(self, letters: _Letters) -> Iterator[Occurrences]:
+        """Yield the occurrences that skip no letter, then those that skip one, and so on."""
+        starts = letters.edges[~letters.is_end[letters.edges]]
+        places, nodes = starts, np.zeros_like(starts)
+        for skipped in range(self._kernel.letters + 1):
+            places, nodes = self._follow(letters.codes, places, nodes)
+            done = np.flatnonzero(letters.is_edge[places])
+            done = done[self._string_at[nodes[done]] >= 0]
+            ends, strings = places[done], self._string_at[nodes[done]]
+            words = np.searchsorted(letters.edges, [ends - self._lengths[strings] - skipped, ends])
+            weights = self._kernel.space_decay ** (words[1] - words[0] - 1)
+            weights *= self._kernel.letter_decay**skipped
+            yield Occurrences(np.searchsorted(letters.ends, ends), strings, weights)
+            if skipped < self._kernel.letters:
+                going_on = np.flatnonzero(~letters.is_end[places])
+                places, nodes = places[going_on] + 1, nodes[going_on]
+
+    def _follow(
+        self, codes: np.ndarray, places: np.ndarray, nodes: np.ndarray
+    ) -> tuple[np.ndarray, np.ndarray]:
+        """Return the given places and nodes, and all that the letters lead on to without a skip."""
+        all_places, all_nodes = [places], [nodes]
+        while len(places):
+            children = self._edges.get_indexer(nodes << _CHARACTER_BITS | codes[places])
+            alive = np.flatnonzero(children > 0)
+            places, nodes = places[alive] + 1, children[alive]
+            all_places.append(places)
+            all_nodes.append(nodes)
+        return np.concatenate(all_places), np.concatenate(all_nodes)
 
-    def subsequences(self, characters: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """For words of one length, return a code and a normalised weight per occurrence."""
-        length = characters.shape[1]
-        places = np.array(list(combinations(range(length), self.order)))
-        codes = sum(characters[:, places[:, n]] << _CHARACTER_BITS * n for n in range(self.order))
-        weights = (self.decay ** (np.ptp(places, axis=1) + 1 - self.order)).astype(np.float32)
 
-        skipped = np.arange(length) - np.arange(length)[:, None] - 1
-        step = np.triu(self.decay ** np.abs(skipped), 1).astype(np.float32)
-        ending_here = equal = (characters[:, :, None] == characters[:, None, :]).astype(np.float32)
-        for _ in range(self.order - 1):
-            ending_here = equal * (step.T @ ending_here @ step)
-        return codes, weights / np.sqrt(ending_here.sum(axis=(1, 2)))[:, None]
+class Landmarks:
+    """Short sentences through which the kernel is approximated (Williams and Seeger, 2001).
 
+    Of the ``vocabulary``, only the strings that some landmark holds matter and need be given.
+    """
 
-class Landmarks:
-    """Words of 1 to ``WORD_CHARACTERS`` characters to which all others are compared."""
-
-    def __init__(self, words: list[str], kernel: SubsequenceKernel) -> None:
-        self.words, self._kernel = pa.array(words, pa.string()), kernel
-        parts = [(rows, *kernel.subsequences(marked)) for rows, marked in _Pieces(self.words)]
-        self._codes = pd.Index(np.unique(np.concatenate([codes.ravel() for _, codes, _ in parts])))
-        self._features = np.zeros((len(self._codes) + 1, len(words)), dtype=np.float32)
-        for rows, codes, weights in parts:
-            self._features[:, rows] = self._dense(codes, weights).T
-
-    def project(self, words: pa.Array, directions: np.ndarray) -> Ragged:
-        """For each piece of each word, multiply its kernel values by a vector or a matrix."""
-        pieces = _Pieces(words)
-        results = np.zeros((pieces.bounds[-1], *directions.shape[1:]), dtype=np.float32)
-        for rows, marked in pieces:
-            cosines = self._dense(*self._kernel.subsequences(marked)) @ self._features
-            powers = cosines.copy()
-            for _ in range(self._kernel.degree - 1):
-                powers *= cosines
-            results[rows] = powers @ directions
-        return Ragged(results, pieces.bounds)
-
-    def nystroem_basis(self) -> np.ndarray:
-        """Return the directions along which inner products approximate the kernel."""
-        gram = self.project(self.words, np.eye(len(self.words), dtype=np.float32)).values
-        values, vectors = np.linalg.eigh(gram.astype(np.float64))
-        return (vectors[:, values > 1e-3] / np.sqrt(values[values > 1e-3])).astype(np.float32)
-
-    def _dense(self, codes: np.ndarray, weights: np.ndarray) -> np.ndarray:
-        """Sum weights per subsequence. Column 0 takes those that no landmark has."""
-        width = len(self._codes) + 1
-        columns = self._codes.get_indexer(codes.ravel()).reshape(codes.shape) + 1
-        dense = np.zeros(len(codes) * width, dtype=np.float32)
-        cells = columns + width * np.arange(len(codes))[:, None]
-        np.add.at(dense, cells.ravel(), weights.ravel())
-        return dense.reshape(-1, width)
-
-
-class _Pieces:
-    """The pieces of words. They come as numbers and characters, equally long ones together."""
-
-    def __init__(self, words: pa.Array) -> None:
-        text = Ragged.from_bytes(words).values.tobytes().decode()
-        self._characters = np.frombuffer(text.encode("utf-32-le"), "<u4")
-        lengths, stride = pc.utf8_length(words).to_numpy(), WORD_CHARACTERS // 2
-        counts = np.maximum((lengths - 1) // stride, lengths > 0)
-        offsets = stride * ranges(0, counts)
-        self._starts = np.repeat(bounds_of(lengths)[:-1], counts) + offsets
-        self._lengths = np.minimum(np.repeat(lengths, counts) - offsets, WORD_CHARACTERS)
-        self.bounds = bounds_of(counts)
-
-    def __iter__(self) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-        for length in np.unique(self._lengths):
-            alike = np.flatnonzero(self._lengths == length)
-            for rows in np.array_split(alike, len(alike) // _WORDS_PER_PRODUCT + 1):
-                marked = np.empty((len(rows), length + 2), dtype=np.int64)
-                marked[:, 0], marked[:, -1] = _WORD_START, _WORD_END
-                marked[:, 1:-1] = self._characters[self._starts[rows, None] + np.arange(length)]
-                yield rows, marked
+    def __init__(
+        self, landmarks: list[str], vocabulary: Iterable[str], kernel: SubsequenceKernel
+    ) -> None:
+        self.search = SubsequenceSearch(sorted(vocabulary), kernel)
+        features = self.search.matrix(pa.array(landmarks, pa.string()))
+        values, vectors = np.linalg.eigh((features @ features.T).astype(np.float64))
+        whitening = vectors[:, values > 1e-4] / np.sqrt(values[values > 1e-4])
+        # This takes a sentence's weights to its kernel values, and on to its Nyström coordinates.
+        self.basis = features.T @ whitening.astype(np.float32)
+
+    def embed(self, sentences: pa.Array) -> np.ndarray:
+        """Return coordinates whose inner products approximate the kernel."""
+        return self.search.matrix(sentences) @ self.basis

@@ -1,18 +1,19 @@
 """Scoring toxicity with a string-kernel support vector machine on sentences.
 
-The kernel of two sentences is the subsequence kernel summed over pairs of their distinct words. It
-is approximated through landmark words (Williams and Seeger, 2001), so a sentence's margin is a sum
-over its words, and a task evaluates the kernel only once for each distinct word.
+The subsequence kernel reads a sentence's characters across inserted letters and spaces. It is
+approximated through landmarks, which are one-word sentences: suspected insults, and the harmless
+words that are most easily taken for them. Its vocabulary is that of the training sentences.
 
 Labels belong to texts, which may be single sentences or whole documents. All sentences of a clean
 text are clean. Of a toxic text, those with its most telling words count as toxic at first; then the
-machine itself relabels them (Andrews, Tsochantaridis and Hofmann, 2002).
+machine itself relabels them (Andrews, Tsochantaridis and Hofmann, 2002). The final fit also sees
+each toxic text in disguise, so that it does not lean on evidence which a disguise would remove.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable
 from dataclasses import dataclass
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -20,51 +21,52 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from footfall.llm.arrays import Ragged
-from footfall.llm.batches import on_texts, piece_bounds
-from footfall.llm.sentences import sentence_texts, split_sentences, without_marks
-from footfall.llm.string_kernel import WORD_CHARACTERS, Landmarks, SubsequenceKernel
-from footfall.llm.words import WordMemo, Words, spaced_words
+from footfall.llm.batches import on_texts
+from footfall.llm.samples import draw_sample
+from footfall.llm.sentences import split_sentences
+from footfall.llm.string_kernel import Landmarks, SubsequenceKernel, SubsequenceSearch
 from footfall.operators.joins import join_lookup
 from footfall.runtime import materialize
 
 _NEWTON_STEPS = 30
-_FEATURE_BYTES = 2**16
+_LANDMARK_CHARACTERS = 24
+# The search keeps some twenty states per word, so it gets smaller pieces than most steps.
+_PIECE_BYTES = 2**16
 
 
 @dataclass(frozen=True)
 class Training:
     """The settings of a fit.
 
-    The sample holds about ``sample_texts`` distinct texts of each label, whole. Of their sentences,
+    The sample holds up to ``sample_texts`` distinct texts of each label, whole. Of their sentences,
     up to ``sample_sentences`` of each label reach the solver, the hardest clean ones first.
     """
 
     sample_texts: int = 3000
     sample_sentences: int = 8000
-    landmarks: int = 384
+    suspect_landmarks: int = 192
+    harmless_landmarks: int = 448
     penalty: float = 1.0
     kernel: SubsequenceKernel = SubsequenceKernel()
 
 
 @dataclass(frozen=True)
 class SentenceMachine:
-    """A fitted support vector machine, as a weight for each landmark."""
+    """A fitted support vector machine, with its landmarks summed up into a weight per string."""
 
-    landmarks: Landmarks
+    search: SubsequenceSearch
     weights: np.ndarray
-    bias: float
+    bias: float = 0.0
 
-    def start(self) -> Callable[[Words], np.ndarray]:
-        """Return a function for one task that gives each sentence's margin."""
-        memo = WordMemo(
-            lambda words: self.landmarks.project(without_marks(words), self.weights), np.float32
-        )
-
-        def margins(sentences: Words) -> np.ndarray:
-            shares = memo(sentences)
-            return self.bias + shares.reduce(np.add, shares.values.astype(np.float64))
+    def margins(self, sentences: pa.Array) -> np.ndarray:
+        """Return how far on the toxic side each sentence lies."""
+        rows, strings, clarity = self.search(sentences)
+        return self.bias + np.bincount(rows, clarity * self.weights[strings], len(sentences))
 
-        return margins
+    def margin(self, sentence: str) -> Column:
+        """Return the margin of a column of sentences."""
+        exact = on_texts(lambda s: pa.array(self.margins(s)), pa.float64(), sentence, _PIECE_BYTES)
+        return F.round(exact, 3)
 
 
 @dataclass(frozen=True)
@@ -81,40 +83,37 @@ class ToxicityModel:
         """
         if self.machine is None:
             return F.lit(0.0)
-        margins = self.machine.start()
-
-        def chances(texts: pa.Array) -> pa.Array:
-            sentences, bounds = split_sentences(texts)
-            by_text = Ragged(margins(sentences), bounds)
-            scores = _logistic(_pooled(by_text) @ self.pooling).round(4)
-            return pa.array(np.where(by_text.sizes > 0, scores, 0))
+        return on_texts(self.chances, pa.float64(), text, _PIECE_BYTES)
 
-        return on_texts(chances, pa.float64(), text)
+    def chances(self, texts: pa.Array) -> pa.Array:
+        """Return the ``score`` of each text."""
+        sentences = split_sentences(texts)
+        by_text = Ragged(self.machine.margins(sentences.values), sentences.offsets.to_numpy())
+        scores = _logistic(_pooled(by_text) @ self.pooling).round(4)
+        return pa.array(np.where(by_text.sizes > 0, scores, 0))
 
 
-def fit_toxicity(labelled: DataFrame, training: Training = Training()) -> ToxicityModel:
-    """Learn from the columns ``text`` and ``toxic`` (0 or 1, or boolean).
+def fit_toxicity(
+    documents: DataFrame, labels: DataFrame | None = None, training: Training = Training()
+) -> ToxicityModel:
+    """Learn from ``text`` and ``toxic`` (0 or 1), a column of ``documents`` or of ``labels``.
 
     Rows with a null label or without words are ignored, as are other columns. Copies count once.
     """
-    rows = labelled.selectExpr("text", "boolean(toxic) AS toxic").where("toxic IS NOT NULL")
-    totals = dict(rows.groupBy("toxic").count().collect())
-    if len(totals) < 2:
+    sample = draw_sample(documents, "toxic", training.sample_texts, labels)
+    if len(sample.sizes) < 2:
         return ToxicityModel()
-    total = F.when(F.col("toxic"), totals[True]).otherwise(totals[False])
+    cores = documents.sparkSession.sparkContext.defaultParallelism
     sentences = materialize(
-        rows.where(F.pmod(F.xxhash64("text"), total) < training.sample_texts)
-        .distinct()
-        .repartition(rows.sparkSession.sparkContext.defaultParallelism)
-        .select(
-            F.xxhash64("text", "toxic").alias("bag"),
-            "toxic",
-            F.explode(on_texts(sentence_texts, pa.list_(pa.string()), "text")).alias("sentence"),
+        sample.rows.repartition(cores).select(
+            F.xxhash64("text", "label").alias("bag"),
+            F.col("label").alias("toxic"),
+            F.explode(on_texts(split_sentences, pa.list_(pa.string()), "text")).alias("sentence"),
         )
     )
     vocabulary = materialize(
         sentences.selectExpr("bag", "toxic", "explode(split(sentence, ' ')) AS word")
-        .where(F.length("word").between(1, WORD_CHARACTERS))
+        .where(F.length("word").between(1, _LANDMARK_CHARACTERS))
         .distinct()
         .groupBy("word")
         .agg(F.expr("count_if(toxic) AS in_toxic"), F.expr("count_if(NOT toxic) AS in_clean"))
@@ -122,18 +121,22 @@ def fit_toxicity(labelled: DataFrame, training: Training = Training()) -> Toxici
     suspects = materialize(_suspects(sentences, vocabulary))
     if suspects.isEmpty() or sentences.where("NOT toxic").isEmpty():
         return ToxicityModel()
-    landmarks = _choose_landmarks(suspects, vocabulary, training)
+    by_texts = suspects.groupBy("word").agg(F.count_distinct("bag").alias("texts"))
+    insults = dict(by_texts.orderBy(F.desc("texts"), "word").take(training.suspect_landmarks))
+    landmarks = _choose_landmarks(insults, vocabulary, training)
 
     first_guess = sentences.where("NOT toxic").unionByName(suspects.drop("word"))
     machine = _fit_machine(first_guess.withColumn("margin", F.lit(0.0)), landmarks, training)
     best = F.max("margin").over(Window.partitionBy("bag"))
     relabelled = (
-        _with_margins(sentences, machine)
+        sentences.withColumn("margin", machine.margin("sentence"))
         .withColumn("counts", F.expr("NOT toxic OR margin > 0") | (F.col("margin") == best))
         .where("counts")
     )
-    machine = _fit_machine(materialize(relabelled), landmarks, training)
-    return ToxicityModel(machine, _fit_pooling(_with_margins(sentences, machine), totals))
+    with_disguises = partial(_with_disguises, insults=list(insults), kernel=training.kernel)
+    machine = _fit_machine(with_disguises(materialize(relabelled)), landmarks, training)
+    scored = with_disguises(sentences).withColumn("margin", machine.margin("sentence"))
+    return ToxicityModel(machine, _fit_pooling(scored, sample.totals))
 
 
 def _suspects(sentences: DataFrame, vocabulary: DataFrame) -> DataFrame:
@@ -150,43 +153,50 @@ def _suspects(sentences: DataFrame, vocabulary: DataFrame) -> DataFrame:
     )
 
 
-def _choose_landmarks(suspects: DataFrame, vocabulary: DataFrame, training: Training) -> Landmarks:
-    """Take the words suspected in most texts, and the clean words that look most like them."""
-    by_texts = suspects.groupBy("word").agg(F.count_distinct("bag").alias("texts"))
-    top = by_texts.orderBy(F.desc("texts"), "word").take(2 * training.landmarks // 3)
-    insults = [row.word for row in top]
-    known, evenly = Landmarks(insults, training.kernel), np.ones(len(insults), dtype=np.float32)
-    likeness = on_texts(
-        lambda words: pa.array(known.project(words, evenly).values), pa.float32(), "word"
-    )
-    harmless = (
-        vocabulary.where("in_clean > in_toxic")
-        .select("word", F.round(likeness * F.log1p("in_clean"), 3).alias("confusion"))
-        .orderBy(F.desc("confusion"), "word")
-        .take(training.landmarks - len(insults))
-    )
-    return Landmarks(insults + [row.word for row in harmless], training.kernel)
+def _with_disguises(rows: DataFrame, insults: list[str], kernel: SubsequenceKernel) -> DataFrame:
+    """Add a copy of each toxic text, with as many fillers in its insults as the kernel can skip."""
 
+    def disguised(word: Column) -> Column:
+        middle = (F.length(word) / 2 + 1).cast("int")
+        filled = F.overlay(word, F.lit("_" * kernel.letters), middle, 0)
+        return F.when(word.isin(insults), filled).otherwise(word)
 
-def _with_margins(sentences: DataFrame, machine: SentenceMachine) -> DataFrame:
-    margins = machine.start()
-    margin = on_texts(
-        lambda texts: pa.array(margins(spaced_words(texts))), pa.float64(), "sentence"
+    sentence = F.array_join(F.transform(F.split("sentence", " "), disguised), " ")
+    copies = rows.where("toxic").withColumns({"bag": F.xxhash64("bag"), "sentence": sentence})
+    return rows.union(copies)
+
+
+def _choose_landmarks(
+    insults: dict[str, int], vocabulary: DataFrame, training: Training
+) -> Landmarks:
+    """Take the insults, which come with their numbers of texts, and the clean words most like them.
+
+    The words that can be read inside an insult come first, or they would share in its blame.
+    """
+
+    def held_by(words: list[str]) -> list[str]:
+        strings = sorted(set().union(*map(training.kernel.subsequences, words)))
+        candidates = vocabulary.sparkSession.createDataFrame(pa.table({"word": strings}))
+        return sorted(row.word for row in vocabulary.join(candidates, "word").collect())
+
+    words = list(insults)
+    search = SubsequenceSearch(held_by(words), training.kernel)
+    weights = np.log1p(list(insults.values())) @ search.matrix(pa.array(words))
+    confusion = SentenceMachine(search, weights).margin("word") * F.log1p("in_clean")
+    harmless = (
+        vocabulary.where(~F.col("word").isin(words) & (F.col("in_clean") > 0))
+        .select("word", confusion.alias("confusion"))
+        .orderBy(F.col("word").isin(search.strings).desc(), F.desc("confusion"), "word")
+        .take(training.harmless_landmarks)
     )
-    return sentences.withColumn("margin", F.round(margin, 3))
+    words += [row.word for row in harmless]
+    return Landmarks(words, held_by(words), training.kernel)
 
 
 def _fit_machine(sentences: DataFrame, landmarks: Landmarks, training: Training) -> SentenceMachine:
-    basis = landmarks.nystroem_basis()
-
-    def embed(texts: pa.Array) -> pa.ListArray:
-        rows = []
-        for start, end in piece_bounds(texts, _FEATURE_BYTES):
-            words = spaced_words(texts[start:end])
-            pieces = landmarks.project(words.strings(np.arange(len(words.starts))), basis)
-            by_sentence = Ragged(pieces.values, pieces.bounds[words.bounds])
-            rows += [np.append(by_sentence[n].sum(axis=0), 1) for n in range(end - start)]
-        return pa.array(rows)
+    def embed(some: pa.Array) -> pa.ListArray:
+        rows = np.pad(landmarks.embed(some), [(0, 0), (0, 1)], constant_values=1)
+        return Ragged(rows.ravel(), rows.shape[1] * np.arange(len(rows) + 1)).to_arrow()
 
     hardness = F.expr("IF(toxic, 0, margin)").desc()
     toxic, clean = (
@@ -203,7 +213,7 @@ def _fit_machine(sentences: DataFrame, landmarks: Landmarks, training: Training)
     )
     features = Ragged.from_arrow(sample["features"]).values.reshape(len(sample), -1)
     solution = solve_svm(features, np.where(sample["toxic"], 1.0, -1.0), training.penalty)
-    return SentenceMachine(landmarks, (basis @ solution[:-1]).astype(np.float32), solution[-1])
+    return SentenceMachine(landmarks.search, landmarks.basis @ solution[:-1], solution[-1])
 
 
 def solve_svm(features: np.ndarray, signs: np.ndarray, penalty: float) -> np.ndarray:
