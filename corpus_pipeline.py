@@ -18,14 +18,14 @@ from footfall.llm.decontamination import drop_contaminated
 from footfall.llm.near_duplicates import drop_near_duplicates
 from footfall.llm.packing import pack_by_retrieval
 from footfall.llm.personal_data import redact_personal_data
-from footfall.llm.queries import read_table, with_label, word_encoder
+from footfall.llm.queries import read_table, word_encoder
 from footfall.llm.toxicity import fit_toxicity
 from footfall.runtime import materialize, prepare
 
 
 def remove_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Learn from all labelled documents, and drop those that are more likely toxic than not."""
-    model = fit_toxicity(with_label(read_table(spark, sf_dir, "documents"), sf_dir, "toxic"))
+    model = fit_toxicity(*(read_table(spark, sf_dir, name) for name in ("documents", "labels")))
     return docs.where(model.score("text") < 0.5)
 
 
@@ -41,8 +41,10 @@ def remove_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def mask_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Replace personal data by placeholders, and adjust ``n_chars`` by the change in length."""
+    """Put placeholders for personal data, and adjust any ``n_chars`` by the change in length."""
     prepare(spark)
+    if "n_chars" not in docs.columns:
+        return redact_personal_data(docs)
     length = F.zeroifnull(F.length("text"))
     masked = redact_personal_data(docs.withColumn("n_chars", F.col("n_chars") - length))
     return masked.withColumn("n_chars", F.col("n_chars") + length)
