@@ -34,6 +34,7 @@ _SHARDS_PER_TASK = 4
 _LANES_PER_SHARD = 32
 _DOCUMENT_BYTES = 64
 _TERM_BITS = 20
+_DENSE_SHARE = 1 / 16
 
 # The usual BM25 settings for the saturation of repeated terms and the weight of document length.
 _K1, _B = 1.2, 0.75
@@ -112,37 +113,57 @@ def _count_terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 class ShardIndex:
-    """An inverted index over the documents of one shard, weighted by corpus-wide statistics."""
+    """An inverted index over the documents of one shard, weighted by corpus-wide statistics.
+
+    The postings of a term that many of them hold are a dense row, which is much faster to add.
+    """
 
     def __init__(self, texts: pa.Array, statistics: TermStatistics) -> None:
-        tallies = [_terms(texts[start:end]).tally() for start, end in piece_bounds(texts)]
-        self._terms = Ragged.concatenate([terms for terms, _ in tallies])
-        counts = np.concatenate([counts for _, counts in tallies], dtype=np.float32)
-        owners = self._terms.owners
-        lengths = self._terms.reduce(np.add, counts) / np.float32(statistics.mean_words)
-        saturation = counts * (_K1 + 1) / (counts + _K1 * (1 - _B + _B * lengths)[owners])
-        self._weights = statistics.idf[self._terms.values] * saturation
-
-        entries = self._terms.values.astype(np.int64) << 32 | np.arange(len(owners))
-        by_term = np.sort(entries) & (2**32 - 1)
-        self._holders = np.bincount(self._terms.values, minlength=2**_TERM_BITS)
-        self._first_posting = bounds_of(self._holders)
-        self._posted_documents, self._posted_weights = owners[by_term], self._weights[by_term]
-
-    def scores(self, seed: int, query_terms: int) -> np.ndarray:
-        """Score all documents for the weightiest terms that the seed shares with any of them."""
+        self._terms, weights = _weighted_terms(texts, statistics)
+        terms, count = self._terms.values, len(texts)
+        documents = np.repeat(np.arange(count, dtype=np.int32), self._terms.sizes)
+        holders = np.bincount(terms)
+        is_dense = holders > max(_DENSE_SHARE * count, 1)
+        self._dense_rows = np.where(is_dense, np.cumsum(is_dense) - 1, -1).astype(np.int32)
+        self._dense = np.zeros((is_dense.sum(), count), dtype=np.float32)
+        in_dense = is_dense[terms]
+        self._dense[self._dense_rows[terms[in_dense]], documents[in_dense]] = weights[in_dense]
+
+        entries = np.flatnonzero(~in_dense)
+        entries |= terms[entries].astype(np.int64) << 32
+        entries.sort()
+        entries &= 2**32 - 1
+        self._posted_documents, self._posted_weights = documents[entries], weights[entries]
+        self._postings = holders * ~is_dense
+        self._first_posting = bounds_of(self._postings)
+
+    def scores(self, seed: int) -> np.ndarray:
+        """Score all documents for a query of all the seed's distinct terms."""
         terms = self._terms[seed]
-        weights = self._weights[self._terms.bounds[seed] : self._terms.bounds[seed + 1]]
-        is_shared = self._holders[terms] > 1
-        query = terms[np.argsort(-weights * is_shared, kind="stable")[:query_terms]]
-        postings = ranges(self._first_posting[query], self._holders[query])
-        return np.bincount(
+        rows = self._dense_rows[terms]
+        postings = ranges(self._first_posting[terms], self._postings[terms])
+        return self._dense.take(rows[rows >= 0], axis=0).sum(axis=0) + np.bincount(
             self._posted_documents[postings], self._posted_weights[postings], len(self._terms)
         )
 
 
+def _weighted_terms(texts: pa.Array, statistics: TermStatistics) -> tuple[Ragged, np.ndarray]:
+    """Return each text's distinct terms, numbered from 0, and the BM25 weight of each there."""
+    parts, weights = [], []
+    for start, end in piece_bounds(texts):
+        terms, counts = _terms(texts[start:end]).tally()
+        lengths = terms.reduce(np.add, counts) / statistics.mean_words
+        saturation = counts * (_K1 + 1) / (counts + _K1 * (1 - _B + _B * lengths)[terms.owners])
+        parts.append(terms)
+        weights.append((statistics.idf[terms.values] * saturation).astype(np.float32))
+    terms, is_used = Ragged.concatenate(parts), np.zeros(2**_TERM_BITS, dtype=bool)
+    is_used[terms.values] = True
+    numbers = np.cumsum(is_used, dtype=np.int32) - 1
+    return Ragged(numbers[terms.values], terms.bounds), np.concatenate(weights)
+
+
 def retrieval_order(
-    index: ShardIndex, lengths: list[int], window: int, query_terms: int
+    index: ShardIndex, lengths: list[int], window: int
 ) -> tuple[np.ndarray, np.ndarray]:
     """Return the documents in the order in which they fill windows, and each one's BM25 score.
 
@@ -152,7 +173,7 @@ def retrieval_order(
     penalty = np.zeros(len(lengths))
     penalty[0] = np.inf
     while len(order) < len(lengths):
-        scores = index.scores(order[-1], query_terms) - penalty
+        scores = index.scores(order[-1]) - penalty
         filled %= window
         while filled < window and len(order) < len(lengths):
             best = int(scores.argmax())
@@ -167,17 +188,18 @@ def pack_by_retrieval(
     documents: DataFrame,
     encoder: Encoder,
     window: int = 2048,
-    query_terms: int = 32,
     shard_bytes: int = SHARD_BYTES,
 ) -> DataFrame:
     """Cut documents into pieces that fill sequences of ``window`` tokens, related ones together.
 
     A piece has the ``length`` tokens from ``start`` of its document's ``doc_tokens``, as
     little-endian 32-bit ``ids``. It lies at ``offset`` in ``sequence_id``, and ``relevance`` is the
-    score with which its document was retrieved. Every token is in exactly one piece.
+    score with which all terms of its seed retrieved its document, among the ``shard_bytes`` of text
+    in its shard. Of copies, the smaller ``doc_id`` comes first; other ties go by a fixed hash.
 
-    A null or empty text consists of the end token. Every row is packed, also a repeated one or one
-    without a ``doc_id``. Columns besides ``doc_id`` and ``text`` are ignored.
+    Every token is in exactly one piece, so a very long text fills many sequences. A null or empty
+    text consists of the end token. Every row is packed, also a repeated one or one without a
+    ``doc_id``. An empty table gives no pieces, and other columns are ignored.
     """
     texts = documents.selectExpr("bigint(doc_id) AS doc_id", "text")
     statistics = TermStatistics.of(texts)
@@ -186,12 +208,7 @@ def pack_by_retrieval(
     tasks = min(shards, max(cores, math.ceil(shards / _SHARDS_PER_TASK)))
     lane = f"pmod(xxhash64(doc_id, text), ceil({_LANES_PER_SHARD} * route.volume / {shard_bytes}))"
     pack = partial(
-        _pack_shards,
-        statistics=statistics,
-        encoder=encoder,
-        window=window,
-        query_terms=query_terms,
-        shard_bytes=shard_bytes,
+        _pack_shards, statistics=statistics, encoder=encoder, window=window, shard_bytes=shard_bytes
     )
     return (
         texts.withColumn("route", on_texts(statistics.routes, _ROUTE, "text"))
@@ -222,7 +239,6 @@ def _pack_shards(
     statistics: TermStatistics,
     encoder: Encoder,
     window: int,
-    query_terms: int,
     shard_bytes: int,
 ) -> Iterator[pa.RecordBatch]:
     encode = encoder.start()
@@ -230,7 +246,7 @@ def _pack_shards(
     for shard in _shards(batches, shard_bytes):
         tokens = encode(shard["text"])
         order, relevance = retrieval_order(
-            ShardIndex(shard["text"], statistics), tokens.sizes.tolist(), window, query_terms
+            ShardIndex(shard["text"], statistics), tokens.sizes.tolist(), window
         )
         stream = np.concatenate([tokens[document] for document in order.tolist()], dtype="<u4")
         firsts = bounds_of(tokens.sizes[order])

@@ -13,10 +13,17 @@ import pyarrow as pa
 import pytest
 from tokenizers import Tokenizer
 
-from footfall.llm.packing import ShardIndex, TermStatistics, join_pieces, pack_by_retrieval
+from footfall.llm.packing import (
+    ShardIndex,
+    TermStatistics,
+    join_pieces,
+    pack_by_retrieval,
+    retrieval_order,
+)
 from footfall.llm.queries import word_encoder
 from footfall.llm.tokens import Encoder
 from tests.llm.corpus import ODD_TEXTS, documents, prose
+from tests.rows import tuples
 
 TRICKY_TEXTS = ["It's ΟΔΟΣ 's x ́a 12.5%", "a<|endoftext|>b\x1cc   d\u0085e"]
 
@@ -30,7 +37,7 @@ def _ids(encoder: Encoder, texts: list[str | None]) -> list[list[int]]:
 def test_every_token_lies_in_one_piece_and_sequences_have_no_gaps(spark):
     dice = random.Random(1)
     texts = [prose(dice, dice.choice([3, 40, 900])) for _ in range(150)]
-    texts += [texts[0]] * 80 + ODD_TEXTS + TRICKY_TEXTS
+    texts += [texts[0]] * 80 + [prose(dice, 90_000)] + ODD_TEXTS + TRICKY_TEXTS
     encoder = word_encoder()
     corpus = documents(spark, enumerate(texts))
     pieces = pack_by_retrieval(corpus, encoder, window=256, shard_bytes=60_000).collect()
@@ -75,20 +82,36 @@ def test_sequences_keep_to_one_topic(spark):
     assert np.mean([len({n % 20 for n in row.doc_ids}) for row in sequences]) < 1.3
 
 
-def test_index_scores_equal_a_plain_bm25(spark):
-    dice = random.Random(3)
-    texts = [prose(dice, dice.randint(1, 30), "a b") for _ in range(40)]
+def test_scores_and_order_equal_a_plain_greedy_bm25_on_all_terms(spark):
+    dice, window = random.Random(3), 200
+    texts = [prose(dice, dice.randint(1, 120), "a b c") for _ in range(120)]
     bags = [Counter(text.split()) for text in texts]
-    mean_words = np.mean([bag.total() for bag in bags])
+    holders = Counter(term for bag in bags for term in bag)
+    lengths = [bag.total() for bag in bags]
+    mean_words = np.mean(lengths)
 
     def weight(term: str, bag: Counter) -> float:
-        holders = sum(term in other for other in bags)
-        idf = math.log(1 + (len(bags) - holders + 0.5) / (holders + 0.5))
+        idf = math.log(1 + (len(bags) - holders[term] + 0.5) / (holders[term] + 0.5))
         return idf * bag[term] * 2.2 / (bag[term] + 1.2 * (0.25 + 0.75 * bag.total() / mean_words))
 
-    index = ShardIndex(pa.array(texts[:25]), TermStatistics.of(documents(spark, enumerate(texts))))
-    expected = [sum(weight(term, bag) for term in bags[7]) for bag in bags[:25]]
-    assert index.scores(7, query_terms=100).tolist() == pytest.approx(expected, rel=1e-5)
+    scores = [[sum(weight(term, bag) for term in seed) for bag in bags[:90]] for seed in bags[:90]]
+    order, seed, filled = [0], 0, lengths[0]
+    while len(order) < 90:
+        order.append(max((n for n in range(90) if n not in order), key=scores[seed].__getitem__))
+        filled += lengths[order[-1]]
+        seed, filled = order[-1] if filled >= window else seed, filled % window
+
+    index = ShardIndex(pa.array(texts[:90]), TermStatistics.of(documents(spark, enumerate(texts))))
+    assert max(map(len, bags)) > 64
+    assert np.array([*map(index.scores, range(90))]) == pytest.approx(np.array(scores), rel=1e-5)
+    assert retrieval_order(index, lengths[:90], window)[0].tolist() == order
+
+
+def test_copies_follow_each_other_by_id(spark):
+    copies = documents(spark, [(number, "green tea") for number in (5, 2, 9, 7)])
+    assert tuples(join_pieces(pack_by_retrieval(copies, word_encoder())), "doc_ids") == [
+        ([2, 5, 7, 9],)
+    ]
 
 
 def test_a_crowd_of_copies_is_spread_over_tasks(spark):
