@@ -5,16 +5,18 @@ A window of as many words as an item slides over the whole text, one word at a t
 every item within the Hamming radius. The exact weighted Jaccard similarity of the shingles decides.
 
 Windows that provably hold too few of the benchmark's shingles are not fingerprinted. The benchmark
-travels to the documents in portions of bounded size, one at a time, so the search shuffles no
-documents. Weights come from the whole benchmark, and the result does not depend on the portions.
+travels to the documents in portions of bounded size, so the search shuffles no documents. If there
+are several, the corpus is still read once: a Bloom filter of all items sets aside the texts that
+could hold one, and the portions search only those. The result does not depend on the portions.
 """
 
 from __future__ import annotations
 
 import math
+from collections import defaultdict
 from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import reduce
+from functools import partial, reduce
 from itertools import pairwise
 
 import numpy as np
@@ -24,7 +26,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from footfall.llm.arrays import Ragged, bounds_of, ranges, run_starts
+from footfall.llm.arrays import Ragged, bounds_of, ranges, run_starts, scramble
 from footfall.llm.batches import on_texts, text_digest
 from footfall.llm.words import plain_words, shingles
 from footfall.operators.joins import join_lookup
@@ -33,13 +35,21 @@ from footfall.runtime import materialize
 PORTION_BYTES = 8 * 2**20
 _TOP_WEIGHT = 8
 _SLAB_SHINGLES = 2**15
+_SIEVE_LONGS = 2**22
 
+# The scripts that do not put spaces between words.
+_UNSPACED_SCRIPTS = r"[\p{Han}\p{Hiragana}\p{Katakana}\p{Thai}\p{Lao}\p{Khmer}\p{Myanmar}]"
+
+_ITEM = pa.struct(
+    {"words": pa.int64(), "shingle_words": pa.int64(), "shingles": pa.list_(pa.int64())}
+)
 _MATCH = pa.struct(
     {
         "item_id": pa.int64(),
         "similarity": pa.float64(),
         "hamming": pa.int32(),
         "first_word": pa.int64(),
+        "item_words": pa.int64(),
     }
 )
 
@@ -49,25 +59,29 @@ class Matching:
     """When a window counts as a copy of an item.
 
     Case and punctuation do not matter. The fingerprints of a window with a similarity of 0.6 differ
-    from the item's in about 15 bits, and those of a verbatim copy in none. Items with fewer than
-    ``min_words`` words are everyday phrases and are not searched for.
+    from the item's in about 15 bits, and those of a verbatim copy in none. In scripts that are
+    written without spaces, every character is a word. An item shorter than a shingle is compared by
+    its single words.
     """
 
     similarity: float = 0.6
     shingle_words: int = 2
     radius: int = 19
     blocks: int = 5
-    min_words: int = 5
 
-    def shingles(self, texts: pa.Array) -> tuple[Ragged, np.ndarray]:
-        """Return each text's shingles in order, and its number of words."""
-        words = plain_words(pc.replace_substring(texts, "ß", "ss")).hashes()
-        return shingles(words, self.shingle_words), words.sizes
+    def describe(self, items: pa.Array) -> pa.StructArray:
+        """Give each item its number of ``words``, its ``shingle_words`` and its ``shingles``."""
+        words = _words(items)
+        is_short = words.sizes < self.shingle_words
+        single, usual = (shingles(words, n).tally()[0].to_arrow() for n in (1, self.shingle_words))
+        sizes = words.sizes, np.where(is_short, 1, self.shingle_words)
+        columns = [*map(pa.array, sizes), pc.if_else(is_short, single, usual)]
+        return pa.StructArray.from_arrays(columns, _ITEM.names)
+
 
-    def sought_shingles(self, items: pa.Array) -> pa.ListArray:
-        """List each item's distinct shingles, or null if it is too short to be searched for."""
-        hashed, words = self.shingles(items)
-        return pc.if_else(words >= max(self.min_words, 1), hashed.tally()[0].to_arrow(), None)
+def _words(texts: pa.Array) -> Ragged:
+    spaced = pc.replace_substring_regex(texts, _UNSPACED_SCRIPTS, r" \0 ")
+    return plain_words(pc.replace_substring(spaced, "ß", "ss")).hashes()
 
 
 def simhashes(
@@ -110,17 +124,43 @@ def _slabs(sizes: np.ndarray) -> Iterator[slice]:
     return (slice(*ends) for ends in pairwise([*starts, len(sizes)]))
 
 
+def _clusters(hits: np.ndarray, count: int, size: int) -> tuple[np.ndarray, np.ndarray]:
+    """Return the first and last of every ``count`` successive places that fit into one window."""
+    lasts = hits[count - 1 :]
+    close = np.flatnonzero(lasts - hits[: len(lasts)] < size)
+    return hits[close], lasts[close]
+
+
+def _windows_around(
+    firsts: np.ndarray, lasts: np.ndarray, size: int, text_bounds: np.ndarray
+) -> tuple[np.ndarray, np.ndarray]:
+    """List once each window that covers a cluster, by start and size. A shorter text is one."""
+    text = np.searchsorted(text_bounds, firsts, "right") - 1
+    text_start, text_end = text_bounds[text], text_bounds[text + 1]
+    earliest = np.maximum(lasts - size + 1, text_start)
+    stop = np.minimum(firsts, np.maximum(text_end - size, text_start)) + 1
+    listed_up_to = np.maximum.accumulate(np.where(earliest < stop, stop, 0))
+    earliest[1:] = np.maximum(earliest[1:], listed_up_to[:-1])
+    counts = np.maximum(stop - earliest, 0)
+    starts = ranges(earliest, counts)
+    return starts, np.minimum(np.repeat(text_end, counts) - starts, size)
+
+
 class BenchmarkIndex:
     """The fingerprints and weighted shingles of some items.
 
-    ``lighter`` has the ``weight`` of each ``shingle`` of theirs that is below the top weight.
+    ``lighter`` has the ``weight`` of each ``shingle`` of theirs that is below the top weight. Shared
+    shingles must make up the required share of an item's weight, so a known number are ``needed``.
     """
 
-    def __init__(self, items: pa.Table, lighter: pa.Table, matching: Matching) -> None:
-        hashed, _ = matching.shingles(items["text"].combine_chunks())
+    def __init__(
+        self, items: pa.Table, lighter: pa.Table, shingle_words: int, matching: Matching
+    ) -> None:
+        self.shingle_words = shingle_words
+        self.shingles = hashed = shingles(_words(items["text"].combine_chunks()), shingle_words)
         codes, known = pd.factorize(hashed.values)
         self._matching, self._known = matching, pd.Index(known)
-        self._ids = items["item_id"].combine_chunks()
+        self._ids, self._words = (items[name].combine_chunks() for name in ("item_id", "words"))
         self._items = Ragged(codes, hashed.bounds)
 
         # The last weight is that of code -1, a shingle that no item has.
@@ -129,6 +169,7 @@ class BenchmarkIndex:
         self._weights[places] = lighter["weight"].to_numpy()
         weights, self._sizes = self._weights[codes], hashed.sizes
         self._totals = hashed.reduce(np.add, weights.astype(np.int64))
+        self.needed = np.maximum(matching.similarity * self._totals // _TOP_WEIGHT, 1).astype(int)
         self._fingerprints = np.zeros(len(items), dtype=np.uint64)
         for slab in _slabs(self._sizes):
             starts = hashed.bounds[slab]
@@ -139,7 +180,7 @@ class BenchmarkIndex:
     def matches(self, texts: pa.Array) -> pa.ListArray:
         """List the items in each text, each with its most similar window."""
         rule = self._matching
-        hashed, _ = rule.shingles(texts)
+        hashed = shingles(_words(texts), self.shingle_words)
         codes = self._known.get_indexer(hashed.values)
         weights, found = self._weights[codes], [np.empty((4, 0))]
         for items, starts, sizes in self._windows(Ragged(codes, hashed.bounds)):
@@ -159,37 +200,23 @@ class BenchmarkIndex:
         columns = [
             self._ids.take(item[best].astype(np.int64)),
             *map(pa.array, (similarity[best], hamming[best], (start - hashed.bounds[text])[best])),
+            self._words.take(item[best].astype(np.int64)),
         ]
         bounds = np.searchsorted(text[best], np.arange(len(texts) + 1)).astype(np.int32)
         return pa.ListArray.from_arrays(bounds, pa.StructArray.from_arrays(columns, _MATCH.names))
 
     def _windows(self, coded: Ragged) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
-        """Yield items of one size, and the starts and sizes of windows that could match them.
-
-        The shared shingles must make up the required share of the item's weight. Hence a window
-        needs a known number of shingles from items of its size. A shorter text is one window.
-        """
+        """Yield items of one size, and the starts and sizes of windows that could match them."""
         known = np.flatnonzero(coded.values >= 0)
         sizes_using = self._sizes_using.take(coded.values[known])
         uses = np.sort(sizes_using.values << 32 | known[sizes_using.owners])
         for first, last in pairwise([*run_starts(uses >> 32).tolist(), len(uses)]):
-            size, places = int(uses[first] >> 32), uses[first:last] & (2**32 - 1)
+            size, hits = int(uses[first] >> 32), uses[first:last] & (2**32 - 1)
             items = np.flatnonzero(self._sizes == size)
-            least_weight = self._matching.similarity * self._totals[items].min()
-            needed = max(int(least_weight / _TOP_WEIGHT), 1)
-            latest = places[needed - 1 :]
-            dense = np.flatnonzero(latest - places[: len(latest)] < size)
-            if not len(dense):
-                continue
-            text = np.searchsorted(coded.bounds, places[dense], "right") - 1
-            begin, end = coded.bounds[text], coded.bounds[text + 1]
-            low = np.maximum(latest[dense] - size + 1, begin)
-            high = np.minimum(places[dense], np.maximum(end - size, begin)) + 1
-            low[1:] = np.maximum(low[1:], np.maximum.accumulate(np.where(low < high, high, 0))[:-1])
-            counts = np.maximum(high - low, 0)
-            starts = ranges(low, counts)
-            sizes = np.minimum(np.repeat(end, counts) - starts, size)
-            yield from ((items, starts[slab], sizes[slab]) for slab in _slabs(sizes))
+            firsts, lasts = _clusters(hits, self.needed[items].min(), size)
+            if len(firsts):
+                starts, sizes = _windows_around(firsts, lasts, size, coded.bounds)
+                yield from ((items, starts[slab], sizes[slab]) for slab in _slabs(sizes))
 
     def _similarities(self, windows: Ragged, items: np.ndarray) -> np.ndarray:
         """Return the weighted Jaccard similarity of each window's shingles with its item's."""
@@ -217,35 +244,81 @@ def _lighter_shingles(items: DataFrame, item_count: int) -> DataFrame:
     )
 
 
-def _match_columns(
-    benchmark: DataFrame, matching: Matching, portion_bytes: int
-) -> Iterator[Column]:
-    """For each portion of the benchmark, yield the column that lists a text's matches."""
+class Sieve:
+    """A Bloom filter of many items' shingles, which clears the texts that can hold none of them.
+
+    Items of about one size share a key, and a text passes only with enough of their shingles close
+    together. The filter has a fixed limit of 32 MB, beyond which it just clears fewer texts.
+    """
+
+    def __init__(self, benchmark_bytes: int) -> None:
+        self._bits = np.zeros(min(benchmark_bytes, _SIEVE_LONGS), dtype=np.uint64)
+        self._needed: defaultdict[int, dict[int, int]] = defaultdict(dict)
+
+    def add(self, index: BenchmarkIndex) -> None:
+        """Enter the items of an index."""
+        spans = 2 ** np.frexp(index.shingles.sizes - 1)[1].astype(np.int64)
+        needed = self._needed[index.shingle_words]
+        for span in np.unique(spans).tolist():
+            items = np.flatnonzero(spans == span)
+            np.bitwise_or.at(self._bits, *self._probes(index.shingles.take(items).values, span))
+            needed[span] = min(needed.get(span, span), index.needed[items].min())
+
+    def passes(self, texts: pa.Array) -> pa.Array:
+        """Tell for each text whether it may contain an item."""
+        words, passed = _words(texts), np.zeros(len(texts), dtype=bool)
+        for shingle_words, needed in self._needed.items():
+            hashed = shingles(words, shingle_words)
+            for span, count in needed.items():
+                places, masks = self._probes(hashed.values, span)
+                hits = np.flatnonzero(self._bits[places] & masks == masks)
+                firsts, _ = _clusters(hits, count, span)
+                passed[np.searchsorted(hashed.bounds, firsts, "right") - 1] = True
+        return pa.array(passed)
+
+    def _probes(self, hashes: np.ndarray, span: int) -> tuple[np.ndarray, np.ndarray]:
+        keys = scramble(hashes + np.uint64(span))
+        masks = reduce(np.bitwise_or, (1 << (keys >> shift & 63) for shift in (0, 6, 12, 18)))
+        return ((keys >> 32) * len(self._bits) >> 32).view(np.int64), masks
+
+
+def _indexes(items: DataFrame, lighter: DataFrame, matching: Matching) -> list[BenchmarkIndex]:
+    """Load a portion of the benchmark, and index it once for each size of shingle in it."""
+    own = lighter.join(items.selectExpr("explode(shingles) AS shingle"), "shingle", "left_semi")
+    loaded, weights = items.drop("shingles").toArrow(), own.toArrow()
+    return [
+        BenchmarkIndex(loaded.filter(pc.field("shingle_words") == size), weights, size, matching)
+        for size in {matching.shingle_words, *loaded["shingle_words"].unique().to_pylist()}
+    ]
+
+
+def _search(
+    documents: DataFrame, key: str, benchmark: DataFrame, matching: Matching, portion_bytes: int
+) -> DataFrame:
+    """Return the matches by ``key``. Each portion is done with before the next one is loaded."""
     items = materialize(
         benchmark.select(F.col("item_id").cast("long"), "text")
         .distinct()
-        .withColumn("shingles", on_texts(matching.sought_shingles, pa.list_(pa.int64()), "text"))
-        .where("shingles IS NOT NULL")
+        .withColumn("item", on_texts(matching.describe, _ITEM, "text"))
+        .select("item_id", "text", "item.*")
+        .where("words > 0")
     )
     count, size = items.selectExpr("count(*)", "coalesce(sum(octet_length(text)), 1)").first()
     lighter = materialize(_lighter_shingles(items, count))
-    portions = math.ceil(size / portion_bytes)
-    for portion in range(portions):
-        some = items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(portions)) == portion)
-        own = lighter.join(some.selectExpr("explode(shingles) AS shingle"), "shingle", "left_semi")
-        index = BenchmarkIndex(some.drop("shingles").toArrow(), own.toArrow(), matching)
-        yield on_texts(index.matches, pa.list_(_MATCH), "text")
+    numbers = range(math.ceil(size / portion_bytes))
+    number = F.pmod(F.xxhash64("item_id", "text"), F.lit(len(numbers)))
+    portions = [partial(_indexes, items.where(number == n), lighter, matching) for n in numbers]
+    if len(portions) > 1:
+        sieve = Sieve(size)
+        for index in (index for load in portions for index in load()):
+            sieve.add(index)
+        documents = materialize(documents.where(on_texts(sieve.passes, pa.bool_(), "text")))
 
+    def matches(indexes: list[BenchmarkIndex]) -> DataFrame:
+        found = F.concat(*(on_texts(index.matches, pa.list_(_MATCH), "text") for index in indexes))
+        return materialize(documents.withColumn("found", found).select(key, F.inline("found")))
 
-def _search(
-    documents: DataFrame, key: str, benchmark: DataFrame, matching: Matching, portion_bytes: int
-) -> DataFrame:
-    """Return the matches by ``key``. Each portion is done with before the next one is loaded."""
-    found = [
-        materialize(documents.withColumn("matches", matches).select(key, F.inline("matches")))
-        for matches in _match_columns(benchmark, matching, portion_bytes)
-    ]
-    return reduce(DataFrame.union, found)
+    return reduce(DataFrame.union, (matches(load()) for load in portions))
 
 
 def find_benchmark_items(
@@ -258,9 +331,11 @@ def find_benchmark_items(
 
     The row describes the most similar window: its ``similarity``, the ``hamming`` distance of the
     fingerprints, and the number of its ``first_word``. Of equally similar windows the first counts.
+    Every item with a word is searched for; ``item_words`` lets callers pass over everyday phrases.
 
-    Null and empty texts match nothing, on either side. Repeated documents give repeated rows, while
-    repeated items count once. Null ids are passed on. Other columns are ignored.
+    Null and empty texts match nothing, on either side, and very long ones are searched whole.
+    Repeated documents give repeated rows, while repeated items count once. Null ids are passed on.
+    If either table is empty there are no rows. Other columns are ignored.
     """
     return _search(documents.select("doc_id", "text"), "doc_id", benchmark, matching, portion_bytes)
 

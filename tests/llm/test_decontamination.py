@@ -81,20 +81,64 @@ def test_copies_are_found_anywhere_and_clean_documents_stay(spark):
         (4, items[4]),
         (None, items[5]),
     ]
-    clean = list(enumerate([*ODD_TEXTS, prose(dice, 5000), items[7][:60], "yes"], start=10))
+    clean = list(enumerate([*ODD_TEXTS, prose(dice, 5000), items[7][:60], "eyes"], start=10))
     corpus = documents(spark, rows + clean)
     odd_items = [(4, items[4]), (8, None), (9, ""), (10, "Yes.")]
     benchmark = table(spark, ITEM_COLUMNS, [*enumerate(items), *odd_items])
 
     found = tuples(find_benchmark_items(corpus, benchmark, portion_bytes=1000))
     assert [row[:2] for row in found] == [(None, 5), (1, 1), (2, 2), (3, 0), (3, 6), (4, 4), (4, 4)]
-    assert found[1][2:] == (1.0, 0, 30_000)
-    assert found[3][2:] == (1.0, 0, 48)
+    assert found[1][2:] == (1.0, 0, 30_000, 16)
+    assert found[3][2:] == (1.0, 0, 48, 11)
     kept = drop_contaminated(corpus, benchmark, portion_bytes=2000)
     assert kept.columns == corpus.columns
     assert tuples(kept, "doc_id", "text") == clean
 
 
+@pytest.mark.parametrize("portion_bytes", [2**20, 40])
+def test_short_and_unspaced_items_are_found(spark, portion_bytes):
+    items = ["Who wrote Don Quixote?", "中国最长的河流是哪一条？", "Yes.", "?!"]
+    texts = ["Quiz: who wrote Don Quixote, and when?", "请问中国最长的河流是哪一条呢", "Oh yes, do."]
+    texts += ["Who wrote this?", "中国的首都是北京。", "yesterday ?!"]
+    benchmark = table(spark, ITEM_COLUMNS, enumerate(items))
+    found = find_benchmark_items(
+        documents(spark, enumerate(texts)), benchmark, portion_bytes=portion_bytes
+    )
+    assert tuples(found) == [(0, 0, 1.0, 0, 1, 4), (1, 1, 1.0, 0, 2, 11), (2, 2, 1.0, 0, 1, 1)]
+
+
+def test_the_usual_radius_finds_nearly_all_edited_copies(spark):
+    dice = random.Random(3)
+    items = [prose(dice, dice.randint(30, 60)) for _ in range(50)]
+    copies = [edited(dice, item, dice.randint(1, 6)) for item in items * 12]
+    corpus = documents(spark, enumerate(f"{prose(dice, 9)} {c} {prose(dice, 9)}" for c in copies))
+    benchmark = table(spark, ITEM_COLUMNS, enumerate(items))
+    usual, exhaustive = (
+        set(tuples(find_benchmark_items(corpus, benchmark, matching), "doc_id", "item_id"))
+        for matching in (Matching(), Matching(radius=64))
+    )
+    assert usual <= exhaustive
+    assert len(usual) >= 0.97 * len(exhaustive) > 450
+
+
+def test_a_benchmark_of_many_portions_reads_the_corpus_once(spark):
+    dice, reads = random.Random(4), spark.sparkContext.accumulator(0)
+    items = [prose(dice, 20) for _ in range(12)]
+    texts = [prose(dice, 200) for _ in range(300)] + items
+
+    def noted(batches):
+        for batch in batches:
+            reads.add(len(batch))
+            yield batch
+
+    corpus = documents(spark, enumerate(texts))
+    benchmark = table(spark, ITEM_COLUMNS, enumerate(items))
+    watched = corpus.mapInArrow(noted, corpus.schema)
+    found = find_benchmark_items(watched, benchmark, portion_bytes=700)
+    assert tuples(found, "doc_id", "item_id") == [(300 + n, n) for n in range(12)]
+    assert reads.value == len(texts)
+
+
 def test_empty_tables_match_nothing(spark):
     rows = [(1, "one two three four five six")]
     assert find_benchmark_items(documents(spark, rows), table(spark, ITEM_COLUMNS, [])).isEmpty()
