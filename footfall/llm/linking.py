@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from footfall.llm.arrays import Ragged
 from footfall.llm.batches import runs
 from footfall.operators.components import smallest_reachable
+from footfall.operators.joins import join_lookup
 from footfall.runtime import materialize
 
 BLOCK_MEMBERS = 512
@@ -32,6 +33,9 @@ class Similarity(Protocol):
     def matrix(self, left: Ragged, right: Ragged) -> np.ndarray:
         """Test every row of ``left`` against every row of ``right``."""
 
+    def narrow(self, members: DataFrame, payloads: DataFrame) -> tuple[DataFrame, DataFrame]:
+        """For groups too large to compare in full, return links and the members left to compare."""
+
 
 def spanning_links(
     members: DataFrame,
@@ -44,7 +48,8 @@ def spanning_links(
     ``members`` holds ``group``, ``id`` and the group's ``pivot``; ``payloads`` holds ``id`` and
     ``payload``. Every member is first compared with its pivot, which settles a group of close
     copies in linear time. Only those that differ from it are compared with the whole group, in
-    tiles of bounded size that are spread over the cluster and return a spanning forest each.
+    tiles of bounded size that are spread over the cluster and return a spanning forest each. If
+    there are more of them than ``block_members``, the similarity narrows the group down first.
     """
     compared = materialize(
         members.where("id <> pivot")
@@ -58,14 +63,20 @@ def spanning_links(
             similarity.holds("payload", "pivot_payload").alias("settled"),
         )
     )
+    links = compared.where("settled").selectExpr("id AS a", "pivot AS b")
+    unsettled = compared.where("NOT settled").groupBy("group").count()
+    crowds = materialize(unsettled.where(F.col("count") > block_members).select("group"))
+    if not crowds.isEmpty():
+        found, left = similarity.narrow(join_lookup(compared, crowds, ["group"]), payloads)
+        others = join_lookup(compared, crowds, ["group"], "left_anti")
+        links, compared = links.union(found), materialize(others.unionByName(left))
     forests = (
         _tiles(compared, payloads)
         .repartition("group", "tile")
         .sortWithinPartitions("group", "tile")
         .mapInArrow(partial(_forests, similarity=similarity), "a bigint, b bigint")
     )
-    stars = compared.where("settled").selectExpr("id AS a", "pivot AS b")
-    return materialize(stars.union(forests).distinct())
+    return materialize(links.union(forests).distinct())
 
 
 def _tiles(compared: DataFrame, payloads: DataFrame) -> DataFrame:

@@ -24,6 +24,7 @@ from pyspark.sql import functions as F
 from footfall.llm.arrays import GOLDEN, Ragged, scramble
 from footfall.llm.batches import on_texts
 from footfall.llm.linking import BLOCK_MEMBERS, spanning_links
+from footfall.llm.rare_shingles import narrow_by_rare_shingles
 from footfall.llm.words import shingles, spaced_words
 from footfall.operators.components import with_components
 from footfall.operators.joins import join_lookup
@@ -112,6 +113,10 @@ class EstimatedJaccard:
         """Test every row of ``left`` against every row of ``right``."""
         return self.estimates(left, right) >= self._cutoff
 
+    def narrow(self, members: DataFrame, payloads: DataFrame) -> tuple[DataFrame, DataFrame]:
+        """Let a whole crowd pass. The test on the full sets sorts it out more cheaply."""
+        return members.selectExpr("id AS a", "pivot AS b"), members.limit(0)
+
     def estimates(self, left: Ragged, right: Ragged) -> np.ndarray:
         """Estimate the similarity of every row of ``left`` with every row of ``right``."""
         longs, unequal = self.scheme.longs, np.zeros((len(left), len(right)), dtype=np.int32)
@@ -159,6 +164,10 @@ class ExactJaccard:
             shared += (_incidence(left, slab) @ _incidence(right, slab).T).astype(np.int64)
         return self._suffices(shared, left.sizes[:, None] + right.sizes)
 
+    def narrow(self, members: DataFrame, payloads: DataFrame) -> tuple[DataFrame, DataFrame]:
+        """Link through the shingles that are rare in a crowd, and rule out by their number."""
+        return narrow_by_rare_shingles(members, payloads, self.percent)
+
     def _suffices[T: (Column, np.ndarray)](self, shared: T, both_sizes: T) -> T:
         return (100 + self.percent) * shared >= self.percent * both_sizes
 
@@ -190,7 +199,8 @@ def find_near_duplicates(
     Each row gets ``n_shingles``, the ``component_id`` (the smallest ``doc_id`` that a chain of such
     links reaches), and whether it is that document and so ``kept``. A text that is null or has no
     words is linked with nothing. Rows without a ``doc_id`` are left out. Rows that share one are
-    all returned and count as one document. Columns besides ``doc_id`` and ``text`` are ignored.
+    all returned and count as one document. Texts of any length are compared whole. An empty table
+    gives no rows, and columns besides ``doc_id`` and ``text`` are ignored.
     """
     texts = documents.selectExpr("bigint(doc_id) AS node", "text").where("node IS NOT NULL")
     sets_of = partial(shingle_sets, shingle_words=shingle_words)
@@ -261,4 +271,4 @@ def drop_near_duplicates(
     if not repeated_ids.isEmpty():
         repeated = join_lookup(documents, repeated_ids, ["doc_id"], "left_semi")
         single = single.unionByName(repeated.dropDuplicates(["doc_id", "text"]))
-    return single.select(*(f"`{column}`" for column in documents.columns))
+    return single.select(*(f"`{column.replace('`', '``')}`" for column in documents.columns))

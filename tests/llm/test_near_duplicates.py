@@ -58,6 +58,28 @@ def test_classes_equal_those_from_all_pairs(spark):
     assert tuples(found) == _brute_force(rows, 2)
 
 
+def _templated(dice: random.Random, count: int, fillers: range) -> list[str]:
+    return [f"{_numbered(0, 100)} {prose(dice, dice.choice(fillers))}" for _ in range(count)]
+
+
+def test_pages_of_one_template_keep_all_their_links(spark):
+    dice = random.Random(3)
+    texts = _templated(dice, 250, range(10, 40))
+    texts += [f"{text} {prose(dice, dice.randint(20, 45))}" for text in texts[:60]]
+    texts += [f"{texts[100]} {prose(dice, dice.randint(10, 40))}" for _ in range(30)]
+    rows = list(enumerate(texts))
+    found = find_near_duplicates(documents(spark, rows), 2, block_members=16)
+    assert tuples(found) == _brute_force(rows, 2)
+
+
+def test_pages_of_one_template_are_not_compared_with_each_other(spark):
+    texts = pa.array(_templated(random.Random(4), 2000, range(16, 20)))
+    sets = pa.table({"id": range(2000), "payload": shingle_sets(texts, 2).to_arrow()})
+    members = spark.range(1, 2000).selectExpr("0 AS group", "id", "0L AS pivot", "false AS settled")
+    links, undecided = ExactJaccard(80).narrow(members, spark.createDataFrame(sets))
+    assert links.count() == undecided.count() == 0
+
+
 def test_one_document_of_each_class_stays_with_all_its_columns(spark):
     dice = random.Random(2)
     text, other = prose(dice, 200), prose(dice, 200)

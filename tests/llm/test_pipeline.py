@@ -52,5 +52,15 @@ def test_each_stage_removes_only_what_it_should(spark, tmp_path):
     assert tuples(pieces.where("start = 0"), "doc_id") == tuples(docs, "doc_id")
 
 
+def test_filters_pass_on_columns_of_any_name(spark, tmp_path):
+    folder = _write_inputs(spark, tmp_path, {}, {}, [])
+    docs = documents(spark, [(1, "tea"), (1, "tea"), (2, "tea")]).selectExpr(
+        "7 AS `a``b.c`", "text", "doc_id", "8 AS row"
+    )
+    for _, stage in corpus_pipeline.STAGES[:-1]:
+        docs = materialize(stage(spark, docs, folder))
+    assert docs.toArrow().to_pylist() == [{"a`b.c": 7, "text": "tea", "doc_id": 1, "row": 8}]
+
+
 def test_empty_tables_give_no_sequences(spark, tmp_path):
     assert corpus_pipeline.run(spark, _write_inputs(spark, tmp_path, {}, {}, [])).isEmpty()
