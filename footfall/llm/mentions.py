@@ -29,6 +29,10 @@ _CONTEXT_TOKEN = re.compile(r"\w+|[^\w\s]")
 _CONTEXT_CHARACTERS = 64
 # How many tokens before and after a mention make up each of its patterns.
 _PATTERN_SHAPES = [(1, 0), (2, 0), (3, 0), (0, 1), (0, 2), (1, 1)]
+# English function words. They announce nothing, even in a corpus too small to show that.
+_FUNCTION_WORDS = frozenset(
+    "a an and are as at be by for from in is it of on or that the this to was with".split()
+)
 
 BASE_KINDS = ("email", "ip", "card", "phone")
 OTHER_KIND = "identifier"
@@ -102,7 +106,7 @@ def _other_identifiers(text: str, base: list[Span]) -> Iterator[Span]:
 
 
 def _patterns(text: str, start: int, end: int) -> list[str]:
-    """Describe a mention's place, as in ``call me at <>``. Each pattern has at least one word."""
+    """Describe a mention's place, as in ``call me at <>``. Each pattern has a telling word."""
     before, after = (
         _CONTEXT_TOKEN.findall(re.sub(r"\w*\d\w*", "0", context.lower()))
         for context in (
@@ -115,7 +119,11 @@ def _patterns(text: str, start: int, end: int) -> list[str]:
         for left, right in _PATTERN_SHAPES
         if left <= len(before) and right <= len(after)
     ]
-    return [" ".join(tokens) for tokens in shapes if any(map(str.isalpha, tokens))]
+    return [" ".join(tokens) for tokens in shapes if any(map(_is_telling, tokens))]
+
+
+def _is_telling(token: str) -> bool:
+    return token.isalpha() and token not in _FUNCTION_WORDS
 
 
 def find_mentions(texts: pa.Array) -> pa.ListArray:

@@ -2,8 +2,9 @@
 
 E-mail addresses, IP addresses, card numbers and phone numbers are recognised by their form and
 serve as seeds. The words around every identifier form patterns, and patterns and identifiers form
-a graph. A pattern is trusted if most of the distinct identifiers that it extracts are known to be
-personal. Its other identifiers then become known, and vouch for further patterns in the next pass.
+a graph. A pattern is trusted if its words often stand beside an identifier, and most of the
+distinct ones that it extracts are known to be personal. Its other identifiers then become known,
+and vouch for further patterns in the next pass.
 """
 
 from __future__ import annotations
@@ -15,6 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from footfall.llm.batches import on_texts, text_digest
+from footfall.llm.contexts import with_occurrences
 from footfall.llm.mentions import MENTIONS, OTHER_KIND, find_mentions
 from footfall.operators.joins import join_lookup
 from footfall.runtime import materialize
@@ -26,7 +28,8 @@ class Bootstrap:
 
     A pattern's confidence is the summed confidence of its distinct identifiers, divided by their
     number plus one. It needs ``min_support`` known ones. Trust spreads for at most ``passes`` steps
-    from the seeds, which keeps it from drifting.
+    from the seeds, which keeps it from drifting. Words that merely happen to stand near identifiers
+    make no pattern: ``min_share`` of all their occurrences in the corpus must come with one.
 
     A lookalike, such as a card number with a wrong checksum, is seldom personal. Only a pattern
     with ``lookalike_confidence`` can show that it is.
@@ -36,6 +39,26 @@ class Bootstrap:
     min_support: int = 3
     passes: int = 3
     lookalike_confidence: float = 0.95
+    min_share: float = 0.1
+
+    def edges(self, mentions: DataFrame, documents: DataFrame) -> DataFrame:
+        """Return the stored graph of the patterns that announce identifiers, for ``spread``."""
+        uses = materialize(
+            mentions.selectExpr("explode(patterns) AS pattern", "instance", "lookalike")
+            .groupBy("pattern", "instance", "lookalike")
+            .count()
+        )
+        supported = (
+            uses.groupBy("pattern")
+            .agg(F.expr("count(*) AS instances"), F.expr("sum(count) AS mentions"))
+            .where(f"instances >= {self.min_support:d}")
+        )
+        telling = materialize(
+            with_occurrences(supported, documents)
+            .where(f"mentions >= {self.min_share}D * occurrences")
+            .select("pattern")
+        )
+        return materialize(join_lookup(uses.drop("count"), telling, ["pattern"]))
 
     def spread(self, edges: DataFrame, seeds: DataFrame) -> DataFrame:
         """Return the known identifiers: ``instance``, ``confidence`` and the deciding ``pattern``.
@@ -79,7 +102,9 @@ def find_personal_data(
     ``seeds`` may name further personal identifiers in its column ``value``.
 
     Every row is returned, also a repeated one or one with a null ``doc_id``. Copies of a text add
-    no evidence. A null or empty text has no spans. Other columns are ignored.
+    no known identifiers. A null or empty text has no spans, and a very long one is searched whole.
+    Of equally confident patterns the last in order is named. An empty table gives no rows, and
+    other columns are ignored.
     """
     # Only hashes of the values are stored and shuffled.
     hashed = "m.kind, m.start, m.end, xxhash64(m.value) AS instance, m.lookalike, m.patterns"
@@ -96,13 +121,10 @@ def find_personal_data(
         )
     )
     mentions = rows.select("row_id", F.inline("mentions"))
-    edges = materialize(
-        mentions.selectExpr("explode(patterns) AS pattern", "instance", "lookalike").distinct()
-    )
     certain = mentions.where(F.col("kind") != OTHER_KIND).select("instance")
     if seeds is not None:
         certain = certain.union(seeds.select(F.xxhash64("value")))
-    known = bootstrap.spread(edges, certain.distinct())
+    known = bootstrap.spread(bootstrap.edges(mentions, documents), certain.distinct())
 
     additions = (
         mentions.where(F.col("kind") == OTHER_KIND)

@@ -9,10 +9,12 @@ import random
 import re
 
 import pyarrow as pa
+import pytest
 
+from footfall.llm.contexts import with_occurrences
 from footfall.llm.mentions import base_spans, find_mentions
-from footfall.llm.personal_data import find_personal_data, redact_personal_data
-from tests.llm.corpus import ODD_TEXTS, documents, table
+from footfall.llm.personal_data import Bootstrap, find_personal_data, redact_personal_data
+from tests.llm.corpus import ODD_TEXTS, documents, prose, table
 from tests.rows import tuples
 
 
@@ -77,11 +79,56 @@ def test_trust_spreads_from_seeds_to_patterns_to_new_identifiers(spark):
 
 def test_a_value_that_fails_its_check_needs_a_very_reliable_pattern(spark):
     texts = [f"Host 10.0.0.{number}" for number in range(60)]
-    texts += [f"the 10.0.1.{number}" for number in range(16)]
-    masked, spared = ["Host 10.0.0.256", "the PG-77120"], ["the 4111111111111112", "the 1.2.3.400"]
+    texts += [f"via 10.0.1.{number}" for number in range(16)]
+    masked, spared = ["Host 10.0.0.256", "via PG-77120"], ["via 4111111111111112", "via 1.2.3.400"]
     redacted = redact_personal_data(documents(spark, enumerate(masked + spared + texts)))
     results = [text for _, text in tuples(redacted, "doc_id", "text")]
-    assert results[:4] == ["Host [IDENTIFIER]", "the [IDENTIFIER]", *spared]
+    assert results[:4] == ["Host [IDENTIFIER]", "via [IDENTIFIER]", *spared]
+
+
+def test_spreading_equals_a_plain_loop(spark):
+    dice = random.Random(2)
+    graph = {f"p{n}": {n + dice.randrange(12) for _ in range(9)} for n in range(40)}
+    known = dict.fromkeys(range(20), 1.0)
+    for _ in range(3):
+        found = {}
+        for instances in graph.values():
+            trust = sum(known.get(n, 0) for n in instances) / (len(instances) + 1)
+            if round(trust, 9) >= 0.25 and len(instances & known.keys()) >= 3:
+                found |= {n: max(trust, found.get(n, 0)) for n in instances - known.keys()}
+        known |= found
+    edges = [(pattern, n, False) for pattern, instances in graph.items() for n in instances]
+    columns = {"pattern": pa.string(), "instance": pa.int64(), "lookalike": pa.bool_()}
+    seeds = spark.range(20).toDF("instance")
+    spread = Bootstrap(min_confidence=0.25).spread(table(spark, columns, edges), seeds)
+    assert found and dict(tuples(spread, "instance", "confidence")) == pytest.approx(known)
+
+
+def test_the_words_of_a_pattern_are_counted_in_all_texts(spark):
+    texts = ["Call me at home. Call me, at once!", "call", "me at", "see this too", None]
+    counts = {"call me at <>": 2, "me at <>": 3, "call : <>": 3, "see <> too": 1, "<> me too": 0}
+    patterns = table(spark, {"pattern": pa.string()}, zip(counts))
+    found = with_occurrences(patterns, documents(spark, enumerate(texts)))
+    assert dict(tuples(found, "pattern", "occurrences")) == counts
+
+
+def test_telling_contexts_discover_identifiers_and_common_words_do_not(spark):
+    dice = random.Random(3)
+    contexts = ["reach me on", "Mobile:", "her number is"]
+
+    def within_prose(phrase: str) -> str:
+        before, after = (" und ".join(prose(dice, 12).split()) for _ in range(2))
+        return f"{before} {phrase} {after}"
+
+    seeds = [f"+49 30 555 {number}" for number in range(1000, 1150)]
+    personal = [f"(030) 555-{number}" for number in range(2000, 2020)]
+    phrases = [f"{dice.choice(contexts)} {value}" for value in seeds + personal]
+    phrases += [f"{word} 10.0.1.{n}" for word in ("the", "und") for n in range(40)]
+    phrases += ["the COVID-19 pandemic", "the ISO-9001 standard", "und COVID-19", "und RFC-4648"]
+    texts = [within_prose(phrase) for phrase in phrases]
+    found = find_personal_data(documents(spark, enumerate(texts)))
+    spans = found.selectExpr("doc_id", "inline(spans)").where("kind = 'identifier'")
+    assert [texts[n][a:b] for n, a, b in tuples(spans, "doc_id", "start", "end")] == personal
 
 
 def test_redaction_changes_nothing_but_the_spans(spark):
