@@ -16,9 +16,8 @@ from tokenizers import Tokenizer
 
 from footfall.llm.arrays import Ragged, bounds_of
 from footfall.llm.batches import piece_bounds
-from footfall.llm.words import WordMemo, spaced_words
+from footfall.llm.words import WordMemo, code_points, spaced_words
 
-_PIECE_BYTES = 2**21
 _WORDS_PER_CALL = 512
 
 _LATIN_LETTERS = "".join(filter(str.isalpha, map(chr, [*range(128), *range(192, 256)])))
@@ -50,11 +49,11 @@ class Encoder:
 
         def encode_piece(texts: pa.Array) -> Ragged:
             ids = ids_of(texts)
-            ended = np.insert(ids.values, ids.bounds[1:], self.end_id)
+            ended = np.insert(ids.values.astype(np.uint32), ids.bounds[1:], self.end_id)
             return Ragged(ended, bounds_of(ids.sizes + 1))
 
         def encode(texts: pa.Array) -> Ragged:
-            cuts = piece_bounds(texts, _PIECE_BYTES)
+            cuts = piece_bounds(texts)
             return Ragged.concatenate([encode_piece(texts[start:end]) for start, end in cuts])
 
         return encode
@@ -77,32 +76,35 @@ class _WordEncoder:
 
     def __init__(self, tokenizer: Tokenizer) -> None:
         self._tokenizer = tokenizer
-        self._words = WordMemo(self._encode_words, np.uint32)
-        self._runs = WordMemo(self._encode_runs, np.uint32)
+        narrow = np.uint16 if tokenizer.get_vocab_size() <= 2**16 else np.uint32
+        self._words = WordMemo(self._encode_words, narrow)
+        self._runs = WordMemo(self._encode_runs, narrow)
         normalize = tokenizer.normalizer.normalize_str if tokenizer.normalizer else str
-        self._spelling = {
+        spelling = {
             ord(letter): tokenizer.pre_tokenizer.pre_tokenize_str(normalize(letter))[0][0]
             for letter in _LATIN_LETTERS
         }
+        self._spelling = pa.array([spelling.get(code, " ") for code in range(256)])
 
     def __call__(self, texts: pa.Array) -> Ragged:
         return self._words(spaced_words(texts))
 
     def _encode_words(self, words: pa.Array) -> Ragged:
-        is_plain = pc.match_substring_regex(words, f"^[{_LATIN_LETTERS}]+[[:punct:]]*$")
-        runs = pc.if_else(is_plain, pc.ascii_rtrim(words, string.punctuation), "")
-        marks = pc.utf8_ltrim(words, _LATIN_LETTERS)
-        rests = pc.if_else(is_plain, marks, words).dictionary_encode()
-        spelled = " ".join(runs.to_numpy(zero_copy_only=False)).translate(self._spelling).split(" ")
-        parts = [self._runs(spaced_words(pa.array(spelled))), self._encode_rests(rests.dictionary)]
-        pairs = np.column_stack([np.arange(len(words)), len(words) + rests.indices.to_numpy()])
-        joined = Ragged.concatenate(parts).take(pairs.ravel())
-        return Ragged(joined.values, joined.bounds[::2])
+        runs, rests = _split_off_plain_runs(words)
+        letters = code_points(runs).to_arrow()
+        spelled = pa.ListArray.from_arrays(letters.offsets, self._spelling.take(letters.values))
+        run_ids = self._runs(spaced_words(pc.binary_join(spelled, "")))
+        distinct = rests.dictionary_encode()
+        rest_ids = self._encode_rests(distinct.dictionary).take(distinct.indices.to_numpy())
+        return _side_by_side(run_ids, rest_ids)
 
     def _encode_runs(self, runs: pa.Array) -> Ragged:
-        rows = list(map(self._tokenizer.model.tokenize, runs.to_numpy(zero_copy_only=False)))
-        ids = np.array([token.id for row in rows for token in row], dtype=np.uint32)
-        return Ragged(ids, bounds_of(np.fromiter(map(len, rows), np.int64)))
+        parts = []
+        for some in batched(runs.to_numpy(zero_copy_only=False), _WORDS_PER_CALL):
+            rows = list(map(self._tokenizer.model.tokenize, some))
+            ids = np.array([token.id for row in rows for token in row], dtype=np.uint32)
+            parts.append(Ragged(ids, bounds_of(np.fromiter(map(len, rows), np.int64))))
+        return Ragged.concatenate(parts)
 
     def _encode_rests(self, rests: pa.Array) -> Ragged:
         parts = []
@@ -111,3 +113,16 @@ class _WordEncoder:
             sizes = np.bincount(np.array(encoded.word_ids, dtype=np.int64), minlength=len(some))
             parts.append(Ragged(np.array(encoded.ids, dtype=np.uint32), bounds_of(sizes)))
         return Ragged.concatenate(parts)
+
+
+def _split_off_plain_runs(words: pa.Array) -> tuple[pa.Array, pa.Array]:
+    """Part words into Latin letters and closing punctuation. Any other word is all rest."""
+    is_plain = pc.match_substring_regex(words, f"^[{_LATIN_LETTERS}]+[[:punct:]]*$")
+    runs = pc.if_else(is_plain, pc.ascii_rtrim(words, string.punctuation), "")
+    return runs, pc.if_else(is_plain, pc.utf8_ltrim(words, _LATIN_LETTERS), words)
+
+
+def _side_by_side(left: Ragged, right: Ragged) -> Ragged:
+    """Append each row of ``right`` to the same row of ``left``."""
+    values = np.insert(left.values, np.repeat(left.bounds[1:], right.sizes), right.values)
+    return Ragged(values, left.bounds + right.bounds)

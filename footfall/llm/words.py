@@ -19,7 +19,6 @@ _ALPHANUMERIC = bytes(value > 127 or bytes([value]).isalnum() for value in range
 _LETTER_OR_SPACE = bytes(v if v > 127 or bytes([v]).isalpha() else ord(" ") for v in range(256))
 _NON_ASCII_SEPARATOR = r"[^\p{L}\p{M}\p{N}\x00-\x7F]"
 _LOW_BYTES = np.array([2 ** (8 * count) - 1 for count in range(9)], dtype=np.uint64)
-_REMEMBERED_WORDS = 1_000_000
 
 
 @dataclass(frozen=True)
@@ -131,31 +130,38 @@ def shingles(words: Ragged, size: int) -> Ragged:
 class WordMemo:
     """Calls a costly function only for the words that this task has not met lately.
 
-    ``compute`` returns a row of numbers of type ``dtype`` for each word that it is given.
+    ``compute`` returns a row of numbers of type ``dtype`` for each word that it is given. The memo
+    has a fixed size: a new word takes over the slot of an old one, and a full pool is emptied.
     """
 
-    def __init__(self, compute: Callable[[pa.Array], Ragged], dtype: type) -> None:
-        self._compute, self._dtype = compute, dtype
-        self._forget()
+    def __init__(self, compute: Callable[[pa.Array], Ragged], dtype: type, bits: int = 19) -> None:
+        self._compute, self._bits = compute, bits
+        self._slots = np.zeros(2**bits, dtype=[("hash", "u8"), ("start", "i4"), ("size", "i4")])
+        self._pool, self._used = np.empty_like(self._slots).view(dtype), 0
 
     def __call__(self, words: Words) -> Ragged:
         """Return for each text the rows of its words, one after the other."""
-        if len(self._results) > _REMEMBERED_WORDS:
-            self._forget()
-        codes, hashes = pd.factorize(words.hashes().values, sort=True)
-        places = np.searchsorted(self._hashes, hashes)
-        is_new = np.searchsorted(self._hashes, hashes, "right") == places
-        if len(new := np.flatnonzero(is_new)):
-            examples = np.empty(len(hashes), dtype=np.int64)
-            examples[codes] = np.arange(len(codes))
-            rows = len(self._results) + np.arange(len(new))
-            self._hashes = np.insert(self._hashes, places[new], hashes[new])
-            self._rows = np.insert(self._rows, places[new], rows)
-            computed = self._compute(words.strings(examples[new]))
-            self._results = Ragged.concatenate([self._results, computed])
-        found = self._results.take(self._rows[places + bounds_of(is_new)[:-1]]).take(codes)
-        return Ragged(found.values, found.bounds[words.bounds])
-
-    def _forget(self) -> None:
-        self._hashes, self._rows = np.empty(0, np.uint64), np.empty(0, np.int64)
-        self._results = Ragged(np.empty(0, self._dtype), np.zeros(1, np.int64))
+        hashes = words.hashes().values | 1
+        slots = (hashes >> (64 - self._bits)).view(np.int64)
+        entries = self._slots.take(slots)
+        if len(missed := np.flatnonzero(entries["hash"] != hashes)):
+            codes, new_hashes = pd.factorize(hashes[missed])
+            examples = np.empty(len(new_hashes), dtype=np.int64)
+            examples[codes] = missed
+            new_entries = self._learn(new_hashes, words.strings(examples))
+            self._slots.put(slots[examples], new_entries)
+            entries.put(missed, new_entries.take(codes))
+        values = self._pool[ranges(entries["start"], entries["size"])]
+        if self._used * self._pool.itemsize > 0.95 * self._slots.nbytes:
+            self._slots["hash"], self._used = 0, 0
+        return Ragged(values, bounds_of(entries["size"])[words.bounds])
+
+    def _learn(self, hashes: np.ndarray, words: pa.Array) -> np.ndarray:
+        """Put the rows of new words into the pool, and return the entries that point to them."""
+        rows, entries = self._compute(words), np.empty(len(hashes), self._slots.dtype)
+        entries["hash"], entries["size"] = hashes, rows.sizes
+        entries["start"] = self._used + rows.bounds[:-1]
+        if (end := self._used + len(rows.values)) > len(self._pool):
+            self._pool = np.resize(self._pool, end)
+        self._pool[self._used : end], self._used = rows.values, end
+        return entries

@@ -12,7 +12,7 @@ from hypothesis import strategies as st
 
 from footfall.llm.arrays import Ragged
 from footfall.llm.batches import piece_bounds, runs
-from footfall.llm.words import plain_words, shingles, spaced_words
+from footfall.llm.words import WordMemo, plain_words, shingles, spaced_words
 
 examples = settings(deadline=None, database=None, derandomize=True)
 texts = st.lists(st.none() | st.text("aaaaaaaB7é漢\x00.— \n\x0b ", max_size=60), max_size=6)
@@ -65,6 +65,16 @@ def test_varints_come_back_unchanged(rows):
     assert Ragged.from_varints(packed).to_arrow().to_pylist() == rows
 
 
+@examples
+@given(st.lists(texts, max_size=4))
+def test_a_tiny_memo_forgets_but_never_errs(batches):
+    memo = WordMemo(Ragged.from_bytes, np.uint8, bits=2)
+    for batch in batches:
+        found = memo(spaced_words(pa.array(batch, pa.string())))
+        joined = [b"".join((text or "").encode().split()) for text in batch]
+        assert [found[number].tobytes() for number in range(len(batch))] == joined
+
+
 def test_pieces_cover_all_rows_and_runs_span_batches():
     cuts = list(piece_bounds(pa.array(["x" * 700, None, "", "x" * 5000, "x"]), 1000))
     assert [row for start, end in cuts for row in range(start, end)] == list(range(5))
