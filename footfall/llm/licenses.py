@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame
 from footfall.llm.arrays import Ragged
 from footfall.llm.batches import on_texts
 from footfall.llm.license_texts import TEMPLATES, Template
-from footfall.llm.words import plain_words
+from footfall.llm.words import Words, plain_words
 
 # A wording may be this much longer than its template, for names, numbering and comment marks.
 _STRETCH, _EXTRA_WORDS = 1.5, 3
@@ -79,33 +79,53 @@ class _Match(NamedTuple):
     first_word: int
     last_word: int
 
+    @property
+    def support(self) -> float:
+        """The aligned words, times their share of the template and their share of the span."""
+        return self.aligned * self.coverage * self.aligned / (self.last_word + 1 - self.first_word)
+
+
+def _phrase_places(text: np.ndarray, phrase: np.ndarray) -> np.ndarray:
+    """Return the places at which the words of a phrase follow each other without a gap."""
+    places = np.flatnonzero(text[: max(len(text) - len(phrase) + 1, 0)] == phrase[0])
+    for offset in range(1, len(phrase)):
+        places = places[text[places + offset] == phrase[offset]]
+    return places
+
 
 class LicenseScanner:
     """Aligns texts with those templates of which they have enough words to reach the coverage."""
 
     def __init__(self, templates: Sequence[Template], min_coverage: float) -> None:
-        wordings = plain_words(pa.array([t.text for t in templates], pa.string())).hashes()
-        marks = plain_words(pa.array([t.marks for t in templates], pa.string())).hashes()
+        wordings = plain_words(pa.array([t.text for t in templates], pa.string()))
+        self._vocabulary = pd.Index(np.unique(wordings.hashes().values))
+        self._wordings = self._coded(wordings)
+        self._marks, self._names = [], [template.license for template in templates]
+        is_mark = np.zeros((len(templates), len(self._vocabulary) + 1), dtype=np.float32)
         for number, template in enumerate(templates):
-            if not len(marks[number]) or not np.isin(marks[number], wordings[number]).all():
-                raise ValueError(f"The marks of {template.license} must be words of its text.")
-        self._vocabulary = pd.Index(np.unique(wordings.values))
-        self._wordings, self._marks = self._coded(wordings), self._coded(marks)
-        self._word_counts = self._counts(self._wordings)
-        self._is_mark = (self._counts(self._marks) > 0).astype(np.float32)
-        self._names = [template.license for template in templates]
-        self._min_coverage = min_coverage
+            marks = self._coded(plain_words(pa.array(template.marks.split(";"))))
+            phrases, wording = np.split(marks.values, marks.bounds[1:-1]), self._wordings[number]
+            if not all(len(p) and len(_phrase_places(wording, p)) for p in phrases):
+                raise ValueError(f"The marks of {template.license} must be phrases of its text.")
+            self._marks.append(phrases)
+            is_mark[number, marks.values] = 1
+        self._word_counts = np.array([self._counts(self._wordings[n]) for n in range(len(is_mark))])
+        # The few words of the marks are numbered once more from 1, for a quick first look.
+        in_any_mark = is_mark.any(axis=0)
+        self._mark_numbers = in_any_mark.cumsum() * in_any_mark
+        self._is_mark, self._min_coverage = is_mark[:, in_any_mark], min_coverage
 
     def findings(self, texts: pa.Array) -> pa.ListArray:
         """List the wordings in each text, the best supported first."""
-        words = plain_words(texts)
-        coded = self._coded(words.hashes())
-        counts = self._counts(coded)
-        has_marks = (counts == 0).astype(np.float32) @ self._is_mark.T == 0
+        coded = self._coded(words := plain_words(texts))
+        lacks = np.ones((len(coded), self._is_mark.shape[1] + 1), dtype=np.float32)
+        lacks[coded.owners, self._mark_numbers[coded.values]] = 0
+        has_marks = lacks[:, 1:] @ self._is_mark.T == 0
         found = [[] for _ in range(len(coded))]
         for text in np.flatnonzero(has_marks.any(axis=1)):
-            reach = np.minimum(counts[text], self._word_counts).sum(axis=1) / self._wordings.sizes
-            possible = np.flatnonzero(has_marks[text] & (reach >= self._min_coverage))
+            shared = np.minimum(self._counts(coded[text]), self._word_counts).sum(axis=1)
+            in_reach = shared / self._wordings.sizes >= self._min_coverage
+            possible = np.flatnonzero(has_marks[text] & in_reach)
             matches = [m for template in possible for m in self._matches(coded[text], template)]
             starts, ends = words.character_spans(text)
             found[text] = [
@@ -114,36 +134,35 @@ class LicenseScanner:
             ]
         return pa.array(found, _FINDINGS)
 
-    def _coded(self, words: Ragged) -> Ragged:
+    def _coded(self, words: Words) -> Ragged:
         """Number the words of the templates from 1, and all others 0."""
-        return Ragged(self._vocabulary.get_indexer(words.values) + 1, words.bounds)
+        return Ragged(self._vocabulary.get_indexer(words.hashes().values) + 1, words.bounds)
 
-    def _counts(self, coded: Ragged) -> np.ndarray:
-        width = len(self._vocabulary) + 1
-        cells = np.bincount(coded.owners * width + coded.values, minlength=len(coded) * width)
-        return cells.reshape(-1, width)
+    def _counts(self, coded: np.ndarray) -> np.ndarray:
+        return np.bincount(coded, minlength=len(self._vocabulary) + 1).astype(np.int32)
 
     def _matches(self, text: np.ndarray, template: int) -> Iterator[_Match]:
         """Align the template around every occurrence of its mark that is rarest in the text."""
-        wording, marks = self._wordings[template].tolist(), set(self._marks[template].tolist())
-        mark = min(sorted(marks), key=lambda word: np.count_nonzero(text == word))
-        before = int(_STRETCH * (len(wording) - wording[::-1].index(mark))) + _EXTRA_WORDS
-        after = int(_STRETCH * (len(wording) - wording.index(mark))) + _EXTRA_WORDS
-        done = 0
-        for place in np.flatnonzero(text == mark).tolist():
+        wording, marks = self._wordings[template], self._marks[template]
+        mark = min(marks, key=lambda phrase: len(_phrase_places(text, phrase)))
+        in_wording = _phrase_places(wording, mark)
+        before, after, done = in_wording[-1], len(wording) - in_wording[0], 0
+        for place in _phrase_places(text, mark).tolist():
             if place < done:
                 continue
-            first = max(place - before, done)
-            pairs = patience_alignment(text[first : place + after].tolist(), wording)
-            coverage = len(pairs) / len(wording)
-            if coverage >= self._min_coverage and marks <= {wording[at] for _, at in pairs}:
-                done = first + pairs[-1][0] + 1
-                yield _Match(template, len(pairs), coverage, first + pairs[0][0], done - 1)
+            first = max(place - int(_STRETCH * before) - _EXTRA_WORDS, done)
+            stretch = text[first : place + int(_STRETCH * after) + _EXTRA_WORDS]
+            pairs = patience_alignment(stretch.tolist(), wording.tolist())
+            if (coverage := len(pairs) / len(wording)) >= self._min_coverage:
+                span = stretch[pairs[0][0] : pairs[-1][0] + 1]
+                if all(len(_phrase_places(span, phrase)) for phrase in marks):
+                    done = first + pairs[-1][0] + 1
+                    yield _Match(template, len(pairs), coverage, first + pairs[0][0], done - 1)
 
 
 def _without_overlaps(matches: list[_Match], words: int) -> Iterator[_Match]:
     taken = np.zeros(words, dtype=bool)
-    for match in sorted(matches, key=lambda m: (-m.aligned * m.coverage, m.first_word, m.template)):
+    for match in sorted(matches, key=lambda m: (-m.support, m.first_word, m.template)):
         span = taken[match.first_word : match.last_word + 1]
         if 2 * span.sum() < len(span):
             span[:] = True
@@ -156,11 +175,13 @@ def scan_licenses(
     """Give each row its ``findings``, and the ``license`` and ``coverage`` of the first of them.
 
     A finding has a ``license``, its ``coverage``, and a ``start`` and ``end`` in code points. They
-    are ordered by aligned words times coverage, then by place; one that lies mostly inside earlier
-    ones is left out. Case, punctuation and line breaks do not matter.
+    are ordered by their aligned words, weighed by how fully those cover both the template and the
+    span, then by place and template. One that lies mostly inside earlier ones is left out, as when
+    a license names another. Case, punctuation and line breaks do not matter.
 
     Every row is returned, also a repeated one or one with a null ``doc_id``. Without findings, as
-    for a null or empty text, the license is null and the coverage 0. Other columns are ignored.
+    for a null or empty text, the license is null and the coverage 0. Very long texts are scanned
+    whole. An empty table gives no rows, and other columns are ignored.
     """
     findings = on_texts(LicenseScanner(templates, min_coverage).findings, _FINDINGS, "text")
     return documents.select("doc_id", findings.alias("findings")).selectExpr(

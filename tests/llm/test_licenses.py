@@ -3,16 +3,19 @@
 from __future__ import annotations
 
 import random
+import re
 from itertools import combinations, pairwise
 
 import pyarrow as pa
 import pytest
 
-from footfall.llm.license_texts import TEMPLATES, Template
+from footfall.llm.license_texts import TEMPLATES, Template, license_text
 from footfall.llm.licenses import LicenseScanner, patience_alignment, scan_licenses
-from tests.llm.corpus import ODD_TEXTS, documents, prose
+from tests.llm.corpus import ODD_TEXTS, documents, edited, prose
 from tests.rows import tuples
 
+FULL_TEXTS = [template for template in TEMPLATES if len(template.text) > 5000]
+
 
 def _findings(*texts: str) -> list[list[dict]]:
     return LicenseScanner(TEMPLATES, 0.8).findings(pa.array(texts)).to_pylist()
@@ -45,21 +48,74 @@ def test_every_template_is_told_from_its_relatives():
     texts = [f"Größe — {template.text} ba ko" for template in TEMPLATES]
     for template, text, found in zip(TEMPLATES, texts, _findings(*texts), strict=True):
         assert [(f["license"], f["coverage"]) for f in found] == [(template.license, 1.0)]
-        assert text[found[0]["start"] : found[0]["end"]] == template.text.rstrip(".")
+        assert text[found[0]["start"] : found[0]["end"]] == template.text.rstrip(".]")
 
 
 def test_edited_repeated_and_mixed_wordings():
-    edited = TEMPLATES[0].text.replace("any person", "Acme Ltd and staff").replace("\n", "\n * ")
+    adapted = TEMPLATES[0].text.replace("any person", "Acme Ltd and staff").replace("\n", "\n * ")
     mixed = "All rights reserved. " * 3 + "THIS IS LICENSED UNDER THE MIT LICENSE"
-    shuffled = " ".join(random.Random(3).sample(edited.split(), len(edited.split())))
+    shuffled = " ".join(random.Random(3).sample(adapted.split(), len(adapted.split())))
     others = ["Licensed under the Foo License, Version 2.0, not Apache.", "All seats reserved."]
-    found = _findings(edited, mixed, shuffled, *others)
+    found = _findings(adapted, mixed, shuffled, *others)
     assert [f["license"] for f in found[0]] == ["MIT"]
     assert 0.95 < found[0][0]["coverage"] < 1
     assert [f["license"] for f in found[1]] == ["MIT", *["LicenseRef-All-Rights-Reserved"] * 3]
     assert found[2:] == [[], [], []]
 
 
+@pytest.mark.parametrize(
+    ("text", "names"),
+    [
+        ("Licensed under the GNU General Public License, version 3. See section 2.", ["GPL-3.0"]),
+        ("Licensed under the GNU Lesser General Public License, version 2.", ["LGPL-2.0"]),
+        ("Licensed under the GNU Lesser General Public License, version 2.1.", ["LGPL-2.1"]),
+        ("Licensed under the GNU Affero General Public License, version 2.", []),
+        ("Licensed under CC BY-NC 3.0, since release 4.0.", []),
+    ],
+)
+def test_name_and_version_must_stand_together(text, names):
+    assert [finding["license"] for finding in _findings(text)[0]] == names
+
+
+@pytest.mark.parametrize("template", FULL_TEXTS, ids=lambda template: template.license)
+def test_a_full_text_gives_only_its_own_license(template):
+    whole, dice = license_text(template.license), random.Random(1)
+    commented = f"{prose(dice, 50)}\n{template.text.replace('\n', '\n # ')} {prose(dice, 50)}"
+    for found in _findings(whole, template.text, commented):
+        assert {finding["license"] for finding in found} == {template.license}
+        assert found[0]["coverage"] > 0.99
+
+
+def test_related_full_texts_in_one_document_are_listedfound():
+    names = ["GPL-2.0", "LGPL-2.1", "GPL-3.0", "LGPL-3.0", "LGPL-2.0"]
+    (found,) = _findings(" ".join(map(license_text, names)))
+    long = [f for f in sorted(found, key=lambda f: f["start"]) if f["end"] - f["start"] > 5000]
+    assert [finding["license"] for finding in long] == names
+
+
+def test_the_scan_equals_aligning_every_template_with_the_whole_text():
+    def words(text: str) -> list[str]:
+        return re.findall(r"[^\W_]+", text.lower())
+
+    def plain_best(text: list[str]) -> list[tuple]:
+        matches = []
+        for number, template in enumerate(TEMPLATES):
+            pairs = patience_alignment(text, wording := words(template.text))
+            if (coverage := len(pairs) / len(wording)) >= 0.8:
+                span = text[pairs[0][0] : pairs[-1][0] + 1]
+                marks = [" ".join(["", *words(mark), ""]) for mark in template.marks.split(";")]
+                if all(mark in f" {' '.join(span)} " for mark in marks):
+                    support = coverage * len(pairs) ** 2 / len(span)
+                    matches.append((-support, number, template.license, coverage))
+        return [match[2:] for match in sorted(matches)[:1]]
+
+    dice = random.Random(5)
+    texts = [edited(dice, t.text, len(t.text.split()) // n) for t in TEMPLATES for n in (7, 30)]
+    found = [[(f["license"], f["coverage"]) for f in listed[:1]] for listed in _findings(*texts)]
+    assert found == [plain_best(words(text)) for text in texts]
+    assert len(texts) / 2 < sum(map(len, found)) < len(texts)
+
+
 def test_marks_must_occur_in_their_template():
     with pytest.raises(ValueError, match="marks"):
         LicenseScanner([Template("Own", "absent", "Do as you like.")], 0.8)
