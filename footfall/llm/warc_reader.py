@@ -12,7 +12,8 @@ from __future__ import annotations
 
 import re
 import zlib
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from functools import partial
 from typing import NamedTuple
 
 import pyarrow as pa
@@ -27,6 +28,9 @@ from footfall.runtime import materialize
 SPLIT_BYTES = 16 * 2**20
 GZIP_FORMAT = 16 + zlib.MAX_WBITS
 
+# Turns an address into a file system and the path within it.
+Locate = Callable[[str], tuple[FileSystem, str]]
+
 _MAGIC = b"\x1f\x8b\x08"
 _BLANK_LINE = b"\r\n\r\n"
 _STORED_BLOCK_BYTES = 65_535
@@ -36,6 +40,7 @@ _RECORDS = pa.schema(
     {
         "file": pa.string(),
         "offset": pa.int64(),
+        "length": pa.int64(),
         "record_type": pa.string(),
         "headers": pa.map_(pa.string(), pa.string()),
         "http_headers": pa.string(),
@@ -57,23 +62,24 @@ class _Archive:
         self._file, self._size = file, file.size()
         self._buffer, self._buffer_start = b"", 0
 
-    def owned_by(self, start: int, end: int) -> Iterator[tuple[int, _Record | None]]:
-        """Yield the offsets and records of a range, and ``None`` where a damaged stretch begins.
+    def owned_by(self, start: int, end: int) -> Iterator[tuple[range, _Record | None]]:
+        """Yield the records of a range with their bytes, and ``None`` for a damaged stretch.
 
         Shortly before damage no record is an anchor, so there the previous range reads on.
         """
-        offset = self._first_anchor(start, end) if start else 0
+        offset = self._first(self._is_anchor, start, end) if start else 0
         while offset < self._size and (offset < end or not self._is_anchor(offset)):
             record = self._record_at(offset)
-            yield offset, record
-            offset = record.end if record else self._first_anchor(offset + 1, end)
+            stop = record.end if record else self._first(self._record_at, offset + 1, self._size)
+            yield range(offset, stop), record
+            offset = stop
 
-    def _first_anchor(self, start: int, end: int) -> int:
-        """Return the first anchor in a range, or the file's size if there is none."""
+    def _first(self, is_valid: Callable[[int], object], start: int, end: int) -> int:
+        """Return the first valid candidate in a range, or the file's size if there is none."""
         for step in range(start, end, _STEP_BYTES):
             content = self._read(step, min(_STEP_BYTES, end - step) + len(_MAGIC) - 1)
             for candidate in re.finditer(_MAGIC, content):
-                if self._is_anchor(step + candidate.start()):
+                if is_valid(step + candidate.start()):
                     return step + candidate.start()
         return self._size
 
@@ -127,13 +133,14 @@ def _describe(record: _Record | None) -> dict:
     }
 
 
-def _read_ranges(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _read_ranges(batches: Iterator[pa.RecordBatch], locate: Locate) -> Iterator[pa.RecordBatch]:
     rows, held_bytes = [], 0
     for split in (split for batch in batches for split in batch.to_pylist()):
-        system, path = FileSystem.from_uri(split["path"])
+        system, path = locate(split["path"])
         with system.open_input_file(path) as file:
-            for offset, record in _Archive(file).owned_by(split["start"], split["end"]):
-                rows.append({"file": split["path"], "offset": offset, **_describe(record)})
+            for span, record in _Archive(file).owned_by(split["start"], split["end"]):
+                place = {"file": split["path"], "offset": span.start, "length": len(span)}
+                rows.append(place | _describe(record))
                 held_bytes += _STEP_BYTES + (len(record.block) if record else 0)
                 if held_bytes > _BATCH_BYTES:
                     yield pa.RecordBatch.from_pylist(rows, _RECORDS)
@@ -141,15 +148,22 @@ def _read_ranges(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     yield pa.RecordBatch.from_pylist(rows, _RECORDS)
 
 
-def read_warc(spark: SparkSession, location: str, split_bytes: int = SPLIT_BYTES) -> DataFrame:
+def read_warc(
+    spark: SparkSession,
+    location: str,
+    split_bytes: int = SPLIT_BYTES,
+    locate: Locate = FileSystem.from_uri,
+) -> DataFrame:
     """Read the ``.warc.gz`` files at a path, in a folder, or matching a pattern.
 
-    A row has the record's ``file``, ``offset``, ``record_type`` and ``headers`` (by lower-case
-    name), its ``http_headers`` if it has any, and its ``payload``. A stretch of bytes that cannot
-    be decoded gives one row of type ``damaged``, and reading resumes at the next anchor. Empty
-    files and folders give no rows. The result does not depend on ``split_bytes``.
+    A row has the record's ``file``, ``offset`` and stored ``length``, its ``record_type`` and
+    ``headers`` (by lower-case name), its ``http_headers`` if it has any, and its ``payload``. A
+    stretch of bytes that cannot be decoded gives one row of type ``damaged``, and reading resumes
+    at the next valid member. Empty files and folders give no rows. The result does not depend on
+    ``split_bytes``.
 
-    Tasks open the files with PyArrow, which reaches mounted folders, HDFS, S3, GCS and Azure.
+    Tasks open the files with PyArrow, which reaches mounted folders, HDFS, S3, GCS and Azure. It
+    does not know Spark's credentials; pass a ``locate`` that builds a file system with them.
     """
     files = spark.read.format("binaryFile").option("pathGlobFilter", "*.warc.gz").load(location)
     starts = f"explode(sequence(0L, length - 1, {split_bytes}L)) AS start"
@@ -159,7 +173,7 @@ def read_warc(spark: SparkSession, location: str, split_bytes: int = SPLIT_BYTES
         .selectExpr("path", "start", f"least(start + {split_bytes}L, length) AS end")
     )
     dealt = splits.repartition(max(splits.count(), 1))
-    return dealt.mapInArrow(_read_ranges, from_arrow_schema(_RECORDS))
+    return dealt.mapInArrow(partial(_read_ranges, locate=locate), from_arrow_schema(_RECORDS))
 
 
 def resolve_revisits(records: DataFrame, **values: Column) -> DataFrame:

@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from footfall.files import Files
-from footfall.llm.warc_reader import GZIP_FORMAT
+from footfall.llm.warc_reader import GZIP_FORMAT, Locate
 from footfall.operators.joins import join_lookup
 from footfall.runtime import materialize
 
@@ -40,12 +40,15 @@ def base32_sha1(content: Column | str) -> Column:
     return F.translate(F.concat(*groups), _DIGITS, _BASE32)
 
 
-def write_warc(pages: DataFrame, folder: str, revisit_bytes: int = 0) -> int:
+def write_warc(
+    pages: DataFrame, folder: str, revisit_bytes: int = 0, locate: Locate = FileSystem.from_uri
+) -> int:
     """Write a record for each ``page_id``, ``url`` and ``html`` into a new folder; count them.
 
     Of the pages with equal payloads of ``revisit_bytes`` or more, the one with the smallest id is a
     response and the others revisit it. The header ``Page-ID`` holds the page's id. Each task writes
-    one file, which gets its name only when it is complete, so repeated tasks do no harm.
+    one file, which gets its name only when it is complete, so repeated tasks do no harm. It finds
+    the folder through ``locate``, as in ``read_warc``.
 
     A null ``html`` is an empty payload, a null ``url`` is ``about:blank``, and a null ``page_id``
     ranks last. Repeated rows give repeated records. Other columns are ignored.
@@ -68,7 +71,8 @@ def write_warc(pages: DataFrame, folder: str, revisit_bytes: int = 0) -> int:
         .drop("copies")
     )
     records = join_lookup(payloads, originals, ["digest"], "left").select(_record().alias("record"))
-    written = records.mapInArrow(partial(_write_file, folder=files.uri(folder)), "records bigint")
+    write = partial(_write_file, place=partial(locate, files.uri(folder)))
+    written = records.mapInArrow(write, "records bigint")
     return written.selectExpr("coalesce(sum(records), 0)").first()[0]
 
 
@@ -100,10 +104,12 @@ def _record() -> Column:
     return F.concat(head.cast("binary"), body, F.lit(b"\r\n\r\n"))
 
 
-def _write_file(batches: Iterator[pa.RecordBatch], folder: str) -> Iterator[pa.RecordBatch]:
+def _write_file(
+    batches: Iterator[pa.RecordBatch], place: Callable[[], tuple[FileSystem, str]]
+) -> Iterator[pa.RecordBatch]:
     if (first := next(batches, None)) is None:
         return
-    system, path = FileSystem.from_uri(folder)
+    system, path = place()
     draft, count = f"{path}/_draft-{uuid.uuid4().hex}", 0
     with system.open_output_stream(draft, buffer_size=2**20) as file:
         for batch in chain([first], batches):

@@ -10,6 +10,7 @@ from email.parser import BytesParser
 
 import pyarrow as pa
 import pytest
+from pyarrow.fs import LocalFileSystem
 from pyspark.sql import functions as F
 
 from footfall.llm.warc_reader import _Archive, read_warc, resolve_revisits
@@ -93,3 +94,22 @@ def test_damage_is_reported_once_and_costs_no_other_record(split_bytes):
     members[50], members[-1] = members[50][:500] + members[50][600:], members[-1][:700]
     blocks[50] = blocks[-1] = None
     assert _blocks(b"".join(members), split_bytes) == blocks
+
+    # With a second hole close by, the records between the two are too few to be anchors.
+    members[75], blocks[75] = members[75][:900], None
+    assert _blocks(b"".join(members), split_bytes) == blocks
+    spans = _Archive(pa.BufferReader(b"".join(members))).owned_by(0, 10**9)
+    assert [len(span) for span, _ in spans] == [len(member) for member in members]
+
+
+def test_tasks_use_the_file_system_that_they_are_given(spark, tmp_path):
+    calls = spark.sparkContext.accumulator(0)
+
+    def locate(address: str):
+        calls.add(1)
+        return LocalFileSystem(), address.removeprefix("file:")
+
+    pages = table(spark, PAGE_COLUMNS, [(1, "", "a")])
+    write_warc(pages, f"{tmp_path}/own", locate=locate)
+    assert tuples(read_warc(spark, f"{tmp_path}/own", locate=locate), "payload") == [(b"a",)]
+    assert calls.value == 2
