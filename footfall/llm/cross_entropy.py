@@ -6,7 +6,9 @@ the target. A document is never scored by its own counts: they are taken out of
 
 The n-gram counts grow with the corpus and are never gathered in one place. Each block of documents
 sends its distinct n-grams, already counted, to the shards that own them, and gets the corpus totals
-back. An n-gram thus travels once per block however frequent it is, so there are no hot keys.
+back. They travel through a butterfly network: each hop settles one digit of the shard's number and
+adds up what meets there. So no node hears from more than ``fan_out`` others, however frequent an
+n-gram is, and the rows exchanged grow in proportion to the blocks, times the few hops.
 """
 
 from __future__ import annotations
@@ -27,15 +29,16 @@ from footfall.llm.words import spaced_words
 from footfall.runtime import materialize
 
 BLOCK_TOKENS = 500_000
+FAN_OUT = 512
+# So many words fit into every task, and the ids of three of them into one long integer.
+VOCABULARY_WORDS = 2_000_000
 
-# A word is known if the target has it twice, and once per this many words. That bounds the
-# vocabulary, and lets the ids of a trigram share one long integer.
-_WORDS_PER_OCCURRENCE = 2_000_000
+_MODELS = ("background", "target")
 _BOUNDARY, _UNKNOWN = 1, 2
 _COUNTING_BYTES = 2**22
 
 # The lists are packed as varints. Ascending n-grams are sent as the gaps between them.
-_TOTALS = "block bigint, shard bigint, background binary, target binary"
+_TOTALS = "sender bigint, receiver bigint, background binary, target binary"
 _COUNTS = f"{_TOTALS}, gaps binary"
 _WORDS = "word bigint, target bigint, total bigint"
 _LOSSES = "doc_id bigint, n_tokens bigint, target_loss double, background_loss double"
@@ -46,7 +49,9 @@ def cross_entropy_difference(
     is_target: Column,
     order: int = 2,
     prior: float = 200.0,
+    vocabulary_words: int | None = VOCABULARY_WORDS,
     block_tokens: int = BLOCK_TOKENS,
+    fan_out: int = FAN_OUT,
 ) -> DataFrame:
     """Give each row its mean loss in bits per token under both models, and ``score``.
 
@@ -54,9 +59,14 @@ def cross_entropy_difference(
     The ``n_tokens`` are the words between white space, as written, and the end of the text. Single
     words are smoothed by adding one, and each higher order by ``prior`` draws from the one below.
 
+    The vocabulary is the words that the target has at least twice; all others are one unknown word.
+    If there are more than ``vocabulary_words``, it is the most frequent of them, leaving out whole
+    classes of equally frequent ones. With ``None`` all are kept, and must fit into memory.
+
     A null or empty text has one token, its end. Every row is counted and returned, also a repeated
     one or one with a null ``doc_id``. A null ``is_target`` is false; without target rows all scores
-    are 0. Other columns are ignored.
+    are 0. Very long texts are scored whole. An empty table gives no rows, and other columns are
+    ignored.
     """
     if order not in (1, 2, 3):
         raise ValueError("The order must be 1, 2 or 3.")
@@ -71,32 +81,44 @@ def cross_entropy_difference(
         .where("word IS NULL OR target > 1")
     )
     _, target_tokens, tokens = counts.where("word IS NULL").first() or (None, 0, 0)
-    known = counts.where(F.col("target") >= target_tokens / _WORDS_PER_OCCURRENCE).select("word")
-    vocabulary = pd.Index(np.sort(known.dropna().toArrow()["word"].to_numpy()).view(np.uint64))
+    vocabulary = _vocabulary(counts.where("word IS NOT NULL"), vocabulary_words)
 
     def encode(piece: pa.Array) -> pa.ListArray:
         words = spaced_words(piece).hashes()
         return Ragged(vocabulary.get_indexer(words.values) + _UNKNOWN + 1, words.bounds).to_arrow()
 
-    parts = max(math.ceil(tokens / block_tokens), 1)
+    network = _Butterfly.of(max(math.ceil(tokens / block_tokens), 1), fan_out)
     symbols = len(vocabulary) + _UNKNOWN
-    models = _Models(order, padding, prior, symbols, target_tokens, tokens, parts)
+    if (symbols + 1) ** order >= 2**63:
+        raise ValueError(f"{len(vocabulary)} words are too many for this order.")
+    models = _Models(order, padding, prior, symbols, target_tokens, tokens, network)
     blocks = texts.select(
-        F.pmod(F.xxhash64("doc_id", "text"), F.lit(parts)).alias("block"),
+        F.pmod(F.xxhash64("doc_id", "text"), F.lit(network.nodes)).alias("block"),
         "doc_id",
         "is_target",
         on_texts(encode, pa.list_(pa.int32()), "text").alias("ids"),
     )
     sent = blocks.groupBy("block").applyInArrow(lambda rows: models.count(rows), _COUNTS)
-    totals = sent.groupBy("shard").applyInArrow(_add_up, _TOTALS)
     return (
         blocks.groupBy("block")
-        .cogroup(totals.groupBy("block"))
+        .cogroup(network.totals(sent).groupBy("sender"))
         .applyInArrow(lambda rows, answers: models.losses(rows, answers), _LOSSES)
         .withColumn("score", F.expr("target_loss - background_loss"))
     )
 
 
+def _vocabulary(counts: DataFrame, limit: int | None) -> pd.Index:
+    """Collect the most frequent words. There are at most √(2n) distinct counts among n tokens."""
+    least, words = 0, 0
+    for count, equally_frequent in sorted(counts.groupBy("target").count().collect(), reverse=True):
+        words += equally_frequent
+        if limit is not None and words > limit:
+            least = count + 1
+            break
+    known = counts.where(F.col("target") >= least).select("word").toArrow()
+    return pd.Index(np.sort(known["word"].to_numpy()).view(np.uint64))
+
+
 def _count_words(batches: Iterator[pa.RecordBatch], padding: int) -> Iterator[pa.RecordBatch]:
     """Count the target's words. The row without a word has the tokens of the target and of all."""
     for piece in pieces(batches, _COUNTING_BYTES):
@@ -114,23 +136,94 @@ def _count_words(batches: Iterator[pa.RecordBatch], padding: int) -> Iterator[pa
         )
 
 
-def _add_up(shard: pa.Table) -> pa.Table:
-    """Answer each block's list of n-grams with their totals over all blocks."""
-    gaps = Ragged.from_varints(shard["gaps"])
-    sums = bounds_of(gaps.values)
-    codes, _ = pd.factorize(sums[1:] - np.repeat(sums[gaps.bounds[:-1]], gaps.sizes))
-    answer = shard.select(["block", "shard"])
-    for model in ("background", "target"):
-        totals = np.bincount(codes, Ragged.from_varints(shard[model]).values).astype(np.int64)
-        answer = answer.append_column(model, Ragged(totals[codes], gaps.bounds).to_varints())
-    return answer
+@dataclass(frozen=True)
+class _Butterfly:
+    """Nodes that are numbered by ``hops`` digits in base ``radix``."""
+
+    radix: int
+    hops: int
+
+    @classmethod
+    def of(cls, nodes: int, fan_out: int) -> _Butterfly:
+        """Return the network with the fewest hops that has at least so many nodes."""
+        hops = next(hops for hops in range(1, 64) if fan_out**hops >= nodes)
+        return cls(next(radix for radix in range(1, fan_out + 1) if radix**hops >= nodes), hops)
+
+    @property
+    def nodes(self) -> int:
+        """The number of nodes."""
+        return self.radix**self.hops
+
+    def totals(self, sent: DataFrame, hop: int = 1) -> DataFrame:
+        """Answer each list of counted n-grams, which has come so many hops, with their totals."""
+        received = sent.groupBy("receiver")
+        if hop == self.hops:
+            return received.applyInArrow(lambda lists: _Node(lists, self, hop).answer(), _TOTALS)
+        onward = received.applyInArrow(lambda lists: _Node(lists, self, hop).pass_on(), _COUNTS)
+        return received.cogroup(self.totals(onward, hop + 1).groupBy("sender")).applyInArrow(
+            lambda lists, answers: _Node(lists, self, hop).answer(answers), _TOTALS
+        )
+
+
+class _Outbox:
+    """Distinct n-grams, ordered by their next node and their value. ``places`` finds them again."""
 
+    def __init__(self, grams: np.ndarray, network: _Butterfly, hop: int) -> None:
+        self._radix, self._unit = network.radix, network.radix**hop
+        codes, distinct = pd.factorize(grams, sort=True)
+        digits = (scramble(distinct.view(np.uint64)) // self._unit % self._radix).view(np.int64)
+        by_digit = np.sort(digits << 32 | np.arange(len(distinct))) & (2**32 - 1)
+        places = np.empty_like(by_digit)
+        places[by_digit] = np.arange(len(distinct))
+        self.grams, self.places, self._digits = distinct[by_digit], places[codes], digits[by_digit]
 
-class _Block:
-    """The n-grams of all orders that end at each token of some documents.
+    def send(self, sender: int, counts: dict[str, np.ndarray]) -> pa.Table:
+        """Address the n-grams, with each model's counts, to the nodes that differ in one digit."""
+        starts = run_starts(self._digits)
+        bounds, gaps = np.append(starts, len(self.grams)), np.diff(self.grams, prepend=0)
+        gaps[starts] = self.grams[starts]
+        steps = self._digits[starts] - sender // self._unit % self._radix
+        packed = {n: Ragged(v, bounds).to_varints() for n, v in {**counts, "gaps": gaps}.items()}
+        senders = np.full(len(starts), sender)
+        return pa.table({"sender": senders, "receiver": senders + steps * self._unit, **packed})
 
-    The distinct ``grams`` are ordered by shard and value, whatever the order of the documents.
-    """
+
+class _Node:
+    """The lists of n-grams that meet at one node after some hops."""
+
+    def __init__(self, lists: pa.Table, network: _Butterfly, hop: int) -> None:
+        gaps = Ragged.from_varints(lists["gaps"])
+        sums = bounds_of(gaps.values)
+        grams = sums[1:] - np.repeat(sums[gaps.bounds[:-1]], gaps.sizes)
+        self._lists, self._bounds = lists, gaps.bounds
+        self._outbox = _Outbox(grams, network, hop) if hop < network.hops else None
+        self._places = self._outbox.places if self._outbox else pd.factorize(grams)[0]
+
+    def pass_on(self) -> pa.Table:
+        """Send the sums of the lists one hop further."""
+        return self._outbox.send(self._lists["receiver"][0].as_py(), self._sums())
+
+    def answer(self, answers: pa.Table | None = None) -> pa.Table:
+        """Give each list its totals: those that came back, or at the last hop the sums here."""
+        table = self._lists.select(["sender", "receiver"])
+        for model, totals in (self._sums() if answers is None else _unpacked(answers)).items():
+            own = Ragged(totals[self._places], self._bounds)
+            table = table.append_column(model, own.to_varints())
+        return table
+
+    def _sums(self) -> dict[str, np.ndarray]:
+        counts = {model: Ragged.from_varints(self._lists[model]).values for model in _MODELS}
+        return {model: np.bincount(self._places, n).astype(np.int64) for model, n in counts.items()}
+
+
+def _unpacked(answers: pa.Table) -> dict[str, np.ndarray]:
+    """Return each model's totals in the order of the outbox that asked for them."""
+    ordered = answers.sort_by("receiver")
+    return {model: Ragged.from_varints(ordered[model]).values for model in _MODELS}
+
+
+class _Block:
+    """The n-grams of all orders that end at each token of some documents."""
 
     def __init__(self, rows: pa.Table, models: _Models) -> None:
         words = Ragged.from_arrow(rows["ids"])
@@ -144,13 +237,8 @@ class _Block:
         keys = [self.tokens.values]
         while len(keys) < models.order:
             keys.append(keys[-1][self.previous] * (models.symbols + 1) + ids)
-        codes, grams = pd.factorize(np.concatenate(keys), sort=True)
-        shards = (scramble(grams.view(np.uint64)) % models.shards).view(np.int64)
-        by_shard = np.sort(shards << 32 | np.arange(len(grams))) & (2**32 - 1)
-        places = np.empty_like(by_shard)
-        places[by_shard] = np.arange(len(grams))
-        self.grams, self.shards = grams[by_shard], shards[by_shard]
-        self.codes = places[codes].reshape(models.order, -1)
+        self.outbox = _Outbox(np.concatenate(keys), models.network, hop=0)
+        self.size, self.codes = len(self.outbox.grams), self.outbox.places.reshape(models.order, -1)
 
 
 @dataclass(frozen=True)
@@ -163,34 +251,24 @@ class _Models:
     symbols: int
     target_tokens: int
     tokens: int
-    shards: int
+    network: _Butterfly
 
     def count(self, rows: pa.Table) -> pa.Table:
         """Count a block's n-grams, and address them to their shards."""
         block = _Block(rows, self)
-        starts, size = run_starts(block.shards), len(block.grams)
-        bounds, gaps = np.append(starts, size), np.diff(block.grams, prepend=0)
-        gaps[starts] = block.grams[starts]
-        columns = {
-            "block": pa.repeat(rows["block"][0], len(starts)),
-            "shard": block.shards[starts],
-            "gaps": Ragged(gaps, bounds).to_varints(),
-        }
-        for model, codes in (("background", block.codes), ("target", block.codes[:, block.marked])):
-            counts = np.bincount(codes.ravel(), minlength=size)
-            columns[model] = Ragged(counts, bounds).to_varints()
-        return pa.table(columns)
+        codes = {"background": block.codes, "target": block.codes[:, block.marked]}
+        counts = {model: np.bincount(c.ravel(), minlength=block.size) for model, c in codes.items()}
+        return block.outbox.send(rows["block"][0].as_py(), counts)
 
-    def losses(self, rows: pa.Table, totals: pa.Table) -> pa.Table:
+    def losses(self, rows: pa.Table, answers: pa.Table) -> pa.Table:
         """Score a block's documents with the totals that the shards sent back."""
-        block, totals = _Block(rows, self), totals.sort_by("shard")
+        block, totals = _Block(rows, self), _unpacked(answers)
         tokens, owners = block.tokens, block.tokens.owners
-        pairs, _ = pd.factorize((owners * len(block.grams) + block.codes).ravel())
+        pairs, _ = pd.factorize((owners * block.size + block.codes).ravel())
         own = np.vstack([tokens.sizes[owners], np.bincount(pairs)[pairs].reshape(self.order, -1)])
 
         def counts_of(model: str, size: int) -> np.ndarray:
-            found = Ragged.from_varints(totals[model]).values[block.codes]
-            return np.vstack([np.full(len(owners), size), found])
+            return np.vstack([np.full(len(owners), size), totals[model][block.codes]])
 
         target = counts_of("target", self.target_tokens) - own * block.marked
         background = counts_of("background", self.tokens) - own

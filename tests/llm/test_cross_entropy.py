@@ -6,18 +6,20 @@ import math
 import random
 from collections import Counter
 
+import numpy as np
 import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from footfall.llm.cross_entropy import cross_entropy_difference
+from footfall.llm.cross_entropy import _Butterfly, _Outbox, cross_entropy_difference
 from tests.llm.corpus import ODD_TEXTS, documents, prose
 from tests.rows import tuples
 
 
-def _brute_force(rows: list[tuple], order: int, prior: float) -> list[tuple]:
+def _brute_force(rows: list[tuple], order: int, prior: float, limit: float = math.inf) -> list:
     texts = [(text or "").encode().split() for _, text, _ in rows]
     seen = Counter(w for words, row in zip(texts, rows, strict=True) if row[2] for w in words)
+    seen = Counter({w: n for w, n in seen.items() if sum(m >= n for m in seen.values()) <= limit})
     symbols, padding = sum(count > 1 for count in seen.values()) + 2, ["end"] * max(order - 1, 1)
     padded = [[*padding, *(w if seen[w] > 1 else "?" for w in words), *padding] for words in texts]
     grams = [
@@ -49,15 +51,29 @@ def _brute_force(rows: list[tuple], order: int, prior: float) -> list[tuple]:
     return results
 
 
-@pytest.mark.parametrize("order", [1, 2, 3])
-def test_losses_equal_those_of_plain_models(spark, order):
+@pytest.mark.parametrize(
+    ("order", "fan_out", "limit"), [(1, 512, None), (2, 512, None), (3, 3, None), (2, 2, 12)]
+)
+def test_losses_equal_those_of_plain_models(spark, order, fan_out, limit):
     dice = random.Random(order)
     texts = [prose(dice, dice.randint(1, 60), "a b") for _ in range(30)] + ["aa " * 500, *ODD_TEXTS]
     rows = [(n, text, dice.choice([True, False, None])) for n, text in enumerate(texts)]
     rows = [(None, "aa ab", True), rows[0], *rows]
     corpus = documents(spark, rows, good=pa.bool_())
-    scored = cross_entropy_difference(corpus, F.col("good"), order, prior=3.0, block_tokens=250)
-    assert tuples(scored) == _brute_force(rows, order, 3.0)
+    scored = cross_entropy_difference(corpus, F.col("good"), order, 3.0, limit, 250, fan_out)
+    assert (found := tuples(scored)) == _brute_force(rows, order, 3.0, limit or math.inf)
+    assert (found == _brute_force(rows, order, 3.0)) == (limit is None)
+
+
+@pytest.mark.parametrize("blocks", [1, 7, 64, 65, 300])
+def test_no_node_hears_from_more_than_the_fan_out(blocks):
+    network, grams = _Butterfly.of(blocks, fan_out=8), np.arange(1, 200)
+    assert blocks <= network.nodes < 2 * blocks
+    for hop in range(network.hops):
+        outbox = _Outbox(grams, network, hop)
+        lists = [outbox.send(node, {})["receiver"].to_pylist() for node in range(network.nodes)]
+        heard = Counter(receiver for receivers in lists for receiver in receivers)
+        assert heard.keys() == set(range(network.nodes)) and max(heard.values()) <= 8
 
 
 def test_unmarked_documents_of_the_target_kind_score_lowest(spark):
