@@ -23,7 +23,7 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from footfall.llm.arrays import Ragged, bounds_of, ranges, run_starts, scramble
@@ -149,8 +149,8 @@ def _windows_around(
 class BenchmarkIndex:
     """The fingerprints and weighted shingles of some items.
 
-    ``lighter`` has the ``weight`` of each ``shingle`` of theirs that is below the top weight. Shared
-    shingles must make up the required share of an item's weight, so a known number are ``needed``.
+    ``lighter`` has the ``weight`` of each ``shingle`` of theirs that is below the top weight.
+    Shared shingles must make up a share of an item's weight, so a known number are ``needed``.
     """
 
     def __init__(

@@ -54,6 +54,7 @@ def top_inner_products(
     not matched with its own id, and ties go to the smaller id. Shorter vectors end in zeros. Rows
     that share an id count once, with the smallest of their vectors. A row takes no part if its id,
     vector or a component is null. A score that overflows a long integer counts as ±(2**63 - 1).
+    Vectors may have any number of components. If either table is empty there are no rows.
     """
     asked, offered = _measured(queries), _measured(candidates)
     counts = np.zeros(_CLASSES + 1, dtype=np.int64)

@@ -52,6 +52,7 @@ def test_odd_vectors(spark):
 
     nothing = quantized(table(spark, COLUMNS, []), scale=4)
     assert top_inner_products(vectors, nothing).isEmpty()
+    assert top_inner_products(nothing, vectors).isEmpty()
 
 
 def test_coordinates_rule_out_most_rows_but_no_close_one():

@@ -3,8 +3,12 @@
 from __future__ import annotations
 
 import random
+import re
+from collections import Counter
 
+import numpy as np
 import pyarrow as pa
+import pytest
 
 from footfall.llm.languages import fit_languages
 from tests.llm.corpus import documents, prose
@@ -48,6 +52,32 @@ def test_known_languages_are_named_and_others_rejected(spark):
     assert [guess.score for guess in guesses[2:]] == [0, 0, 0]
 
 
+def test_guesses_equal_those_of_plain_tf_idf_centroids(spark):
+    dice = random.Random(2)
+    styles = {"one": "a b", "two": "a c", "three": "b é"}
+    rows = [(1, prose(dice, 12, styles[lang]), lang) for lang in [*styles] * 10]
+    unseen = [f"{prose(dice, 8, syllables).title()}!" for syllables in [*styles.values()] * 5]
+
+    def grams(text: str) -> Counter:
+        letters = f" {' '.join(re.findall(r'[^\W\d_]+', text.lower()))} ".encode()
+        ends = range(len(letters) + 1)
+        return Counter(letters[end - n : end] for n in (1, 2, 3, 4) for end in ends[n:])
+
+    def unit(vectors: np.ndarray) -> np.ndarray:
+        return vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
+
+    bags = [grams(text) for text in [*(text for _, text, _ in rows), *unseen]]
+    counts = np.array([[bag[gram] for gram in sorted(set().union(*bags))] for bag in bags])
+    vectors = unit(np.sqrt(counts) * np.log1p(31 / ((counts[:30] > 0).sum(axis=0) + 1)))
+    cosines = vectors[30:] @ unit(vectors[:30].reshape(10, 3, -1).sum(axis=0)).T
+
+    model = fit_languages(documents(spark, rows, lang=pa.string()), centroids=1)
+    guesses = _identify(spark, model, unseen)
+    assert [guess.nearest for guess in guesses] == [[*styles][n] for n in cosines.argmax(axis=1)]
+    # The model hashes its n-grams, and a few of them may share a slot.
+    assert [guess.score for guess in guesses] == pytest.approx(cosines.max(axis=1), abs=0.005)
+
+
 def test_ties_and_an_empty_training_table(spark):
     twins = documents(spark, [(1, "same", "b"), (2, "same", "a")], lang=pa.string())
     assert _identify(spark, fit_languages(twins), ["same"])[0].nearest == "a"
