@@ -57,24 +57,33 @@ def recommend_categories(actions: DataFrame, cutoff: datetime, n: int = 10) -> D
     return top_n(candidates, ["user_id"], order, n, "slot").select("user_id", "slot", "category_id")
 
 
-def _companions(tastes: DataFrame, users: DataFrame, categories: DataFrame, n: int) -> DataFrame:
-    """Weigh how much a ``known`` category speaks for others, heavy clickers counting less.
+def clicked_together(tastes: DataFrame, users: DataFrame) -> DataFrame:
+    """Sum for each pair of categories their common clickers, heavy clickers counting less.
 
-    The categories of a user who has very many are dealt into lanes and paired only within those,
-    so the pairs grow in proportion to the clicks.
+    The categories of a user who has very many are dealt into lanes. Every pair of lanes is a tile
+    of its own, so all of that user's pairs are formed, in many tasks.
     """
-    seats = materialize(
-        join_lookup(tastes, users, ["user_id"])
-        .withColumn("lanes", F.expr(f"ceil(clicked / {_LANE_CATEGORIES})"))
-        .withColumn("lane", F.expr("pmod(xxhash64(user_id, category_id), lanes)"))
+    lanes = f"ceil(clicked / {_LANE_CATEGORIES})"
+    seats = join_lookup(tastes, users, ["user_id"]).selectExpr(
+        "user_id",
+        "clicked",
+        f"pmod(xxhash64(user_id, category_id), {lanes}) AS own_lane",
+        f"explode(sequence(0, {lanes} - 1)) AS other_lane",
+        "category_id",
     )
-    together = (
-        seats.selectExpr("user_id", "lane", "category_id AS known")
-        .join(seats, ["user_id", "lane"])
+    rows = seats.toDF("user_id", "clicked", "row", "column", "known")
+    columns = seats.toDF("user_id", "clicked", "column", "row", "category_id")
+    return (
+        rows.join(columns, ["user_id", "clicked", "row", "column"])
         .where("known <> category_id")
         .groupBy("known", "category_id")
         .agg(F.expr("sum(1 / sqrt(clicked)) AS together"))
     )
+
+
+def _companions(tastes: DataFrame, users: DataFrame, categories: DataFrame, n: int) -> DataFrame:
+    """Weigh how much a ``known`` category speaks for others."""
+    together = clicked_together(tastes, users)
     weight = f"round(together / known_clickers / pow(clickers, {_POPULARITY_DISCOUNT}), 12)"
     weighted = (
         together.join(categories.toDF("known", "known_clickers"), "known")

@@ -16,7 +16,7 @@ from footfall.models.automation import automation_scores, drop_automated
 from footfall.models.early_warning import abuse_scores
 from footfall.models.forecast import hourly_forecast
 from footfall.models.payment import payment_scores
-from footfall.models.recommendations import recommend_categories
+from footfall.models.recommendations import clicked_together, recommend_categories
 from footfall.models.similarity import product_neighbours
 from footfall.operators.actions import typed_actions
 from footfall.operators.clicks import parse_clicks
@@ -203,3 +203,10 @@ def test_planted_crawlers_are_flagged_and_people_are_not(spark, sample_data):
     assert all(0 <= score < 1 for _, _, score, _ in rows)
     kept_steps = sum(steps for session, steps, _, _ in rows if session not in flagged)
     assert drop_automated(actions, scores).count() == kept_steps
+
+
+def test_a_user_with_200_categories_gives_all_their_pairs(spark):
+    tastes = spark.range(200).selectExpr("1L AS user_id", "id AS category_id")
+    pairs = clicked_together(tastes, spark.sql("SELECT 1L AS user_id, 200L AS clicked"))
+    weight = 1 / math.sqrt(200)
+    assert tuples(pairs) == [(*pair, weight) for pair in itertools.permutations(range(200), 2)]
