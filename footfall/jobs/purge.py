@@ -26,6 +26,9 @@ def purge(warehouse: Warehouse, folder: str) -> DataFrame:
 
     Rows go whether they are valid or not, and so do the anonymous rows of a deleted account's
     sessions. All other rows stay as they are. The sources are not touched.
+
+    The copies of earlier purges into the same folder are moved aside, not deleted, and may hold
+    accounts that were deleted since. ``earlier_copies`` lists their paths: remove those to finish.
     """
     steps = [partial(_purge_table, warehouse, name, folder) for name in PURGED_TABLES]
     return reduce(DataFrame.union, run_together(warehouse.spark, steps))
@@ -58,10 +61,10 @@ def _purge_table(warehouse: Warehouse, name: str, folder: str) -> DataFrame:
         )
         anonymous = kept.withColumn("visit", F.expr("IF(account IS NULL, session_id, NULL)"))
         kept = join_lookup(anonymous, visits, ["visit"], "left_anti")
-    replace_folder(kept.select(*stored.columns), folder, f"{name}.parquet")
+    earlier = replace_folder(kept.select(*stored.columns), folder, f"{name}.parquet")
     return accounts.selectExpr(
         f"'{name}' AS table_name",
         "coalesce(sum(row_count), 0) AS rows_before",
         f"{FolderWarehouse(warehouse.spark, folder).table(name).count()}L AS rows_after",
         "count_if(deleted) AS deleted_accounts",
-    )
+    ).withColumn("earlier_copies", F.lit(earlier).cast("array<string>"))

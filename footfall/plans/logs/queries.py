@@ -44,4 +44,5 @@ def purge_deleted_accounts(
     spark: SparkSession, folder: str, output: str | None = None
 ) -> DataFrame:
     """Write copies of the logs and totals without deleted accounts, and count what was removed."""
-    return purge(FolderWarehouse(spark, folder), output or new_folder(spark, "purged"))
+    report = purge(FolderWarehouse(spark, folder), output or new_folder(spark, "purged"))
+    return report if output else report.drop("earlier_copies")

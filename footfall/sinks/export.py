@@ -13,10 +13,11 @@ from footfall.runtime import run_together
 from footfall.sinks.store import Store, Table
 
 
-def replace_folder(rows: DataFrame, folder: str, name: str) -> None:
+def replace_folder(rows: DataFrame, folder: str, name: str) -> list[str]:
     """Make ``<folder>/<name>`` hold exactly ``rows``; a failed write leaves it as it was.
 
-    What was there before is not deleted but kept under ``<folder>/_replaced``.
+    What was there before is not deleted but kept under ``<folder>/_replaced``. The paths of all
+    such earlier copies are returned.
     """
     files, run = Files(rows.sparkSession, folder), uuid.uuid4().hex
     rows.write.parquet(f"{folder}/_draft-{run}")
@@ -24,6 +25,8 @@ def replace_folder(rows: DataFrame, folder: str, name: str) -> None:
         files.make_folder(f"{folder}/_replaced")
         files.move(f"{folder}/{name}", f"{folder}/_replaced/{name}-{run}")
     files.move(f"{folder}/_draft-{run}", f"{folder}/{name}")
+    kept = sorted(files.names(f"{folder}/_replaced"))
+    return [f"{folder}/_replaced/{copy}" for copy in kept if copy.rpartition("-")[0] == name]
 
 
 def export_tables(store: Store, tables: Iterable[Table], folder: str) -> None:
