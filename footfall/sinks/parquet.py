@@ -24,6 +24,7 @@ from pyspark.sql import functions as F
 from footfall.files import Files
 from footfall.functions.literals import literal_rows
 from footfall.runtime import cached, new_folder
+from footfall.sinks.lookups import file_options, narrowed
 from footfall.sinks.store import Load, Mode, Store, Table, partitions_of
 from footfall.sources.schemas import ddl
 
@@ -84,9 +85,7 @@ class ParquetStore(Store):
         matching: DataFrame | None = None,
     ) -> DataFrame:
         groups = self._current(table).folders_of(partitions)
-        rows = self._scan(table, groups)
-        if matching is not None:
-            rows = rows.join(matching, matching.columns, "left_semi")
+        rows = narrowed(self._scan(table, groups), table, matching if groups else None)
         if any(len(folders) > 1 for folders in groups):
             rows = _combine_loads(table, rows)
         return rows.select(*table.fields)
@@ -128,11 +127,13 @@ class ParquetStore(Store):
         # A stopped run that is still winding down may have published this load just now.
         if version.includes(load):
             return
-        if table.mode is Mode.INSERT_MISSING and version.folders:
+        if table.mode is not Mode.INSERT_MISSING or not version.folders:
+            saved = self._save(table, rows, version)
+        elif table.partition is None:
+            saved = self._save(table, rows.join(self.read(table), [*table.keys], "anti"), version)
+        else:
             with cached(rows):
                 saved = self._save(table, self._missing(table, rows), version)
-        else:
-            saved = self._save(table, rows, version)
         for name, folder in saved.items():
             version.folders.setdefault(name, {})[folder] = 1
         version.loads[load.source] = load.number
@@ -157,7 +158,7 @@ class ParquetStore(Store):
 
     def _missing(self, table: Table, rows: DataFrame) -> DataFrame:
         """Drop the rows whose key is stored, looking only at the partitions that they touch."""
-        touched = partitions_of(rows, table.partition) if table.partition else None
+        touched = partitions_of(rows, table.partition)
         known = self.read(table, touched, matching=rows.select(*table.keys))
         return rows.join(known, list(table.keys), "left_anti")
 
@@ -173,11 +174,14 @@ class ParquetStore(Store):
         folder = f"load-{uuid.uuid4().hex}"
         path = f"{self.root}/{table.name}/{folder}"
         rows = rows.withColumn("_version", F.lit(after.number + 1).cast("bigint"))
+        layout = ["part"] if table.partition else []
+        if table.partition:
+            rows = rows.withColumn("part", F.col(table.partition)).hint("rebalance", "part")
+        if table.lookup:
+            rows = rows.sortWithinPartitions(*layout, table.lookup)
+        rows.write.options(**file_options(table)).parquet(path, partitionBy=layout)
         if table.partition is None:
-            rows.write.parquet(path)
             return {_WHOLE_TABLE: folder}
-        balanced = rows.withColumn("part", F.col(table.partition)).hint("rebalance", "part")
-        balanced.write.partitionBy("part").parquet(path)
         parts = [name for name in self._files.names(path) if name.startswith("part=")]
         if not parts:
             self._files.remove_own(path)

@@ -32,8 +32,9 @@ class Table:
     """A result table: its columns, its write mode and the key that the mode matches on.
 
     ``partition`` names a date or id column by which reads can be narrowed. Rows with the same key
-    must agree in it. Key columns are never null. ``labels`` are the names that some columns go by
-    in a database.
+    must agree in it. Key columns are never null. ``lookup`` names the key column by which a few
+    rows can be found without reading the others. ``labels`` are the names that some columns go by
+    in a database, and ``short_keys`` are text keys that always fit into an index there.
     """
 
     name: str
@@ -41,7 +42,9 @@ class Table:
     mode: Mode = Mode.APPEND
     keys: tuple[str, ...] = ()
     partition: str | None = None
+    lookup: str | None = None
     labels: dict[str, str] = field(default_factory=dict)
+    short_keys: tuple[str, ...] = ()
 
     @property
     def values(self) -> list[str]:

@@ -1,9 +1,10 @@
-"""The five write modes behave alike in Parquet and in a database, and survive failures."""
+"""The five write modes behave alike in Parquet, a database and a catalog, and survive failures."""
 
 from __future__ import annotations
 
 import uuid
 from contextlib import suppress
+from functools import partial
 
 import pytest
 from py4j.protocol import Py4JJavaError
@@ -12,6 +13,7 @@ from pyspark.sql import functions as F
 
 from footfall.files import Files
 from footfall.functions.literals import literal_rows
+from footfall.sinks.catalog import CatalogStore
 from footfall.sinks.jdbc import JdbcStore
 from footfall.sinks.parquet import ParquetStore
 from footfall.sinks.store import Load, Mode, Table
@@ -39,11 +41,13 @@ def in_memory_database() -> str:
     return f"jdbc:derby:memory:test{uuid.uuid4().hex};create=true"
 
 
-@pytest.fixture(params=["parquet", "database"])
+@pytest.fixture(params=["parquet", "database", "catalog"])
 def open_store(request, spark, tmp_path):
     url = in_memory_database()
     if request.param == "database":
         return lambda: JdbcStore(spark, url, connections=2)
+    if request.param == "catalog":
+        return partial(CatalogStore, spark, f"test_{uuid.uuid4().hex}", str(tmp_path))
     return lambda: ParquetStore(spark, str(tmp_path))
 
 
@@ -119,13 +123,13 @@ def test_database_error_rolls_the_whole_write_back(spark, rows):
 def test_rows_staged_twice_by_a_repeated_task_count_once(spark, rows, monkeypatch):
     store, totals = JdbcStore(spark, in_memory_database()), table(Mode.UPSERT_ADD)
     store.write(totals, rows(FIRST), Load("first"))
-    create = store._create
+    append = store._append
 
-    def create_doubled(name, staged, *layout):
+    def append_twice(name, staged):
         monkeypatch.undo()
-        create(name, staged.union(staged), *layout)
+        append(name, staged.union(staged))
 
-    monkeypatch.setattr(store, "_create", create_doubled)
+    monkeypatch.setattr(store, "_append", append_twice)
     store.write(totals, rows(FIRST), Load("second"))
     assert tuples(store.read(totals), "n") == [(2,), (4,), (6,)]
 
