@@ -19,6 +19,7 @@ from footfall.operators.actions import is_filed_between, valid_rows, with_types
 from footfall.operators.joins import join_lookup
 from footfall.operators.sessions import roll_up
 from footfall.runtime import materialize
+from footfall.sources.schemas import LANE
 from footfall.sources.tasks import TASK_TYPES, Task
 
 PROFILE = ("age", "professional", "city", "sex")
@@ -47,12 +48,26 @@ _PASSES = [*USER_FILTERS, *ACTION_FILTERS]
 _IS_ELIGIBLE = " AND ".join(["known", *_PASSES])
 
 
+def lane_of(rows: DataFrame) -> list[str]:
+    """Return the lane column of rows from a log in session buckets, and no column for others."""
+    return [LANE] if LANE in rows.columns else []
+
+
+def spans(sessions: DataFrame) -> DataFrame:
+    """Tell where the actions of task sessions are. In a bucketed log, that is a row per lane."""
+    lanes = [f"explode(sequence(0, {lane})) AS {lane}" for lane in lane_of(sessions)]
+    return sessions.selectExpr(*SPAN, *lanes)
+
+
 class Audience:
     """The sessions that some tasks select from the log.
 
     ``raw_actions`` and ``actions`` are the valid rows, as stored and typed, in the span of dates
     that the tasks cover. ``sessions`` has a row for each task and session whose user is known and
     that passes all six filters. If ``is_valid``, the log is known to hold only valid rows.
+
+    If the log is bucketed by session and ``lane``, no action is ever shuffled: sessions are rolled
+    up where they lie, remember their highest lane, and travel to the actions to be joined.
     """
 
     def __init__(
@@ -71,16 +86,17 @@ class Audience:
 
     def actions_of(self, sessions: DataFrame) -> DataFrame:
         """List the raw actions of some stored or cached ``sessions``, with their ``task_id``."""
-        spans = sessions.select(*SPAN)
-        return (
-            join_lookup(self.raw_actions, spans, ["session_id"], keys_like=self._log)
-            .where("try_cast(date AS date) BETWEEN first_date AND last_date")
-            .select("task_id", *self.raw_actions.columns)
-        )
+        places = spans(sessions)
+        if lane_of(sessions):
+            found = self.raw_actions.join(places, ["session_id", LANE])
+        else:
+            found = join_lookup(self.raw_actions, places, ["session_id"], keys_like=self._log)
+        in_range = found.where("try_cast(date AS date) BETWEEN first_date AND last_date")
+        return in_range.select("task_id", *self.raw_actions.drop(LANE).columns)
 
     def all_actions(self) -> DataFrame:
         """List the raw actions of all ``sessions``, with their ``task_id``."""
-        return self.actions_of(materialize(self.sessions.select(*SPAN)))
+        return self.actions_of(materialize(self.sessions.select(*SPAN, *lane_of(self.sessions))))
 
     def task_ids(self) -> DataFrame:
         """One row per task, so that reports can show tasks that select nothing."""
@@ -121,7 +137,8 @@ class Audience:
                     cases.append(f"task_id = {task.task_id:d}L AND flag_{len(flags)}")
                     flags.append(F.bool_or(F.col(column).isin(values)).alias(f"flag_{len(flags)}"))
             passes.append(F.expr(f"bool_or({' OR '.join(cases)}) AS {name}"))
-        days = roll_up(self.actions, *flags, within=["date"]).repartition("session_id")
+        lane = lane_of(self.actions)
+        days = roll_up(self.actions, *flags, within=["date", *lane]).repartition("session_id")
         return (
             self._for_each_task(days)
             .where("date BETWEEN task.start_date AND task.end_date")
@@ -134,6 +151,7 @@ class Audience:
                 F.expr("sum(step_length) AS step_length"),
                 F.expr("min(date) AS first_date"),
                 F.expr("max(date) AS last_date"),
+                *(F.max(name).alias(name) for name in lane),
                 *passes,
             )
         )

@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from footfall.operators.audience import SPAN
+from footfall.operators.audience import lane_of, spans
 from footfall.operators.ranking import top_n
 
 TOP_CATEGORIES = 10
@@ -60,9 +60,10 @@ def audience_activity(actions: DataFrame, sessions: DataFrame) -> DataFrame:
     Counting comes before the join, so it is shared by all tasks and a huge session enters the join
     as one row per day and category.
     """
+    session = ["session_id", *lane_of(actions)]
     return (
-        category_counts(actions, ["session_id", "date"])
-        .join(sessions.select(*SPAN), "session_id")
+        category_counts(actions, [*session, "date"])
+        .join(spans(sessions), session)
         .where("date BETWEEN first_date AND last_date")
         .select("task_id", "session_id", "category_id", *COUNTS)
     )

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Observation, Window
 from pyspark.sql import functions as F
 
 from footfall.functions.buckets import (
@@ -60,16 +60,27 @@ def with_buckets(sessions: DataFrame) -> DataFrame:
 
 def histogram(sessions: DataFrame, groups: DataFrame) -> DataFrame:
     """Count the sessions of each row of ``groups``, in all and per bucket; none gives zeros."""
+    padded = with_buckets(sessions).unionByName(groups, allowMissingColumns=True)
+    return padded.groupBy(*groups.columns).agg(*_histogram_counts())
+
+
+def compute_with_histogram(sessions: DataFrame, group: DataFrame) -> DataFrame:
+    """Compute cached sessions, and count them on the way as ``histogram`` does for one group.
+
+    The counts are observed in the last stage, where a repeated task does not add to them again.
+    """
+    figures = Observation()
+    padded = with_buckets(sessions).unionByName(group, allowMissingColumns=True)
+    padded.observe(figures, *_histogram_counts()).write.save(format="noop", mode="append")
+    return group.selectExpr("*", *(f"{count:d}L AS {name}" for name, count in figures.get.items()))
+
+
+def _histogram_counts() -> list[Column]:
     per_bucket = [
         F.expr(f"count_if({measure}_bucket = '{label}') AS {measure}_{label}")
         for measure, label in ALL_BUCKETS
     ]
-    return (
-        with_buckets(sessions)
-        .unionByName(groups, allowMissingColumns=True)
-        .groupBy(*groups.columns)
-        .agg(F.expr("count(step_length) AS session_count"), *per_bucket)
-    )
+    return [F.expr("count(step_length) AS session_count"), *per_bucket]
 
 
 def bucket_shares(counts: DataFrame) -> DataFrame:

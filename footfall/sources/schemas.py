@@ -18,6 +18,9 @@ ACTION_FIELDS = {
     "city_id": "bigint",
 }
 
+# A log that is bucketed by session has this further column, which spreads the busy sessions.
+LANE = "lane"
+
 USER_FIELDS = {
     "user_id": "bigint",
     "username": "string",
@@ -48,6 +51,9 @@ MESSAGE_FIELDS = {
     "value": "string",
 }
 
+# A live feed also tells which of its partitions a message came through.
+FEED_FIELDS = {**MESSAGE_FIELDS, "feed_partition": "bigint"}
+
 USER_COUNT_FIELDS = {
     "date": "string",
     "user_id": "bigint",

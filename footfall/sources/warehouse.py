@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from footfall.files import Files
 from footfall.runtime import prepare
-from footfall.sources.schemas import INPUT_TABLES, ddl
+from footfall.sources.schemas import INPUT_TABLES, LANE, ddl
 
 # How much of a stored table one micro-batch takes when the table is read as a stream.
 BYTES_PER_DELIVERY = 256 * 2**30
@@ -33,6 +33,10 @@ class Warehouse(ABC):
         """One row per search, click, order, payment or page view, valid or not."""
         return self.table("user_visit_action")
 
+    def session_log(self) -> DataFrame:
+        """The ``action_log``, with its ``lane`` if it is stored in buckets by session."""
+        return self.action_log()
+
     def users(self) -> DataFrame:
         """One row per account."""
         return self.table("user_info")
@@ -90,5 +94,12 @@ class CatalogWarehouse(Warehouse):
         self.database = database
 
     def table(self, name: str) -> DataFrame:
+        return self._declared(name).drop(LANE)
+
+    def session_log(self) -> DataFrame:
+        return self._declared("user_visit_action")
+
+    def _declared(self, name: str) -> DataFrame:
+        stored = self.spark.table(f"{self.database}.{name}")
         declared = [f"CAST(`{column}` AS {kind})" for column, kind in INPUT_TABLES[name].items()]
-        return self.spark.table(f"{self.database}.{name}").selectExpr(*declared)
+        return stored.selectExpr(*declared, *{LANE}.intersection(stored.columns))
