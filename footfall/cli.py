@@ -6,21 +6,26 @@ import argparse
 import json
 import sys
 from collections.abc import Callable, Sequence
+from datetime import timedelta
 from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 
 from footfall.files import Files
+from footfall.functions.literals import literal_rows
 from footfall.jobs import action_loads, action_log, ad_loads, ad_stats, purge, session_analysis
+from footfall.jobs.catalog_reports import refresh_reports
 from footfall.operators.blacklist import DAILY_LIMIT
 from footfall.operators.sampling import DEFAULT_SEED
 from footfall.plans.catalog import all_queries
 from footfall.runtime import build_session
+from footfall.sinks.bucketed_log import BucketedLog
+from footfall.sinks.catalog import CatalogStore
 from footfall.sinks.export import export_tables
 from footfall.sinks.jdbc import JdbcStore, read_database_table
 from footfall.sinks.parquet import ParquetStore
 from footfall.sinks.store import Load, Store
-from footfall.sinks.tables import AD_REPORTS, SESSION_REPORTS
+from footfall.sinks.tables import AD_REPORTS, AD_USER_CLICK_COUNT, SESSION_REPORTS
 from footfall.sources.feeds import action_files, kafka_feed, line_files, message_files
 from footfall.sources.schemas import ACTION_FIELDS, MESSAGE_FIELDS
 from footfall.sources.tasks import TaskError, find_task
@@ -28,7 +33,10 @@ from footfall.sources.warehouse import CatalogWarehouse, FolderWarehouse, Wareho
 from footfall.streaming import actions as action_streams
 from footfall.streaming import ad_stats as ad_streams
 from footfall.streaming import archive, bursts, conversions, feed_health, trends
+from footfall.streaming.holdback import HoldBack
+from footfall.streaming.progress import STREAM_DELIVERY, DeliveryLog
 from footfall.streaming.runner import Schedule, wait_for
+from footfall.streaming.watch import Watch
 
 Options = argparse.Namespace
 Command = Callable[[SparkSession, Options], None]
@@ -73,6 +81,8 @@ def _warehouse(spark: SparkSession, options: Options) -> Warehouse:
 def _store(spark: SparkSession, options: Options) -> Store:
     if options.output.startswith("jdbc:"):
         return JdbcStore(spark, options.output, _properties(options))
+    if options.output.startswith("catalog:"):
+        return CatalogStore(spark, options.output.removeprefix("catalog:"))
     return ParquetStore(spark, options.output)
 
 
@@ -88,9 +98,9 @@ def _feed(spark: SparkSession, options: Options) -> DataFrame:
     return message_files(spark, options.feed, options.delivery_size)
 
 
-def _schedule(options: Options) -> Schedule:
+def _schedule(options: Options, log: DeliveryLog | None = None) -> Schedule:
     every = None if options.catch_up else options.every
-    return Schedule(options.checkpoints, every, options.state_partitions)
+    return Schedule(options.checkpoints, every, options.state_partitions, log)
 
 
 def _load(spark: SparkSession, options: Options) -> Load:
@@ -114,7 +124,42 @@ def _analyse(spark: SparkSession, options: Options) -> None:
 def _ad_stats(spark: SparkSession, options: Options) -> None:
     """Keep the blacklist, user and regional totals, top ads and minute trend up to date."""
     feed, store = _feed(spark, options), _store(spark, options)
-    wait_for(*ad_streams.start_ad_stats(feed, store, _schedule(options), options.limit))
+    reports = ad_stats.ALL_REPORTS + (ad_stats.AUDIT_TRAIL if options.audit else ())
+    watch = None if options.shared_totals else Watch(options.retention_days)
+    max_wait = None if options.max_wait is None else timedelta(seconds=options.max_wait)
+    hold_back = HoldBack(options.partitions, max_wait) if options.partitions else None
+    schedule = _schedule(options, DeliveryLog(store))
+    wait_for(
+        ad_streams.start_ad_stats(feed, store, schedule, options.limit, reports, watch, hold_back)
+    )
+    if options.end_of_feed:
+        ad_streams.finish_ad_stats(store, options.limit, reports)
+    schedule.log.wait()
+
+
+def _deliveries(spark: SparkSession, options: Options) -> None:
+    """Show the ad job's latest deliveries: their messages, duration and whether they kept pace."""
+    log = _store(spark, options).read(STREAM_DELIVERY)
+    log.orderBy("started_at", ascending=False).show(truncate=False)
+
+
+def _pardon(spark: SparkSession, options: Options) -> None:
+    """Take users off the blacklist. Their click totals stay."""
+    users = literal_rows(spark, {"user_id": "bigint"}, zip(options.users or []))
+    ad_stats.pardon(_store(spark, options), None if options.everybody else users)
+
+
+def _load_counts(spark: SparkSession, options: Options) -> None:
+    """Add clicks that were counted elsewhere to the totals per user, without banning anyone."""
+    counts = read_folder(spark, options.files, AD_USER_CLICK_COUNT.fields)
+    ad_loads.add_counted_clicks(counts, _load(spark, options), _store(spark, options))
+
+
+def _refresh_reports(spark: SparkSession, options: Options) -> None:
+    """Add a delivery to a catalog's action log, and redo the session reports that it affects."""
+    log = read_folder(spark, options.files, ACTION_FIELDS)
+    name = _load(spark, options).source
+    refresh_reports(options.namespace, log, name, BucketedLog(options.buckets))
 
 
 def _import_state(spark: SparkSession, options: Options) -> None:
@@ -185,12 +230,14 @@ def _query(spark: SparkSession, options: Options) -> None:
 def _shared_options() -> dict[str, argparse.ArgumentParser]:
     shared = {
         name: argparse.ArgumentParser(add_help=False)
-        for name in ("inputs", "output", "feed", "actions", "schedule")
+        for name in ("inputs", "output", "feed", "actions", "schedule", "load")
     }
     shared["inputs"].add_argument(
         "--inputs", required=True, help="folder of Parquet tables, or catalog:DATABASE"
     )
-    shared["output"].add_argument("--output", required=True, help="folder, or jdbc: address")
+    shared["output"].add_argument(
+        "--output", required=True, help="folder, jdbc: address, or catalog:DATABASE"
+    )
     shared["output"].add_argument(
         "--jdbc-properties", type=Path, help="JSON file of connection properties, such as the user"
     )
@@ -214,9 +261,27 @@ def _shared_options() -> dict[str, argparse.ArgumentParser]:
     shared["schedule"].add_argument(
         "--state-partitions", type=int, help="of a new stream's state; default: one per core"
     )
+    shared["load"].add_argument("--load-name", help="a name is taken once; default: the full path")
     return shared
 
 
+def _add_ad_job_options(stats: argparse.ArgumentParser) -> None:
+    stats.add_argument("--limit", type=int, default=DAILY_LIMIT, help="clicks per ad and day")
+    stats.add_argument("--audit", action="store_true", help="also keep every ban and verdict")
+    stats.add_argument(
+        "--partitions", type=int, help="of the feed; messages wait for the slowest of them"
+    )
+    stats.add_argument("--max-wait", type=int, help="seconds to wait for a silent partition")
+    stats.add_argument(
+        "--end-of-feed", action="store_true", help="after catching up, settle all that still waits"
+    )
+    totals = stats.add_mutually_exclusive_group()
+    totals.add_argument("--retention-days", type=int, help="keep state only for so many past days")
+    totals.add_argument(
+        "--shared-totals", action="store_true", help="others add to the totals too; keep no state"
+    )
+
+
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="footfall", description=__doc__)
     commands = parser.add_subparsers(required=True, metavar="COMMAND")
@@ -235,18 +300,26 @@ def _parser() -> argparse.ArgumentParser:
     analyse.add_argument("--task-database", help="jdbc: address of a database with a task table")
     analyse.add_argument("--seed", type=int, default=DEFAULT_SEED, help="seed of the sample")
 
-    stats = add("ad-stats", _ad_stats, "feed", "output", "schedule")
-    stats.add_argument("--limit", type=int, default=DAILY_LIMIT, help="clicks per ad and day")
+    refresh = add("refresh-reports", _refresh_reports, "load")
+    refresh.add_argument("namespace", help="database with the tables user_info and analysis_task")
+    refresh.add_argument("files", help="Parquet file or folder")
+    refresh.add_argument("--buckets", type=int, default=BucketedLog.buckets, help="of a new log")
+
+    _add_ad_job_options(add("ad-stats", _ad_stats, "feed", "output", "schedule"))
+    add("deliveries", _deliveries, "output")
+    pardoned = add("pardon", _pardon, "output").add_mutually_exclusive_group(required=True)
+    pardoned.add_argument("--users", nargs="+", type=int, help="their ids")
+    pardoned.add_argument("--everybody", action="store_true")
+    add("load-counts", _load_counts, "output", "load").add_argument("files", help="Parquet totals")
     add("import-state", _import_state, "inputs", "output")
 
     for name, run, loads in [
         ("load-ads", _load_ads, _AD_LOADS),
         ("load-actions", _load_actions, _ACTION_LOADS),
     ]:
-        load = add(name, run, "output")
+        load = add(name, run, "output", "load")
         load.add_argument("into", choices=loads)
         load.add_argument("files", help="Parquet file or folder")
-        load.add_argument("--load-name", help="a name is merged only once; default: the full path")
 
     watch = add("watch-ads", _watch_ads, "feed", "output", "schedule")
     watch.add_argument("reports", nargs="+", choices=_AD_STREAMS)

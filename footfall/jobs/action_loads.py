@@ -34,6 +34,7 @@ SESSION = Table(
     },
     Mode.UPSERT_REPLACE,
     keys=("session_id",),
+    lookup="session_id",
 )
 # One row per keyword or category that a session has shown, so that each is counted only once and
 # no session's row has to carry them all.
@@ -64,8 +65,8 @@ def deliveries(log: DataFrame, cuts: Sequence[date]) -> Iterator[tuple[DataFrame
 def merge_sessions(log: DataFrame, load: Load, store: Store) -> None:
     """Insert the delivery's new sessions and extend the known ones that it adds to.
 
-    The session table is scanned once. Of the much larger table of interests, only the home dates of
-    the delivery's sessions are read.
+    The delivery's sessions are looked up by key; only a very large delivery scans their table. Of
+    the much larger table of interests, only the home dates of those sessions are read.
 
     Every attempt first adds the missing interests and then counts them from their table. So they
     count once even if a merge breaks off and other deliveries come before it is repeated.

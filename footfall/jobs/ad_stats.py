@@ -1,27 +1,32 @@
 """The ad statistics: a self-updating blacklist, and click totals by user, place and minute.
 
-``apply_messages`` is the whole job for a batch of archived messages, and takes earlier totals from
-the tables. The live job keeps those in its state and shares the rest, so both give the same tables.
+``apply_messages`` is the whole job for a batch of archived messages. The live job applies each
+delivery in the same way, so both give the same tables, and either can continue from the other.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable, Collection
-from functools import partial
+from dataclasses import dataclass
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from footfall.operators import ad_counts, blacklist
-from footfall.operators.clicks import malformed_messages, parse_clicks
+from footfall.operators.ad_counts import USER_KEY
+from footfall.operators.clicks import malformed_messages, parse_keeping_rejects
+from footfall.operators.joins import join_lookup
 from footfall.runtime import cached, run_together
 from footfall.sinks.store import Load, Store, Table, partitions_of
 from footfall.sinks.tables import (
     AD_ACCEPTED_STAT,
+    AD_BAN,
     AD_BLACKLIST,
     AD_BLOCKED_CLICKS,
     AD_CLICK_TREND,
-    AD_LEADING_ADS,
     AD_LINE_QUARANTINE,
+    AD_MESSAGE_VERDICT,
     AD_PROVINCE_TOP3,
     AD_STAT,
     AD_USER_CLICK_COUNT,
@@ -31,8 +36,11 @@ from footfall.sources.warehouse import Warehouse
 # The bans depend on these tables, so they are always kept. The reports can be chosen.
 BAN_TABLES = (AD_BLACKLIST, AD_USER_CLICK_COUNT)
 ALL_REPORTS = (AD_STAT, AD_PROVINCE_TOP3, AD_CLICK_TREND, AD_BLOCKED_CLICKS, AD_LINE_QUARANTINE)
+AUDIT_TRAIL = (AD_BAN, AD_MESSAGE_VERDICT)
 STORED_STATE = (*BAN_TABLES, AD_STAT)
 
+Report = Callable[[DataFrame], DataFrame]
+
 
 def listed_users(users: DataFrame) -> DataFrame:
     """Turn user ids from outside into blacklist rows, which bar them at all times."""
@@ -52,97 +60,156 @@ def import_stored_state(
     store.write_all(wanted, Load("stored state"))
 
 
-def apply_messages(
-    messages: DataFrame,
-    load: Load,
-    store: Store,
-    limit: int = blacklist.DAILY_LIMIT,
-    reports: Collection[Table] = ALL_REPORTS,
-) -> None:
-    """Bring the tables up to date with messages that arrived after all earlier loads."""
-    with cached(parse_clicks(messages)) as clicks:
-        dates = partitions_of(clicks, "click_date")
-        # Once the totals include this load, its bans are settled and must not be judged again.
-        if not store.has_load(AD_USER_CLICK_COUNT, load):
-            with cached(ad_counts.user_counts(clicks)) as counts:
-                earlier = store.read(AD_USER_CLICK_COUNT, dates, counts.drop("click_count"))
-                ban_offenders(clicks, blacklist.totals_after(counts, earlier), load, store, limit)
-        count_from_tables(messages, clicks, load, store, reports)
-
-
-def ban_offenders(
-    clicks: DataFrame, totals: DataFrame, load: Load, store: Store, limit: int
-) -> None:
-    """List the users whose daily ``totals``, with these clicks, are above the limit.
+def pardon(store: Store, users: DataFrame | None = None) -> None:
+    """Take the given ``user_id``s, or everybody, off the blacklist, between two deliveries.
 
-    The bans are written first, with their times. Which clicks count then follows from the blacklist
-    alone, so a load that broke off anywhere can be applied again and completes the other tables.
+    Their totals stay, so another click on a total above the limit bans them again.
     """
-    too_many = blacklist.over_limit(totals, limit)
-    with cached(too_many.join(store.read(AD_BLACKLIST), "user_id", "left_anti")) as breaches:
-        if not breaches.isEmpty():
-            store.write(AD_BLACKLIST, blacklist.find_bans(clicks, breaches, limit), load)
+    listed = store.read(AD_BLACKLIST)
+    kept = listed.limit(0) if users is None else listed.join(users, "user_id", "left_anti")
+    store.overwrite(AD_BLACKLIST, kept)
 
 
-def count_clicks(
-    messages: DataFrame,
-    clicks: DataFrame,
-    load: Load,
-    store: Store,
-    reports: Collection[Table],
-    publish_regions: Callable[[DataFrame], None],
-) -> None:
-    """Judge clicks by the blacklist and add them to the tables, reading no earlier totals."""
-    judged = blacklist.with_verdict(clicks, store.read(AD_BLACKLIST))
-    accepted = judged.where("verdict = 'accepted'")
-
-    def add(table: Table, count: Callable[[DataFrame], DataFrame], rows: DataFrame) -> None:
-        if table is AD_USER_CLICK_COUNT or table in reports:
-            store.write(table, count(rows), load)
-
-    def add_regions() -> None:
-        if has_regions(reports):
-            with cached(ad_counts.region_counts(accepted)) as added:
-                store.write(AD_ACCEPTED_STAT, added, load)
-                publish_regions(added)
-
-    run_together(
-        store.spark,
-        [
-            add_regions,
-            partial(add, AD_USER_CLICK_COUNT, ad_counts.user_counts, accepted),
-            partial(add, AD_CLICK_TREND, ad_counts.minute_counts, clicks),
-            partial(add, AD_BLOCKED_CLICKS, blacklist.blocked_clicks, judged),
-            partial(add, AD_LINE_QUARANTINE, malformed_messages, messages),
-        ],
-    )
-
+def user_standing(store: Store, *more_users: DataFrame) -> DataFrame:
+    """Sum up the clicks and bans of every user in the tables or in ``more_users``.
 
-def has_regions(reports: Collection[Table]) -> bool:
-    """Tell whether any of the reports needs running totals by place."""
-    return AD_STAT in reports or AD_PROVINCE_TOP3 in reports
-
-
-def write_regions(
-    cities: DataFrame, top_ads: DataFrame, load: Load, store: Store, reports: Collection[Table]
-) -> None:
-    """Publish the totals and the top ads of the places that a load has changed."""
-    changed = [(AD_STAT, cities)] if AD_STAT in reports else []
-    if AD_PROVINCE_TOP3 in reports:
-        changed += [(AD_PROVINCE_TOP3, top_ads), (AD_LEADING_ADS, top_ads)]
-    with cached(top_ads):
-        store.write_all(changed, load)
+    The job must have kept the reports ``ad_ban`` and ``ad_blocked_clicks``.
+    """
+    parts = [
+        store.read(AD_USER_CLICK_COUNT).select("user_id", "click_count"),
+        store.read(AD_BLOCKED_CLICKS),
+        store.read(AD_BAN),
+        store.read(AD_BLACKLIST).selectExpr("user_id", "true AS is_listed"),
+        *(users.select("user_id").dropna() for users in more_users),
+    ]
+    return (
+        reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), parts)
+        .groupBy("user_id")
+        .agg(
+            F.expr("coalesce(sum(click_count), 0) AS total_clicks"),
+            F.expr("coalesce(sum(blocked_clicks), 0) AS blocked_clicks"),
+            F.expr("count(banned_at) AS bans"),
+            F.expr("max(banned_at) AS banned_at"),
+            F.expr("count(is_listed) > 0 AS listed"),
+        )
+    )
 
 
-def count_from_tables(
-    messages: DataFrame, clicks: DataFrame, load: Load, store: Store, reports: Collection[Table]
+def apply_messages(
+    messages: DataFrame,
+    load: Load,
+    store: Store,
+    limit: int = blacklist.DAILY_LIMIT,
+    reports: Collection[Table] = ALL_REPORTS,
 ) -> None:
-    """``count_clicks``, with the regional totals of the touched dates read from their table."""
-
-    def publish_regions(added: DataFrame) -> None:
-        totals = partial(store.read, AD_ACCEPTED_STAT, partitions_of(added, "date"))
-        provinces = totals(added.select(*AD_PROVINCE_TOP3.keys).distinct())
-        top_ads = ad_counts.province_top_ads(provinces)
-        write_regions(totals(added.select(*AD_STAT.keys)), top_ads, load, store, reports)
-
-    count_clicks(messages, clicks, load, store, reports, publish_regions)
+    """Bring the tables up to date with messages that arrived after all earlier loads."""
+    with cached(parse_keeping_rejects(messages)) as parsed:
+        AdTables(store, limit, reports).apply(parsed, load)
+
+
+@dataclass(frozen=True)
+class AdTables:
+    """The tables that the bans depend on and the chosen ``reports``, kept in a store."""
+
+    store: Store
+    limit: int = blacklist.DAILY_LIMIT
+    reports: Collection[Table] = ALL_REPORTS
+
+    def apply(
+        self,
+        messages: DataFrame,
+        load: Load,
+        delivery: int = 1,
+        dates: list[str] | None = None,
+        suspects: blacklist.Suspects | None = None,
+    ) -> None:
+        """Ban and count by cached messages from ``parse_keeping_rejects``.
+
+        Knowing the ``dates`` of their clicks saves a pass, and knowing the ``suspects`` saves
+        looking up the totals of all others.
+
+        The bans are written first, with their times. Which clicks count then follows from the
+        blacklist alone, so a load that broke off anywhere can be applied again.
+        """
+        clicks = messages.where("user_id IS NOT NULL")
+        dates = partitions_of(clicks, "click_date") if dates is None else dates
+        ban = partial(self._ban_suspects, suspects=suspects) if suspects else self._ban_anyone
+
+        def ban_and_count() -> None:
+            # Once the totals include this load, its bans are settled and must not be judged again.
+            if not self.store.has_load(AD_USER_CLICK_COUNT, load):
+                ban(clicks, dates, load)
+            self.count(messages, dates, load, delivery)
+
+        rejects = messages.where("user_id IS NULL")
+        trend = partial(self._add, AD_CLICK_TREND, ad_counts.minute_counts, clicks, load)
+        quarantine = partial(self._add, AD_LINE_QUARANTINE, malformed_messages, rejects, load)
+        run_together(self.store.spark, [ban_and_count, trend, quarantine])
+
+    def count(self, messages: DataFrame, dates: list[str], load: Load, delivery: int = 1) -> None:
+        """Judge messages by the blacklist as it stands, and add to the tables that depend on it."""
+        judged = blacklist.with_verdict(messages, self.store.read(AD_BLACKLIST))
+        accepted = judged.where("verdict = 'accepted'")
+        stamps = f"{delivery:d} AS settled_in", "to_date(arrival_time) AS arrival_date"
+        reports = [
+            (AD_USER_CLICK_COUNT, ad_counts.user_counts, accepted),
+            (AD_BLOCKED_CLICKS, blacklist.blocked_clicks, judged),
+            (AD_MESSAGE_VERDICT, lambda rows: rows.selectExpr("*", *stamps), judged),
+        ]
+        steps = [partial(self._add, *report, load) for report in reports]
+        run_together(self.store.spark, [partial(self._add_regions, accepted, dates, load), *steps])
+
+    def _add(self, table: Table, report: Report, rows: DataFrame, load: Load) -> None:
+        if table in (*BAN_TABLES, *self.reports):
+            self.store.write(table, report(rows), load)
+
+    def _ban_suspects(
+        self, clicks: DataFrame, dates: list[str], load: Load, suspects: blacklist.Suspects
+    ) -> None:
+        """Put the clicks of the unlisted suspects in order, and look up their totals alone."""
+        if not (dates := sorted(set(dates) - suspects.clear_dates)):
+            return
+        suspected = blacklist.interval_counts(suspects.among(clicks))
+        with cached(self._unlisted(suspected)) as intervals:
+            earlier = stored_totals(intervals, dates, self.store)
+            if not intervals.isEmpty():
+                self._write_bans(intervals, earlier, load)
+
+    def _ban_anyone(self, clicks: DataFrame, dates: list[str], load: Load) -> None:
+        """Look up all totals first. Only those that end above the limit pass it on the way."""
+        with cached(ad_counts.user_counts(clicks)) as counts:
+            totals = blacklist.totals_after(counts, stored_totals(counts, dates, self.store))
+            with cached(self._unlisted(blacklist.over_limit(totals, self.limit))) as breaches:
+                if count := breaches.count():
+                    keys = breaches.selectExpr("to_date(date) AS click_date", "user_id", "ad_id")
+                    own = join_lookup(clicks, keys, keys.columns, "left_semi", count=count)
+                    earlier = breaches.selectExpr(*USER_KEY, "earlier_count AS click_count")
+                    self._write_bans(blacklist.interval_counts(own), earlier, load)
+
+    def _unlisted(self, counts: DataFrame) -> DataFrame:
+        return counts.join(self.store.read(AD_BLACKLIST), "user_id", "left_anti")
+
+    def _write_bans(self, intervals: DataFrame, earlier: DataFrame, load: Load) -> None:
+        bans = blacklist.find_bans(intervals, earlier, self.limit)
+        if AD_BAN in self.reports:
+            self.store.write(AD_BAN, bans, load)
+        self.store.write(AD_BLACKLIST, bans, load)
+
+    def _add_regions(self, accepted: DataFrame, dates: list[str], load: Load) -> None:
+        """Publish the totals and the top ads of the places that a load has changed."""
+        if AD_STAT not in self.reports and AD_PROVINCE_TOP3 not in self.reports:
+            return
+
+        def publish(table: Table, report: Report) -> None:
+            changed = self.store.read(AD_ACCEPTED_STAT, dates, added.selectExpr(*table.keys))
+            self._add(table, report, changed, load)
+
+        steps = [(AD_STAT, AD_STAT.conform), (AD_PROVINCE_TOP3, ad_counts.province_top_ads)]
+        with cached(ad_counts.region_counts(accepted)) as added:
+            self.store.write(AD_ACCEPTED_STAT, added, load)
+            run_together(self.store.spark, [partial(publish, *step) for step in steps])
+
+
+def stored_totals(counts: DataFrame, dates: list[str], store: Store) -> DataFrame:
+    """Look up the totals that some cached counts add to, reading only their dates and users."""
+    return store.read(AD_USER_CLICK_COUNT, dates, counts.selectExpr(*USER_KEY))

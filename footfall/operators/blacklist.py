@@ -12,6 +12,7 @@ One plan therefore judges five seconds or a year of the feed, with the same outc
 from __future__ import annotations
 
 from collections.abc import Sequence
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -24,16 +25,40 @@ DAILY_LIMIT = 100
 INTERVAL_SECONDS = 5
 
 
-def drop_listed(clicks: DataFrame, blacklist: DataFrame) -> DataFrame:
+class Suspects(NamedTuple):
+    """The only totals that can be above the limit on some ``dates``; on ``clear_dates`` none can.
+
+    ``keys`` holds their ``click_date``, ``user_id`` and ``ad_id``, in ``count`` rows if known.
+    """
+
+    keys: DataFrame
+    count: int | None
+    dates: set[str]
+    clear_dates: set[str]
+
+    def among(self, clicks: DataFrame) -> DataFrame:
+        """Keep the suspects' clicks, and all clicks on other dates."""
+        days = ", ".join(f"DATE'{day}'" for day in sorted(self.dates))
+        is_covered = F.expr(f"click_date IN ({days})" if days else "false")
+        covered = clicks.where(is_covered)
+        own = join_lookup(covered, self.keys, self.keys.columns, "left_semi", count=self.count)
+        return clicks.where(~is_covered).unionByName(own)
+
+
+def drop_listed(clicks: DataFrame, blacklist: DataFrame, **sizes: int | None) -> DataFrame:
     """Remove every click of the listed users. Null and repeated entries do no harm."""
-    return join_lookup(clicks, blacklist.select("user_id"), ["user_id"], "left_anti")
+    users = blacklist.select("user_id")
+    return join_lookup(clicks, users, ["user_id"], "left_anti", is_rare=True, **sizes)
 
 
-def with_verdict(messages: DataFrame, blacklist: DataFrame) -> DataFrame:
+def with_verdict(messages: DataFrame, blacklist: DataFrame, **sizes: int | None) -> DataFrame:
     """Add each parsed message's ``verdict``: malformed, accepted, listed or banned.
 
     ``blacklist`` holds each user once. Users with a ``banned_at`` are blocked from that arrival
     time on; users without one were listed from outside and are blocked throughout.
+
+    If the list is too large to broadcast, only the clicks that its Bloom filter cannot clear are
+    shuffled. ``sizes`` are the ``count`` and ``broadcast_bytes`` of ``join_lookup``.
     """
     entries = blacklist.selectExpr("user_id", "banned_at", "true AS _on_list")
     verdict = """
@@ -41,7 +66,7 @@ def with_verdict(messages: DataFrame, blacklist: DataFrame) -> DataFrame:
              WHEN _on_list IS NULL OR arrival_time < banned_at THEN 'accepted'
              WHEN banned_at IS NULL THEN 'listed'
              ELSE 'banned' END AS verdict"""
-    judged = join_lookup(messages, entries, ["user_id"], "left")
+    judged = join_lookup(messages, entries, ["user_id"], "left", is_rare=True, **sizes)
     return judged.selectExpr(*messages.columns, verdict)
 
 
@@ -51,48 +76,28 @@ def blocked_clicks(judged: DataFrame) -> DataFrame:
     return blocked.groupBy("user_id").agg(F.expr("count(*) AS blocked_clicks"))
 
 
-def running_totals(clicks: DataFrame, earlier_counts: DataFrame) -> DataFrame:
-    """Follow each daily ``total`` through the intervals that add to it, from ``earlier_counts`` on.
-
-    Clicks are counted per interval first, so the busiest key has one row for each 5 seconds.
-    """
+def interval_counts(clicks: DataFrame) -> DataFrame:
+    """Count clicks per date, user, ad and interval; the busiest key has a row per 5 seconds."""
     intervals = clicks.withColumn("interval_end", slice_end("arrival_time", INTERVAL_SECONDS))
-    earlier = earlier_counts.withColumnRenamed("click_count", "earlier_count")
-    so_far = (
-        Window.partitionBy(*USER_KEY)
-        .orderBy("interval_end")
-        .rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    )
-    return (
-        daily(intervals, (*USER_KEY, "interval_end"), count_clicks())
-        .join(earlier, list(USER_KEY), "left")
-        .withColumn("total", F.zeroifnull("earlier_count") + F.sum("click_count").over(so_far))
-        .drop("earlier_count")
-    )
-
+    return daily(intervals, (*USER_KEY, "interval_end"), count_clicks())
 
-def find_bans(clicks: DataFrame, breaches: DataFrame, limit: int = DAILY_LIMIT) -> DataFrame:
-    """Find the time at which each user with ``breaches`` is banned.
 
-    ``breaches`` are the totals, with these clicks, that are ``over_limit``, cached or stored. No
-    other total passes the limit on the way, so only their clicks have to be put in order.
-    """
-    finals = breaches.selectExpr(
-        "to_date(date) AS click_date", "user_id", "ad_id", "click_count AS final"
-    )
-    key = ["click_date", "user_id", "ad_id"]
-    later = Window.partitionBy(*key).orderBy(F.desc("interval_end"))
+def running_totals(intervals: DataFrame, earlier_counts: DataFrame) -> DataFrame:
+    """Follow each daily ``total`` through its ``interval_counts``, from ``earlier_counts`` on."""
+    so_far = f"PARTITION BY {', '.join(USER_KEY)} ORDER BY interval_end NULLS FIRST"
     return (
-        join_lookup(clicks, finals, key)
-        .groupBy(*key, "final", slice_end("arrival_time", INTERVAL_SECONDS).alias("interval_end"))
-        .agg(count_clicks())
-        .withColumn("total", F.expr("final + click_count") - F.sum("click_count").over(later))
-        .where(f"total > {limit:d}")
-        .groupBy("user_id")
-        .agg(F.expr("min(interval_end) AS banned_at"))
+        intervals.unionByName(earlier_counts, allowMissingColumns=True)
+        .selectExpr("*", f"sum(click_count) OVER ({so_far} ROWS UNBOUNDED PRECEDING) AS total")
+        .where("interval_end IS NOT NULL")
     )
 
 
+def find_bans(intervals: DataFrame, earlier_counts: DataFrame, limit: int) -> DataFrame:
+    """Find the users whom some ``interval_counts`` take above the limit, and when."""
+    too_many = running_totals(intervals, earlier_counts).where(f"total > {limit:d}")
+    return too_many.groupBy("user_id").agg(F.expr("min(interval_end) AS banned_at"))
+
+
 def totals_after(counts: DataFrame, earlier_counts: DataFrame) -> DataFrame:
     """Add its ``earlier_count`` to each of ``counts``. Keys without new clicks are left out."""
     earlier = earlier_counts.withColumnRenamed("click_count", "earlier_count")
@@ -149,7 +154,7 @@ def limit_sweep(clicks: DataFrame, earlier_counts: DataFrame, limits: Sequence[i
         .rowsBetween(Window.unboundedPreceding, -1)
     )
     intervals = (
-        running_totals(clicks, earlier_counts)
+        running_totals(interval_counts(clicks), earlier_counts)
         .groupBy("user_id", "interval_end")
         .agg(sum_clicks(), F.expr("max(total) AS reached"))
         .withColumn("before", F.zeroifnull(F.max("reached").over(earlier_intervals)))

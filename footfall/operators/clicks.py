@@ -30,7 +30,7 @@ def _is_click() -> Column:
     return has_form("value", _LINE_FORM)
 
 
-def _read_lines(messages: DataFrame, line: Column) -> DataFrame:
+def _read_lines(messages: DataFrame, line: Column, *more: str) -> DataFrame:
     # The one-row explode keeps Catalyst from copying the split into later filters and join keys.
     return messages.withColumn("field", F.explode(F.array(F.split(line, ",")))).selectExpr(
         "message_id",
@@ -41,6 +41,7 @@ def _read_lines(messages: DataFrame, line: Column) -> DataFrame:
         "get(field, 2) AS city",
         "try_cast(get(field, 3) AS bigint) AS user_id",
         "try_cast(get(field, 4) AS bigint) AS ad_id",
+        *more,
     )
 
 
@@ -54,6 +55,12 @@ def parse_messages(messages: DataFrame) -> DataFrame:
     return _read_lines(messages, F.when(_is_click(), F.col("value")))
 
 
+def parse_keeping_rejects(messages: DataFrame, *kept: str) -> DataFrame:
+    """Like ``parse_messages``, with the ``value`` of malformed ones and the ``kept`` columns."""
+    rejected = "IF(field IS NULL, value, NULL) AS value"
+    return _read_lines(messages, F.when(_is_click(), F.col("value")), rejected, *kept)
+
+
 def malformed_messages(messages: DataFrame) -> DataFrame:
     """List the messages that are not clicks, with their number of fields and the first fault."""
     fields = "split(value, ',')"

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, DataType, StringType, StructType
 
 from footfall.functions.clock import slice_number
+from footfall.operators.bloom import BloomFilter
 
 BROADCAST_BYTES = 32 * 2**20
 
@@ -25,24 +26,35 @@ def join_lookup(
     how: str = "inner",
     keys_like: DataFrame | None = None,
     broadcast_bytes: int = BROADCAST_BYTES,
+    count: int | None = None,
+    is_rare: bool = False,
 ) -> DataFrame:
     """Join rows whose keys may be lopsided with a table that has few rows per key.
 
     ``how`` is ``inner``, ``left``, ``left_semi`` or ``left_anti``. ``lookup`` is measured first, so
-    it should be stored or cached. A small one is broadcast. For a large one, the hot keys for
-    ``join_salted`` are found in one more pass over ``rows``, or over ``keys_like`` if that has the
-    same busy keys and is cheaper to read.
+    it should be stored or cached; a bound on its ``count`` saves that if its columns have a fixed
+    width. A small one is broadcast. For a large one, the hot keys for ``join_salted`` are found in
+    one more pass over ``rows``, or over ``keys_like`` if that has the same busy keys and is cheaper
+    to read. If a partner ``is_rare``, a Bloom filter keeps the other rows out of the shuffle.
     """
-    if _size_in_bytes(lookup) <= broadcast_bytes:
+    count, size = _measure(lookup, count)
+    if size <= broadcast_bytes:
         return rows.join(F.broadcast(lookup), list(keys), how)
+    if is_rare:
+        rows, unmatched = BloomFilter.of(lookup, keys, count, broadcast_bytes).split(rows)
     hot_keys = find_hot_keys(rows if keys_like is None else keys_like, keys)
-    return join_salted(rows, lookup, keys, how, hot_keys)
+    joined = join_salted(rows, lookup, keys, how, hot_keys)
+    if is_rare and how in ("left", "left_anti"):
+        return joined.unionByName(unmatched, allowMissingColumns=True)
+    return joined
 
 
-def _size_in_bytes(rows: DataFrame) -> int:
-    """Measure rows as they lie in memory: a word per row, field and element, plus the text."""
+def _measure(rows: DataFrame, count: int | None) -> tuple[int, int]:
+    """Count rows and their bytes in memory: a word per row, field and element, plus the text."""
     sizes = [_bytes_of(f"`{field.name}`", field.dataType) for field in rows.schema]
-    return rows.selectExpr(f"coalesce(sum(8L + {' + '.join(sizes)}), 0)").first()[0]
+    if count is not None and set(sizes) == {"8L"}:
+        return count, 8 * (1 + len(sizes)) * count
+    return rows.selectExpr("count(*)", f"coalesce(sum(8L + {' + '.join(sizes)}), 0)").first()
 
 
 def _bytes_of(value: str, kind: DataType) -> str:

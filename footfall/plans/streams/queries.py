@@ -13,15 +13,17 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from footfall.jobs.ad_stats import ALL_REPORTS, BAN_TABLES, import_stored_state
-from footfall.runtime import new_folder
+from footfall.jobs.ad_stats import ALL_REPORTS, BAN_TABLES, import_stored_state, user_standing
+from footfall.runtime import new_folder, run_together
 from footfall.sinks import tables
 from footfall.sinks.parquet import ParquetStore
 from footfall.sinks.store import Store, Table
 from footfall.sources.feeds import Replay
 from footfall.sources.warehouse import FolderWarehouse
 from footfall.streaming import actions, ad_stats, archive, bursts, conversions, feed_health, trends
+from footfall.streaming.progress import STREAM_DELIVERY, DeliveryLog
 from footfall.streaming.runner import Schedule, wait_for
+from footfall.streaming.watch import Watch
 
 RESTART_AT = datetime(2024, 3, 7, 20, 30, tzinfo=UTC)
 
@@ -40,24 +42,29 @@ def _run_in_place(spark: SparkSession, folder: str, job: Job, *inputs: str) -> S
     return store
 
 
-def _run_in_order(
-    warehouse: FolderWarehouse, start: Callable[..., list[StreamingQuery]], store: ParquetStore
-) -> None:
-    replay = Replay.evenly(warehouse.ad_messages())
-    queries = start(replay.feed, store, Schedule(f"{store.root}/_checkpoints", "100 milliseconds"))
+def _run_in_order(replay: Replay, start: Job, store: ParquetStore) -> None:
+    schedule = Schedule(f"{store.root}/_checkpoints", "100 milliseconds", log=DeliveryLog(store))
+    query = start(replay.feed, store, schedule)
     try:
         for _ in replay.deliveries():
-            queries[0].processAllAvailable()
-        queries[-1].processAllAvailable()
+            query.processAllAvailable()
     finally:
-        for query in queries:
-            query.stop()
+        query.stop()
+    schedule.log.wait()
 
 
-def _run_ad_job(spark: SparkSession, folder: str, reports: Sequence[Table]) -> Store:
+def _run_ad_job(
+    spark: SparkSession,
+    folder: str,
+    reports: Sequence[Table],
+    watch: Watch = Watch(),
+    deliveries: int = 2,
+) -> Store:
     warehouse, store = FolderWarehouse(spark, folder), ParquetStore.new(spark)
-    import_stored_state(warehouse, store, [*BAN_TABLES, *reports])
-    _run_in_order(warehouse, partial(ad_stats.start_ad_stats, reports=reports), store)
+    take_over = partial(import_stored_state, warehouse, store, [*BAN_TABLES, *reports])
+    deal = partial(Replay.evenly, warehouse.ad_messages(), deliveries)
+    _, replay = run_together(spark, [take_over, deal])
+    _run_in_order(replay, partial(ad_stats.start_ad_stats, reports=reports, watch=watch), store)
     return store
 
 
@@ -78,7 +85,7 @@ def ad_click_stats_restart(
     replay = Replay.cut_at(warehouse.ad_messages(), stop_at)
     for _ in replay.deliveries():
         reopened = ParquetStore(spark, store.root)
-        wait_for(*ad_stats.start_ad_stats(replay.feed, reopened, _catch_up(store.root), reports=[]))
+        wait_for(ad_stats.start_ad_stats(replay.feed, reopened, _catch_up(store.root), reports=[]))
     return store.read(tables.AD_USER_CLICK_COUNT)
 
 
@@ -89,6 +96,22 @@ def stream_dynamic_blacklist(spark: SparkSession, folder: str) -> DataFrame:
     return listed.join(blocked, "user_id", "left").fillna(0, "blocked_clicks")
 
 
+def stream_bans_with_retention(spark: SparkSession, folder: str) -> DataFrame:
+    """Ban users with state for the current day only, and show each ban with the user's clicks.
+
+    Clicks that arrive on a later day are judged from the table, so the bans are the usual ones.
+    """
+    reports = [tables.AD_BAN, tables.AD_BLOCKED_CLICKS]
+    store = _run_ad_job(spark, folder, reports, Watch(retention_days=0), deliveries=5)
+    return user_standing(store).where("bans > 0").drop("bans", "listed")
+
+
+def stream_delivery_log(spark: SparkSession, folder: str) -> DataFrame:
+    """Run the ad job, and show each delivery's messages and its duration against five seconds."""
+    deliveries = _run_ad_job(spark, folder, ALL_REPORTS, deliveries=3).read(STREAM_DELIVERY)
+    return deliveries.select("delivery", "received", "malformed", "duration_ms", "on_time")
+
+
 def stream_province_top_ads(spark: SparkSession, folder: str) -> DataFrame:
     """Keep each province's three most clicked ads per day, without the clicks of barred users."""
     return _run_ad_job(spark, folder, [tables.AD_PROVINCE_TOP3]).read(tables.AD_PROVINCE_TOP3)
@@ -97,7 +120,7 @@ def stream_province_top_ads(spark: SparkSession, folder: str) -> DataFrame:
 def stream_ad_stat_retention(spark: SparkSession, folder: str) -> DataFrame:
     """Keep regional totals, closing each date once late clicks have had a day to arrive."""
     warehouse, store = FolderWarehouse(spark, folder), ParquetStore.new(spark)
-    _run_in_order(warehouse, lambda *places: [ad_stats.start_closing_stats(*places)], store)
+    _run_in_order(Replay.evenly(warehouse.ad_messages()), ad_stats.start_closing_stats, store)
     return store.read(ad_stats.AD_CLOSING_STAT)
 
 

@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-from dataclasses import replace
-
 from footfall.functions.buckets import BUCKET_COLUMNS
 from footfall.sinks.store import Mode, Table
 from footfall.sources.schemas import ACTION_FIELDS, AD_STAT_FIELDS, USER_COUNT_FIELDS
@@ -78,6 +76,7 @@ AD_USER_CLICK_COUNT = Table(
     Mode.UPSERT_ADD,
     keys=("date", "user_id", "ad_id"),
     partition="date",
+    lookup="user_id",
 )
 AD_STAT = Table(
     "ad_stat",
@@ -97,14 +96,13 @@ AD_PROVINCE_TOP3 = Table(
     keys=("date", "province"),
     partition="date",
 )
-# The job's own top ads, from which it continues. The published ones may start with foreign rows.
-AD_LEADING_ADS = replace(AD_PROVINCE_TOP3, name="ad_leading_ads")
 AD_CLICK_TREND = Table(
     "ad_click_trend",
     TREND_FIELDS,
     Mode.UPSERT_ADD,
     keys=("date", "hour", "minute", "ad_id"),
     partition="date",
+    short_keys=("hour", "minute"),
 )
 AD_BLOCKED_CLICKS = Table(
     "ad_blocked_clicks", counts("user_id", "blocked_clicks"), Mode.UPSERT_ADD, keys=("user_id",)
@@ -113,6 +111,19 @@ AD_LINE_QUARANTINE = Table(
     "ad_line_quarantine",
     {"message_id": "bigint", "value": "string", "field_count": "int", "reason": "string"},
 )
+# Every automatic ban, also of users who have been pardoned since.
+AD_BAN = Table("ad_ban", AD_BLACKLIST.fields)
+AD_MESSAGE_VERDICT = Table(
+    "ad_message_verdict",
+    {
+        "message_id": "bigint",
+        "settled_in": "int",
+        "verdict": "string",
+        "user_id": "bigint",
+        "arrival_date": "date",
+    },
+    partition="arrival_date",
+)
 
 SESSION_REPORTS = (
     SESSION_AGGR_STAT,

@@ -35,6 +35,7 @@ AD_DAILY_RUN = Table(
     Mode.REPLACE_GROUPS,
     keys=("click_date", "user_id"),
     partition="click_date",
+    lookup="user_id",
 )
 AD_CLICK_BURST = Table(
     "ad_click_burst",

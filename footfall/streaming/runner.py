@@ -12,11 +12,13 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from footfall.runtime import cached
 from footfall.sinks.store import Load
+from footfall.streaming.progress import DeliveryLog
 
 Apply = Callable[[DataFrame, Load], None]
 
-# State lies on disk, and a delivery commits only what it has changed.
+# State lies on disk, a delivery commits only what it has changed, and none runs only to evict.
 _STATE_SETTINGS = {
+    "spark.sql.streaming.noDataMicroBatches.enabled": "false",
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
@@ -31,12 +33,13 @@ class Schedule:
 
     ``checkpoints`` is a folder on shared storage. With ``every=None`` a stream works off what has
     arrived and then stops. A stream with state keeps the ``state_partitions`` that it first starts
-    with, by default one per core.
+    with, by default one per core. A ``log`` records the deliveries of all that write tables.
     """
 
     checkpoints: str
     every: str | None = "5 seconds"
     state_partitions: int | None = None
+    log: DeliveryLog | None = None
 
     def start(self, writer: DataStreamWriter, name: str) -> StreamingQuery:
         """Start a stream, or resume the one that ran under this name before."""
@@ -53,7 +56,7 @@ def for_each_delivery(
     After a failure Spark repeats the last micro-batch under the same stream id and number, so the
     tables that already have it skip it.
     """
-    return _start_applying(stream.writeStream, apply, schedule, name)
+    return _start_applying(stream, "append", apply, schedule, name)
 
 
 def for_each_update(
@@ -76,8 +79,7 @@ def for_each_update(
             rows.count()
             apply(rows, load)
 
-    writer = _in_session(totals, own).writeStream.outputMode("update")
-    return _start_applying(writer, apply_once_computed, schedule, name)
+    return _start_applying(_in_session(totals, own), "update", apply_once_computed, schedule, name)
 
 
 def _in_session(rows: DataFrame, session: SparkSession) -> DataFrame:
@@ -90,14 +92,17 @@ def _in_session(rows: DataFrame, session: SparkSession) -> DataFrame:
 
 
 def _start_applying(
-    writer: DataStreamWriter, apply: Apply, schedule: Schedule, name: str
+    stream: DataFrame, mode: str, apply: Apply, schedule: Schedule, name: str
 ) -> StreamingQuery:
     stream_id: Future[str] = Future()
 
     def on_batch(batch: DataFrame, number: int) -> None:
         apply(batch, Load(stream_id.result(), number))
 
-    query = schedule.start(writer.foreachBatch(on_batch), name)
+    writer = stream.writeStream.outputMode(mode).foreachBatch(on_batch)
+    if schedule.log:
+        writer = schedule.log.follow(writer, stream.sparkSession, name)
+    query = schedule.start(writer, name)
     stream_id.set_result(str(query.id))
     return query
 

@@ -15,12 +15,14 @@ from pyspark.sql import functions as F
 from footfall.jobs import ad_loads
 from footfall.jobs.ad_stats import apply_messages, import_stored_state
 from footfall.sinks import tables
+from footfall.sinks.catalog import CatalogStore
 from footfall.sinks.jdbc import JdbcStore
 from footfall.sinks.store import Load, Store
 from footfall.sources.feeds import Replay
 from footfall.sources.warehouse import FolderWarehouse
 from footfall.streaming.ad_stats import start_ad_stats
 from footfall.streaming.runner import Schedule, wait_for
+from footfall.streaming.watch import Watch
 from tests.failures import FailingStore, retry_planned_failures
 from tests.rows import at, click, frame, message, tuples, write_tables
 
@@ -126,7 +128,7 @@ def test_stream_follows_the_rule_although_every_write_fails_once(spark, warehous
         if delivery == 1:
             store.fail_on = [table for table, _ in _apply_rule_literally()]
             store.fail_on += [tables.AD_ACCEPTED_STAT, tables.AD_LINE_QUARANTINE]
-        failures += retry_planned_failures(lambda: wait_for(*start()))
+        failures += retry_planned_failures(lambda: wait_for(start()))
     assert failures == 3 and not store.fail_on
     assert_follows_the_rule(store)
 
@@ -137,27 +139,28 @@ def test_stream_follows_the_rule_in_a_database(spark, warehouse, tmp_path):
     replay = Replay.cut_at(warehouse.ad_messages(), CUTS[0])
     import_stored_state(warehouse, store)
     for _ in replay.deliveries():
-        wait_for(*start_ad_stats(replay.feed, store, Schedule(str(tmp_path), None), LIMIT))
+        wait_for(start_ad_stats(replay.feed, store, Schedule(str(tmp_path), None), LIMIT))
     assert_follows_the_rule(store)
 
 
-def test_stream_continues_a_backfill_without_reading_its_totals_again(
-    warehouse, store, tmp_path, monkeypatch
-):
+@pytest.mark.parametrize("watch", [Watch(), Watch(retention_days=0), None])
+def test_stream_continues_a_backfill(warehouse, store, tmp_path, watch):
     messages, is_early = warehouse.ad_messages(), F.col("arrival_time") < CUTS[0]
     import_stored_state(warehouse, store)
     apply_messages(messages.where(is_early), Load("archive"), store, LIMIT)
-    replay, read, consulted = Replay.cut_at(messages.where(~is_early), CUTS[1]), store.read, set()
+    replay = Replay.cut_at(messages.where(~is_early), CUTS[1])
+    schedule = Schedule(str(tmp_path), None, 2)
+    for _ in replay.deliveries():
+        wait_for(start_ad_stats(replay.feed, store, schedule, LIMIT, watch=watch))
+    assert_follows_the_rule(store)
 
-    def noted_read(table, *arguments, **options):
-        consulted.add(table.name)
-        return read(table, *arguments, **options)
 
-    for _ in replay.deliveries():
-        wait_for(*start_ad_stats(replay.feed, store, Schedule(str(tmp_path), None, 2), LIMIT))
-        monkeypatch.setattr(store, "read", noted_read)
-    # Neither of these grows with the clicks of the past.
-    assert consulted == {tables.AD_BLACKLIST.name, tables.AD_LEADING_ADS.name}
+def test_backfill_follows_the_rule_in_a_catalog(spark, warehouse, tmp_path):
+    store = CatalogStore(spark, f"test_{uuid.uuid4().hex}", str(tmp_path))
+    import_stored_state(warehouse, store)
+    is_early = F.col("arrival_time") < CUTS[0]
+    for number, part in enumerate([is_early, ~is_early]):
+        apply_messages(warehouse.ad_messages().where(part), Load("archive", number), store, LIMIT)
     assert_follows_the_rule(store)
 
 

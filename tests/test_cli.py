@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import json
+import os
+import re
 import shlex
 import uuid
 
@@ -12,6 +14,7 @@ import pytest
 from footfall.cli import main
 from footfall.jobs.action_loads import DAILY_CATEGORY
 from footfall.sinks import tables
+from footfall.sinks.catalog import CatalogStore
 from footfall.sinks.jdbc import JdbcStore
 from footfall.streaming.actions import HOURLY_TOP_CATEGORY
 from footfall.streaming.archive import AD_DISTINCT_CLICK, read_archive
@@ -104,7 +107,7 @@ def test_export_replaces_the_one_before_with_the_current_rows(spark, inputs, sto
     assert tuples(store.read(tables.AD_USER_CLICK_COUNT), "click_count") == [(6,)]
 
 
-def test_purge_takes_anonymous_rows_of_a_deleted_accounts_session(spark, tmp_path):
+def test_purge_takes_anonymous_rows_of_a_deleted_accounts_session(spark, tmp_path, capsys):
     visits = [("a", 1), ("a", 2), ("a", None), ("b", None), ("", 2), ("", None)]
     log = [action(session, at(0), user_id=user) for session, user in visits]
     inputs = write_tables(tmp_path, user_visit_action=log, user_info=[{"user_id": 1}])
@@ -112,7 +115,50 @@ def test_purge_takes_anonymous_rows_of_a_deleted_accounts_session(spark, tmp_pat
     purged = spark.read.parquet(f"{inputs}/purged/user_visit_action.parquet")
     assert tuples(purged, "session_id", "user_id") == [("", None), ("a", 1), ("b", None)]
 
+    assert "_replaced" not in capsys.readouterr().out
+    assert run(f"purge {inputs}/purged --inputs {inputs}") == 0
+    assert f"{inputs}/purged/_replaced/user_visit_action.parquet-" in capsys.readouterr().out
+
 
 def test_query_is_saved(spark, inputs):
     assert run(f"query category_ranking {inputs} --save {inputs}/saved") == 0
     assert tuples(spark.read.parquet(f"{inputs}/saved")) == [(3, 1, 1, 0, 1, 1)]
+
+
+def test_partitioned_lines_wait_until_the_feed_ends(store, tmp_path, capsys):
+    for partition in (0, 1):
+        (folder := tmp_path / "lines" / f"partition={partition}").mkdir(parents=True)
+        (folder / "0.log").write_text(f"0,P,C,{partition},7\n")
+        os.utime(folder / "0.log", (10**9, 10**9))
+    places = f"--feed text:{tmp_path}/lines --output {store.root} --checkpoints {tmp_path}/progress"
+    for ending, counted in [("", 0), ("--end-of-feed", 2)]:
+        assert run(f"ad-stats {places} --catch-up --shared-totals --partitions 2 {ending}") == 0
+        assert store.read(tables.AD_USER_CLICK_COUNT).count() == counted
+    assert run(f"deliveries --output {store.root}") == 0
+    assert re.search(r"\|2 +\|0 +\|0 +\|2 +\|", capsys.readouterr().out)
+
+
+def test_operators_load_counts_and_pardon(tmp_path, store):
+    count = {"date": "2024-01-01", "user_id": 1, "ad_id": 7, "click_count": 500}
+    listed = [{"user_id": user} for user in (1, 2, 3)]
+    inputs = write_tables(tmp_path, stored_ad_blacklist=listed, stored_ad_user_count=[count])
+    assert run(f"import-state --inputs {inputs} --output {store.root}") == 0
+    assert run(f"load-counts {inputs}/stored_ad_user_count.parquet --output {store.root}") == 0
+    assert tuples(store.read(tables.AD_USER_CLICK_COUNT), "click_count") == [(1000,)]
+    for who, left in [("--users 1 3", [(2,)]), ("--everybody", [])]:
+        assert run(f"pardon {who} --output {store.root}") == 0
+        assert tuples(store.read(tables.AD_BLACKLIST), "user_id") == left
+
+
+def test_reports_are_refreshed_in_a_catalog(spark, inputs):
+    shop = CatalogStore(spark, f"test_{uuid.uuid4().hex}", f"{inputs}/catalog").namespace
+    dates = json.dumps({"startDate": ["2024-01-01"], "endDate": ["2024-01-01"]})
+    stored = {"analysis_task": {"task_id": 4, "task_param": dates}, "user_info": {"user_id": 1}}
+    for name, row in stored.items():
+        frame(spark, name, [row]).write.saveAsTable(f"{shop}.{name}")
+    for command in (
+        f"refresh-reports {shop} {inputs}/log --buckets 2",
+        f"analyse --inputs catalog:{shop} --output catalog:{shop} --task 4",
+    ):
+        assert run(command) == 0
+        assert tuples(spark.table(f"{shop}.top10_category"), "task_id", "category_id") == [(4, 3)]

@@ -12,6 +12,7 @@ QUERIES = all_queries()
 ROWS_OF_ZEROS = {
     "blacklist_threshold_sweep": 5,
     "purge_deleted_accounts": 4,
+    "stream_delivery_log": 3,
     "stream_session_stats": 15,
 }
 
