@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import ctypes
+import gc
 import sys
 from collections.abc import Callable, Iterable, Iterator
 from itertools import pairwise
@@ -57,6 +58,7 @@ def map_batches(
 
     def apply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield from function(batches)
+        gc.collect()
         release_memory()
 
     return rows.mapInArrow(apply, schema)
@@ -70,10 +72,12 @@ def on_texts(
 ) -> Column:
     """Return the column that ``function`` computes from texts, a piece at a time."""
 
-    def apply(texts: pa.Array) -> pa.Array:
-        cuts = piece_bounds(texts, piece_bytes)
-        parts = [function(texts[start:end]).cast(result) for start, end in cuts]
-        return pa.chunked_array(parts, result).combine_chunks()
+    def apply(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for texts in batches:
+            cuts = piece_bounds(texts, piece_bytes)
+            parts = [function(texts[start:end]).cast(result) for start, end in cuts]
+            yield pa.chunked_array(parts, result).combine_chunks()
+        release_memory()
 
     # Without this mark the optimiser may copy the costly call into filters that use its result.
     return F.arrow_udf(apply, from_arrow_type(result)).asNondeterministic()(text)

@@ -12,7 +12,7 @@ So every sequence is full, except for the last one of each shard.
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from functools import partial
 from itertools import pairwise
@@ -25,7 +25,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from footfall.llm.arrays import Ragged, bounds_of, ranges, run_starts, scramble
-from footfall.llm.batches import on_texts, piece_bounds, pieces
+from footfall.llm.batches import map_batches, on_texts, piece_bounds, pieces, release_memory
 from footfall.llm.tokens import Encoder
 from footfall.llm.words import plain_words
 
@@ -35,11 +35,13 @@ _LANES_PER_SHARD = 32
 _DOCUMENT_BYTES = 64
 _TERM_BITS = 20
 _DENSE_SHARE = 1 / 16
+_BATCH_TOKENS = 2**18
 
 # The usual BM25 settings for the saturation of repeated terms and the weight of document length.
 _K1, _B = 1.2, 0.75
 
 _ROUTE = pa.struct({"term": pa.int64(), "volume": pa.float64()})
+_TERM_SUMS = "term int, documents bigint, bytes bigint"
 _PIECES = (
     "doc_id bigint, start bigint, length bigint, doc_tokens bigint, sequence_id bigint,"
     " offset bigint, relevance double, ids binary"
@@ -60,8 +62,7 @@ class TermStatistics:
     def of(cls, documents: DataFrame) -> TermStatistics:
         """Count over all texts. The result has a fixed size."""
         sums = (
-            documents.select("text")
-            .mapInArrow(_count_terms, "term int, documents bigint, bytes bigint")
+            map_batches(documents.select("text"), _count_terms, _TERM_SUMS)
             .repartition("term")
             .groupBy("term")
             .agg(F.expr("float(sum(documents)) AS documents"), F.expr("float(sum(bytes)) AS bytes"))
@@ -210,13 +211,13 @@ def pack_by_retrieval(
     pack = partial(
         _pack_shards, statistics=statistics, encoder=encoder, window=window, shard_bytes=shard_bytes
     )
-    return (
+    by_topic = (
         texts.withColumn("route", on_texts(statistics.routes, _ROUTE, "text"))
         .selectExpr("doc_id", "text", f"xxhash64(route.term, {lane}) AS topic")
         .repartition(tasks, "topic")
         .sortWithinPartitions("topic", "doc_id", "text")
-        .mapInArrow(pack, _PIECES)
     )
+    return map_batches(by_topic, pack, _PIECES)
 
 
 def _shards(batches: Iterator[pa.RecordBatch], shard_bytes: int) -> Iterator[pa.RecordBatch]:
@@ -227,8 +228,8 @@ def _shards(batches: Iterator[pa.RecordBatch], shard_bytes: int) -> Iterator[pa.
         numbers, passed = before[:-1] // shard_bytes, before[-1]
         for start, end in pairwise([*run_starts(numbers).tolist(), len(batch)]):
             if numbers[start] != held_number:
-                yield pa.concat_batches(held)
-                held, held_number = [], numbers[start]
+                held, held_number = [pa.concat_batches(held)], numbers[start]
+                yield held.pop()
             held.append(batch[start:end])
     if held:
         yield pa.concat_batches(held)
@@ -242,18 +243,35 @@ def _pack_shards(
     shard_bytes: int,
 ) -> Iterator[pa.RecordBatch]:
     encode = encoder.start()
-    first_sequence = TaskContext.get().partitionId() << 32
+    sequence = TaskContext.get().partitionId() << 32
     for shard in _shards(batches, shard_bytes):
-        tokens = encode(shard["text"])
-        order, relevance = retrieval_order(
-            ShardIndex(shard["text"], statistics), tokens.sizes.tolist(), window
-        )
-        stream = np.concatenate([tokens[document] for document in order.tolist()], dtype="<u4")
-        firsts = bounds_of(tokens.sizes[order])
-        cuts = np.union1d(firsts, np.arange(0, len(stream), window))
+        for packed in _pack_shard(shard, statistics, encode, window, sequence):
+            sequence = packed["sequence_id"][-1].as_py() + 1
+            yield packed
+        release_memory()
+
+
+def _pack_shard(
+    shard: pa.RecordBatch,
+    statistics: TermStatistics,
+    encode: Callable[[pa.Array], Ragged],
+    window: int,
+    first_sequence: int,
+) -> Iterator[pa.RecordBatch]:
+    """Order a shard's documents, and cut their tokens into pieces, a stretch at a time."""
+    tokens = encode(shard["text"])
+    release_memory()
+    order, relevance = retrieval_order(
+        ShardIndex(shard["text"], statistics), tokens.sizes.tolist(), window
+    )
+    firsts = bounds_of(tokens.sizes[order])
+    all_cuts = np.union1d(firsts, np.arange(0, firsts[-1], window))
+    for low, high in pairwise([*run_starts(firsts[:-1] // _BATCH_TOKENS).tolist(), len(order)]):
+        stream = np.concatenate([tokens[n] for n in order[low:high].tolist()], dtype="<u4")
+        cuts = all_cuts[(all_cuts >= firsts[low]) & (all_cuts <= firsts[high])]
         starts = cuts[:-1]
         places = np.searchsorted(firsts, starts, "right") - 1
-        buffers = [None, pa.py_buffer((4 * cuts).astype(np.int32)), pa.py_buffer(stream)]
+        buffers = [None, pa.py_buffer(4 * (cuts - cuts[0]).astype(np.int32)), pa.py_buffer(stream)]
         yield pa.record_batch(
             {
                 "doc_id": shard["doc_id"].take(order[places]),
@@ -266,7 +284,6 @@ def _pack_shards(
                 "ids": pa.Array.from_buffers(pa.binary(), len(starts), buffers),
             }
         )
-        first_sequence += math.ceil(len(stream) / window)
 
 
 def join_pieces(packed: DataFrame) -> DataFrame:
