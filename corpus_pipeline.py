@@ -20,29 +20,31 @@ from footfall.llm.packing import pack_by_retrieval
 from footfall.llm.personal_data import redact_personal_data
 from footfall.llm.queries import read_table, word_encoder
 from footfall.llm.toxicity import fit_toxicity
-from footfall.runtime import materialize, prepare
+from footfall.runtime import materialize, own_scratch, prepare, release_unused
 
 
 def remove_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Learn from all labelled documents, and drop those that are more likely toxic than not."""
+    release_unused(prepare(spark))
     model = fit_toxicity(*(read_table(spark, sf_dir, name) for name in ("documents", "labels")))
     return docs.where(model.score("text") < 0.5)
 
 
 def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep one of each group of documents that share 80% of their five-word shingles."""
-    prepare(spark)
+    release_unused(prepare(spark))
     return drop_near_duplicates(docs, shingle_words=5, percent=80)
 
 
 def remove_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that contain a benchmark item."""
+    release_unused(prepare(spark))
     return drop_contaminated(docs, read_table(spark, sf_dir, "benchmark"))
 
 
 def mask_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Put placeholders for personal data, and adjust any ``n_chars`` by the change in length."""
-    prepare(spark)
+    release_unused(prepare(spark))
     if "n_chars" not in docs.columns:
         return redact_personal_data(docs)
     length = F.zeroifnull(F.length("text"))
@@ -52,7 +54,7 @@ def mask_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Dat
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Pack related documents into sequences of 2,048 tokens, as pieces with their token ids."""
-    prepare(spark)
+    release_unused(prepare(spark))
     return pack_by_retrieval(docs, word_encoder())
 
 
@@ -66,8 +68,15 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to ``documents``, storing each result on shared storage for the next."""
-    docs = read_table(spark, sf_dir, "documents")
+    """Apply the stages to ``documents``. Each result stays on shared storage until it is used."""
+    docs, remove_input = read_table(spark, sf_dir, "documents"), None
     for _, stage in STAGES:
-        docs = materialize(stage(spark, docs, sf_dir))
+        with own_scratch(spark) as remove_steps:
+            result = stage(spark, docs, sf_dir)
+        with own_scratch(spark) as remove_result:
+            docs = materialize(result)
+        remove_steps()
+        if remove_input:
+            remove_input()
+        remove_input = remove_result
     return docs

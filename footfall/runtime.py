@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+import gc
 import tempfile
+import threading
 import uuid
 from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
@@ -39,6 +41,9 @@ _TUNING = {
     "spark.sql.codegen.cache.maxEntries": "2000",
 }
 
+# For each thread that is inside ``own_scratch``, the folders that it has made there.
+_noted_folders: dict[int, list[str]] = {}
+
 
 def build_session(name: str, settings: Mapping[str, str] | None = None) -> SparkSession:
     """Return a session for these jobs. The master and resources come from ``spark-submit``."""
@@ -78,9 +83,35 @@ def scratch_folder(spark: SparkSession, purpose: str) -> str:
     """Create a folder on shared storage that is removed when this application ends."""
     folder = new_folder(spark, purpose)
     Files(spark, folder).make_temporary(folder)
+    _noted_folders.get(threading.get_ident(), []).append(folder)
     return folder
 
 
+@contextmanager
+def own_scratch(spark: SparkSession) -> Iterator[Callable[[], None]]:
+    """Yield a function that removes, ahead of time, the scratch folders that this block makes."""
+    made: list[str] = []
+
+    def remove() -> None:
+        while made:
+            Files(spark, made[-1]).remove_own(made.pop())
+
+    _noted_folders[threading.get_ident()] = made
+    try:
+        yield remove
+    finally:
+        _noted_folders.pop(threading.get_ident(), None)
+
+
+def release_unused(spark: SparkSession) -> None:
+    """Let the executors drop the broadcasts and shuffle files of finished steps.
+
+    Spark removes those only when this process collects garbage, which it seldom has reason to.
+    """
+    gc.collect()
+    spark._jvm.System.gc()
+
+
 def materialize(rows: DataFrame, reader: SparkSession | None = None) -> DataFrame:
     """Compute ``rows`` once into a table on shared storage and return a scan of it.
 

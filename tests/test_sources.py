@@ -9,13 +9,20 @@ from types import SimpleNamespace
 
 import pytest
 
+from footfall.files import Files
 from footfall.functions.literals import literal_rows
 from footfall.operators.clicks import parse_clicks
 from footfall.plans.shop.queries import category_ranking
 from footfall.plans.streams.queries import stream_top_categories
-from footfall.runtime import CHECKPOINT_SETTING, materialize, run_together, shared_folder
+from footfall.runtime import (
+    CHECKPOINT_SETTING,
+    materialize,
+    own_scratch,
+    run_together,
+    shared_folder,
+)
 from footfall.sources.feeds import Replay, broker_messages, broker_options, line_files
-from footfall.sources.schemas import MESSAGE_FIELDS, USER_FIELDS
+from footfall.sources.schemas import FEED_FIELDS, USER_FIELDS
 from footfall.sources.tasks import Task, decode_tasks, find_task
 from footfall.sources.warehouse import CatalogWarehouse, FolderWarehouse
 from footfall.streaming.runner import Schedule, for_each_delivery, wait_for
@@ -85,7 +92,8 @@ def test_broker_records_become_messages_with_distinct_ids(spark):
         "*", "now() AS timestamp", "binary(NULL) AS key", "binary('1000,省,,7,-8') AS value"
     )
     messages = broker_messages(records, ["a", "b"])
-    assert dict(messages.dtypes) == MESSAGE_FIELDS
+    assert dict(messages.dtypes) == FEED_FIELDS
+    assert len(set(tuples(messages, "feed_partition"))) == 4
     assert len(set(tuples(messages, "message_id"))) == len(places)
     assert set(tuples(parse_clicks(messages), "province", "city", "ad_id")) == {("省", "", -8)}
 
@@ -133,6 +141,16 @@ def test_intermediate_results_go_to_the_shared_folder(spark):
     assert files and all(shared_folder(spark).removeprefix("file:") in name for name in files)
 
 
+def test_a_block_can_remove_its_own_intermediate_results_and_no_others(spark):
+    before = materialize(spark.range(1))
+    with own_scratch(spark) as remove:
+        inside = materialize(spark.range(1))
+    after = materialize(inside)
+    remove()
+    files = [rows.inputFiles()[0] for rows in (before, inside, after)]
+    assert [Files(spark, file).exists(file) for file in files] == [True, False, True]
+
+
 def test_cluster_must_name_a_shared_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     named = SimpleNamespace(conf={CHECKPOINT_SETTING: "hdfs:///shared/"}, sparkContext=context)
