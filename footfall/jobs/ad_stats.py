@@ -17,7 +17,7 @@ from footfall.operators import ad_counts, blacklist
 from footfall.operators.ad_counts import USER_KEY
 from footfall.operators.clicks import malformed_messages, parse_keeping_rejects
 from footfall.operators.joins import join_lookup
-from footfall.runtime import cached, run_together
+from footfall.runtime import cached, own_scratch, run_together
 from footfall.sinks.store import Load, Store, Table, partitions_of
 from footfall.sinks.tables import (
     AD_ACCEPTED_STAT,
@@ -148,7 +148,8 @@ class AdTables:
 
     def count(self, messages: DataFrame, dates: list[str], load: Load, delivery: int = 1) -> None:
         """Judge messages by the blacklist as it stands, and add to the tables that depend on it."""
-        judged = blacklist.with_verdict(messages, self.store.read(AD_BLACKLIST))
+        with own_scratch(self.store.spark) as remove_filter:
+            judged = blacklist.with_verdict(messages, self.store.read(AD_BLACKLIST))
         accepted = judged.where("verdict = 'accepted'")
         stamps = f"{delivery:d} AS settled_in", "to_date(arrival_time) AS arrival_date"
         reports = [
@@ -158,6 +159,7 @@ class AdTables:
         ]
         steps = [partial(self._add, *report, load) for report in reports]
         run_together(self.store.spark, [partial(self._add_regions, accepted, dates, load), *steps])
+        remove_filter()
 
     def _add(self, table: Table, report: Report, rows: DataFrame, load: Load) -> None:
         if table in (*BAN_TABLES, *self.reports):

@@ -19,7 +19,8 @@ from pyspark.sql import functions as F
 
 from footfall.functions.clock import slice_end
 from footfall.operators.ad_counts import USER_KEY, count_clicks, daily, sum_clicks, user_counts
-from footfall.operators.joins import join_lookup
+from footfall.operators.bloom import BloomFilter
+from footfall.operators.joins import BROADCAST_BYTES, join_lookup
 
 DAILY_LIMIT = 100
 INTERVAL_SECONDS = 5
@@ -76,6 +77,21 @@ def blocked_clicks(judged: DataFrame) -> DataFrame:
     return blocked.groupBy("user_id").agg(F.expr("count(*) AS blocked_clicks"))
 
 
+def listed_clicks(clicks: DataFrame, blacklist: DataFrame) -> DataFrame:
+    """Count each ad's daily clicks and clickers among listed users, for a list of any size.
+
+    The list's Bloom filter drops nearly all other clicks in the scan, before anything is shuffled.
+    """
+    bloom = BloomFilter.of(blacklist, ["user_id"], blacklist.count(), BROADCAST_BYTES)
+    possible, _ = bloom.split(clicks)
+    return (
+        user_counts(possible)
+        .join(blacklist, "user_id", "left_semi")
+        .groupBy("date", "ad_id")
+        .agg(sum_clicks(), F.expr("count(*) AS user_count"))
+    )
+
+
 def interval_counts(clicks: DataFrame) -> DataFrame:
     """Count clicks per date, user, ad and interval; the busiest key has a row per 5 seconds."""
     intervals = clicks.withColumn("interval_end", slice_end("arrival_time", INTERVAL_SECONDS))

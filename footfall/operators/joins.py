@@ -10,6 +10,7 @@ from pyspark.sql.types import ArrayType, BinaryType, DataType, StringType, Struc
 
 from footfall.functions.clock import slice_number
 from footfall.operators.bloom import BloomFilter
+from footfall.runtime import materialize
 
 BROADCAST_BYTES = 32 * 2**20
 
@@ -35,18 +36,29 @@ def join_lookup(
     it should be stored or cached; a bound on its ``count`` saves that if its columns have a fixed
     width. A small one is broadcast. For a large one, the hot keys for ``join_salted`` are found in
     one more pass over ``rows``, or over ``keys_like`` if that has the same busy keys and is cheaper
-    to read. If a partner ``is_rare``, a Bloom filter keeps the other rows out of the shuffle.
+    to read.
+
+    If a partner ``is_rare``, a Bloom filter keeps the other rows out of every shuffle. The keys
+    that pass it first narrow the lookup down, often so far that it can be broadcast after all.
     """
     count, size = _measure(lookup, count)
     if size <= broadcast_bytes:
         return rows.join(F.broadcast(lookup), list(keys), how)
-    if is_rare:
-        rows, unmatched = BloomFilter.of(lookup, keys, count, broadcast_bytes).split(rows)
-    hot_keys = find_hot_keys(rows if keys_like is None else keys_like, keys)
-    joined = join_salted(rows, lookup, keys, how, hot_keys)
-    if is_rare and how in ("left", "left_anti"):
-        return joined.unionByName(unmatched, allowMissingColumns=True)
-    return joined
+    if not is_rare:
+        hot_keys = find_hot_keys(rows if keys_like is None else keys_like, keys)
+        return join_salted(rows, lookup, keys, how, hot_keys)
+
+    possible, cleared = BloomFilter.of(lookup, keys, count, broadcast_bytes).split(rows)
+    needed = materialize(lookup.join(possible.select(*keys).distinct(), list(keys), "left_semi"))
+    if fits_broadcast(needed, broadcast_bytes):
+        return rows.join(F.broadcast(needed), list(keys), how)
+    joined = join_salted(possible, needed, keys, how, find_hot_keys(possible, keys))
+    return joined.unionByName(cleared, True) if how in ("left", "left_anti") else joined
+
+
+def fits_broadcast(rows: DataFrame, broadcast_bytes: int = BROADCAST_BYTES) -> bool:
+    """Measure rows, and tell whether they are few enough to send to every executor."""
+    return _measure(rows, None)[1] <= broadcast_bytes
 
 
 def _measure(rows: DataFrame, count: int | None) -> tuple[int, int]:

@@ -16,6 +16,12 @@ def province_ad_totals(spark: SparkSession, folder: str) -> DataFrame:
     return ad_counts.province_counts(ad_counts.region_counts(read_unlisted_clicks(spark, folder)))
 
 
+def listed_user_clicks(spark: SparkSession, folder: str) -> DataFrame:
+    """Count each ad's daily clicks by listed users: what the blacklist keeps off the bill."""
+    listed = FolderWarehouse(spark, folder).stored_blacklist()
+    return blacklist.listed_clicks(read_clicks(spark, folder), listed)
+
+
 def ad_region_subtotals(spark: SparkSession, folder: str) -> DataFrame:
     """Count each ad's daily clicks and clickers by city, with province and overall subtotals."""
     return ad_counts.region_subtotals(read_unlisted_clicks(spark, folder))

@@ -18,6 +18,7 @@ from footfall.operators.ad_counts import province_top_ads
 from footfall.operators.blacklist import reconcile, with_verdict
 from footfall.operators.clicks import parse_messages
 from footfall.runtime import new_folder
+from footfall.sinks.catalog import CatalogStore
 from footfall.sinks.export import export_tables
 from footfall.sinks.parquet import ParquetStore
 from footfall.sinks.store import Load, Store, Table
@@ -106,6 +107,24 @@ def export_result_tables(
     )
 
 
+def catalog_top_ads(
+    spark: SparkSession, folder: str, cut: datetime = SECOND_LOAD_FROM
+) -> DataFrame:
+    """Backfill the ad tables into the catalog in two loads, and query the top ads' best cities."""
+    warehouse, store = FolderWarehouse(spark, folder), CatalogStore.new(spark)
+    ad_stats.import_stored_state(warehouse, store, ad_stats.BAN_TABLES)
+    is_early, reports = F.col("arrival_time") < cut, [AD_STAT, AD_PROVINCE_TOP3]
+    for number, part in enumerate([is_early, ~is_early]):
+        messages = warehouse.ad_messages().where(part)
+        ad_stats.apply_messages(messages, Load("feed", number), store, reports=reports)
+    return spark.sql(f"""
+        SELECT date, province, ad_id, top.click_count,
+            min_by(city, struct(-stat.click_count, city)) AS best_city
+        FROM {store.namespace}.ad_province_top3 top
+        JOIN {store.namespace}.ad_stat stat USING (date, province, ad_id)
+        GROUP BY ALL""")
+
+
 def reconcile_ad_tables(spark: SparkSession, folder: str) -> DataFrame:
     """Check the stored user totals against the stored regional totals and the blacklist."""
     left = FolderWarehouse(spark, folder)

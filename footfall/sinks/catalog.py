@@ -7,12 +7,13 @@ that it touches by dynamic partition overwrite, and leaves the files of all othe
 from __future__ import annotations
 
 import hashlib
+import uuid
 from collections.abc import Collection, Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from footfall.runtime import cached
+from footfall.runtime import cached, new_folder
 from footfall.sinks.lookups import file_options, narrowed
 from footfall.sinks.store import Load, Mode, Store, Table, partitions_of
 from footfall.sources.schemas import ddl
@@ -52,6 +53,11 @@ class CatalogStore(Store):
         place = f"LOCATION {quoted(location)}" if location else ""
         spark.sql(f"CREATE NAMESPACE IF NOT EXISTS {namespace} {place}")
 
+    @classmethod
+    def new(cls, spark: SparkSession) -> CatalogStore:
+        """Open an empty namespace whose tables lie in a new folder on shared storage."""
+        return cls(spark, f"footfall_{uuid.uuid4().hex}", new_folder(spark, "catalog"))
+
     def read(
         self,
         table: Table,

@@ -60,12 +60,13 @@ def for_each_delivery(
 
 
 def for_each_update(
-    totals: DataFrame, apply: Apply, schedule: Schedule, name: str
+    totals: DataFrame, apply: Apply, schedule: Schedule, name: str, reads_all: bool = False
 ) -> StreamingQuery:
     """Like ``for_each_delivery``, with the changed rows of a stream that has state.
 
     The stream runs in a session of its own, so its settings do not touch the caller's. ``apply``
-    gets the rows cached, and back in the caller's session.
+    gets the rows cached, and back in the caller's session. The state is committed only once all
+    rows are computed, so they are counted first unless ``apply`` always ``reads_all`` of them.
     """
     caller, own = totals.sparkSession, totals.sparkSession.newSession()
     partitions = schedule.state_partitions or caller.sparkContext.defaultParallelism
@@ -76,7 +77,8 @@ def for_each_update(
 
     def apply_once_computed(changes: DataFrame, load: Load) -> None:
         with cached(_in_session(changes, caller)) as rows:
-            rows.count()
+            if not reads_all:
+                rows.count()
             apply(rows, load)
 
     return _start_applying(_in_session(totals, own), "update", apply_once_computed, schedule, name)

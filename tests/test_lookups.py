@@ -5,13 +5,14 @@ from __future__ import annotations
 import pytest
 
 from footfall.jobs import action_loads, ad_loads
+from footfall.jobs.ad_stats import apply_messages, listed_users
 from footfall.operators.blacklist import drop_listed, with_verdict
 from footfall.operators.bloom import BloomFilter
-from footfall.operators.joins import join_lookup
+from footfall.operators.joins import fits_broadcast, join_lookup
 from footfall.sinks import lookups
 from footfall.sinks.parquet import ParquetStore
 from footfall.sinks.store import Load
-from footfall.sinks.tables import AD_BLACKLIST, AD_USER_CLICK_COUNT
+from footfall.sinks.tables import AD_BLACKLIST, AD_BLOCKED_CLICKS, AD_USER_CLICK_COUNT
 from tests.measures import measured
 from tests.rows import action, at, click, frame, tuples
 
@@ -98,16 +99,32 @@ def test_a_screened_join_equals_a_plain_one(spark, how):
     assert tuples(joined) == tuples(rows.join(lookup, "key", how))
 
 
-@pytest.mark.parametrize("judge", [with_verdict, drop_listed])
-def test_a_large_blacklist_shuffles_only_the_clicks_that_it_may_hold(spark, judge):
+@pytest.mark.parametrize("screen", [with_verdict, drop_listed])
+def test_a_large_blacklist_shuffles_only_the_clicks_that_it_may_hold(spark, screen):
     session = spark.newSession()
     session.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
     clicks = session.range(300_000).selectExpr("id AS user_id", "timestamp(id) AS arrival_time")
     listed = session.range(0, 300_000, 100).selectExpr(
         "id AS user_id", "timestamp(nullif(id % 300 * 1000, 0)) AS banned_at"
     )
-    screened = judge(clicks, listed, broadcast_bytes=20_000)
+    screened = screen(clicks, listed, broadcast_bytes=20_000)
     with measured(session) as work:
         result = screened.toArrow()
-    assert result.sort_by("user_id").equals(judge(clicks, listed).toArrow().sort_by("user_id"))
+    assert result.sort_by("user_id").equals(screen(clicks, listed).toArrow().sort_by("user_id"))
     assert 2 * 3000 <= work["shuffled_rows"] < 2 * 3000 + 1000
+
+    few_listed = clicks.where("user_id % 100 > 0 OR user_id < 1000")
+    screened = screen(few_listed, listed, broadcast_bytes=20_000)
+    with measured(session) as work:
+        result = screened.toArrow()
+    assert result.equals(screen(few_listed, listed).toArrow()) and work["shuffled_rows"] == 0
+
+
+def test_the_ad_job_takes_a_blacklist_above_the_broadcast_limit(spark, store):
+    listed = listed_users(spark.range(0, 3_000_000, 2).toDF("user_id"))
+    store.write(AD_BLACKLIST, listed, Load("bought list"))
+    assert not fits_broadcast(store.read(AD_BLACKLIST))
+    messages = frame(spark, "ad_click_log", [click(at(10 * n), n % 4, 1) for n in range(12)])
+    apply_messages(messages, Load("clicks"), store, limit=1, reports=[AD_BLOCKED_CLICKS])
+    assert tuples(store.read(AD_USER_CLICK_COUNT), "user_id", "click_count") == [(1, 2), (3, 2)]
+    assert tuples(store.read(AD_BLOCKED_CLICKS)) == [(0, 3), (1, 1), (2, 3), (3, 1)]
