@@ -1,6 +1,6 @@
 """Scoring the quality of documents with supervised subword embeddings.
 
-Training mixes parameters (McDonald, Hall and Mann, 2010): in each round a few tasks stream their
+Training mixes parameters (McDonald, Hall and Mann, 2010): in each epoch a few tasks stream their
 part of the sample through stochastic gradient descent, and their networks are averaged. The parts
 and their order follow from the texts alone, so any cluster learns the same model.
 """
@@ -29,14 +29,14 @@ _WEIGHTS = "vectors binary, output binary"
 class Training:
     """The settings of a fit.
 
-    The sample holds up to ``sample_texts`` whole texts of each label. Each of the ``rounds`` goes
-    through it once, or as often as it takes to make ``round_steps`` steps, in ``shards`` tasks. The
+    The sample holds up to ``sample_texts`` whole texts of each label. Each of the ``epochs`` goes
+    through it once, or as often as it takes to make ``epoch_steps`` steps, in ``shards`` tasks. The
     learning rate falls from ``rate`` to zero.
     """
 
     sample_texts: int = 4000
-    rounds: int = 3
-    round_steps: int = 6000
+    epochs: int = 3
+    epoch_steps: int = 6000
     shards: int = 4
     dimensions: int = 8
     rate: float = 100.0
@@ -78,17 +78,17 @@ def fit_quality(
     sample = draw_sample(documents, "quality", training.sample_texts, labels)
     network = Network.untrained(training.subwords.bits, training.dimensions)
     if len(sample.sizes) == 2:
-        for number in range(training.rounds):
-            network = _train_round(network, sample, number, training)
+        for number in range(training.epochs):
+            network = _train_epoch(network, sample, number, training)
     rare = -math.inf if sample.sizes else 0.0
     bias = [math.log(sample.weight(c)) if c in sample.sizes else rare for c in (False, True)]
     return QualityModel(training.subwords, (network.vectors @ network.output).T, np.array(bias))
 
 
-def _train_round(network: Network, sample: Sample, number: int, training: Training) -> Network:
+def _train_epoch(network: Network, sample: Sample, number: int, training: Training) -> Network:
     size = sum(sample.sizes.values())
-    passes = math.ceil(training.round_steps / size)
-    left = 1 - np.array([number, number + 1]) / training.rounds
+    passes = math.ceil(training.epoch_steps / size)
+    left = 1 - np.array([number, number + 1]) / training.epochs
     rates = np.linspace(*(training.rate * left), passes * size // training.shards + 1)
     trained = map_batches(
         sample.rows.selectExpr("*", f"explode(sequence(1, {passes:d})) AS pass")

@@ -23,8 +23,8 @@ from footfall.llm.tokens import Encoder
 from footfall.llm.toxicity import fit_toxicity
 from footfall.llm.warc_reader import read_warc, resolve_revisits
 from footfall.llm.warc_writer import base32_sha1, write_warc
-from footfall.operators.joins import join_lookup
-from footfall.runtime import prepare, scratch_folder
+from footfall.operators.joins import fits_broadcast, join_lookup
+from footfall.runtime import materialize, prepare, scratch_folder
 
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -32,10 +32,13 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return prepare(spark).read.parquet(f"{folder}/{name}.parquet")
 
 
-def with_label(documents: DataFrame, folder: str, label: str, how: str = "inner") -> DataFrame:
-    """Return the ``doc_id`` and ``text`` of documents with one column of the table ``labels``."""
+def _with_label(documents: DataFrame, folder: str, label: str) -> DataFrame:
+    """Add a column of the table ``labels``. If that shuffles the texts, the result is stored."""
     labels = read_table(documents.sparkSession, folder, "labels").select("doc_id", label)
-    return join_lookup(documents.select("doc_id", "text"), labels, ["doc_id"], how)
+    texts = documents.select("doc_id", "text")
+    if fits_broadcast(labels):
+        return texts.join(F.broadcast(labels), "doc_id", "left")
+    return materialize(join_lookup(texts, labels, ["doc_id"], "left"))
 
 
 def word_encoder(tokenizer_folder: str | None = None) -> Encoder:
@@ -79,7 +82,7 @@ def packed_pieces(spark: SparkSession, folder: str) -> DataFrame:
 
 def cross_entropy_scores(spark: SparkSession, folder: str) -> DataFrame:
     """Score how much more like the corpus than like its documents of good quality each one is."""
-    documents = with_label(read_table(spark, folder, "documents"), folder, "quality", "left")
+    documents = _with_label(read_table(spark, folder, "documents"), folder, "quality")
     return cross_entropy_difference(documents, is_target=F.col("quality") == 1)
 
 

@@ -25,7 +25,7 @@ JUNK = [
     lambda text: text.replace(" ", "### "),
     lambda text: " ".join(word for word in text.split()[:6] for _ in range(8)),
 ]
-QUICK = Training(round_steps=2000)
+QUICK = Training(epoch_steps=2000)
 
 
 def _random_network(bits: int) -> Network:
