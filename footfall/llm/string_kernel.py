@@ -22,6 +22,8 @@ from footfall.llm.words import code_points
 _CHARACTER_BITS = 21
 _SENTENCE_END = "\n"
 
+OCCURRENCES = pa.list_(pa.struct({"string": pa.int32(), "weight": pa.float32()}))
+
 
 @dataclass(frozen=True)
 class SubsequenceKernel:
@@ -87,6 +89,14 @@ class SubsequenceSearch:
         np.maximum.at(clearest, codes, weights)
         return Occurrences(*np.divmod(cells, self.size), clearest)
 
+    def listed(self, sentences: pa.Array) -> pa.ListArray:
+        """List each sentence's occurrences."""
+        rows, strings, weights = self(sentences)
+        order = np.argsort(rows, kind="stable")
+        bounds = np.searchsorted(rows[order], np.arange(len(sentences) + 1)).astype(np.int32)
+        cells = pa.StructArray.from_arrays([strings[order], weights[order]], ["string", "weight"])
+        return pa.ListArray.from_arrays(bounds, cells)
+
     def matrix(self, sentences: pa.Array) -> np.ndarray:
         """Return the weights as a row per sentence and a column per string."""
         rows, strings, weights = self(sentences)
@@ -140,7 +150,3 @@ class Landmarks:
         whitening = vectors[:, values > 1e-4] / np.sqrt(values[values > 1e-4])
         # This takes a sentence's weights to its kernel values, and on to its Nyström coordinates.
         self.basis = features.T @ whitening.astype(np.float32)
-
-    def embed(self, sentences: pa.Array) -> np.ndarray:
-        """Return coordinates whose inner products approximate the kernel."""
-        return self.search.matrix(sentences) @ self.basis

@@ -24,7 +24,8 @@ from footfall.llm.arrays import Ragged
 from footfall.llm.batches import on_texts
 from footfall.llm.samples import draw_sample
 from footfall.llm.sentences import split_sentences
-from footfall.llm.string_kernel import Landmarks, SubsequenceKernel, SubsequenceSearch
+from footfall.llm.string_kernel import OCCURRENCES, Landmarks, SubsequenceKernel, SubsequenceSearch
+from footfall.llm.svm import Features, solve_svm
 from footfall.operators.joins import join_lookup
 from footfall.runtime import materialize
 
@@ -58,6 +59,21 @@ class SentenceMachine:
     weights: np.ndarray
     bias: float = 0.0
 
+    @classmethod
+    def fit(
+        cls, landmarks: Landmarks, found: pa.ListArray, signs: np.ndarray, penalty: float
+    ) -> SentenceMachine:
+        """Learn from the occurrences that were ``found`` in sentences, with a sign for each."""
+        size, (strings, weights) = landmarks.search.size, found.flatten().flatten()
+        bounds = found.offsets.to_numpy()
+        # One more string, which every sentence holds, stands for the bias.
+        columns = Ragged(np.insert(strings, bounds[1:], size), bounds + np.arange(len(bounds)))
+        basis = np.pad(landmarks.basis, (0, 1))
+        basis[-1, -1] = 1
+        features = Features(columns, np.insert(weights, bounds[1:], 1), basis)
+        solution = basis @ solve_svm(features, signs, penalty)
+        return cls(landmarks.search, solution[:-1], solution[-1])
+
     def margins(self, sentences: pa.Array) -> np.ndarray:
         """Return how far on the toxic side each sentence lies."""
         rows, strings, clarity = self.search(sentences)
@@ -194,10 +210,6 @@ def _choose_landmarks(
 
 
 def _fit_machine(sentences: DataFrame, landmarks: Landmarks, training: Training) -> SentenceMachine:
-    def embed(some: pa.Array) -> pa.ListArray:
-        rows = np.pad(landmarks.embed(some), [(0, 0), (0, 1)], constant_values=1)
-        return Ragged(rows.ravel(), rows.shape[1] * np.arange(len(rows) + 1)).to_arrow()
-
     hardness = F.expr("IF(toxic, 0, margin)").desc()
     toxic, clean = (
         sentences.where(F.col("toxic") == label)
@@ -208,35 +220,11 @@ def _fit_machine(sentences: DataFrame, landmarks: Landmarks, training: Training)
     sample = (
         toxic.union(clean)
         .repartition(sentences.sparkSession.sparkContext.defaultParallelism)
-        .select("toxic", on_texts(embed, pa.list_(pa.float32()), "sentence").alias("features"))
+        .select("toxic", on_texts(landmarks.search.listed, OCCURRENCES, "sentence").alias("found"))
         .toArrow()
     )
-    features = Ragged.from_arrow(sample["features"]).values.reshape(len(sample), -1)
-    solution = solve_svm(features, np.where(sample["toxic"], 1.0, -1.0), training.penalty)
-    return SentenceMachine(landmarks.search, landmarks.basis @ solution[:-1], solution[-1])
-
-
-def solve_svm(features: np.ndarray, signs: np.ndarray, penalty: float) -> np.ndarray:
-    """Minimise the squared hinge loss plus ``penalty`` times the squared weights (Newton)."""
-
-    def shortfalls(weights: np.ndarray) -> np.ndarray:
-        return np.maximum(1 - signs * (features @ weights.astype(features.dtype)), 0)
-
-    def loss(weights: np.ndarray) -> float:
-        return np.square(shortfalls(weights)).sum() + penalty * weights @ weights
-
-    weights = np.zeros(features.shape[1])
-    for _ in range(_NEWTON_STEPS):
-        active = shortfalls(weights) > 0
-        support = features[active]
-        curvature = support.T @ support + penalty * np.eye(len(weights))
-        # Not ``solve``: OpenBLAS's threaded LU can hang in a process that has forked.
-        inverse = np.linalg.pinv(curvature, hermitian=True)
-        step = inverse @ (signs[active].astype(features.dtype) @ support) - weights
-        if np.abs(step).max() < 1e-3:
-            break
-        weights = min((weights + step / 2**halvings for halvings in range(5)), key=loss)
-    return weights
+    signs = np.where(sample["toxic"], 1.0, -1.0)
+    return SentenceMachine.fit(landmarks, sample["found"].combine_chunks(), signs, training.penalty)
 
 
 def _pooled(margins: Ragged) -> np.ndarray:
