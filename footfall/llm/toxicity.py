@@ -47,7 +47,7 @@ class Training:
     sample_sentences: int = 8000
     suspect_landmarks: int = 192
     harmless_landmarks: int = 448
-    penalty: float = 1.0
+    penalty: float = 4.0
     kernel: SubsequenceKernel = SubsequenceKernel()
 
 
