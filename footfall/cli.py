@@ -133,7 +133,7 @@ def _ad_stats(spark: SparkSession, options: Options) -> None:
         ad_streams.start_ad_stats(feed, store, schedule, options.limit, reports, watch, hold_back)
     )
     if options.end_of_feed:
-        ad_streams.finish_ad_stats(store, options.limit, reports)
+        ad_streams.finish_ad_stats(store, schedule, options.limit, reports)
     schedule.log.wait()
 
 

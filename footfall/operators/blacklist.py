@@ -27,9 +27,9 @@ INTERVAL_SECONDS = 5
 
 
 class Suspects(NamedTuple):
-    """The only totals that can be above the limit on some ``dates``; on ``clear_dates`` none can.
+    """The only users who can be above the limit on some ``dates``; on ``clear_dates`` none can.
 
-    ``keys`` holds their ``click_date``, ``user_id`` and ``ad_id``, in ``count`` rows if known.
+    ``keys`` holds their ``click_date`` and ``user_id``, in ``count`` rows if known.
     """
 
     keys: DataFrame

@@ -18,6 +18,7 @@ from footfall.sinks.store import Table
 
 # More keys than this would touch nearly every row group, so they are only joined.
 PUSHED_KEYS = 10_000
+_INSPECTED_ROWS = 20 * PUSHED_KEYS
 _KEY_RANGES = 32
 _GROUP_ROWS, _PAGE_ROWS = 2**17, 2**12
 _FALSE_HITS = 1e-6
@@ -38,11 +39,13 @@ def file_options(table: Table) -> dict[str, str]:
 
 
 def sought_keys(table: Table, matching: DataFrame | None, limit: int) -> list[int | str] | None:
-    """List the values of the lookup column in ``matching``, if there are at most ``limit``."""
+    """List the values of the lookup column in ``matching``, if that is small enough."""
     if matching is None or table.lookup not in matching.columns:
         return None
-    (values,) = matching.select(table.lookup).dropna().distinct().limit(limit + 1).toArrow()
-    return sorted(values.to_pylist()) if len(values) <= limit else None
+    (values,) = matching.selectExpr(table.lookup).limit(_INSPECTED_ROWS + 1).toArrow()
+    keys = values.drop_null().unique()
+    is_complete = len(values) <= _INSPECTED_ROWS
+    return sorted(keys.to_pylist()) if is_complete and len(keys) <= limit else None
 
 
 def narrowed(rows: DataFrame, table: Table, matching: DataFrame | None) -> DataFrame:

@@ -6,8 +6,10 @@ a listener gets those counts from Spark's progress reports, off the stream's own
 
 from __future__ import annotations
 
+import logging
+import threading
 import uuid
-from concurrent.futures import Future
+from concurrent.futures import ThreadPoolExecutor
 from datetime import timedelta
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -31,6 +33,7 @@ STREAM_DELIVERY = Table(
 )
 
 _FIGURES = "delivery"
+_LOG = logging.getLogger(__name__)
 
 
 def counted(rows: DataFrame, *figures: Column) -> DataFrame:
@@ -49,6 +52,9 @@ class DeliveryLog:
         self._store, self._target = store, target
         self._noted: dict[Load, dict[str, int]] = {}
         self._listeners: list[_Listener] = []
+        # A listener that waited for its write would hold up Spark's events, and could lose some.
+        self._writer = ThreadPoolExecutor(max_workers=1)
+        self._failure: Exception | None = None
 
     def follow(self, writer: DataStreamWriter, spark: SparkSession, name: str) -> DataStreamWriter:
         """Listen to the stream that ``writer`` is about to start in the session ``spark``."""
@@ -60,54 +66,53 @@ class DeliveryLog:
         """Add figures that a delivery has worked out anyway to its row."""
         self._noted[load] = figures
 
-    def record(self, stream: str, progress: listener.StreamingQueryProgress) -> None:
-        """Write the row of a finished delivery."""
-        load, took = Load(str(progress.id), progress.batchId), progress.batchDuration
-        observed = progress.observedMetrics.get(_FIGURES)
-        row = {
-            "stream": stream,
-            "delivery": load.number + 1,
-            "started_at": progress.timestamp,
-            "duration_ms": took,
-            "on_time": timedelta(milliseconds=took) <= self._target,
-            **(observed.asDict() if observed else {}),
-            **self._noted.pop(load, {}),
-        }
-        fields = STREAM_DELIVERY.fields
-        rows = literal_rows(self._store.spark, fields, [[row.get(name) for name in fields]])
-        self._store.write(STREAM_DELIVERY, rows, load)
+    def record(self, load: Load, took: timedelta, **columns: object) -> None:
+        """Have the row of a finished delivery written."""
+        timing = {"duration_ms": took // timedelta(milliseconds=1), "on_time": took <= self._target}
+        self._writer.submit(self._write, columns | timing | self._noted.pop(load, {}), load)
 
     def wait(self) -> None:
         """Wait until the followed streams have ended and are recorded; raise if a write failed."""
         for follower in self._listeners:
-            follower.ended.result()
+            follower.ended.wait()
+        self._writer.submit(lambda: None).result()
+        if self._failure:
+            raise self._failure
+
+    def _write(self, row: dict[str, object], load: Load) -> None:
+        fields = STREAM_DELIVERY.fields
+        try:
+            rows = literal_rows(self._store.spark, fields, [[row.get(name) for name in fields]])
+            self._store.write(STREAM_DELIVERY, rows, load)
+        except Exception as failure:
+            _LOG.exception("Could not record %s.", load)
+            self._failure = failure
 
 
 class _Listener(listener.StreamingQueryListener):
-    def __init__(self, log: DeliveryLog, session: SparkSession, stream: str) -> None:
-        self.query_name = f"{stream}-{uuid.uuid4().hex}"
-        self.ended: Future[None] = Future()
-        self._log, self._session, self._stream = log, session, stream
+    def __init__(self, log: DeliveryLog, spark: SparkSession, stream: str) -> None:
+        self.query_name, self.ended = f"{stream}-{uuid.uuid4().hex}", threading.Event()
+        self._log, self._spark, self._stream = log, spark, stream
         self._run: uuid.UUID | None = None
-        self._failure: Exception | None = None
 
     def onQueryStarted(self, event: listener.QueryStartedEvent) -> None:
         if event.name == self.query_name:
             self._run = event.runId
 
     def onQueryProgress(self, event: listener.QueryProgressEvent) -> None:
-        if event.progress.runId == self._run and "addBatch" in event.progress.durationMs:
-            try:
-                self._log.record(self._stream, event.progress)
-            except Exception as failure:
-                # Spark only logs what a listener raises, so ``wait`` raises it again.
-                self._failure = failure
-                raise
+        progress = event.progress
+        if progress.runId == self._run and "addBatch" in progress.durationMs:
+            observed = progress.observedMetrics.get(_FIGURES)
+            self._log.record(
+                Load(str(progress.id), progress.batchId),
+                timedelta(milliseconds=progress.batchDuration),
+                stream=self._stream,
+                delivery=progress.batchId + 1,
+                started_at=progress.timestamp,
+                **(observed.asDict() if observed else {}),
+            )
 
     def onQueryTerminated(self, event: listener.QueryTerminatedEvent) -> None:
         if event.runId == self._run:
-            self._session.streams.removeListener(self)
-            if self._failure:
-                self.ended.set_exception(self._failure)
-            else:
-                self.ended.set_result(None)
+            self._spark.streams.removeListener(self)
+            self.ended.set()

@@ -1,29 +1,47 @@
-"""Measuring what Spark really reads and shuffles."""
+"""Measuring what Spark really reads and shuffles, from its event log."""
 
 from __future__ import annotations
 
-import uuid
+import json
+import tempfile
 from collections import Counter
 from collections.abc import Iterator
 from contextlib import contextmanager
+from pathlib import Path
 
 from pyspark.sql import SparkSession
 
-_METRICS = {"rows": "inputRecords", "shuffled_rows": "shuffleWriteRecords"}
-
 
 @contextmanager
 def measured(spark: SparkSession) -> Iterator[Counter]:
-    """After the block, hold the ``rows`` that its jobs read and their ``shuffled_rows``."""
-    context, group, totals = spark.sparkContext, uuid.uuid4().hex, Counter()
-    context.setJobGroup(group, "measured")
+    """After the block, hold the ``rows`` that its tasks read and their ``shuffled_rows``."""
+    totals = Counter()
+    with tempfile.TemporaryDirectory() as folder:
+        with _event_log(spark, Path(folder)):
+            yield totals
+        for event in map(json.loads, Path(folder, "events").read_bytes().splitlines()):
+            if metrics := event.get("Task Metrics"):
+                read, shuffled = metrics["Input Metrics"], metrics["Shuffle Write Metrics"]
+                totals["rows"] += read["Records Read"]
+                totals["shuffled_rows"] += shuffled["Shuffle Records Written"]
+
+
+@contextmanager
+def _event_log(spark: SparkSession, folder: Path) -> Iterator[None]:
+    """Log events only for a block, since doing so throughout would slow all tests down."""
+    jvm, context = spark._jvm, spark._jsc.sc()
+    settings = context.getConf()
+    for option in ("compress", "rolling.enabled"):
+        settings.set(f"spark.eventLog.{option}", "false")
+    log = jvm.org.apache.spark.scheduler.EventLoggingListener(
+        "events", jvm.scala.Option.empty(), jvm.java.net.URI(folder.as_uri()), settings
+    )
+    log.start()
+    context.listenerBus().waitUntilEmpty()
+    context.addSparkListener(log)
     try:
-        yield totals
+        yield
     finally:
-        context.setLocalProperty("spark.jobGroup.id", None)
-    context._jsc.sc().listenerBus().waitUntilEmpty()
-    tracker = context.statusTracker()
-    jobs = map(tracker.getJobInfo, tracker.getJobIdsForGroup(group))
-    for stage in {stage for job in jobs for stage in job.stageIds}:
-        figures = context._jsc.sc().statusStore().lastStageAttempt(stage)
-        totals.update({name: getattr(figures, metric)() for name, metric in _METRICS.items()})
+        context.listenerBus().waitUntilEmpty()
+        context.removeSparkListener(log)
+        log.stop()
