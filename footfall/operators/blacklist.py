@@ -29,7 +29,7 @@ INTERVAL_SECONDS = 5
 class Suspects(NamedTuple):
     """The only users who can be above the limit on some ``dates``; on ``clear_dates`` none can.
 
-    ``keys`` holds their ``click_date`` and ``user_id``, in ``count`` rows if known.
+    ``keys`` holds each ``click_date`` and ``user_id`` once, in ``count`` rows if known.
     """
 
     keys: DataFrame
@@ -39,11 +39,11 @@ class Suspects(NamedTuple):
 
     def among(self, clicks: DataFrame) -> DataFrame:
         """Keep the suspects' clicks, and all clicks on other dates."""
-        days = ", ".join(f"DATE'{day}'" for day in sorted(self.dates))
-        is_covered = F.expr(f"click_date IN ({days})" if days else "false")
-        covered = clicks.where(is_covered)
-        own = join_lookup(covered, self.keys, self.keys.columns, "left_semi", count=self.count)
-        return clicks.where(~is_covered).unionByName(own)
+        if not (days := ", ".join(f"DATE'{day}'" for day in sorted(self.dates))):
+            return clicks
+        marks = self.keys.selectExpr("*", "true AS is_suspect")
+        marked = join_lookup(clicks, marks, ["click_date", "user_id"], "left", count=self.count)
+        return marked.where(f"is_suspect OR click_date NOT IN ({days})").drop("is_suspect")
 
 
 def drop_listed(clicks: DataFrame, blacklist: DataFrame, **sizes: int | None) -> DataFrame:

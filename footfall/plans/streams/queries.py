@@ -28,6 +28,7 @@ from footfall.streaming.watch import Watch
 RESTART_AT = datetime(2024, 3, 7, 20, 30, tzinfo=UTC)
 
 _FEED, _ACTION_LOG = "ad_click_log", "user_visit_action"
+_MESSAGES_PER_STATE_PARTITION = 1_000_000
 
 Job = Callable[..., StreamingQuery]
 
@@ -42,15 +43,17 @@ def _run_in_place(spark: SparkSession, folder: str, job: Job, *inputs: str) -> S
     return store
 
 
-def _run_in_order(replay: Replay, start: Job, store: ParquetStore) -> None:
-    schedule = Schedule(f"{store.root}/_checkpoints", "100 milliseconds", log=DeliveryLog(store))
+def _run_in_order(replay: Replay, start: Job, store: ParquetStore, messages: int = 0) -> None:
+    partitions, log = messages // _MESSAGES_PER_STATE_PARTITION + 1, DeliveryLog(store)
+    partitions = min(partitions, store.spark.sparkContext.defaultParallelism)
+    schedule = Schedule(f"{store.root}/_checkpoints", "100 milliseconds", partitions, log)
     query = start(replay.feed, store, schedule)
     try:
         for _ in replay.deliveries():
             query.processAllAvailable()
     finally:
         query.stop()
-    schedule.log.wait()
+    log.wait()
 
 
 def _run_ad_job(
@@ -62,9 +65,11 @@ def _run_ad_job(
 ) -> Store:
     warehouse, store = FolderWarehouse(spark, folder), ParquetStore.new(spark)
     take_over = partial(import_stored_state, warehouse, store, [*BAN_TABLES, *reports])
-    deal = partial(Replay.evenly, warehouse.ad_messages(), deliveries)
-    _, replay = run_together(spark, [take_over, deal])
-    _run_in_order(replay, partial(ad_stats.start_ad_stats, reports=reports, watch=watch), store)
+    log = warehouse.ad_messages()
+    deal = partial(Replay.evenly, log, deliveries)
+    _, replay, messages = run_together(spark, [take_over, deal, log.count])
+    start = partial(ad_stats.start_ad_stats, reports=reports, watch=watch)
+    _run_in_order(replay, start, store, messages)
     return store
 
 
