@@ -20,6 +20,7 @@ from footfall.sinks.store import Table
 PUSHED_KEYS = 10_000
 _INSPECTED_ROWS = 20 * PUSHED_KEYS
 _KEY_RANGES = 32
+_BYTES_PER_KEY = 2048
 _GROUP_ROWS, _PAGE_ROWS = 2**17, 2**12
 _FALSE_HITS = 1e-6
 
@@ -50,9 +51,17 @@ def sought_keys(table: Table, matching: DataFrame | None, limit: int) -> list[in
 
 def narrowed(rows: DataFrame, table: Table, matching: DataFrame | None) -> DataFrame:
     """Keep the rows of a Parquet scan that equal a row of ``matching``, if that is given."""
-    if (keys := sought_keys(table, matching, PUSHED_KEYS)) is not None:
+    if matching is None:
+        return rows
+    if table.lookup and (keys := sought_keys(table, matching, _worthwhile_keys(rows))) is not None:
         rows = rows.where(_is_among(table.lookup, keys))
-    return rows if matching is None else rows.join(matching, matching.columns, "left_semi")
+    return rows.join(matching, matching.columns, "left_semi")
+
+
+def _worthwhile_keys(scan: DataFrame) -> int:
+    """Planning a long list of keys takes longer than reading a small table."""
+    size = int(str(scan._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+    return min(max(size // _BYTES_PER_KEY, _KEY_RANGES), PUSHED_KEYS)
 
 
 def _is_among(column: str, keys: Sequence[int | str]) -> Column:
