@@ -10,7 +10,7 @@ from footfall.operators.ad_counts import count_clicks, sum_clicks
 from footfall.operators.blacklist import DAILY_LIMIT, over_limit
 from footfall.operators.components import with_components
 from footfall.operators.joins import join_lookup
-from footfall.operators.pairs import overlapping_pairs
+from footfall.operators.pairs import merge_twins, overlapping_pairs
 from footfall.operators.ranking import top_n
 from footfall.operators.sequences import hourly_peaks
 from footfall.runtime import materialize
@@ -103,16 +103,31 @@ def rings(clicks: DataFrame, min_occasions: int = 3) -> DataFrame:
 
     Two users are linked if they share ``min_occasions`` such moments; a ring is everyone connected
     by a chain of links, named after its smallest user.
+
+    Users who share all their moments are merged first. Their links are counted and never listed, so
+    a botnet in perfect step costs work in proportion to its clicks.
     """
     attendance = clicks.selectExpr(
         "ad_id", "province", "city", "unix_seconds(click_time) AS second", "user_id AS member"
     )
-    links = materialize(overlapping_pairs(materialize(attendance.distinct()), min_occasions))
-    linked_users = (
-        links.selectExpr("explode(array(a, b)) AS node")
-        .groupBy("node")
-        .agg(F.expr("count(*) AS links"))
+    twins = merge_twins(materialize(attendance.distinct()), min_occasions)
+    links = materialize(overlapping_pairs(twins.memberships, min_occasions))
+    classes = materialize(with_components(_linked_classes(twins.classes, links), links))
+    sizes = materialize(classes.groupBy("component").agg(F.expr("sum(twins) AS ring_size")))
+    users = join_lookup(twins.members.withColumnRenamed("leader", "node"), classes, ["node"])
+    return join_lookup(users, sizes, ["component"]).selectExpr(
+        "member AS user_id", "component AS ring_id", "ring_size", "links"
     )
-    return with_components(linked_users, links).selectExpr(
-        "node AS user_id", "component AS ring_id", "component_size AS ring_size", "links"
+
+
+def _linked_classes(classes: DataFrame, links: DataFrame) -> DataFrame:
+    """Count a user's ``links`` per class: to their own twins, and to those of linked classes."""
+    both_ways = links.selectExpr("stack(2, a, b, b, a) AS (node, leader)")
+    outward = join_lookup(both_ways, classes, ["leader"]).selectExpr("node", "twins AS links")
+    return (
+        classes.selectExpr("leader AS node", "twins - 1 AS links", "twins")
+        .unionByName(outward, allowMissingColumns=True)
+        .groupBy("node")
+        .agg(F.expr("sum(links) AS links"), F.expr("sum(twins) AS twins"))
+        .where("links > 0")
     )

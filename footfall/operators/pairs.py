@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from typing import NamedTuple
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -28,14 +30,7 @@ def overlapping_pairs(
     proposes nothing. Nor is a pair kept if the members' bit signatures prove that the groups set
     aside cannot make up for its missing meetings.
     """
-    group = [name for name in memberships.columns if name != "member"]
-    groups = materialize(
-        memberships.groupBy(*group)
-        .agg(F.expr("count(*) AS size"))
-        .where("size > 1")
-        .withColumn("group_id", F.monotonically_increasing_id())
-    )
-    seats = materialize(join_lookup(memberships, groups, group).drop(*group))
+    seats = _shared_seats(memberships)
     set_aside = materialize(top_n(seats, ["member"], [F.desc("size"), "group_id"], min_shared - 1))
     proposing = seats.join(set_aside, ["member", "group_id"], "left_anti")
     signed = materialize(proposing.join(materialize(_signatures(seats, set_aside)), "member"))
@@ -56,6 +51,61 @@ def overlapping_pairs(
     )
 
 
+class Twins(NamedTuple):
+    """Classes of members who are in the same groups, each under its smallest, the ``leader``.
+
+    ``members`` names every member's leader, ``classes`` counts the ``twins`` under each leader, the
+    leader included, and ``memberships`` are those of the leaders alone.
+    """
+
+    members: DataFrame
+    classes: DataFrame
+    memberships: DataFrame
+
+
+def merge_twins(memberships: DataFrame, min_shared: int) -> Twins:
+    """Let one member stand for all who would give the same ``overlapping_pairs``.
+
+    Groups of one are ignored, and members left with fewer than ``min_shared`` groups drop out, so
+    any two twins are a pair themselves. A crowd that always moves together then costs as much as
+    one member. Sets of groups are compared by their size and a 128-bit fingerprint, which is
+    aggregated piecemeal, so no member's groups are ever gathered.
+    """
+    seats, key = _shared_seats(memberships), ["groups", "low_bits", "high_bits"]
+    fingerprints = materialize(
+        seats.groupBy("member")
+        .agg(
+            F.expr("count(*) AS groups"),
+            F.expr("bit_xor(xxhash64(1, group_id)) AS low_bits"),
+            F.expr("bit_xor(xxhash64(2, group_id)) AS high_bits"),
+        )
+        .where(f"groups >= {min_shared:d}")
+    )
+    classes = materialize(
+        fingerprints.groupBy(*key).agg(F.expr("min(member) AS leader"), F.expr("count(*) AS twins"))
+    )
+    leading = join_lookup(seats, classes.selectExpr("leader AS member"), ["member"], "left_semi")
+    return Twins(
+        join_lookup(fingerprints, classes, key).select("member", "leader"),
+        classes.select("leader", "twins"),
+        materialize(leading.select("member", "group_id")),
+    )
+
+
+def _shared_seats(memberships: DataFrame) -> DataFrame:
+    """Store the memberships in groups of two or more, with a ``group_id`` and its ``size``."""
+    names = [name for name in memberships.columns if name != "member"]
+    group = [f"key_{place}" for place in range(len(names))]
+    memberships = memberships.select("member", *names).toDF("member", *group)
+    groups = materialize(
+        memberships.groupBy(*group)
+        .agg(F.expr("count(*) AS size"))
+        .where("size > 1")
+        .withColumn("group_id", F.monotonically_increasing_id())
+    )
+    return materialize(join_lookup(memberships, groups, group).drop(*group))
+
+
 def _signatures(seats: DataFrame, set_aside: DataFrame) -> DataFrame:
     """Give each member a ``signature`` with a bit per group, and the bits of those ``aside``."""
     bit = f"pmod(hash(group_id), {64 * _SIGNATURE_WORDS})"

@@ -12,6 +12,7 @@ import pytest
 from footfall.functions.literals import literal_rows
 from footfall.operators import pairs
 from footfall.operators.absorption import absorption_chances
+from footfall.operators.abuse import rings
 from footfall.operators.actions import typed_actions
 from footfall.operators.components import with_components
 from footfall.operators.pairs import overlapping_pairs
@@ -61,6 +62,36 @@ def test_chance_meetings_in_crowds_are_not_written_out(spark, monkeypatch):
     assert written[0] < len(shared) / 50
 
 
+def _clicks(attendance):
+    place = "1L AS ad_id", "'P' AS province", "'C' AS city"
+    return attendance.selectExpr(*place, "timestamp_seconds(second) AS click_time", "user_id")
+
+
+def test_rings_with_twins_equal_those_from_listing_all_links(spark):
+    dice = random.Random(5)
+    habits = [dice.sample(range(n % 3 * 9, n % 3 * 9 + 9), dice.randint(1, 5)) for n in range(30)]
+    # Every user also clicks once alone, and the last three share moments only with each other.
+    moments = {user: {*dice.choice(habits), 1000 + user} for user in range(-10, 60)}
+    moments |= {user: {50, 51, 52, 1000 + user} for user in (60, 61, 62)}
+    linked = {a: {b for b in moments if len(moments[a] & moments[b]) >= 3} - {a} for a in moments}
+    expected = []
+    for user in filter(linked.get, linked):
+        ring = {user}
+        while more := set().union(*map(linked.get, ring)) - ring:
+            ring |= more
+        expected.append((user, min(ring), len(ring), len(linked[user])))
+
+    rows = [(second, user) for user in moments for second in moments[user]]
+    clicks = _clicks(literal_rows(spark, ids("second", "user_id"), rows + rows[:20]))
+    assert tuples(rings(clicks)) == expected
+
+
+def test_a_botnet_in_step_is_counted_without_listing_its_links(spark):
+    botnet = spark.range(800_000).selectExpr("id % 4 AS second", "id div 4 AS user_id")
+    found = rings(_clicks(botnet)).groupBy("ring_id", "ring_size", "links").count()
+    assert tuples(found) == [(0, 200_000, 199_999, 200_000)]
+
+
 def test_components_of_a_long_chain_a_star_and_a_loner(spark):
     chain = random.Random(0).sample(range(-50, 250), 300)
     edges = [*pairwise(chain), *[(1099, leaf) for leaf in range(1000, 1100)], (2000, 2000)]
