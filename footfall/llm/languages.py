@@ -16,12 +16,13 @@ from itertools import pairwise
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from footfall.llm.arrays import Ragged, scramble
-from footfall.llm.batches import on_texts, piece_bounds, pieces
+from footfall.llm.batches import map_batches, on_texts, piece_bounds, pieces, text_digest
 from footfall.llm.words import letter_runs
+from footfall.operators.ranking import top_n
 
 UNDETERMINED = "und"
 
@@ -35,6 +36,10 @@ _CLUSTERING_STEPS = 10
 _REJECTION_FACTOR = 2.0
 
 _GUESS = pa.struct({"language": pa.string(), "nearest": pa.string(), "score": pa.float64()})
+_PROFILE = (
+    "lang string, draw double, text_digest binary,"
+    " size bigint, slots array<smallint>, counts array<float>"
+)
 
 
 def _gram_counts(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -54,12 +59,17 @@ def _gram_counts(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
 
 
 def _vectors(texts: pa.Array, idf: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """Yield the unit vectors and sizes of a few texts at a time. Frequencies are damped."""
+    """Yield the unit vectors and sizes of a few texts at a time."""
     for start, end in piece_bounds(texts, _PIECE_BYTES):
         counts, sizes = _gram_counts(texts[start:end])
-        np.sqrt(counts, out=counts)
-        counts *= idf
-        yield _normalised(counts), sizes
+        yield _weighted(counts, idf), sizes
+
+
+def _weighted(counts: np.ndarray, idf: np.ndarray) -> np.ndarray:
+    """Turn rows of counts into unit vectors, in place. Frequencies are damped."""
+    np.sqrt(counts, out=counts)
+    counts *= idf
+    return _normalised(counts)
 
 
 def _normalised(rows: np.ndarray) -> np.ndarray:
@@ -116,6 +126,8 @@ def fit_languages(
     Document frequencies are counted over all rows. The centroids are fitted, one task per language,
     on a sample: up to ``sample_texts`` distinct texts of each of the ``sample_languages`` most
     frequent languages. Rows with a null label or without a letter are ignored, like other columns.
+
+    Texts count in full, but that task gets only their n-gram counts: at most 96 KB for each.
     """
     usable = labelled.select("text", "lang").where(r"lang IS NOT NULL AND text RLIKE '\\p{L}'")
     sizes = usable.groupBy("lang").agg(F.expr("approx_count_distinct(text) AS texts"))
@@ -131,12 +143,10 @@ def fit_languages(
     shares = {lang: min(1.5 * sample_texts / texts, 1) for lang, texts in frequent.items()}
     share = F.from_json(F.lit(json.dumps(shares)), "map<string, double>")[F.col("lang")]
     draw = F.pmod(F.xxhash64("text"), F.lit(2**40)) / 2**40
-    place = F.row_number().over(Window.partitionBy("lang").orderBy(draw, "text"))
+    drawn = usable.where(draw < share).distinct().select("*", draw.alias("draw"), text_digest())
+    profiles = map_batches(drawn, _profiles, _PROFILE)
     fitted = (
-        usable.where(draw < share)
-        .distinct()
-        .withColumn("place", place)
-        .where(F.col("place") <= sample_texts)
+        top_n(profiles, ["lang"], ["draw", "text_digest"], sample_texts, "place")
         .groupBy("lang")
         .applyInArrow(
             lambda sample: _fit_language(sample, idf, centroids),
@@ -163,10 +173,29 @@ def _count_holders(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
     yield pa.record_batch({"slot": np.arange(len(holders)), "texts": holders})
 
 
+def _profiles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Replace each text by its size and the counts of the slots that it fills."""
+    for piece in pieces(batches, _PIECE_BYTES):
+        counts, sizes = _gram_counts(piece["text"])
+        rows, slots = np.nonzero(counts)
+        bounds = np.searchsorted(rows, np.arange(len(piece) + 1))
+        yield (
+            piece.drop_columns("text")
+            .append_column("size", pa.array(sizes, pa.int64()))
+            .append_column("slots", Ragged(slots.astype(np.int16), bounds).to_arrow())
+            .append_column("counts", Ragged(counts[rows, slots], bounds).to_arrow())
+        )
+
+
 def _fit_language(sample: pa.Table, idf: np.ndarray, count: int) -> pa.Table:
     """Cluster one language's texts, and measure how far they stray from the centroids."""
-    texts = sample.sort_by("place")["text"].combine_chunks()
-    vectors, sizes = map(np.concatenate, zip(*_vectors(texts, idf), strict=True))
+    sample = sample.sort_by("place")
+    slots, sizes = Ragged.from_arrow(sample["slots"]), sample["size"].to_numpy()
+    counts = np.zeros((len(sample), 2**_SLOT_BITS), dtype=np.float32)
+    rows = np.repeat(np.arange(len(sample)), slots.sizes)
+    counts[rows, slots.values] = Ragged.from_arrow(sample["counts"]).values
+    vectors = _weighted(counts, idf)
+
     sums = vectors[:count]
     for _ in range(_CLUSTERING_STEPS):
         nearest = (vectors @ _normalised(sums.copy()).T).argmax(axis=1)

@@ -10,6 +10,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
+from footfall.llm import languages
 from footfall.llm.languages import fit_languages
 from tests.llm.corpus import documents, prose
 
@@ -78,6 +79,22 @@ def test_guesses_equal_those_of_plain_tf_idf_centroids(spark):
     assert [guess.score for guess in guesses] == pytest.approx(cosines.max(axis=1), abs=0.005)
 
 
+def test_long_texts_count_in_full_without_reaching_the_fitting_task(spark, monkeypatch):
+    fit = languages._fit_language
+
+    def fit_small_sample(sample, *settings):
+        if sample.nbytes > 2**17 * len(sample):
+            raise MemoryError(sample.nbytes)
+        return fit(sample, *settings)
+
+    monkeypatch.setattr(languages, "_fit_language", fit_small_sample)
+    # The two languages differ only after a megabyte.
+    opening, endings = "ba ko ri " * 120_000, {"early": "zy xu qe ", "late": "жи ху ке "}
+    rows = [(1, opening + ending * 5000, lang) for lang, ending in endings.items()]
+    model = fit_languages(documents(spark, rows, lang=pa.string()))
+    assert [guess.nearest for guess in _identify(spark, model, [*endings.values()])] == [*endings]
+
+
 def test_ties_and_an_empty_training_table(spark):
     twins = documents(spark, [(1, "same", "b"), (2, "same", "a")], lang=pa.string())
     assert _identify(spark, fit_languages(twins), ["same"])[0].nearest == "a"
