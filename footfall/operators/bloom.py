@@ -7,7 +7,7 @@ bits per key, about one absent key in a thousand looks present. A present key ne
 from __future__ import annotations
 
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -21,7 +21,7 @@ _BLOCK_ROW_BYTES = 8 * (_WORDS + 2)
 
 @dataclass(frozen=True)
 class BloomFilter:
-    """The stored ``table`` of the blocks that have any bit set, out of ``blocks`` in all."""
+    """The ``table`` of the blocks that have any bit set, out of ``blocks`` in all."""
 
     table: DataFrame
     blocks: int
@@ -29,13 +29,19 @@ class BloomFilter:
 
     @classmethod
     def of(cls, rows: DataFrame, keys: Sequence[str], count: int, max_bytes: int) -> BloomFilter:
-        """Enter the keys of ``count`` rows. At ``max_bytes`` the filter only gets less sharp."""
-        blocks = max(min(count // _KEYS_PER_BLOCK, max_bytes // _BLOCK_ROW_BYTES), 1)
+        """Store the filter of ``count`` rows. At ``max_bytes`` it only gets less sharp."""
+        bloom = cls.inline(rows, keys, min(count // _KEYS_PER_BLOCK * _BLOCK_ROW_BYTES, max_bytes))
+        return replace(bloom, table=materialize(bloom.table))
+
+    @classmethod
+    def inline(cls, rows: DataFrame, keys: Sequence[str], max_bytes: int) -> BloomFilter:
+        """Plan a filter that the query which uses it builds. Few keys fill few of its blocks."""
+        blocks = max(max_bytes // _BLOCK_ROW_BYTES, 1)
         # Equal numbers hash alike only if they have the same type.
         key = ", ".join(f"try_cast(`{name}` AS {kind})" for name, kind in rows[list(keys)].dtypes)
         words = [F.expr(f"bit_or({bit}) AS word_{n}") for n, bit in enumerate(_bits())]
         table = rows.selectExpr(*_hashes(key, blocks)).groupBy("block").agg(*words)
-        return cls(materialize(table), blocks, key)
+        return cls(table, blocks, key)
 
     def split(self, rows: DataFrame) -> tuple[DataFrame, DataFrame]:
         """Part rows, without a shuffle, into those whose key may be present and the others."""

@@ -52,10 +52,31 @@ def join_lookup(
     needed = materialize(lookup.join(possible.select(*keys).distinct(), list(keys), "left_semi"))
     if fits_broadcast(needed, broadcast_bytes):
         return rows.join(F.broadcast(needed), list(keys), how)
-    joined = join_salted(possible, needed, keys, how, find_hot_keys(possible, keys))
+    joined = _join_screened(possible, needed, keys, how)
     return joined.unionByName(cleared, True) if how in ("left", "left_anti") else joined
 
 
+def _join_screened(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
+    """Join the rows that a Bloom filter has passed.
+
+    Catalyst would move a semi or anti join ahead of the filter, and so shuffle all rows after all.
+    An outer join stays where it is.
+    """
+    hot_keys = find_hot_keys(rows, keys)
+    if how in ("inner", "left"):
+        return join_salted(rows, lookup, keys, how, hot_keys)
+    found = _unused_name("_found", rows)
+    marks = lookup.select(*keys).distinct().withColumn(found, F.lit(True))
+    is_kept = F.isnull(found) if how == "left_anti" else F.isnotnull(found)
+    return join_salted(rows, marks, keys, "left", hot_keys).where(is_kept).drop(found)
+
+
+def _unused_name(name: str, *frames: DataFrame) -> str:
+    while any(name in frame.columns for frame in frames):
+        name += "_"
+    return name
+
+
 def fits_broadcast(rows: DataFrame, broadcast_bytes: int = BROADCAST_BYTES) -> bool:
     """Measure rows, and tell whether they are few enough to send to every executor."""
     return _measure(rows, None)[1] <= broadcast_bytes
@@ -110,9 +131,7 @@ def join_salted(
     partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     is_hot = F.xxhash64(*keys).isin(list(hot_keys))
     lanes = F.when(is_hot, min(4 * partitions, _HOT_KEY_LANES)).otherwise(1)
-    lane = "_lane"
-    while lane in (*rows.columns, *lookup.columns):
-        lane += "_"
+    lane = _unused_name("_lane", rows, lookup)
     dealt = rows.withColumn(lane, F.spark_partition_id() % lanes)
     repeated = lookup.withColumn(lane, F.explode(F.sequence(F.lit(0), lanes - 1)))
     return dealt.join(repeated, [*keys, lane], how).drop(lane)

@@ -3,6 +3,9 @@
 Files are sorted by the key, in small row groups that each carry a Bloom filter of it. A lookup
 hands its keys to the scan. Minima and maxima then rule out the pages between distant keys, and the
 filters rule out the row groups whose range holds a key but whose rows do not.
+
+Too many keys for that are put into a Bloom filter of their own, which is broadcast. A large table
+is then read in full, but only the rows that may match are shuffled.
 """
 
 from __future__ import annotations
@@ -14,13 +17,16 @@ from itertools import batched
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from footfall.operators.bloom import BloomFilter
+from footfall.operators.joins import BROADCAST_BYTES
 from footfall.sinks.store import Table
 
-# More keys than this would touch nearly every row group, so they are only joined.
+# More keys than this would touch nearly every row group.
 PUSHED_KEYS = 10_000
 _INSPECTED_ROWS = 20 * PUSHED_KEYS
 _KEY_RANGES = 32
 _BYTES_PER_KEY = 2048
+_SMALL_BYTES, _LARGE_BYTES = 2**21, 2**26
 _GROUP_ROWS, _PAGE_ROWS = 2**17, 2**12
 _FALSE_HITS = 1e-6
 
@@ -55,13 +61,29 @@ def narrowed(rows: DataFrame, table: Table, matching: DataFrame | None) -> DataF
         return rows
     if table.lookup and (keys := sought_keys(table, matching, _worthwhile_keys(rows))) is not None:
         rows = rows.where(_is_among(table.lookup, keys))
+    elif table.lookup in matching.columns and _file_bytes(rows) > _LARGE_BYTES:
+        return _screened(rows, matching)
     return rows.join(matching, matching.columns, "left_semi")
 
 
+def is_small(scan: DataFrame) -> bool:
+    """Tell whether reading all of a scan costs less than finding out which keys to ask it for."""
+    return _file_bytes(scan) <= _SMALL_BYTES
+
+
+def _screened(rows: DataFrame, matching: DataFrame) -> DataFrame:
+    possible, _ = BloomFilter.inline(matching, matching.columns, BROADCAST_BYTES).split(rows)
+    # Catalyst may move a semi join, and with it the shuffle, ahead of the filter.
+    return possible.join(matching.distinct(), matching.columns).select(*rows.columns)
+
+
+def _file_bytes(scan: DataFrame) -> int:
+    return int(str(scan._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+
+
 def _worthwhile_keys(scan: DataFrame) -> int:
     """Planning a long list of keys takes longer than reading a small table."""
-    size = int(str(scan._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
-    return min(max(size // _BYTES_PER_KEY, _KEY_RANGES), PUSHED_KEYS)
+    return min(max(_file_bytes(scan) // _BYTES_PER_KEY, _KEY_RANGES), PUSHED_KEYS)
 
 
 def _is_among(column: str, keys: Sequence[int | str]) -> Column:

@@ -71,9 +71,27 @@ def test_bloom_filters_rule_out_many_unknown_keys(spark, tmp_path):
     assert work["rows"] <= 3000
 
 
-@pytest.mark.parametrize("pushed_keys", [0, 100])
-def test_keys_are_matched_exactly_whether_pushed_or_not(spark, store, monkeypatch, pushed_keys):
+def test_too_many_keys_to_push_keep_the_history_out_of_the_shuffle(spark, tmp_path, monkeypatch):
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
+    store, shuffled = _sessions(session, tmp_path, HISTORIES[1]), []
+    sought = session.range(-5000, 15_000).selectExpr("md5(string(id)) AS session_id")
+    for large_bytes in (2**40, 0):
+        monkeypatch.setattr(lookups, "_LARGE_BYTES", large_bytes)
+        found = store.read(action_loads.SESSION, matching=sought)
+        with measured(session) as work:
+            assert found.count() == 15_000
+        shuffled.append(work["shuffled_rows"])
+    # The keys are shuffled for the filter and for the join, and with them the rows that they find.
+    assert shuffled[0] > HISTORIES[1] and shuffled[1] < 2 * 20_000 + 15_100
+
+
+@pytest.mark.parametrize(("pushed_keys", "large_bytes"), [(0, 2**40), (0, 0), (100, 2**40)])
+def test_keys_are_matched_exactly_whether_pushed_or_not(
+    spark, store, monkeypatch, pushed_keys, large_bytes
+):
     monkeypatch.setattr(lookups, "PUSHED_KEYS", pushed_keys)
+    monkeypatch.setattr(lookups, "_LARGE_BYTES", large_bytes)
     ids = ["a", "a ", "A", "o'\\", "茶", "\x00"]
     log = frame(spark, "user_visit_action", [action(name, at(0)) for name in ids])
     action_loads.merge_sessions(log, Load("all"), store)
@@ -120,6 +138,18 @@ def test_a_large_blacklist_shuffles_only_the_clicks_that_it_may_hold(spark, scre
     assert result.equals(screen(few_listed, listed).toArrow()) and work["shuffled_rows"] == 0
 
 
+@pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
+def test_stored_rows_are_screened_before_they_are_shuffled(spark, tmp_path, how):
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
+    session.range(100_000).selectExpr("id AS key", "-id AS other").write.parquet(f"{tmp_path}/rows")
+    rows, lookup = session.read.parquet(f"{tmp_path}/rows"), session.range(3000).toDF("key")
+    joined = join_lookup(rows, lookup, ["key"], how, broadcast_bytes=20_000, is_rare=True)
+    with measured(session) as work:
+        assert joined.count() == {"left": 100_000, "left_anti": 97_000}.get(how, 3000)
+    assert work["shuffled_rows"] < 2 * 3000 + 500
+
+
 def test_the_ad_job_takes_a_blacklist_above_the_broadcast_limit(spark, store):
     listed = listed_users(spark.range(0, 3_000_000, 2).toDF("user_id"))
     store.write(AD_BLACKLIST, listed, Load("bought list"))
