@@ -37,6 +37,16 @@ class Files:
         listing = getattr(self._jvm, "org.apache.commons.lang3.ArrayUtils").toString(paths)
         return f",{listing[1:-1]}".split(f",{paths[0].getParent()}/")[1:] if len(paths) else []
 
+    def parquet_rows(self, path: str) -> int:
+        """Return the number of rows that the footer of a Parquet file states."""
+        inputs = getattr(self._jvm, "org.apache.parquet.hadoop.util.HadoopInputFile")
+        file = inputs.fromPath(self._path(path), self._system.getConf())
+        reader = getattr(self._jvm, "org.apache.parquet.hadoop.ParquetFileReader").open(file)
+        try:
+            return reader.getRecordCount()
+        finally:
+            reader.close()
+
     def make_folder(self, folder: str) -> None:
         """Create a folder and its parents."""
         self._system.mkdirs(self._path(folder))

@@ -8,16 +8,17 @@ from __future__ import annotations
 
 from collections.abc import Callable, Collection
 from dataclasses import dataclass
-from functools import partial, reduce
+from functools import cached_property, partial, reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from footfall.jobs.stored_blacklist import StoredBlacklist
 from footfall.operators import ad_counts, blacklist
 from footfall.operators.ad_counts import USER_KEY
 from footfall.operators.clicks import malformed_messages, parse_keeping_rejects
 from footfall.operators.joins import join_lookup
-from footfall.runtime import cached, own_scratch, run_together
+from footfall.runtime import cached, run_together
 from footfall.sinks.store import Load, Store, Table, partitions_of
 from footfall.sinks.tables import (
     AD_ACCEPTED_STAT,
@@ -148,8 +149,14 @@ class AdTables:
 
     def count(self, messages: DataFrame, dates: list[str], load: Load, delivery: int = 1) -> None:
         """Judge messages by the blacklist as it stands, and add to the tables that depend on it."""
-        with own_scratch(self.store.spark) as remove_filter:
-            judged = blacklist.with_verdict(messages, self.store.read(AD_BLACKLIST))
+        with self._blacklist.judge(messages) as judged:
+            self._add_judged(judged, dates, load, delivery)
+
+    @cached_property
+    def _blacklist(self) -> StoredBlacklist:
+        return StoredBlacklist(self.store)
+
+    def _add_judged(self, judged: DataFrame, dates: list[str], load: Load, delivery: int) -> None:
         accepted = judged.where("verdict = 'accepted'")
         stamps = f"{delivery:d} AS settled_in", "to_date(arrival_time) AS arrival_date"
         reports = [
@@ -159,7 +166,6 @@ class AdTables:
         ]
         steps = [partial(self._add, *report, load) for report in reports]
         run_together(self.store.spark, [partial(self._add_regions, accepted, dates, load), *steps])
-        remove_filter()
 
     def _add(self, table: Table, report: Report, rows: DataFrame, load: Load) -> None:
         if table in (*BAN_TABLES, *self.reports):
@@ -172,7 +178,7 @@ class AdTables:
         if not (dates := sorted(set(dates) - suspects.clear_dates)):
             return
         suspected = blacklist.interval_counts(suspects.among(clicks))
-        with cached(self._unlisted(suspected)) as intervals:
+        with cached(self._blacklist.unlisted(suspected)) as intervals:
             earlier = stored_totals(intervals, dates, self.store)
             if not intervals.isEmpty():
                 self._write_bans(intervals, earlier, load)
@@ -181,16 +187,14 @@ class AdTables:
         """Look up all totals first. Only those that end above the limit pass it on the way."""
         with cached(ad_counts.user_counts(clicks)) as counts:
             totals = blacklist.totals_after(counts, stored_totals(counts, dates, self.store))
-            with cached(self._unlisted(blacklist.over_limit(totals, self.limit))) as breaches:
+            too_high = blacklist.over_limit(totals, self.limit)
+            with cached(self._blacklist.unlisted(too_high)) as breaches:
                 if count := breaches.count():
                     keys = breaches.selectExpr("to_date(date) AS click_date", "user_id", "ad_id")
                     own = join_lookup(clicks, keys, keys.columns, "left_semi", count=count)
                     earlier = breaches.selectExpr(*USER_KEY, "earlier_count AS click_count")
                     self._write_bans(blacklist.interval_counts(own), earlier, load)
 
-    def _unlisted(self, counts: DataFrame) -> DataFrame:
-        return counts.join(self.store.read(AD_BLACKLIST), "user_id", "left_anti")
-
     def _write_bans(self, intervals: DataFrame, earlier: DataFrame, load: Load) -> None:
         bans = blacklist.find_bans(intervals, earlier, self.limit)
         if AD_BAN in self.reports:

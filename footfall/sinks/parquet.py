@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 from footfall.files import Files
 from footfall.functions.literals import literal_rows
 from footfall.runtime import cached, new_folder
-from footfall.sinks.lookups import file_options, narrowed
+from footfall.sinks.lookups import file_options, is_small, narrowed
 from footfall.sinks.store import Load, Mode, Store, Table, partitions_of
 from footfall.sources.schemas import ddl
 
@@ -129,8 +129,8 @@ class ParquetStore(Store):
             return
         if table.mode is not Mode.INSERT_MISSING or not version.folders:
             saved = self._save(table, rows, version)
-        elif table.partition is None:
-            saved = self._save(table, rows.join(self.read(table), [*table.keys], "anti"), version)
+        elif table.partition is None and is_small(stored := self.read(table)):
+            saved = self._save(table, rows.join(stored, [*table.keys], "anti"), version)
         else:
             with cached(rows):
                 saved = self._save(table, self._missing(table, rows), version)
@@ -158,7 +158,7 @@ class ParquetStore(Store):
 
     def _missing(self, table: Table, rows: DataFrame) -> DataFrame:
         """Drop the rows whose key is stored, looking only at the partitions that they touch."""
-        touched = partitions_of(rows, table.partition)
+        touched = partitions_of(rows, table.partition) if table.partition else None
         known = self.read(table, touched, matching=rows.select(*table.keys))
         return rows.join(known, list(table.keys), "left_anti")
 

@@ -69,6 +69,7 @@ AD_BLACKLIST = Table(
     {"user_id": "bigint", "banned_at": "timestamp"},
     Mode.INSERT_MISSING,
     keys=("user_id",),
+    lookup="user_id",
 )
 AD_USER_CLICK_COUNT = Table(
     "ad_user_click_count",
