@@ -4,12 +4,14 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
 from pyspark.ml.feature import FeatureHasher
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from footfall.runtime import scratch_folder
+
 _HASHED_FEATURES = 4096
 # The pull of each weight towards zero, in rows of evidence. It matters for rare categories only.
 _PRIOR_STRENGTH = 5.0
@@ -33,4 +35,9 @@ def score_by_example(
     learner = LogisticRegression(regParam=_PRIOR_STRENGTH / rows, standardization=False, maxIter=30)
     model = learner.fit(encode(examples).withColumn("label", F.expr(f"double({label})")))
     score = vector_to_array(F.col("probability"))[1].alias("score")
-    return model.transform(encode(cases)).select(*cases.columns, score)
+    # A fitted model holds the session in its training summary, and a session that has observed
+    # metrics cannot be sent to tasks. A saved model comes back without the summary.
+    path = f"{scratch_folder(cases.sparkSession, 'model')}/logistic"
+    model.write().session(cases.sparkSession).save(path)
+    scorer = LogisticRegressionModel.read().session(cases.sparkSession).load(path)
+    return scorer.transform(encode(cases)).select(*cases.columns, score)
