@@ -6,10 +6,12 @@ import pytest
 from pyspark.sql import Observation, SparkSession
 from pyspark.sql import functions as F
 
+from footfall.models.early_warning import abuse_scores
 from footfall.models.payment import payment_scores
 from footfall.operators.actions import typed_actions
+from footfall.operators.clicks import parse_clicks
 from footfall.runtime import prepare
-from tests.rows import action, at, frame, tuples
+from tests.rows import action, at, click, frame, tuples
 
 DAY = 86_400
 
@@ -31,3 +33,17 @@ def test_payments_are_scored_after_an_observation(observed):
     browser, buyer = tuples(payment_scores(actions, frame(observed, "user_info", []), at(DAY)))
     assert (browser[:2], buyer[:2]) == (("1-1", False), ("1-2", True))
     assert 0 < browser[2] < buyer[2] < 1
+
+
+def test_clickers_are_scored_after_an_observation(observed):
+    log = [
+        click(at(day * DAY + number * pause), user, 1)
+        for day in range(2)
+        for user, pause, count in [(1, 600, 10), (2, 1, 12)]
+        for number in range(count)
+    ]
+    clicks = parse_clicks(frame(observed, "ad_click_log", log))
+    scores = abuse_scores(clicks, at(DAY).date(), limit=11)
+    slow, fast = tuples(scores, "user_id", "over_limit", "score")
+    assert (slow[:2], fast[:2]) == ((1, False), (2, True))
+    assert 0 < slow[2] < fast[2] < 1
