@@ -9,18 +9,16 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from footfall.functions.clock import slice_number
 from footfall.functions.parsing import comma_joined
 from footfall.operators.joins import join_lookup
-from footfall.operators.navigation import page_views
-from footfall.operators.sequences import with_position
+from footfall.operators.sequences import SLICE_SECONDS
 from footfall.operators.sessions import has_paid
 from footfall.runtime import materialize
 
 # Trails are handled in blocks of at least this many pages, so no row holds a whole long session.
 BLOCK_PAGES = 256
 
-_SESSION = ["session_id", "paid"]
-
 
 def frequent_paths(
     actions: DataFrame,
@@ -32,71 +30,127 @@ def frequent_paths(
     """Find the runs of consecutive pages that enough sessions follow, and how many of them pay.
 
     A session's trail is its page views without immediate repeats. Each pass counts a range of path
-    lengths that is twice as high as the last. A longer path can only be frequent where frequent
-    paths of the last length overlap, so the trails are cut down to those stretches between passes.
+    lengths that is twice as high as the last. A longer path can only be frequent if it begins and
+    ends with frequent paths of the last length, so no others are counted.
+
+    Trails are stored once, many pages to a row. Their paths are summed up where they are read, and
+    only those of a trail that is split into several blocks are shuffled with their session.
     """
-    sessions = materialize(actions.groupBy("session_id").agg(has_paid()))
-    needed = max(min_sessions, math.ceil(sessions.count() * min_share))
-    turns = materialize(
-        page_views(actions)
-        .where("NOT previous_page <=> page_id")
-        .select("session_id", "action_time", "page_id")
-    )
-    turns = join_lookup(turns, sessions.where("paid"), ["session_id"], "left")
-    trails = with_position(turns, ["session_id"], "action_time", "page_id")
+    pieces = materialize(_pieces(actions))
+    sessions = pieces.select("session_id").distinct().count()
+    needed = max(min_sessions, math.ceil(sessions * min_share))
 
-    found = []
+    found, longest, reach = [], None, 0
     low, high = shortest, shortest + 1
     while True:
-        paths = _paths(_blocks(trails, high, max(block_pages, high)), low, high)
+        if reach < high:
+            reach = max(block_pages, high)
+            blocks = materialize(_blocks(_placed(pieces).where(f"trail_pages >= {low}"), reach))
+        paths = _paths(blocks, low, high, longest)
         frequent = materialize(
-            paths.select("path", *_SESSION)
-            .distinct()
-            .groupBy("path")
+            paths.where("NOT is_split")
+            .union(paths.where("is_split").distinct())
+            .groupBy("path", "path_length")
             .agg(F.expr("count(*) AS sessions"), F.expr("count_if(paid) AS paying_sessions"))
             .where(f"sessions >= {needed:d}")
         )
         found.append(frequent)
-        longest = frequent.where(f"size(path) = {high}").select("path")
+        longest = frequent.where(f"path_length = {high}").selectExpr("path AS part")
         if longest.isEmpty():
-            break
-        trails = (
-            join_lookup(paths.where(f"length = {high}"), longest, ["path"], "left_semi")
-            .selectExpr(*_SESSION, "position", "posexplode(path) AS (place, page_id)")
-            .selectExpr(*_SESSION, "position + place AS position", "page_id")
-        )
+            return reduce(DataFrame.union, found)
         low, high = high + 1, 2 * high
-    return reduce(DataFrame.union, found).select(
-        comma_joined("path").alias("path"),
-        F.expr("size(path) AS path_length"),
-        "sessions",
-        "paying_sessions",
+
+
+def _pieces(actions: DataFrame) -> DataFrame:
+    """List each session's ``pages`` in each short slice of time, without immediate repeats."""
+    view = "IF(page_id IS NULL, NULL, struct(action_time, page_id))"
+    turns = "filter(views, (page, place) -> NOT page <=> get(views, place - 1))"
+    return (
+        actions.groupBy("session_id", slice_number("action_time", SLICE_SECONDS).alias("piece"))
+        .agg(has_paid(), F.expr(f"sort_array(collect_set({view})).page_id AS views"))
+        .selectExpr("session_id", "piece", "paid", f"{turns} AS pages")
     )
 
 
-def _blocks(trails: DataFrame, longest: int, pages: int) -> DataFrame:
-    """Gather trails into blocks that overlap enough to hold each path that starts in them."""
-    own = f"position div {pages}"
-    seen_from = f"sequence(greatest(position - {longest - 1}, 0) div {pages}, {own})"
-    return materialize(
-        trails.selectExpr(*_SESSION, "position", "page_id", f"explode({seen_from}) AS block")
-        .groupBy(*_SESSION, "block")
-        .agg(F.expr("sort_array(collect_set(struct(position, page_id))) AS steps"))
+def _placed(pieces: DataFrame) -> DataFrame:
+    """Give each piece its ``position`` in the trail, and the length and payment of the whole.
+
+    A first page that repeats the end of the piece before is dropped. Only the ends and sizes of a
+    session's pieces meet in one task.
+    """
+    session = "PARTITION BY session_id"
+    in_order = f"{session} ORDER BY piece"
+    places = (
+        pieces.selectExpr(
+            "* EXCEPT (pages)",
+            "size(pages) AS turns",
+            "get(pages, 0) AS first_page",
+            "try_element_at(pages, -1) AS last_page",
+        )
+        .withColumn("paid", F.expr(f"max(paid) OVER ({session})"))
+        .where("turns > 0")
+        .withColumn("repeats", F.expr(f"int(first_page <=> lag(last_page) OVER ({in_order}))"))
+        .withColumn("turns", F.expr("turns - repeats"))
+        .where("turns > 0")
         .selectExpr(
-            *_SESSION,
-            f"(block + 1) * {pages} AS block_end",
-            "steps.position AS positions",
-            "steps.page_id AS pages",
+            "*",
+            f"sum(turns) OVER ({in_order} ROWS UNBOUNDED PRECEDING) - turns AS position",
+            f"sum(turns) OVER ({session}) AS trail_pages",
         )
     )
+    placed = pieces.drop("paid").join(places.hint("merge"), ["session_id", "piece"])
+    return placed.withColumn("pages", F.expr("slice(pages, repeats + 1, turns)"))
+
 
+def _blocks(placed: DataFrame, pages: int) -> DataFrame:
+    """Cut trails into blocks with so many ``starts`` of paths, as comma lists.
 
-def _paths(blocks: DataFrame, shortest: int, longest: int) -> DataFrame:
-    """List the gapless paths of the given lengths, each with the session and place of its start."""
+    Each block's ``trail`` runs on through the next block, so it holds paths of as many pages.
+    """
+    last_block = f"(position + turns - 1) div {pages}"
+    seen_from = f"sequence(greatest(position div {pages} - 1, 0), {last_block})"
+    first = f"greatest(block * {pages}, position)"
+    part = f"slice(pages, int({first} - position + 1), int((block + 2) * {pages} - {first}))"
+    return (
+        placed.selectExpr("*", f"explode({seen_from}) AS block")
+        .selectExpr("session_id", "paid", "trail_pages", "block", "position", f"{part} AS part")
+        .repartition("session_id", "block")
+        .groupBy("session_id", "block", "paid", "trail_pages")
+        .agg(F.expr("flatten(sort_array(collect_list(struct(position, part))).part) AS pages"))
+        .select(
+            "session_id",
+            "paid",
+            F.expr(f"trail_pages > {pages} AS is_split"),
+            F.expr(f"least(size(pages), {pages}) AS starts"),
+            F.expr("size(pages) AS turns"),
+            comma_joined("pages").alias("trail"),
+        )
+    )
+
+
+def _paths(blocks: DataFrame, shortest: int, longest: int, parts: DataFrame | None) -> DataFrame:
+    """List each block's distinct paths of the given lengths.
+
+    ``parts``, if given, are the paths one short of ``shortest`` with which they must begin and end.
+    """
+
+    def having_part(rows: DataFrame, end: str) -> DataFrame:
+        if parts is None:
+            return rows
+        part = f"substring_index(substring_index(trail, ',', {end}), ',', {1 - shortest})"
+        return join_lookup(rows.withColumn("part", F.expr(part)), parts, ["part"])
+
+    starts = blocks.where(f"turns >= {shortest}").selectExpr(
+        "*", f"explode(sequence(0, least(starts - 1, turns - {shortest}))) AS place"
+    )
+    spans = having_part(starts, f"place + {shortest - 1}").selectExpr(
+        "*", f"explode(sequence({shortest}, least({longest}, turns - place))) AS path_length"
+    )
     return (
-        blocks.selectExpr("*", "posexplode(positions) AS (place, position)")
-        .where("position < block_end")
-        .selectExpr("*", f"explode(sequence({shortest}, {longest})) AS length")
-        .where("get(positions, place + length - 1) = position + length - 1")
-        .selectExpr(*_SESSION, "position", "length", "slice(pages, place + 1, length) AS path")
+        having_part(spans, "place + path_length")
+        .withColumn("so_far", F.expr("substring_index(trail, ',', place + path_length)"))
+        .withColumn("path", F.expr("substring_index(so_far, ',', -path_length)"))
+        # Only an earlier occurrence of the path has a comma after it.
+        .where("NOT contains(',' || so_far, ',' || path || ',')")
+        .select("path", "path_length", "session_id", "paid", "is_split")
     )

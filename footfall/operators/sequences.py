@@ -53,20 +53,6 @@ def with_previous(rows: DataFrame, keys: Sequence[str], time: str, item: str) ->
     return paired.select(*keys, time, item, "previous_time", "previous_item")
 
 
-def with_position(rows: DataFrame, keys: Sequence[str], time: str, item: str) -> DataFrame:
-    """Number each key's rows from 0 as ``position``, by time, then item. Reads ``rows`` twice."""
-    sliced = rows.withColumn("_slice", slice_number(time, SLICE_SECONDS))
-    earlier_slices = Window.partitionBy(*keys).orderBy("_slice").rowsBetween(*_EARLIER_ROWS)
-    offsets = (
-        sliced.groupBy(*keys, "_slice")
-        .count()
-        .select(*keys, "_slice", F.sum("count").over(earlier_slices).alias("_offset"))
-    )
-    in_slice = F.row_number().over(Window.partitionBy(*keys, "_slice").orderBy(time, item))
-    position = F.zeroifnull("_offset") + in_slice - 1
-    return sliced.join(offsets, [*keys, "_slice"]).select(*rows.columns, position.alias("position"))
-
-
 def carry_forward(rows: DataFrame, keys: Sequence[str], time: str, value: str) -> DataFrame:
     """Add ``latest``: the key's last non-null ``value`` at or before each row, however long ago.
 
