@@ -55,9 +55,7 @@ def write_compacted(log: DataFrame, output: str) -> DataFrame:
     ``<output>/action_quarantine``. Neither may exist yet.
     """
     spark = log.sparkSession
-    # The grouping scatters each day over all tasks. Rebalancing gathers it into a few large files,
-    # and still splits a day that is too large for one task.
-    compacted = compact(log).hint("rebalance", "date")
+    compacted = compact(log)
     run_together(
         spark,
         [

@@ -10,7 +10,7 @@ from datetime import date
 from functools import reduce
 from operator import or_
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from footfall.functions.parsing import (
@@ -20,6 +20,7 @@ from footfall.functions.parsing import (
     has_bad_entry,
     id_entries,
 )
+from footfall.operators.joins import find_hot_keys
 from footfall.sources.schemas import ACTION_FIELDS
 
 ID_LISTS = ("order_category_ids", "order_product_ids", "pay_category_ids", "pay_product_ids")
@@ -116,9 +117,26 @@ def with_text_lists(actions: DataFrame) -> DataFrame:
 
 
 def compact(log: DataFrame) -> DataFrame:
-    """File valid rows under the day they happened, and fold equal rows into one with ``copies``."""
+    """File valid rows under the day they happened, and fold equal rows into one with ``copies``.
+
+    One shuffle by range brings equal rows together, and leaves each day sorted in as few tasks as
+    its size allows. Few rows have copies, so only floods of them are folded ahead of that shuffle.
+    """
     refiled = valid_rows(log).withColumn("date", F.substring("action_time", 1, 10))
-    return refiled.groupBy(*ACTION_FIELDS).agg(F.expr("count(*) AS copies"))
+    rows = refiled.selectExpr(*ACTION_FIELDS, "1L AS copies")
+    moment = ["session_id", "action_time"]
+    if floods := find_hot_keys(log, moment):
+        is_flood = F.xxhash64(*moment).isin(floods)
+        rows = rows.where(~is_flood).union(rows.where(is_flood).groupBy(*ACTION_FIELDS).count())
+    equal = Window.partitionBy(*ACTION_FIELDS).orderBy("date")
+    all_equal = equal.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    copies = F.zeroifnull(F.sum("copies").over(all_equal))
+    return (
+        rows.repartitionByRange(*ACTION_FIELDS)
+        .withColumns({"copies": copies, "_copy": F.row_number().over(equal)})
+        .where("_copy = 1")
+        .drop("_copy")
+    )
 
 
 def quality_report(log: DataFrame, users: DataFrame, products: DataFrame) -> DataFrame:
