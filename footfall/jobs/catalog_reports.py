@@ -35,7 +35,7 @@ def refresh_reports(
     warehouse, store = CatalogWarehouse(spark, namespace), CatalogStore(spark, namespace)
     runs, written_by = (dict(store.read(table).collect()) for table in (REPORT_RUN, TASK_RUN))
     if name not in runs:
-        layout.store(valid_rows(delivery), log, name)
+        layout.store(valid_rows(delivery), log, name, keys_like=delivery)
         runs[name] = len(runs) + 1
         _replace(store, REPORT_RUN, runs.items())
     changes = [(date, runs.get(source, 0)) for date, source in stored_deliveries(spark, log)]
@@ -47,7 +47,7 @@ def refresh_reports(
         return written_by.get(task.task_id, 0) < latest
 
     stale = list(filter(is_stale, runnable_tasks(warehouse.tasks())))
-    for analysis in run_tasks(stale, warehouse, store):
+    for analysis in run_tasks(stale, warehouse, store, is_valid=True):
         written_by |= dict.fromkeys(analysis.task_ids, run)
         _replace(store, TASK_RUN, written_by.items())
     return run

@@ -7,6 +7,7 @@ bucket follows from the session and a *lane*: 0 for ordinary sessions, and many
 
 from __future__ import annotations
 
+import math
 from dataclasses import dataclass
 from urllib.parse import unquote
 
@@ -17,6 +18,7 @@ from footfall.operators.joins import HOT_KEY_ROWS, find_hot_keys
 from footfall.sinks.catalog import overwrite_partitions
 from footfall.sources.schemas import ACTION_FIELDS, LANE, ddl
 
+ROWS_PER_BUCKET = 1_000_000
 _LANES_PER_BUCKET = 4
 
 
@@ -31,8 +33,19 @@ class BucketedLog:
     buckets: int = 1024
     busy_rows: int = HOT_KEY_ROWS
 
-    def store(self, actions: DataFrame, name: str, delivery: str) -> None:
-        """Write valid raw actions to the table ``name``, in place of an earlier attempt at them."""
+    @classmethod
+    def sized_for(cls, log: DataFrame, rows_per_bucket: int = ROWS_PER_BUCKET) -> BucketedLog:
+        """Choose as many buckets for each core as keep a bucket's rows within a task's memory."""
+        cores = log.sparkSession.sparkContext.defaultParallelism
+        return cls(cores * max(math.ceil(log.count() / (cores * rows_per_bucket)), 1))
+
+    def store(
+        self, actions: DataFrame, name: str, delivery: str, keys_like: DataFrame | None = None
+    ) -> None:
+        """Write valid raw actions to the table ``name``, in place of an earlier attempt at them.
+
+        Busy sessions are sought in ``keys_like``, if that has the same ones and is cheaper to read.
+        """
         spark, bucket_key = actions.sparkSession, f"(session_id, {LANE})"
         spark.sql(
             f"CREATE TABLE IF NOT EXISTS {name} ({ddl(ACTION_FIELDS)}, {LANE} int, delivery string)"
@@ -44,7 +57,8 @@ class BucketedLog:
             raise ValueError(f"The table {name} exists, but is not bucketed.")
         buckets = int(layout.data_type)
 
-        busy_sessions = find_hot_keys(actions, ["session_id"], self.busy_rows)
+        sessions = actions if keys_like is None else keys_like
+        busy_sessions = find_hot_keys(sessions, ["session_id"], self.busy_rows)
         is_busy = F.xxhash64("session_id").isin(busy_sessions)
         # The number of the input partition spreads even exact copies, and survives a retry.
         draw = F.hash("action_time", F.spark_partition_id())

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from footfall.functions.literals import literal_rows
 from footfall.jobs.catalog_reports import refresh_reports
-from footfall.jobs.session_analysis import run_open_tasks
+from footfall.jobs.session_analysis import SessionAnalysis, run_open_tasks
 from footfall.operators.audience import Audience
 from footfall.operators.categories import audience_activity
 from footfall.runtime import prepare
@@ -161,3 +161,22 @@ def test_a_bucketed_log_is_never_shuffled_and_splits_the_endless_session(spark,
         # Before any exchange above a scan of the log comes a join or a complete aggregate.
         stages = [steps.rpartition("Exchange")[2] for steps in above_scans]
         assert stages and all("Join" in s or s.count("HashAggregate") >= 2 for s in stages)
+
+
+def test_a_refresh_neither_checks_nor_caches_the_stored_log_again(catalog, shop, monkeypatch):
+    plans = []
+
+    def note_plan(analysis: SessionAnalysis, seed: int) -> None:
+        actions = analysis._audience.raw_actions
+        assert actions.count() == len(LOG)
+        plans.append(actions._jdf.queryExecution().optimizedPlan().toString())
+
+    monkeypatch.setattr(SessionAnalysis, "write_all", note_plan)
+    refresh_reports(catalog.namespace, shop.action_log(), "all", LAYOUT)
+    assert len(plans) == 1 and not re.search("InMemoryRelation|RLIKE", plans[0])
+
+
+def test_a_larger_log_gets_more_buckets(spark):
+    cores = spark.sparkContext.defaultParallelism
+    layouts = [BucketedLog.sized_for(spark.range(cores * rows), 10) for rows in (0, 10, 55)]
+    assert [layout.buckets for layout in layouts] == [cores, cores, 6 * cores]
