@@ -15,7 +15,6 @@ from pyspark.sql import functions as F
 
 from footfall.functions.clock import HOUR, slice_number
 from footfall.operators.ad_counts import count_clicks, sum_clicks
-from footfall.operators.sequences import number_runs
 
 GAP_SECONDS = 30
 MIN_CLICKS = 20
@@ -60,24 +59,22 @@ def bursts(days: DataFrame) -> DataFrame:
 
 
 def _join_pieces(pieces: DataFrame, keys: Sequence[str], keep: str) -> DataFrame:
-    """Join each key's neighbouring pieces into larger ones, and keep those that pass a test."""
-    spans = pieces.groupBy(*keys, "piece").agg(
-        F.expr("min(start_time) AS start_time"), F.expr("max(end_time) AS end_time"), sum_clicks()
-    )
-    run = Window.partitionBy(*keys, "run")
-    runs = (
-        number_runs(spans, keys, GAP_SECONDS)
-        .select(
-            *keys,
-            "piece",
-            F.min("start_time").over(run).alias("run_start"),
-            F.max("end_time").over(run).alias("run_end"),
-            F.sum("click_count").over(run).alias("run_clicks"),
+    """Join each key's neighbouring pieces into larger ones, and keep those that pass a test.
+
+    A run opens with a row that starts more than a gap after all earlier ones have ended. Most runs
+    fail the test, so rows are grouped only after it.
+    """
+    in_order = Window.partitionBy(*keys).orderBy("start_time")
+    ended = F.max("end_time").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
+    goes_on = F.unix_micros("start_time") - F.unix_micros(ended) <= GAP_SECONDS * 1_000_000
+    run = Window.partitionBy(*keys, "run_start")
+    return (
+        pieces.withColumn("goes_on", goes_on)
+        .withColumn("run_start", F.max(F.expr("IF(goes_on, NULL, start_time)")).over(in_order))
+        .withColumns(
+            {"run_end": F.max("end_time").over(run), "run_clicks": F.sum("click_count").over(run)}
         )
         .where(keep)
-    )
-    return (
-        pieces.join(runs, [*keys, "piece"])
         .groupBy(*keys, F.expr("run_start AS start_time"), F.expr("run_end AS end_time"), "ad_id")
         .agg(sum_clicks())
         .withColumn("piece", F.unix_micros("start_time"))

@@ -14,6 +14,9 @@ from footfall.sinks.store import Load, Mode, Store, Table, partitions_of
 from footfall.sinks.tables import counts
 from footfall.streaming.runner import Schedule, for_each_delivery
 
+# Slices pack tightly in a shuffle, so tasks that were sized by bytes would sort millions of them.
+SLICES_PER_TASK = 250_000
+
 _PIECE_FIELDS = {
     "click_date": "date",
     **counts("user_id", "piece", "ad_id", "click_count"),
@@ -66,6 +69,9 @@ def _rebuild(clicks: DataFrame, load: Load, store: Store) -> None:
         store.write(AD_CLICK_SLICE, added, load)
 
         slices = store.read(AD_CLICK_SLICE, hours, added.select("hour", "user_id").distinct())
+        tasks = store.read(AD_CLICK_SLICE, hours).count() // SLICES_PER_TASK + 1
+        tasks = max(tasks, store.spark.sparkContext.defaultParallelism)
+        slices = slices.repartition(tasks, *AD_HOURLY_RUN.keys)
         store.write(AD_HOURLY_RUN, hour_pieces(slices), load)
 
         runs = store.read(AD_HOURLY_RUN, dates, added.select("click_date", "user_id").distinct())
