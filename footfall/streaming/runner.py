@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import uuid
-from collections.abc import Callable
+from collections.abc import Callable, Mapping
 from concurrent.futures import Future
 from dataclasses import dataclass
 
@@ -25,6 +25,8 @@ _STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
+# A task writes to several partitions at once, and sorts its rows only once it has met this many.
+_BACKLOG_SETTINGS = {"spark.sql.maxConcurrentOutputFileWriters": "32"}
 
 
 @dataclass(frozen=True)
@@ -68,11 +70,8 @@ def for_each_update(
     gets the rows cached, and back in the caller's session. The state is committed only once all
     rows are computed, so they are counted first unless ``apply`` always ``reads_all`` of them.
     """
-    caller, own = totals.sparkSession, totals.sparkSession.newSession()
+    caller, own = totals.sparkSession, _own_session(totals.sparkSession, _STATE_SETTINGS)
     partitions = schedule.state_partitions or caller.sparkContext.defaultParallelism
-    inherited = dict(caller.conf.getAll.items() - own.conf.getAll.items())
-    for setting, value in (inherited | _STATE_SETTINGS).items():
-        own.conf.set(setting, value)
     own.conf.set("spark.sql.shuffle.partitions", partitions)
 
     def apply_once_computed(changes: DataFrame, load: Load) -> None:
@@ -84,6 +83,14 @@ def for_each_update(
     return _start_applying(_in_session(totals, own), "update", apply_once_computed, schedule, name)
 
 
+def _own_session(caller: SparkSession, settings: Mapping[str, str]) -> SparkSession:
+    own = caller.newSession()
+    inherited = dict(caller.conf.getAll.items() - own.conf.getAll.items())
+    for setting, value in {**inherited, **settings}.items():
+        own.conf.set(setting, value)
+    return own
+
+
 def _in_session(rows: DataFrame, session: SparkSession) -> DataFrame:
     view = f"rows_{uuid.uuid4().hex}"
     rows.createGlobalTempView(view)
@@ -112,10 +119,18 @@ def _start_applying(
 def append_to_folder(
     stream: DataFrame, path: str, schedule: Schedule, *partitions: str
 ) -> StreamingQuery:
-    """Append a stream to a Parquet table through Spark's exactly-once file sink."""
-    balanced = stream.hint("rebalance", *partitions)
-    writer = balanced.writeStream.format("parquet").partitionBy(*partitions).option("path", path)
-    return schedule.start(writer, name=path.rpartition("/")[2])
+    """Append a stream to a Parquet table through Spark's exactly-once file sink.
+
+    A backlog (``every=None``) goes into its ``partitions`` without a shuffle, in a session of its
+    own: each reading task writes the partitions that it meets. Live deliveries, and the rows of a
+    table without partitions, are gathered first, or they would leave many tiny files.
+    """
+    if partitions and not schedule.every:
+        rows = _in_session(stream, _own_session(stream.sparkSession, _BACKLOG_SETTINGS))
+    else:
+        rows = stream.hint("rebalance", *partitions)
+    writer = rows.writeStream.format("parquet").options(path=path, compression="zstd")
+    return schedule.start(writer.partitionBy(*partitions), name=path.rpartition("/")[2])
 
 
 def wait_for(*queries: StreamingQuery) -> None:

@@ -14,7 +14,10 @@ from pyspark.sql import SparkSession
 
 @contextmanager
 def measured(spark: SparkSession) -> Iterator[Counter]:
-    """After the block, hold the ``rows`` that its tasks read and their ``shuffled_rows``."""
+    """After the block, hold the ``rows`` that its tasks read and their ``shuffled_rows``.
+
+    ``working_bytes`` is the memory that they took for sorts, joins and aggregates.
+    """
     totals = Counter()
     with tempfile.TemporaryDirectory() as folder:
         with _event_log(spark, Path(folder)):
@@ -24,6 +27,7 @@ def measured(spark: SparkSession) -> Iterator[Counter]:
                 read, shuffled = metrics["Input Metrics"], metrics["Shuffle Write Metrics"]
                 totals["rows"] += read["Records Read"]
                 totals["shuffled_rows"] += shuffled["Shuffle Records Written"]
+                totals["working_bytes"] += metrics["Peak Execution Memory"]
 
 
 @contextmanager
